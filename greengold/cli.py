@@ -13,7 +13,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from greengold.functions.times import utc
-from greengold.plans.feeds import changefiles, snapshots
+from greengold.plans.feeds import changefiles, snapshots, verification
 from greengold.plans.health import outcomes, queues, run, scrapes
 from greengold.plans.models import citations, forecast, predictions, publisher_discovery
 from greengold.plans.registries import archive, directory, issns
@@ -25,7 +25,7 @@ from greengold.streaming import changes, health, requests
 
 _DOMAINS = {
     "warehouse": (loads, dumps, history, audits),
-    "feeds": (snapshots, changefiles),
+    "feeds": (snapshots, changefiles, verification),
     "reports": (journals, status, publishers, repositories, guards),
     "registries": (directory, archive, issns),
     "usage": (logs, backfill, demand),

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from greengold.functions.text import cast_sql, halve_backslashes, has_content
 from greengold.operators.documents import with_scalars
-from greengold.schemas import ARTICLE, ARTICLE_COLUMNS, HISTORY_RECORD, struct_of
+from greengold.schemas import ARTICLE, ARTICLE_COLUMNS, HISTORY_RECORD, TEXT, struct_of
 
 DOI_RESOLVER = "https://doi.org/"
 
@@ -56,6 +56,12 @@ def documents_of(typed: DataFrame) -> DataFrame:
     return typed.where("is_document").drop("is_document")
 
 
+def bad_casts(rows: DataFrame, text: str) -> DataFrame:
+    """Replace column ``text`` with a row of ``field, value`` for each value that its column cannot take."""
+    failures = f"inline({_failures('document', RESPONSE, '')})"
+    return with_scalars(rows, text, _json_layout(RESPONSE)).selectExpr("*", failures).drop(text, "document")
+
+
 def history_records(articles: DataFrame) -> DataFrame:
     """Articles as rows of the history table."""
     return articles.selectExpr("doi", "updated", f"struct({', '.join(HISTORY_RECORD.names)}) AS record")
@@ -74,9 +80,26 @@ def _typed(node: str, shape: DataType, strict: bool) -> str:
         kept = f"filter(slice({node}, 1, {LIST_CAP}), item -> item IS NOT NULL)"
         return f"coalesce(transform({kept}, item -> {_typed('item', shape.elementType, strict)}), array())"
     if isinstance(shape, StructType):
-        fields = []
-        for field in shape:
-            child = f"{node}.`{_JSON_KEYS.get(field.name, field.name)}`"
-            fields.append(f"{_typed(child, field.dataType, strict)} AS {field.name}")
+        fields = (f"{_typed(_child(node, field), field.dataType, strict)} AS {field.name}" for field in shape)
         return f"IF({node} IS NULL, NULL, struct({', '.join(fields)}))"
     return cast_sql(node, shape.simpleString(), strict)
+
+
+def _failures(node: str, shape: DataType, path: str) -> str:
+    """SQL for the array of the bad casts under ``node``, which the typed table reaches by ``path``."""
+    if isinstance(shape, ArrayType):
+        listed = f"transform(slice({node}, 1, {LIST_CAP}), item -> {_failures('item', shape.elementType, path)})"
+        return f"coalesce(flatten({listed}), array())"
+    if isinstance(shape, StructType):
+        parts = [
+            _failures(_child(node, field), field.dataType, f"{path}.{field.name}".lstrip("."))
+            for field in shape
+            if field.dataType != TEXT
+        ]
+        return f"concat({', '.join(parts)})"
+    is_bad = f"{node} IS NOT NULL AND {cast_sql(node, shape.simpleString())} IS NULL"
+    return f"IF({is_bad}, array(struct('{path}' AS field, {node} AS value)), array())"
+
+
+def _child(node: str, field: StructField) -> str:
+    return f"{node}.`{_JSON_KEYS.get(field.name, field.name)}`"

@@ -13,6 +13,7 @@ from greengold.sources.scratch import stage_measured
 
 # Traits are hashed, so the model has a bounded size however many hosts or publishers there are.
 _MIN_HASH_BITS, _MAX_HASH_BITS = 10, 20
+_ITERATIONS = 25
 
 
 def fit_classifier(examples: DataFrame, traits: Mapping[str, str], outcome: str, prior_sd: float) -> PipelineModel:
@@ -27,11 +28,13 @@ def fit_classifier(examples: DataFrame, traits: Mapping[str, str], outcome: str,
     patterns = describe.transform(examples).groupBy("traits", F.expr(f"int({outcome}) AS label")).count()
     # One example of each outcome without any traits keeps the fit defined when an outcome never occurs.
     neutral = examples.sparkSession.sql("SELECT array(), explode(array(0, 1)), 1L")
-    patterns, (size, weight) = stage_measured(patterns.union(neutral), F.expr("struct(count(*), sum(count))"))
+    # A fixed order of summation makes the fit repeatable.
+    patterns = patterns.union(neutral).hint("rebalance", "traits").sortWithinPartitions("traits", "label")
+    patterns, (size, weight) = stage_measured(patterns, F.expr("struct(count(*), sum(count))"))
     bits = min(max(size.bit_length() + 3, _MIN_HASH_BITS), _MAX_HASH_BITS)
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits)
     regression = LogisticRegression(
-        weightCol="count", regParam=1 / (weight * prior_sd**2), standardization=False, tol=1e-4
+        weightCol="count", regParam=1 / (weight * prior_sd**2), standardization=False, maxIter=_ITERATIONS
     )
     return PipelineModel([describe, hashing, regression.fit(hashing.transform(patterns))])
 

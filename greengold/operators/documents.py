@@ -65,7 +65,7 @@ def with_scalars(rows: DataFrame, text: str, layout: StructType) -> DataFrame:
     slowly = _parse(numbers_quoted_sql(text), _variants(layout.names))
     fields = ", ".join(f"{_exact(f'slow.`{key.name}`', key.dataType)} AS `{key.name}`" for key in layout)
     exact = _let("slow", slowly, f"IF(slow IS NULL, NULL, struct({fields}))")
-    choice = f"IF(fast IS NULL OR {_doubtful('fast', layout)}, {exact}, fast)"
+    choice = f"coalesce(IF(fast IS NULL OR {_doubtful('fast', layout)}, {exact}, NULL), fast)"
     return with_computed(rows, "document", F.expr(_let("fast", _parse(text, _strings(layout)), choice)))
 
 

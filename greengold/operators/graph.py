@@ -11,7 +11,7 @@ from greengold.operators.joins import lookup
 from greengold.session import task_slots
 from greengold.sources.scratch import cached, stage, stage_measured
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def _flows(edges: DataFrame, steps: int, damping: float) -> tuple[DataFrame, lis
             hops = range(first, min(first + _STEPS_PER_WRITE, steps + 1))
             arrivals = []
             for hop in hops:
-                arrived = sent.groupBy("target").agg(F.expr("sum(flow) AS flow"))
+                # The next join would add this filter to its own copy only, and so not share the shuffle.
+                arrived = sent.where("target IS NOT NULL").groupBy("target").agg(F.expr("sum(flow) AS flow"))
                 arrivals.append(arrived.selectExpr(f"{hop} AS hops", "target AS id", "flow"))
                 sent = _send(links, arrivals[-1])
             sums = ", ".join(f"coalesce(sum(IF(hops = {hop}, flow, 0)), 0)" for hop in hops)
@@ -121,4 +122,5 @@ def _flows(edges: DataFrame, steps: int, damping: float) -> tuple[DataFrame, lis
 
 
 def _send(links: DataFrame, arrived: DataFrame) -> DataFrame:
+    arrived = arrived.repartition(task_slots(links.sparkSession), "id")
     return links.join(arrived.hint("merge"), "id").selectExpr("target", "flow * share AS flow")

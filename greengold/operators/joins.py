@@ -13,6 +13,9 @@ BROADCAST_LIMIT = "spark.greengold.maxBroadcastKeyBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 _HASH_ENTRY_BYTES = 64
 
+# The size of a Bloom filter in 64-bit words. It stays selective up to some 20 million keys.
+_FILTER_WORDS = 2**21
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
@@ -26,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_hash")
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
+def _fits_broadcast(keys: DataFrame) -> bool:
     """Measure whether ``keys``, counted with any repeats, are small enough to send to every executor."""
     limit = int(keys.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
     size = keys.selectExpr(f"sum(octet_length(concat_ws('', *)) + {_HASH_ENTRY_BYTES})").collect()[0][0]
@@ -50,13 +53,26 @@ def _membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     size. ``other`` is thus read twice, and should be stored or cached.
     """
     wanted = other.select(*keys).dropna()
-    if fits_broadcast(wanted):
+    if _fits_broadcast(wanted):
         kept = rows.join(F.broadcast(wanted), list(keys), how)
     else:
         kept = lookup(rows, wanted.distinct(), keys, how)
     return kept.selectExpr(*rows.columns)
 
 
+def with_maybe_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for every row whose key occurs in ``other``, and for few others.
+
+    It lets a job shed rows or columns ahead of an exact shuffle. The keys are folded into a Bloom filter,
+    which has at most ``_FILTER_WORDS`` rows however many they are, and so can always be broadcast.
+    """
+    word = F.expr(f"pmod(xxhash64({', '.join(keys)}), {_FILTER_WORDS}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, hash({seed}, {', '.join(keys)}))" for seed in range(3))
+    bloom = other.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    return probed.selectExpr(*rows.columns, f"(~_bits & ({bits})) <=> 0 AS {flag}")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
     """An inner join for keys that repeat on both sides, where every matching pair is wanted.
 

@@ -1,5 +1,7 @@
 """From web log lines to the DOI requests of the browser extension."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,31 @@ CLIENT_EMAIL = "extension@client.example"
 _LOG_TAG = "logthis:"
 
 _TIME_AFTER_ID = rf"\A\d++[ \t]++({DAY_PATTERN} {CLOCK_PATTERN})"
-# The closing quote is captured too, which tells an empty DOI from no match at all.
-_LAST_DOI = r'(?s)\A.*"doi": "([^"]*+")'
+_DOI_KEY = '"doi": "'
+
+# A line's last DOI. Plain string functions are several times faster than the pattern, which is only needed
+# to step back from a value that was cut off.
+_AFTER_LAST_KEY = f"substring_index(line, '{_DOI_KEY}', -1)"
+_LAST_DOI = rf"""CASE
+    WHEN contains(line, '{_DOI_KEY}') AND contains({_AFTER_LAST_KEY}, '"') THEN substring_index({_AFTER_LAST_KEY}, '"', 1)
+    WHEN line RLIKE '{_DOI_KEY}[^"]*+"' THEN regexp_extract(line, r'(?s)\A.*{_DOI_KEY}([^"]*+)"')
+END"""
 
 
-def client_lines(lines: DataFrame, client_email: str = CLIENT_EMAIL) -> DataFrame:
-    """The ``day``, ``time`` and ``doi`` of one client's dated log lines.
+def client_lines(lines: DataFrame, client_email: str = CLIENT_EMAIL, keep: Sequence[str] = ("day",)) -> DataFrame:
+    """The columns to ``keep`` of one client's log lines, and each line's ``time`` and ``doi``.
 
     A line that is no request also keeps its file and text, in the struct ``rejected``.
     """
     line = F.col("line")
     mine = lines.where(line.contains(_LOG_TAG) & line.contains(f'"email": "{client_email}"'))
-    found = F.expr(
-        f"""struct(
-            try_cast(regexp_extract(line, r'{_TIME_AFTER_ID}') AS timestamp_ntz) AS time,
-            regexp_extract(line, r'{_LAST_DOI}') AS doi
-        )"""
-    )
+    time = f"try_cast(regexp_extract(line, r'{_TIME_AFTER_ID}') AS timestamp_ntz)"
+    found = F.expr(f"struct({time} AS time, {_LAST_DOI} AS doi)")
     return with_computed(mine, "found", found).selectExpr(
-        "day",
+        *keep,
         "found.time",
-        """substring_index(found.doi, '"', 1) AS doi""",
-        "IF(found.time IS NULL OR found.doi = '', struct(file_path, line), NULL) AS rejected",
+        "found.doi",
+        "IF(found.time IS NULL OR found.doi IS NULL, struct(file_path, line), NULL) AS rejected",
     )
 
 

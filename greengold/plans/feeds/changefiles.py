@@ -19,6 +19,8 @@ from greengold.sources.store import Store
 
 MARKS = "daily_export_dates"
 STAGING = "daily_export_staging"
+DAILY_MANIFEST = "daily_changefile_manifest"
+WEEKLY_MANIFEST = "weekly_changefile_manifest"
 
 DAILY_LOOK_BACK_DAYS = 2
 WEEKLY_LOOK_BACK_DAYS = 9
@@ -51,7 +53,7 @@ def export_weekly_changefile(
     """Publish the responses that changed in the last nine days, which overlaps the previous week's file."""
     store = Store(spark, source, target)
     since = as_of - timedelta(days=WEEKLY_LOOK_BACK_DAYS)
-    export = Export(store, output, "weekly_changefile_manifest", f"{_PREFIX}_{stamp(since)}_to", as_of)
+    export = Export(store, output, WEEKLY_MANIFEST, f"{_PREFIX}_{stamp(since)}_to", as_of)
     export.publish(store.read("pub").where(changed_within(as_of, WEEKLY_LOOK_BACK_DAYS)), "response_jsonb")
     return export.lines()
 
@@ -96,7 +98,7 @@ def stage_daily_changes(store: Store, as_of: datetime) -> None:
 
 
 def _daily_export(store: Store, output: str | None, as_of: datetime) -> Export:
-    return Export(store, output, "daily_changefile_manifest", _PREFIX, as_of)
+    return Export(store, output, DAILY_MANIFEST, _PREFIX, as_of)
 
 
 def _finish_staged_run(store: Store, output: str | None) -> None:

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from greengold.functions.times import DEFAULT_AS_OF
 from greengold.operators.balance import spread
 from greengold.operators.documents import with_document
-from greengold.sources.exports import MANIFEST, Export
+from greengold.sources.exports import MANIFEST, Export, output_folder
 from greengold.sources.sinks import replace_table
 from greengold.sources.store import Store
 
+FULL_MANIFEST = "snapshot_manifest"
+METADATA_MANIFEST = "metadata_snapshot_manifest"
+DAILY_MANIFEST = "daily_snapshot_manifest"
+
+
+def daily_snapshot_folder(store: Store, output: str | None) -> str:
+    """Daily snapshots lie apart from the others, which are named alike but never expire."""
+    return f"{output_folder(store, output).path}/daily"
+
 
 def responses_with_status(pub: DataFrame) -> DataFrame:
     """The responses that are JSON objects with an open-access status, as their unchanged text."""
@@ -29,7 +38,7 @@ def export_full_snapshot(
 ) -> DataFrame:
     """Publish every article response that has an open-access status."""
     store = Store(spark, source, target)
-    export = Export(store, output, "snapshot_manifest", "snapshot", as_of)
+    export = Export(store, output, FULL_MANIFEST, "snapshot", as_of)
     export.publish(responses_with_status(store.read("pub")), "response_jsonb")
     return export.lines()
 
@@ -44,7 +53,7 @@ def export_metadata_snapshot(
 ) -> DataFrame:
     """Publish every article's raw registry metadata, unchecked."""
     store = Store(spark, source, target)
-    export = Export(store, output, "metadata_snapshot_manifest", "crossref_api_snapshot", as_of)
+    export = Export(store, output, METADATA_MANIFEST, "crossref_api_snapshot", as_of)
     export.publish(store.read("pub"), "crossref_api_raw_new")
     return export.lines()
 
@@ -64,9 +73,9 @@ def export_daily_snapshot(
     retention policy which folders it may remove. Returns that table.
     """
     store = Store(spark, source, target)
-    export = Export(store, output or f"{store.target}/exports/daily", "daily_snapshot_manifest", "snapshot", as_of)
+    export = Export(store, daily_snapshot_folder(store, output), DAILY_MANIFEST, "snapshot", as_of)
     export.publish(responses_with_status(store.read("pub")), "response_jsonb")
-    return replace_table(store, "daily_snapshots", with_expiry(store.read(export.manifest, MANIFEST), keep), as_of)
+    return replace_table(store, "daily_snapshots", with_expiry(store.read(DAILY_MANIFEST, MANIFEST), keep), as_of)
 
 
 def with_expiry(manifest: DataFrame, keep: int) -> DataFrame:

@@ -53,6 +53,21 @@ def volatility(pub: DataFrame, queues: DataFrame, as_of: datetime) -> DataFrame:
     return work.join(changes, "id", "left").selectExpr(f"inline(array({totals}))")
 
 
+def changed_after_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours: int = max(VOLATILITY_HOURS),
+) -> DataFrame:
+    """List the articles behind the volatility figure: those both recomputed and changed in the last ``hours``."""
+    store, cutoff = Store(spark, source, target), before(as_of, hours=hours)
+    done = store.read(QUEUES).where((F.col("queue_name") == "pub_queue") & (F.col("finished") > cutoff))
+    work = done.groupBy("id").agg(F.expr("max(finished) AS finished"), F.expr("count(*) AS recomputations"))
+    return work.join(store.read("pub").where(F.col("last_changed_date") > cutoff).select("id", "last_changed_date"), "id")
+
+
 def log_volatility(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.times import DEFAULT_AS_OF, before
+from greengold.operators.joins import lookup
+from greengold.schemas import TEXT, TIME, struct_of
 from greengold.sources.sinks import append_metrics, replace_table
 from greengold.sources.store import Store
 
 QUEUES = "work_queues"
+# The workers go on changing the source's queues, so the updated ones are stored under a name of their own.
+UPDATED_QUEUES = "updated_work_queues"
 
 # Queues of incoming records, whose workers keep running during maintenance.
 RECORD_QUEUES = ("doi_record_queue", "pubmed_record_queue", "pmh_record_queue")
@@ -29,35 +33,67 @@ MEASURED_QUEUES = ("pub_refresh_queue", "pub_queue", "page_green_scrape_queue",
 STALE_CLAIM_HOURS = 8
 THROUGHPUT_HOURS = 8
 
+_CLEARED = struct_of(queue_name=TEXT, id=TEXT, cleared_claim=TIME)
+
 
 def is_stale(names: Sequence[str], as_of: datetime) -> Column:
     """Whether a row of the named queues was claimed so long ago that its worker must have died."""
     return F.col("queue_name").isin(*names) & (F.col("started") < before(as_of, hours=STALE_CLAIM_HOURS))
 
 
-def release_claims(queues: DataFrame, condition: Column) -> DataFrame:
-    """Clear ``started`` where ``condition`` holds, and add whether that ``released`` a claim."""
-    flagged = queues.withColumn("released", F.col("started").isNotNull() & condition)
-    started = "IF(released, NULL, started) AS started"
-    return flagged.selectExpr("queue_name", "id", started, "finished", "priority", "released")
+def release_claims(queues: DataFrame, earlier: DataFrame, condition: Column) -> DataFrame:
+    """Clear ``started`` where ``condition`` holds or an ``earlier`` result had cleared that same claim.
+
+    ``released`` is true for the newly cleared claims, and ``cleared_claim`` remembers all of them.
+    """
+    claim = ["queue_name", "id", "started"]
+    cleared = earlier.selectExpr("queue_name", "id", "cleared_claim AS started", "true AS was_cleared").dropna().distinct()
+    judged = lookup(queues, cleared, claim, "left").withColumn(
+        "released", F.expr("started IS NOT NULL AND was_cleared IS NULL") & condition
+    )
+    return judged.selectExpr(
+        "queue_name",
+        "id",
+        "IF(released OR was_cleared, NULL, started) AS started",
+        "finished",
+        "priority",
+        "released",
+        "IF(released OR was_cleared, started, NULL) AS cleared_claim",
+    )
+
+
+def _update_queues(store: Store, condition: Column, as_of: datetime) -> DataFrame:
+    updated = release_claims(store.read(QUEUES), store.read(UPDATED_QUEUES, _CLEARED), condition)
+    return replace_table(store, UPDATED_QUEUES, updated, as_of).drop("cleared_claim")
 
 
 def unstick_queues(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Release the claims that are older than eight hours."""
-    store = Store(spark, source, target)
-    stale = is_stale(RECORD_QUEUES + PAUSED_QUEUES, as_of)
-    return replace_table(store, QUEUES, release_claims(store.read(QUEUES), stale), as_of)
+    return _update_queues(Store(spark, source, target), is_stale(RECORD_QUEUES + PAUSED_QUEUES, as_of), as_of)
 
 
 def queue_maintenance(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Release every claim of the paused workers and harvesters, and the stale claims of all others."""
-    store = Store(spark, source, target)
     void = F.col("queue_name").isin(*PAUSED_QUEUES, HARVEST_QUEUE) | is_stale(RECORD_QUEUES, as_of)
-    return replace_table(store, QUEUES, release_claims(store.read(QUEUES), void), as_of)
+    return _update_queues(Store(spark, source, target), void, as_of)
+
+
+def queue_backlog(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Show per queue how much work is claimed, stuck or never done, before any claim is released."""
+    queues = Store(spark, source, target).read(QUEUES)
+    return queues.groupBy("queue_name").agg(
+        F.expr("count(*) AS num_rows"),
+        F.expr("count(started) AS num_claimed"),
+        F.count_if(F.col("started") < before(as_of, hours=STALE_CLAIM_HOURS)).alias("num_stale"),
+        F.expr("count_if(finished IS NULL) AS num_never_finished"),
+        F.expr("min(started) AS oldest_claim"),
+    )
 
 
 def priority_histogram(queues: DataFrame) -> DataFrame:

@@ -41,7 +41,6 @@ def forecast_daily_requests(
     target: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
-    archive: str | None = None,
     first_day: date | None = None,
 ) -> DataFrame:
     """Forecast a week of daily requests and set the true counts beside it.
@@ -49,5 +48,5 @@ def forecast_daily_requests(
     The default is the week before the run, where a count far below its forecast points to lost logs. To plan
     capacity, pass today as ``first_day``.
     """
-    requests = read_requests(Store(spark, source, target), archive)
+    requests = read_requests(Store(spark, source, target))
     return weekly_forecast(requests, first_day or as_of.date() - timedelta(weeks=1))

@@ -5,7 +5,7 @@ and the consonants of its spelling. The name with most articles under a clue is
 name is compared only with the anchors of its own clues. So the work is linear in the number of clues.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.publishers import report_group
@@ -41,6 +41,17 @@ def described_names(articles: DataFrame) -> DataFrame:
     )
 
 
+def _similarity(one: str, other: str) -> Column:
+    """From 0 to 1, how alike two spellings are in the words that they do not share.
+
+    Shared words are left out so that a long one, such as "university", does not make all its names alike.
+    """
+    words, other_words = F.split(one, " "), F.split(other, " ")
+    own, others = (F.array_join(F.array_except(*pair), "") for pair in ((words, other_words), (other_words, words)))
+    distance = F.levenshtein(own, others) / F.greatest(F.length(own), F.length(others), F.lit(1))
+    return F.when(F.col(one) == "", 0.0).otherwise(1 - distance)
+
+
 def best_links(articles: DataFrame, names: DataFrame, min_score: float) -> DataFrame:
     """For each name without a group, the anchor that it most likely belongs with, and the evidence."""
     usage = articles.selectExpr(
@@ -62,11 +73,11 @@ def best_links(articles: DataFrame, names: DataFrame, min_score: float) -> DataF
     )
     ungrouped = lookup(evidence, names.where("coalesce(rule_group, near_group) IS NULL"), ["publisher"])
     compared = lookup(ungrouped, names.selectExpr("publisher AS linked_to", "spelling AS other"), ["linked_to"])
-    distance = "try_divide(levenshtein(spelling, other), greatest(length(spelling), length(other)))"
+    compared = compared.withColumn("spelling_similarity", _similarity("spelling", "other"))
     scored = compared.selectExpr(
         "publisher",
         "linked_to",
-        f"coalesce(1 - {distance}, 0) AS spelling_similarity",
+        "spelling_similarity",
         "in_journal / num_articles AS journal_share",
         "in_prefix / num_articles AS prefix_share",
     ).withColumn("score", F.expr(_SCORE))

@@ -77,13 +77,17 @@ def merge_directory(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def directory_year_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``issn, old_year, new_year`` for every two rows that share a print or online ISSN but not the year."""
+    """``issn, old_year, new_year`` where rows share a print or online ISSN but not the year.
+
+    A repeated ISSN pairs each of its old rows with each new one. ``copies`` counts those pairs, so that the
+    stored log does not grow with their square.
+    """
 
     def by_issn(journals: DataFrame) -> DataFrame:
         listed = journals.selectExpr("stack(2, 'print', issn, 'online', e_issn) AS (edition, issn)", "year")
         return listed.where("issn IS NOT NULL")
 
-    return repeat_rows(year_changes(by_issn(old), by_issn(new), ["edition", "issn"]).drop("edition"), "copies")
+    return year_changes(by_issn(old), by_issn(new), ["edition", "issn"]).drop("edition")
 
 
 def read_directory_csv(
@@ -126,7 +130,7 @@ def log_directory_year_changes(
     """Return the first open years that the sync of ``as_of`` changed, running that sync if it has not run."""
     store = Store(spark, source, target)
     _sync_once(store, files, as_of)
-    return store.read_run(YEAR_CHANGES, as_of)
+    return repeat_rows(store.read_run(YEAR_CHANGES, as_of), "copies")
 
 
 def _sync_once(store: Store, files: str | None, as_of: datetime) -> None:
@@ -136,4 +140,4 @@ def _sync_once(store: Store, files: str | None, as_of: datetime) -> None:
     with store.commit(as_of) as commit:
         commit.replace(DIRECTORY, merge_directory(old, stage(downloaded_journals(store, files))))
         changes = directory_year_changes(old, commit.read(DIRECTORY))
-        commit.append(YEAR_CHANGES, log_entries(changes, "issn", as_of))
+        commit.append(YEAR_CHANGES, log_entries(changes, "issn", as_of).fillna({"copies": 1}))

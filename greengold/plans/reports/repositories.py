@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from greengold.functions.times import DEFAULT_AS_OF, stamp
 from greengold.operators.joins import lookup
 from greengold.operators.overlap import shared_members
 from greengold.plans.warehouse.tables import LIVE
+from greengold.schemas import FLAG, TEXT, struct_of
 from greengold.sources.csv_files import read_typed_csv, with_row_numbers, write_sorted_csv
 from greengold.sources.exports import output_folder
 from greengold.sources.scratch import stage
@@ -17,6 +19,9 @@ from greengold.sources.store import Store
 
 _REPORT_KEY = ("issn_l", "endpoint_id")
 
+# Testing a location for null keeps Spark from pruning its fields, so the scan is told which ones to read.
+_COPIES = struct_of(doi=TEXT, oa_locations=ArrayType(struct_of(endpoint_id=TEXT, is_best=FLAG)))
+
 
 def _holdings(articles: DataFrame, *columns: str) -> DataFrame:
     """``columns`` and ``endpoint_id`` for each location that is in a repository."""
@@ -65,20 +70,19 @@ def report_csv_exchange(
 
 def repository_contribution(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the articles that each repository holds, holds the best copy of, and holds the only copy of."""
-    articles = Store(spark, source, target).read(LIVE).where("doi IS NOT NULL")
-    copies = articles.selectExpr("doi", "explode(oa_locations) AS copy").where("copy IS NOT NULL")
-    places = copies.groupBy("doi", "copy.endpoint_id").agg(F.expr("bool_or(copy.is_best) AS is_best"))
-    # The window holds one row per repository, however many rows and locations a DOI has.
-    return (
-        places.selectExpr("*", "count(*) OVER (PARTITION BY doi) AS num_places")
-        .where("endpoint_id IS NOT NULL")
+    articles = Store(spark, source, target).read(LIVE, _COPIES).where("doi IS NOT NULL")
+    copies = articles.selectExpr("doi", "explode(oa_locations) AS copy").where("copy IS NOT NULL").select("doi", "copy.*")
+    held = (
+        copies.where("endpoint_id IS NOT NULL")
+        .groupBy("doi", "endpoint_id")
+        .agg(F.expr("bool_or(is_best) AS is_best"))
         .groupBy("endpoint_id")
-        .agg(
-            F.expr("count(*) AS num_articles"),
-            F.expr("count_if(is_best) AS num_best"),
-            F.expr("count_if(num_places = 1) AS num_sole"),
-        )
+        .agg(F.expr("count(*) AS num_articles"), F.expr("count_if(is_best) AS num_best"))
     )
+    in_one_place = "count(endpoint_id) = count(*) AND min(endpoint_id) = max(endpoint_id)"
+    sole = copies.groupBy("doi").agg(F.expr(f"IF({in_one_place}, min(endpoint_id), NULL) AS endpoint_id"))
+    counted = held.join(sole.groupBy("endpoint_id").count(), "endpoint_id", "left")
+    return counted.selectExpr(*held.columns, "coalesce(count, 0) AS num_sole")
 
 
 def repository_overlap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

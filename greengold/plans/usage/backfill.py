@@ -10,15 +10,14 @@ from greengold.functions.times import DEFAULT_AS_OF, at, before, days_between, o
 from greengold.operators.joins import lookup
 from greengold.operators.merge import upsert
 from greengold.operators.requests import client_lines, rejects_of, requests_of
-from greengold.plans.usage.logs import read_requests
-from greengold.schemas import REQUEST
+from greengold.plans.usage.logs import BACKFILLED_REQUESTS, read_requests
+from greengold.schemas import REQUEST, TIME, struct_of
 from greengold.session import side_by_side
 from greengold.sources.log_archive import log_lines
 from greengold.sources.scratch import stage
 from greengold.sources.sinks import stored_or_empty
 from greengold.sources.store import Store
 
-REQUESTS = "extension_requests"
 REQUEST_LOADS = "extension_request_loads"
 QUARANTINE = "quarantined_request_lines"
 
@@ -59,7 +58,7 @@ def load_request_days(
     wanted = F.col("day").between(on(first), on(last))
     claims = store.read("work_queues").where(F.col("started") <= at(as_of))
     busy = {str(row.day) for row in days_in_progress(claims, as_of).where(wanted).collect()}
-    if skipped := store.partitions(REQUESTS) | busy:
+    if skipped := store.partitions(BACKFILLED_REQUESTS) | busy:
         wanted &= F.expr(f"day NOT IN ({', '.join(f'DATE {each!r}' for each in sorted(skipped))})")
     parsed = stage(client_lines(log_lines(store, archive, delivered_by=as_of).where(wanted)))
     requests = requests_of(parsed).withColumn("loaded_at", at(as_of))
@@ -70,11 +69,11 @@ def load_request_days(
     with store.commit(as_of) as commit:
         side_by_side(
             spark,
-            lambda: commit.append(REQUESTS, requests, partition_by="day"),
+            lambda: commit.append(BACKFILLED_REQUESTS, requests, partition_by="day"),
             lambda: commit.append(QUARANTINE, _not_yet_quarantined(store, rejects_of(parsed))),
             lambda: commit.replace(REQUEST_LOADS, upsert(stored_or_empty(store, REQUEST_LOADS, loads), loads, ["day"])),
         )
-    return store.read(REQUESTS, REQUEST)
+    return store.read(BACKFILLED_REQUESTS, struct_of(*REQUEST, loaded_at=TIME))
 
 
 def _not_yet_quarantined(store: Store, rejects: DataFrame) -> DataFrame:
@@ -84,34 +83,42 @@ def _not_yet_quarantined(store: Store, rejects: DataFrame) -> DataFrame:
 
 
 def missing_request_days(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    *,
-    as_of: datetime = DEFAULT_AS_OF,
-    archive: str | None = None,
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Find the settled days for which the logs hold no request, and mark the earliest."""
+    """Find the settled days that have no request, and mark the earliest."""
     last = last_settled_day(as_of)
-    days = read_requests(Store(spark, source, target), archive).select("day").distinct()
+    days = read_requests(Store(spark, source, target)).select("day").distinct()
     present = days.where(F.col("day").between(on(FIRST_LOG_DAY), on(last))).agg(F.expr("collect_list(day) AS days"))
     gaps = present.select(F.posexplode(F.sort_array(F.array_except(days_between(FIRST_LOG_DAY, last), "days"))))
     return gaps.selectExpr("col AS day", "pos = 0 AS is_earliest")
 
 
 def day_load_status(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    *,
-    as_of: datetime = DEFAULT_AS_OF,
-    archive: str | None = None,
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show for every settled day whether its requests are there, being retrieved, or missing."""
     store = Store(spark, source, target)
     calendar = spark.tvf.explode(days_between(FIRST_LOG_DAY, last_settled_day(as_of))).toDF("day")
-    counts = requests_of(client_lines(log_lines(store, archive, delivered_by=as_of))).groupBy("day").count()
+    counts = read_requests(store, delivered_by=as_of).groupBy("day").count()
     busy = days_in_progress(store.read("work_queues"), as_of).withColumn("is_busy", F.lit(True))
     status = "CASE WHEN is_busy THEN 'in_progress' WHEN count > 0 THEN 'loaded' ELSE 'missing' END AS status"
     audited = calendar.join(counts, "day", "left").join(busy, "day", "left")
     return audited.selectExpr("day", "coalesce(count, 0) AS records", status)
+
+
+def late_request_loss(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Count per day the requests that a backfill run every midnight misses, to judge the settling time by.
+
+    That backfill loads a day at the first midnight at which the day is settled and has a request, and never
+    returns to it.
+    """
+    lines = log_lines(Store(spark, source, target))
+    next_midnight = "date(delivered_at - INTERVAL 1 MICROSECOND) + 1"
+    requests = client_lines(lines, keep=("day", "delivered_at")).where("rejected IS NULL")
+    offered = requests.groupBy("day", F.expr(f"greatest({next_midnight}, day + {SETTLING_TIME.days}) AS run")).count()
+    return offered.groupBy("day").agg(
+        F.expr("min(run) AS loaded_on"),
+        F.expr("max(run) AS complete_on"),
+        F.expr("sum(count) AS requests"),
+        F.expr("sum(count) - min_by(count, run) AS missed_requests"),
+    )

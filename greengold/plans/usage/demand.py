@@ -34,17 +34,16 @@ def sync_journal_requests_by_month(
     target: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
-    archive: str | None = None,
     min_rows: int = 1,
 ) -> DataFrame:
     """Count the requests per journal and month, and bring the stored table in line."""
     store = Store(spark, source, target)
-    counts = journal_requests_by_month(read_requests(store, archive), store.read(LIVE))
+    counts = journal_requests_by_month(read_requests(store), store.read(LIVE))
     return sync_table(store, "journal_requests_by_month", counts, ["month", "issn_l"], as_of, min_rows)
 
 
 def top_requested_closed_articles(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: str | None = None, top: int = 100
+    spark: SparkSession, source: str, target: str | None = None, *, top: int = 100
 ) -> DataFrame:
     """Rank each month's most requested articles that are still closed.
 
@@ -52,22 +51,20 @@ def top_requested_closed_articles(
     """
     store = Store(spark, source, target)
     doi = F.expr("lower(doi) AS doi")
-    demand = read_requests(store, archive).groupBy(F.expr(_MONTH), doi).agg(F.expr("count(*) AS requests"))
+    demand = read_requests(store).groupBy(F.expr(_MONTH), doi).agg(F.expr("count(*) AS requests"))
     closed = store.read(LIVE).groupBy(doi).agg(F.expr("every(oa_status <=> 'closed') AS closed")).where("closed")
     rank = "row_number() OVER (PARTITION BY month ORDER BY requests DESC, doi) AS rank"
     ranked = lookup(demand, closed, ["doi"], "left_semi").selectExpr("month", rank, "doi", "requests")
     return ranked.where(F.col("rank") <= top)
 
 
-def oa_status_at_request_time(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: str | None = None
-) -> DataFrame:
+def oa_status_at_request_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count each day's requests by the status that the article had at the moment it was asked for."""
     store = Store(spark, source, target)
 
     def requests() -> DataFrame:
         # Logs have whole seconds, so even the most popular DOI has few rows in a slice of time.
-        return stage(read_requests(store, archive).groupBy(F.expr("lower(doi) AS doi"), "time", "day").count())
+        return stage(read_requests(store).groupBy(F.expr("lower(doi) AS doi"), "time", "day").count())
 
     def versions() -> DataFrame:
         history = store.read(HISTORY).withColumn("doi", F.lower("doi"))
@@ -80,16 +77,14 @@ def oa_status_at_request_time(
     )
 
 
-def approx_requested_dois(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: str | None = None
-) -> DataFrame:
+def approx_requested_dois(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimate how many different articles were requested per day, per month and in all.
 
     The logs are read once into a sketch per day, and the longer periods merge those sketches.
     """
     # DOIs are hashed first because the sketch would ignore an empty string.
     sketch = F.expr(f"hll_sketch_agg(xxhash64(lower(doi)), {_SKETCH_BITS}) AS sketch")
-    daily = read_requests(Store(spark, source, target), archive).groupBy("day").agg(F.expr("count(*) AS n"), sketch)
+    daily = read_requests(Store(spark, source, target)).groupBy("day").agg(F.expr("count(*) AS n"), sketch)
     return (
         daily.selectExpr("*", _MONTH)
         .rollup("month", "day")
@@ -104,7 +99,7 @@ def approx_requested_dois(
 
 
 def frequent_requested_dois(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: str | None = None, share: float = 0.002
+    spark: SparkSession, source: str, target: str | None = None, *, share: float = 0.002
 ) -> DataFrame:
     """Find every article that draws at least ``share`` of all requests, and none with under half of that.
 
@@ -112,7 +107,7 @@ def frequent_requested_dois(
     items is off by at most 3.5 / m of all requests, which is kept below a quarter of ``share``.
     """
     candidates, tracked = int(2 / share), int(20 / share)
-    requests = read_requests(Store(spark, source, target), archive)
+    requests = read_requests(Store(spark, source, target))
     summary = requests.selectExpr(f"approx_top_k(lower(doi), {candidates}, {tracked}) AS top", "count(*) AS total")
     estimates = summary.selectExpr("inline(top) AS (doi, approx_requests)", "total AS total_requests")
     return estimates.where(F.col("approx_requests") >= F.col("total_requests") * share * 0.75)

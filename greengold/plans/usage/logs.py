@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from greengold.functions.times import DEFAULT_AS_OF
 from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of
+from greengold.schemas import REQUEST
 from greengold.sources.log_archive import hourly_file_path, log_lines, with_day_and_hour
 from greengold.sources.scratch import stage
 from greengold.sources.sinks import guarded_replace
@@ -15,12 +16,21 @@ from greengold.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+STREAMED_REQUESTS = "streamed_requests"
+BACKFILLED_REQUESTS = "extension_requests"
 UNPARSED_LINES = "unparsed_request_lines"
 
 
-def read_requests(store: Store, archive: str | None = None) -> DataFrame:
-    """All of the extension's requests, as ``day, time, doi``."""
-    return requests_of(client_lines(log_lines(store, archive)))
+def read_requests(store: Store, delivered_by: datetime | None = None) -> DataFrame:
+    """All of the extension's requests, as ``day, time, doi``.
+
+    They come from the request table if the stream or the backfill keeps one in the target. Otherwise they are
+    parsed from ``request_logs``, as far as that was ``delivered_by`` a given time.
+    """
+    for table in (STREAMED_REQUESTS, BACKFILLED_REQUESTS):
+        if store.has(table):
+            return store.read(table, REQUEST)
+    return requests_of(client_lines(log_lines(store, delivered_by=delivered_by)))
 
 
 def parse_requests(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from greengold.functions.json_values import json_type
 from greengold.functions.times import DEFAULT_AS_OF, stamp
-from greengold.operators.articles import RESPONSE, documents_of, repair_dump, type_responses
+from greengold.operators.articles import RESPONSE, bad_casts, documents_of, repair_dump, type_responses
 from greengold.operators.documents import with_document
 from greengold.schemas import ARTICLE_COLUMNS
 from greengold.session import side_by_side
@@ -115,3 +115,16 @@ def response_schema_drift(
         )
         .withColumn("is_mapped", F.col("json_key").isin(RESPONSE.names))
     )
+
+
+def response_cast_failures(
+    spark: SparkSession, source: str, target: str | None = None, *, dumps: str | None = None
+) -> DataFrame:
+    """Count per field the values that a load turns into nulls, and that would fail a strict one."""
+    failures = bad_casts(repair_dump(dump_lines(Store(spark, source, target), dumps)), "line")
+    return failures.groupBy("field").agg(
+        F.expr("count(*) AS num_values"),
+        F.expr("min(value) AS example"),
+        F.expr("min(dump_time) AS first_dump"),
+        F.expr("max(dump_time) AS last_dump"),
+    )

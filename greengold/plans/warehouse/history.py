@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.times import DEFAULT_AS_OF, at, before, on
-from greengold.operators.joins import fits_broadcast, with_keys
+from greengold.operators.joins import with_maybe_in
 from greengold.operators.timeline import periods
 from greengold.plans.warehouse.tables import HISTORY, VERSION_KEY
 from greengold.schemas import ARTICLE_COLUMNS
@@ -36,16 +36,13 @@ def ranked_versions(history: DataFrame, value: str) -> DataFrame:
     """``doi, updated, rank`` and the SQL expression ``value``, for history rows with a complete key.
 
     A DOI's row of highest ``rank`` is its latest, and among rows of one time, that with the greatest source
-    document. Documents are most of the table's bytes and ties are rare. So if the tied keys are few enough
-    to broadcast, all other rows shed their documents before they reach a shuffle.
+    document. Documents are most of the table's bytes and ties are rare, so the rows that cannot be tied shed
+    their documents before they reach a shuffle.
     """
     versions = history.dropna(subset=VERSION_KEY)
     tied = versions.groupBy(*VERSION_KEY).count().where("count > 1")
-    tie_break = "record.json_data"
-    if fits_broadcast(tied):
-        versions = versions.join(F.broadcast(tied), list(VERSION_KEY), "left")
-        tie_break = "IF(count > 1, record.json_data, NULL)"
-    return versions.selectExpr(*VERSION_KEY, f"struct(updated, {tie_break} AS document) AS rank", value)
+    rank = "struct(updated, IF(may_be_tied, record.json_data, NULL) AS document) AS rank"
+    return with_maybe_in(versions, tied, VERSION_KEY, "may_be_tied").selectExpr(*VERSION_KEY, rank, value)
 
 
 def latest(column: str, condition: str = "true") -> Column:
@@ -99,13 +96,13 @@ def change_stats(history: DataFrame, as_of: datetime, days: int = 7) -> DataFram
     known = known.withColumn("is_recent", F.col("updated") > before(as_of, days=days))
     watched = ", ".join(f"record.{field} AS {name}" for name, field in _WATCHED_FIELDS.items())
     versions = ranked_versions(
-        with_keys(known, known.where("is_recent"), ["doi"]),
+        with_maybe_in(known, known.where("is_recent"), ["doi"], "may_have_changed").where("may_have_changed"),
         f"struct(is_recent, record.is_oa <=> true AS is_oa, {watched}) AS state",
     )
     compared = versions.groupBy("doi").agg(
         latest("state", "state.is_recent").alias("new"), latest("state", "NOT state.is_recent").alias("old")
     )
-    return compared.selectExpr(
+    return compared.where("new IS NOT NULL").selectExpr(
         "count(*) AS num_changed",
         "count_if(old IS NULL) AS num_new_dois",
         "count_if(new.is_oa AND NOT old.is_oa) AS num_became_oa",

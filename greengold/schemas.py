@@ -72,7 +72,7 @@ HISTORY_RECORD = struct_of(
     *(field for field in ARTICLE if field.name != "first_oa_location"), first_oa_location=LOCATION
 )
 
-REQUEST = struct_of(day=DATE, time=TIME, doi=TEXT, loaded_at=TIME)
+REQUEST = struct_of(day=DATE, time=TIME, doi=TEXT)
 
 # The tables that jobs take as input.
 TABLES = {

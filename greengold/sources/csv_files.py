@@ -14,7 +14,13 @@ from greengold.operators.joins import lookup
 from greengold.sources.scratch import stage, stage_measured
 from greengold.sources.store import Store
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
@@ -32,9 +38,9 @@ def _fields(record: Column) -> Column:
 
 
 def _places(header: Column, headings: Mapping[str, str]) -> Column:
-    """Where each of the wanted columns stands in a header, counted from 1; 0 if it is not there."""
+    """Where each of the wanted columns stands among a header's fields, counted from 1; 0 if nowhere."""
     wanted = F.array(*map(F.lit, headings.values()))
-    return F.transform(wanted, lambda heading: F.array_position(_fields(header), heading).cast("int"))
+    return F.transform(wanted, lambda heading: F.array_position(header, heading).cast("int")).alias("places")
 
 
 def _pick(records: DataFrame, headings: Mapping[str, str]) -> DataFrame:
@@ -45,7 +51,7 @@ def parse_csv_bodies(bodies: DataFrame, headings: Mapping[str, str]) -> DataFram
     """The records of the CSV texts in column ``body``; ``headings`` maps column names to their headers."""
     text = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
     split = bodies.select(F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-    placed = split.select("records", _places(F.get("records", 0), headings).alias("places"))
+    placed = split.select("records", _places(_fields(F.get("records", 0)), headings))
     records = placed.select("places", F.posexplode("records")).where("pos > 0")
     return _pick(records.select("places", _fields(F.col("col")).alias("fields")), headings)
 
@@ -53,25 +59,32 @@ def parse_csv_bodies(bodies: DataFrame, headings: Mapping[str, str]) -> DataFram
 def read_csv_files(spark: SparkSession, path: str, headings: Mapping[str, str]) -> DataFrame:
     """The records of plain or gzip CSV files, each of which may order its columns differently.
 
-    Spark applies one file's header to all. So the headers are read first and the records are then streamed
-    by position, which never holds a whole file in memory.
+    Spark applies one file's header to all. So the files are streamed once by position, which never holds one
+    in memory, and each file's first record then says where its columns are.
     """
-    lines = spark.read.text(str(path), recursiveFileLookup=True).where("value != ''")
-    numbered = lines.selectExpr(
+    records = _records_by_position(spark, str(path))
+    headers = records.groupBy("file").agg(F.min("place").alias("first"), F.min_by("fields", "place").alias("header"))
+    layouts = headers.select("file", "first", _places(F.col("header"), headings))
+    return _pick(lookup(records, layouts, ["file"]).where("place > first"), headings)
+
+
+def _records_by_position(spark: SparkSession, path: str, width: int = 16) -> DataFrame:
+    """``file, place, fields`` for every record, read again with more columns for as long as the last is used.
+
+    Records are split at LF and lose the CR of a CRLF afterwards. Left to detect line ends itself, Spark would
+    rewrite those inside quoted fields and run records together in a file that mixes both kinds.
+    """
+    columns = [f"_c{place}" for place in range(width)]
+    reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
+    filled = reader.csv(path, ", ".join(f"{name} string" for name in columns)).where(r"_c0 IS DISTINCT FROM '\r'")
+    without_cr = r"IF(field = '\r', NULL, IF(endswith(field, '\r'), substr(field, 1, length(field) - 1), field))"
+    records = filled.selectExpr(
         "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        "value",
-    )
-    headers = numbered.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    layouts, width = stage_measured(
-        headers.select("file", _places(F.col("header"), headings).alias("places")),
-        F.max(F.array_max("places")),
+        "monotonically_increasing_id() AS place",
+        f"transform(array({', '.join(columns)}), field -> {without_cr}) AS fields",
     )
-    columns = [f"_c{place}" for place in range(width or 1)]
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
-    records = reader.csv(str(path), ", ".join(f"{name} string" for name in columns))
-    records = records.selectExpr("_metadata.file_path AS file", f"array({', '.join(columns)}) AS fields")
-    return _pick(lookup(records, layouts, ["file"]), headings)
+    records, cut_short = stage_measured(records, F.expr(f"count(fields[{width - 1}])"))
+    return _records_by_position(spark, path, 4 * width) if cut_short else records
 
 
 def saved_bodies(store: Store, feed: str) -> DataFrame:
@@ -88,12 +101,12 @@ def read_csv_download(store: Store, feed: str, headings: Mapping[str, str], file
 
 def write_sorted_csv(rows: DataFrame, order: Sequence[str], folder: str) -> None:
     """Write CSV files with headers that, taken by name, hold ``rows`` in ``order``."""
-    rows.orderBy(*order).write.options(**_DIALECT).csv(folder, header=True, lineSep="\n", emptyValue="")
+    rows.orderBy(*order).write.options(**_DIALECT).csv(folder, header=True, emptyValue="")
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     """Load CSV files with LF line ends by position. A malformed record fails the job."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", columnPruning=False)
+    reader = spark.read.options(**_DIALECT, columnPruning=False)
     return reader.csv(str(path), schema, header=header, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
 
 

@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from greengold.functions.text import has_content, on_one_line
@@ -29,6 +29,11 @@ def output_folder(store: Store, output: str | None) -> Folder:
     return Folder(store.spark, output or f"{store.target}/exports")
 
 
+def measure_lines(lines: DataFrame) -> Row:
+    """The number of ``lines`` and their uncompressed ``bytes``, line ends included."""
+    return lines.selectExpr(*_SIZE).collect()[0]
+
+
 @dataclass(frozen=True)
 class Export:
     """One run's export. ``manifest`` names the table that lists the exports of its kind."""
@@ -56,7 +61,7 @@ class Export:
         if self._folder().publish(self.name, lambda path: lines.write.text(path, compression="gzip")):
             size = written.get
         else:
-            size = self.lines().selectExpr(*_SIZE).first()
+            size = measure_lines(self.lines())
         log.info("%s holds %d lines and %d bytes", self.name, size["lines"], size["bytes"])
         if not self.store.has(self.manifest, self.as_of):
             self._enter(size["lines"], size["bytes"])

@@ -30,9 +30,9 @@ CATALOG_PREFIX = "catalog:"
 Run = datetime | str
 
 
-def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
+def read_source(spark: SparkSession, source: str, table: str, schema: StructType | None = None) -> DataFrame:
     """An input table, from ``<source>/<table>.parquet`` or, for 'catalog:<namespace>', from a catalog."""
-    schema = TABLES[table]
+    schema = schema or TABLES[table]
     if not source.startswith(CATALOG_PREFIX):
         return spark.read.schema(schema).parquet(f"{source}/{table}.parquet")
     return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}").to(schema)
@@ -79,6 +79,9 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to the table."""
+        if partition_by:
+            # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
+            rows = rows.hint("rebalance", partition_by)
         self._write(table, "append", rows, partition_by)
 
     def read(self, table: str) -> DataFrame:
@@ -101,9 +104,6 @@ class Commit:
         folder = _Write(table, f"{number:09d}", mode, self._run, self._token).folder
         path = self._root.draft(folder)
         self._folders[table], self.schemas[table] = folder, rows.schema
-        if partition_by:
-            # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(path, partitionBy=partition_by)
 
 
@@ -140,8 +140,7 @@ class Store:
         """
         folders = self._current_folders(self._committed_before(table, before))
         if not folders and table in TABLES:
-            rows = read_source(self.spark, self.source, table)
-            return rows.to(schema) if schema else rows
+            return read_source(self.spark, self.source, table, schema)
         return self._load(table, folders, schema)
 
     def read_run(self, table: str, run: Run, schema: StructType | None = None) -> DataFrame:
@@ -204,7 +203,7 @@ class Store:
         if not folders and not schema:
             raise LookupError(f"{self.target} holds no table called {table}")
         if not folders:
-            return self.spark.read.schema(schema).parquet()
+            return self.spark.read.schema(schema).parquet().limit(0)
         reader = self.spark.read.option("basePath", f"{self.target}/{table}")
         paths = [f"{self.target}/{folder}" for folder in folders]
         if not schema:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greengold.operators.merge import add_counts
 from greengold.operators.requests import client_lines, rejects_of, requests_of, requests_per_journal
+from greengold.plans.usage.logs import STREAMED_REQUESTS
 from greengold.plans.warehouse.tables import LIVE
-from greengold.schemas import DATE, LONG, TEXT, TIME, struct_of
+from greengold.schemas import DATE, LONG, REQUEST, TEXT, struct_of
 from greengold.session import side_by_side
 from greengold.sources.log_archive import read_log_archive, with_day_and_hour
 from greengold.sources.store import Commit, Store
 from greengold.streaming.runner import arriving_files, arriving_rows, run_stream
 
-REQUESTS = "streamed_requests"
 QUARANTINE = "quarantined_streamed_lines"
 JOURNAL_REQUESTS = "journal_requests_by_day"
 
@@ -40,12 +40,12 @@ def stream_requests(
     def apply(lines: DataFrame, commit: Commit) -> None:
         side_by_side(
             spark,
-            lambda: commit.append(REQUESTS, requests_of(lines), partition_by="day"),
+            lambda: commit.append(STREAMED_REQUESTS, requests_of(lines), partition_by="day"),
             lambda: commit.append(QUARANTINE, rejects_of(lines)),
         )
 
-    run_stream(store, _arriving_lines(store, archive, arrivals, files_per_batch), REQUESTS, apply, every)
-    return store.read(REQUESTS, struct_of(day=DATE, time=TIME, doi=TEXT))
+    run_stream(store, _arriving_lines(store, archive, arrivals, files_per_batch), STREAMED_REQUESTS, apply, every)
+    return store.read(STREAMED_REQUESTS, REQUEST)
 
 
 def stream_journal_requests(
