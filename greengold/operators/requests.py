@@ -20,7 +20,8 @@ _DOI_KEY = '"doi": "'
 # to step back from a value that was cut off.
 _AFTER_LAST_KEY = f"substring_index(line, '{_DOI_KEY}', -1)"
 _LAST_DOI = rf"""CASE
-    WHEN contains(line, '{_DOI_KEY}') AND contains({_AFTER_LAST_KEY}, '"') THEN substring_index({_AFTER_LAST_KEY}, '"', 1)
+    WHEN contains(line, '{_DOI_KEY}') AND contains({_AFTER_LAST_KEY}, '"')
+        THEN substring_index({_AFTER_LAST_KEY}, '"', 1)
     WHEN line RLIKE '{_DOI_KEY}[^"]*+"' THEN regexp_extract(line, r'(?s)\A.*{_DOI_KEY}([^"]*+)"')
 END"""
 

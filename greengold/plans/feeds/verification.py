@@ -33,5 +33,9 @@ def _measure_newest(store: Store, manifest: str, folder: Folder) -> DataFrame:
     paths = [f"{folder.path}/{row.export_name}" for row in newest.collect() if folder.holds(row.export_name)]
     lines, size = measure_lines(store.spark.read.text(paths, lineSep="\n").toDF("line"))
     return newest.selectExpr(
-        f"'{manifest}' AS manifest", "*", f"{bool(paths)} AS is_present", f"{lines}L AS found_lines", f"{size}L AS found_bytes"
+        f"'{manifest}' AS manifest",
+        "*",
+        f"{bool(paths)} AS is_present",
+        f"{lines}L AS found_lines",
+        f"{size}L AS found_bytes",
     )

@@ -65,7 +65,8 @@ def changed_after_refresh(
     store, cutoff = Store(spark, source, target), before(as_of, hours=hours)
     done = store.read(QUEUES).where((F.col("queue_name") == "pub_queue") & (F.col("finished") > cutoff))
     work = done.groupBy("id").agg(F.expr("max(finished) AS finished"), F.expr("count(*) AS recomputations"))
-    return work.join(store.read("pub").where(F.col("last_changed_date") > cutoff).select("id", "last_changed_date"), "id")
+    changes = store.read("pub").where(F.col("last_changed_date") > cutoff).select("id", "last_changed_date")
+    return work.join(changes, "id")
 
 
 def log_volatility(
@@ -89,7 +90,8 @@ def log_pdf_validity(
         "num_invalid_pdfs": "is_pdf IS FALSE",
     }
     counts = (f"sum(int({condition})) AS {name}" for name, condition in conditions.items())
-    return append_metrics(store, "pdf_validity", store.read("pdf_url").selectExpr("count(*) AS num_urls", *counts), as_of)
+    totals = store.read("pdf_url").selectExpr("count(*) AS num_urls", *counts)
+    return append_metrics(store, "pdf_validity", totals, as_of)
 
 
 def proxy_rates(statistics: DataFrame) -> DataFrame:

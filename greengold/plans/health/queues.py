@@ -47,11 +47,11 @@ def release_claims(queues: DataFrame, earlier: DataFrame, condition: Column) ->
     ``released`` is true for the newly cleared claims, and ``cleared_claim`` remembers all of them.
     """
     claim = ["queue_name", "id", "started"]
-    cleared = earlier.selectExpr("queue_name", "id", "cleared_claim AS started", "true AS was_cleared").dropna().distinct()
-    judged = lookup(queues, cleared, claim, "left").withColumn(
+    cleared = earlier.selectExpr("queue_name", "id", "cleared_claim AS started", "true AS was_cleared")
+    flagged = lookup(queues, cleared.dropna().distinct(), claim, "left").withColumn(
         "released", F.expr("started IS NOT NULL AND was_cleared IS NULL") & condition
     )
-    return judged.selectExpr(
+    return flagged.selectExpr(
         "queue_name",
         "id",
         "IF(released OR was_cleared, NULL, started) AS started",

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH flagged AS (
     SELECT *, started IS NOT NULL AND CASE
         WHEN queue_name IN ('doi_record_queue', 'pubmed_record_queue', 'pmh_record_queue')
             THEN started < TIMESTAMP '2024-01-30 16:00:00'
@@ -9,4 +9,4 @@ WITH judged AS (
     END AS released
     FROM work_queues
 )
-SELECT queue_name, id, if(released, NULL, started) AS started, finished, priority, released FROM judged
+SELECT queue_name, id, if(released, NULL, started) AS started, finished, priority, released FROM flagged

@@ -1,8 +1,8 @@
-WITH judged AS (
+WITH flagged AS (
     SELECT *, coalesce(started < TIMESTAMP '2024-01-30 16:00:00', false) AND queue_name IN (
         'doi_record_queue', 'pubmed_record_queue', 'pmh_record_queue', 'pub_queue', 'pub_refresh_queue',
         'pub_refresh_queue_aux', 'page_green_scrape_queue', 'pdf_url_check_queue'
     ) AS released
     FROM work_queues
 )
-SELECT queue_name, id, if(released, NULL, started) AS started, finished, priority, released FROM judged
+SELECT queue_name, id, if(released, NULL, started) AS started, finished, priority, released FROM flagged

@@ -81,7 +81,8 @@ def predict_refresh_change(
     refreshes = store.read("pub_refresh_result").dropna().groupBy("id", "refresh_time", "oa_status_before")
     refreshes = refreshes.agg(F.expr("bool_or(oa_status_after != oa_status_before) AS changed"))
     articles = store.read(LIVE).selectExpr("doi AS id", "updated", *_ARTICLE_FACTS)
-    described = stage(lookup(refreshes, greatest_per_key(articles, ["id"], ["updated", *_ARTICLE_FACTS]), ["id"], "left"))
+    facts = greatest_per_key(articles, ["id"], ["updated", *_ARTICLE_FACTS])
+    described = stage(lookup(refreshes, facts, ["id"], "left"))
     is_example = F.col("refresh_time") < before(as_of, days=held_out_days)
 
     def fit() -> PipelineModel:

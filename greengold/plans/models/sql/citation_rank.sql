@@ -1,5 +1,7 @@
 WITH RECURSIVE cited AS (
-    SELECT DISTINCT id AS source, lower(unnest(try_cast(crossref_api_raw_new AS JSON) ->> '$.reference[*].DOI')) AS target
+    SELECT DISTINCT
+        id AS source,
+        lower(unnest(try_cast(crossref_api_raw_new AS JSON) ->> '$.reference[*].DOI')) AS target
     FROM pub
 ),
 edges AS MATERIALIZED (

@@ -7,7 +7,7 @@ WITH articles AS (
     FROM api_live
 ),
 listed AS (SELECT nullif(upper(trim(unnest([issn, e_issn]), ' ')), '') AS number, year FROM doaj_journals),
-judged AS (
+flagged AS (
     SELECT *, EXISTS (FROM listed WHERE list_contains(issns, number) AND (year IS NULL OR year <= published)) AS covered
     FROM articles
     WHERE issn_l IS NOT NULL AND published IS NOT NULL
@@ -18,5 +18,5 @@ SELECT
     count(*) FILTER (covered) AS num_covered,
     count(*) FILTER (covered AND NOT flagged) AS num_unflagged,
     count(*) FILTER (flagged AND NOT covered) AS num_unsupported
-FROM judged
+FROM flagged
 GROUP BY issn_l

@@ -48,7 +48,8 @@ def flagged_years(articles: DataFrame, flag: str) -> DataFrame:
 
 def start_years(articles: DataFrame) -> DataFrame:
     """The first year in which each journal was open, as ``oa_year``."""
-    years = articles.where("journal_is_oa").select(F.expr("journal_issn_l AS issn_l"), year_number("year").alias("year"))
+    in_open_journals = articles.where("journal_is_oa")
+    years = in_open_journals.select(F.expr("journal_issn_l AS issn_l"), year_number("year").alias("year"))
     return years.dropna().groupBy("issn_l").agg(F.expr("min(year) AS oa_year"))
 
 

@@ -71,7 +71,8 @@ def oa_share_rollup(spark: SparkSession, source: str, target: str | None = None)
 def approx_embargo_quantiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimate per publisher how many days after publication its articles become free in a repository."""
     # Naming the two fields separately lets the scan skip the rest of each location.
-    free_since = "zip_with(oa_locations.host_type, oa_locations.oa_date, (host, day) -> IF(host = 'repository', day, NULL))"
+    in_repository = "(host, day) -> IF(host = 'repository', day, NULL)"
+    free_since = f"zip_with(oa_locations.host_type, oa_locations.oa_date, {in_repository})"
     delay = F.expr(f"datediff(array_min({free_since}), published_date)")
     dated = Store(spark, source, target).read(LIVE).dropna(subset=["publisher", "published_date"])
     return (

@@ -71,7 +71,8 @@ def report_csv_exchange(
 def repository_contribution(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the articles that each repository holds, holds the best copy of, and holds the only copy of."""
     articles = Store(spark, source, target).read(LIVE, _COPIES).where("doi IS NOT NULL")
-    copies = articles.selectExpr("doi", "explode(oa_locations) AS copy").where("copy IS NOT NULL").select("doi", "copy.*")
+    listed = articles.selectExpr("doi", "explode(oa_locations) AS copy")
+    copies = listed.where("copy IS NOT NULL").select("doi", "copy.*")
     held = (
         copies.where("endpoint_id IS NOT NULL")
         .groupBy("doi", "endpoint_id")

@@ -107,7 +107,7 @@ def day_load_status(
 
 
 def late_request_loss(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count per day the requests that a backfill run every midnight misses, to judge the settling time by.
+    """Count per day the requests that a backfill run every midnight misses, to help choose the settling time.
 
     That backfill loads a day at the first midnight at which the day is settled and has a request, and never
     returns to it.

@@ -10,5 +10,6 @@ runs AS (
     FROM numbered
     GROUP BY doi, oa_status, run
 )
-SELECT doi, valid_from, lead(valid_from) OVER (PARTITION BY doi ORDER BY valid_from) AS valid_to, oa_status, num_versions
+SELECT
+    doi, valid_from, lead(valid_from) OVER (PARTITION BY doi ORDER BY valid_from) AS valid_to, oa_status, num_versions
 FROM runs

@@ -15,8 +15,10 @@ SELECT
     'https://doi.org/' || text['doi'] AS doi_url,
     MAP {'true': true, 'false': false}[lower(text['is_oa'])] AS is_oa,
     text['oa_status'] AS oa_status,
-    doc ->> '$.best_oa_location.url' AS best_url,
-    doc ->> '$.first_oa_location.url' AS first_url,
+    if(json_type(doc, '$.best_oa_location.url') IN ('ARRAY', 'OBJECT'), NULL, doc ->> '$.best_oa_location.url')
+        AS best_url,
+    if(json_type(doc, '$.first_oa_location.url') IN ('ARRAY', 'OBJECT'), NULL, doc ->> '$.first_oa_location.url')
+        AS first_url,
     len([1 FOR item IN (doc -> '$.oa_locations[*]')[:10] IF json_type(item) != 'NULL'])::INTEGER AS num_locations,
     try_cast(regexp_extract(text['data_standard'], '^[+-]?\d+$') AS BIGINT) AS data_standard,
     text['title'] AS title,

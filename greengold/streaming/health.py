@@ -105,7 +105,8 @@ def stream_status_transitions(
 
     def apply(articles: DataFrame, commit: Commit) -> None:
         stored = store.read(STATUS_TRANSITIONS, _TRANSITIONS)
-        commit.replace(STATUS_TRANSITIONS, add_counts(stored, articles.selectExpr("*", "1 AS num_dois"), articles.columns))
+        counts = articles.selectExpr("*", "1 AS num_dois")
+        commit.replace(STATUS_TRANSITIONS, add_counts(stored, counts, articles.columns))
 
     run_stream(store, newly_seen, STATUS_TRANSITIONS, apply, every, output_mode="update")
     return store.read(STATUS_TRANSITIONS, _TRANSITIONS)

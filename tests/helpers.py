@@ -33,7 +33,7 @@ def local_session() -> SparkSession:
             # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             # The tests are too short to repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     spark.sparkContext.setLogLevel("OFF")

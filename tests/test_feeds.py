@@ -66,7 +66,7 @@ def test_snapshots_expire_only_after_a_newer_one_is_complete(spark, make_source,
 def test_the_weekly_file_includes_both_ends_of_its_window(spark, make_source):
     times = {"first": ago(days=9), "last": AS_OF, "early": ago(days=9, microseconds=1), "late": ago(microseconds=-1)}
     pub = [pub_row(doi, time) for doi, time in times.items()]
-    pub += [pub_row("undated", AS_OF) | {"updated": None}, pub_row("ancient", AS_OF) | {"updated": datetime(1043, 1, 1)}]
+    pub += [pub_row(f"updated {time}", AS_OF) | {"updated": time} for time in (None, datetime(1043, 1, 1))]
     assert dois(changefiles.export_weekly_changefile(spark, make_source(pub=pub))) == ["first", "last"]
 
 

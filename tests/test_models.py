@@ -51,7 +51,9 @@ def test_scores_ignore_held_out_outcomes_and_a_saved_model_repeats_them(spark, d
 
     links = pq.read_table(data_dir / "sf0.01" / "pdf_url.parquet").to_pylist()
     first = scores(links, target)
-    flipped = [row | {"is_pdf": not row["is_pdf"], "last_checked": AS_OF} if row["url"] in first else row for row in links]
+    flipped = [
+        row | {"is_pdf": not row["is_pdf"], "last_checked": AS_OF} if row["url"] in first else row for row in links
+    ]
     assert scores(flipped) == pytest.approx(first, abs=1e-12)
     saved = f"{target}/models/pdf_validity_2024-01-31T000000"
     assert scores([{"url": url} for url in first], model=saved) == first
@@ -70,7 +72,8 @@ def test_odd_refreshes_get_a_probability_even_if_no_change_was_ever_seen(spark,
 
 def test_the_forecast_ignores_bursts_gaps_and_the_week_itself(spark, make_source):
     days = [datetime(2023, 12, 27) + timedelta(days=number) for number in range(35)]
-    counts = {day: 4 if day.weekday() > 4 else 10 for day in days} | {days[3]: 90, days[8]: 0, days[15]: 0, days[30]: 70}
+    counts = {day: 4 if day.weekday() > 4 else 10 for day in days}
+    counts |= {days[3]: 90, days[8]: 0, days[15]: 0, days[30]: 70}
     logs = [log_row(str(day), "a") for day, count in counts.items() for _ in range(count)]
     expected = [(day.date(), counts[day], 4 if day.weekday() > 4 else 10) for day in days[28:]]
     assert bag(forecast_daily_requests(spark, make_source(request_logs=logs))) == bag(expected)

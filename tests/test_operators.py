@@ -115,7 +115,9 @@ def test_components_span_partitions(spark, settings, draw):
     star = [f"leaf {place}" for place in range(150)]
     edges = [*pairwise(chain), *(("hub", leaf) for leaf in star), ("alone", "alone"), ("", "é"), ("", "é")]
     labelled = connected_components(literal_rows(spark, edges, struct_of(node=TEXT, neighbour=TEXT))).collect()
-    found = {row.component: sorted(other.node for other in labelled if other.component == row.component) for row in labelled}
+    found = {}
+    for node, component in sorted(labelled):
+        found.setdefault(component, []).append(node)
     assert sorted(found.values()) == sorted(map(sorted, [chain, ["hub", *star], ["alone"], ["", "é"]]))
     assert all(component in nodes for component, nodes in found.items())
 

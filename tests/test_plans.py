@@ -54,7 +54,8 @@ def test_filtering_articles_does_not_parse_them_again(store):
 
 
 def test_the_top_list_is_cut_before_its_shuffle(spark, store):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs()["top_requested_closed_articles"](spark, store.source)))
+    ranked = jobs()["top_requested_closed_articles"](spark, store.source)
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(ranked))
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,8 @@ def test_the_directory_and_its_log_change_together(spark, make_source, target, t
 
 
 def test_a_truncated_download_does_not_replace_the_lookup(spark, make_source, target, tmp_path):
-    source = make_source(saved_downloads=downloads("pmc_ids", "PMCID,DOI,Release Date\r\nPMC1,10.1/Ä,live\r\nPMC2,,\r\n"))
+    body = "PMCID,DOI,Release Date\r\nPMC1,10.1/Ä,live\r\nPMC2,,\r\n"
+    source = make_source(saved_downloads=downloads("pmc_ids", body))
     loaded = [("10.1/ä", "pmc1", "live"), (None, "pmc2", None)]
     assert bag(archive.load_pmc_lookup(spark, source, target, as_of=ago(days=1))) == bag(loaded)
     write_text(tmp_path / "ids.csv", "PMCID,DOI,Release Date\r\n")
@@ -71,7 +72,10 @@ def test_a_truncated_download_does_not_replace_the_lookup(spark, make_source, ta
 
 
 def test_unreadable_search_pages_are_reported(spark, make_source, target, caplog):
-    pages = ['{"esearchresult": {"idlist": ["7", 7, " 9", 1.50, true, null, ["8"]]}}', '{"esearchresult": {"idlist": []}}']
+    pages = [
+        '{"esearchresult": {"idlist": ["7", 7, " 9", 1.50, true, null, ["8"]]}}',
+        '{"esearchresult": {"idlist": []}}',
+    ]
     broken = ['{"error": "busy"}', '{"esearchresult": {"idlist": "7"}}', "<html>", None]
     source = make_source(saved_downloads=downloads("pmc_search", *pages, *broken))
     assert bag(archive.load_pmc_published_versions(spark, source, target)) == bag(["pmc7", "pmc7", "pmc 9", "pmc1.50"])

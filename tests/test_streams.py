@@ -149,7 +149,9 @@ def test_an_article_counts_once_per_window_and_transition(stream_rows, make_sour
 def test_a_watermark_drops_transitions_that_come_too_late(spark, make_source, target, tmp_path):
     for number, times in enumerate([[AS_OF], [ago(days=1), ago(days=50)]]):
         write_table(tmp_path / "in" / f"{number}.parquet", "pub_refresh_result", [refresh("a", time) for time in times])
-        counts = health.stream_status_transitions(spark, make_source(), target, arrivals=tmp_path / "in", lateness="3 days")
+        counts = health.stream_status_transitions(
+            spark, make_source(), target, arrivals=tmp_path / "in", lateness="3 days"
+        )
     assert bag(counts, "window_start") == bag([AS_OF, ago(days=1)])
 
 

@@ -69,7 +69,8 @@ def test_each_day_is_loaded_once_and_whole(spark, make_source, target, tmp_path,
     (tmp_path / "logs/dt=2024-01-20/2024-01-20-02.tsv.gz").write_text("not gzip")
     backfill.load_request_days(spark, source, target, archive=tmp_path)
     loaded = backfill.load_request_days(spark, source, target, archive=tmp_path, day=date(2024, 1, 30))
-    assert bag(loaded, "doi", "loaded_at") == bag([("day 20", ago(days=1)), *((f"day {n}", AS_OF) for n in (21, 29, 30))])
+    expected = [("day 20", ago(days=1)), ("day 21", AS_OF), ("day 29", AS_OF), ("day 30", AS_OF)]
+    assert bag(loaded, "doi", "loaded_at") == bag(expected)
     assert bag(store.read(backfill.QUARANTINE), "day") == bag([date(2024, 1, 22)])
     loads = store.read(backfill.REQUEST_LOADS).where("finished > started")
     assert bag(loads, "day(day)") == bag([20, 21, 29, 30])
@@ -77,9 +78,12 @@ def test_each_day_is_loaded_once_and_whole(spark, make_source, target, tmp_path,
     assert bag(audited, "day(day)") == bag([20, 21, 29]), "the audit ends with the last settled day"
 
 
-@pytest.mark.parametrize(("as_of", "gaps"), [(datetime(2019, 1, 5), [(2, True), (3, False)]), (datetime(2019, 1, 1), [])])
+@pytest.mark.parametrize(
+    ("as_of", "gaps"), [(datetime(2019, 1, 5), [(2, True), (3, False)]), (datetime(2019, 1, 1), [])]
+)
 def test_the_calendar_ends_two_days_before_the_run(spark, make_source, as_of, gaps):
-    source = make_source(request_logs=[log_row("2019-01-02 00:00:00", "a") | {"file_path": "logs/2019-01-01-23.tsv.gz"}])
+    in_first_days_file = log_row("2019-01-02 00:00:00", "a") | {"file_path": "logs/2019-01-01-23.tsv.gz"}
+    source = make_source(request_logs=[in_first_days_file])
     assert bag(backfill.missing_request_days(spark, source, as_of=as_of), "day(day)", "is_earliest") == bag(gaps)
 
 

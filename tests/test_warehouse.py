@@ -68,7 +68,8 @@ def test_catching_up_in_steps_equals_catching_up_at_once(spark, make_source, tar
             [("a", ago(days=1), second)] * 2
             + [("b", AS_OF, second), (None, AS_OF, first), (None, AS_OF, second), ("z", None, None)]
         )
-        assert bag(store.read(HISTORY), "doi", "record.title") == bag([("a", None)] * 3 + [("b", "y")] + [(None, None)] * 2)
+        versions = bag(store.read(HISTORY), "doi", "record.title")
+        assert versions == bag([("a", None)] * 3 + [("b", "y")] + [(None, None)] * 2)
         assert bag(store.read(QUARANTINE), "line") == bag(["connection lost"])
         assert bag(store.read(loads.APPLIED_DUMPS), "dump_time") == bag([first, second])
 
@@ -80,7 +81,8 @@ def test_dump_files_are_repaired_once_and_keep_their_times(spark, make_source, t
     repaired = dumps.repair_text_dump(spark, make_source(), target, dumps=folder)
     assert bag(repaired) == bag([(AS_OF, line), (AS_OF, "no\rJSON"), (datetime(2024, 2, 1, 12, 0, 0, 250000), "{}")])
     assert all(path.endswith(".gz") for path in repaired.inputFiles())
-    assert bag(dumps.parse_articles(spark, make_source(), target, dumps=folder), "title") == bag(['$\\alpha$ "q"', None])
+    parsed = dumps.parse_articles(spark, make_source(), target, dumps=folder)
+    assert bag(parsed, "title") == bag(['$\\alpha$ "q"', None])
     assert bag(Store(spark, make_source(), target).read("unparsed_lines"), "line") == bag(["no\rJSON"])
 
 
