@@ -67,5 +67,5 @@ def to_instant(time: str) -> Column:
 
 
 def from_instant(instant: str) -> Column:
-    """The inverse of :func:`to_instant` for whole seconds, such as the bounds of windows."""
-    return F.expr(f"{_EPOCH} + unix_seconds({instant}) * INTERVAL '1' SECOND")
+    """The inverse of :func:`to_instant`."""
+    return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND")

@@ -1,6 +1,8 @@
 """Iterative graph algorithms. Their steps are written to shared storage, so a lost executor costs one."""
 
+import math
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greengold.operators.joins import lookup
-from greengold.session import task_slots
-from greengold.sources.scratch import cached, stage, stage_measured
+from greengold.sources.scratch import stage, stage_measured
 
+# The steps of one write share a single shuffle of the edges.
 _STEPS_PER_WRITE = 5
 
 
@@ -97,30 +99,30 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def _flows(edges: DataFrame, steps: int, damping: float) -> tuple[DataFrame, list[float]]:
     """``hops, id, flow`` for 1 to ``steps`` hops, and the total flow for each number of hops."""
     shares = edges.groupBy("source").agg(F.expr(f"{damping}D / count(*) AS share"))
-    # Edges are partitioned and sorted once. Each step then shuffles only partial sums per target.
-    links = lookup(edges, shares, ["source"]).selectExpr("source AS id", "target", "share")
-    links = links.repartition(task_slots(edges.sparkSession), "id").sortWithinPartitions("id")
-    written, totals = [links.selectExpr("0 AS hops", "id", "share AS flow").limit(0)], []
-    with cached(links):
-        sent = links.selectExpr("target", "share AS flow")
-        for first in range(1, steps + 1, _STEPS_PER_WRITE):
-            hops = range(first, min(first + _STEPS_PER_WRITE, steps + 1))
-            arrivals = []
-            for hop in hops:
-                # The next join would add this filter to its own copy only, and so not share the shuffle.
-                arrived = sent.where("target IS NOT NULL").groupBy("target").agg(F.expr("sum(flow) AS flow"))
-                arrivals.append(arrived.selectExpr(f"{hop} AS hops", "target AS id", "flow"))
-                sent = _send(links, arrivals[-1])
-            sums = ", ".join(f"coalesce(sum(IF(hops = {hop}, flow, 0)), 0)" for hop in hops)
-            flows, measured = stage_measured(reduce(DataFrame.union, arrivals), F.expr(f"struct({sums})"))
-            written.append(flows)
-            totals += measured
-            if not totals[-1]:
-                break
-            sent = _send(links, flows.where(f"hops = {hops[-1]}"))
+    links = stage(lookup(edges, shares, ["source"]).selectExpr("source AS id", "target", "share"))
+    sent = links.selectExpr("target", "share AS flow")
+    written, totals, reached = [], [], math.inf
+    for hops in batched(range(1, steps + 1), _STEPS_PER_WRITE):
+        arrivals = []
+        for hop in hops:
+            # The next join would add this filter to its own copy only, and so not share the shuffle.
+            arrived = sent.where("target IS NOT NULL").groupBy("target").agg(F.expr("sum(flow) AS flow"))
+            arrivals.append(arrived.selectExpr(f"{hop} AS hops", "target AS id", "flow"))
+            sent = _send(links, arrivals[-1])
+        sums = ", ".join(f"coalesce(sum(IF(hops = {hop}, flow, 0)), 0)" for hop in hops)
+        measures = F.expr(f"struct(count_if(hops = {hops[-1]}), {sums})")
+        flows, (still_reached, *measured) = stage_measured(reduce(DataFrame.union, arrivals), measures)
+        written.append(flows)
+        totals += measured
+        if not still_reached or hops[-1] == steps:
+            break
+        latest = flows.where(f"hops = {hops[-1]}")
+        # A node that no flow has reached is never reached again, so its links can go.
+        if still_reached < reached / 2:
+            links, reached = stage(links.join(latest, "id", "left_semi")), still_reached
+        sent = _send(links, latest)
     return reduce(DataFrame.union, written), totals
 
 
 def _send(links: DataFrame, arrived: DataFrame) -> DataFrame:
-    arrived = arrived.repartition(task_slots(links.sparkSession), "id")
-    return links.join(arrived.hint("merge"), "id").selectExpr("target", "flow * share AS flow")
+    return links.join(arrived, "id").selectExpr("target", "flow * share AS flow")

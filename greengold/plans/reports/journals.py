@@ -103,7 +103,7 @@ def incremental_journal_counts(
     if not store.has(COUNT_CHANGES, as_of):
         live = store.read(LIVE, before=as_of)
         counts = store.read(COUNTS) if _counts_precede_load(store, as_of) else stage(journal_counts(live, as_of))
-        batch = stage(daily_batch(store, as_of, ("doi", "journal_issn_l", "year", "oa_status")))
+        batch = daily_batch(store, as_of)
         with store.commit(as_of) as commit:
             commit.append(COUNT_CHANGES, count_changes(counts, live, batch, as_of))
             changed = commit.read(COUNT_CHANGES).selectExpr(*COUNT_KEY, "new_dois AS num_dois")

@@ -14,7 +14,6 @@ from greengold.schemas import ARTICLE_COLUMNS
 from greengold.session import side_by_side
 from greengold.sources.dumps import dump_lines, read_dumps, write_dumps
 from greengold.sources.exports import output_folder
-from greengold.sources.scratch import cached
 from greengold.sources.store import Store
 
 
@@ -60,11 +59,15 @@ def parse_articles(
     Returns the articles with their nested columns summarised.
     """
     store = Store(spark, source, target)
-    with cached(typed_dumps(dump_lines(store, dumps), strict=strict)) as typed, store.commit(as_of) as commit:
+    lines = dump_lines(store, dumps)
+    articles = documents_of(typed_dumps(lines, strict=strict)).drop("dump_time")
+    # A second pass that types nothing finds the rejects for less than it costs to keep all articles twice.
+    rejects = rejected_lines(typed_dumps(lines, ["json_data"]))
+    with store.commit(as_of) as commit:
         side_by_side(
             spark,
-            lambda: commit.replace("parsed_articles", documents_of(typed).drop("dump_time")),
-            lambda: commit.replace("unparsed_lines", rejected_lines(typed)),
+            lambda: commit.replace("parsed_articles", articles),
+            lambda: commit.replace("unparsed_lines", rejects),
         )
     summaries = {
         "best_oa_location": "best_oa_location.url AS best_url",

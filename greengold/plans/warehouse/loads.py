@@ -1,6 +1,5 @@
 """The daily warehouse load, and catching up after an outage."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from greengold.plans.warehouse.tables import (
     merge_history,
     merge_live,
 )
-from greengold.schemas import ARTICLE, ARTICLE_COLUMNS, FLAG, TIME, struct_of
+from greengold.schemas import ARTICLE, FLAG, TIME, struct_of
 from greengold.session import side_by_side
 from greengold.sources.dumps import dump_lines
 from greengold.sources.scratch import stage_measured
@@ -37,20 +36,23 @@ _STAGED = struct_of(*ARTICLE, is_document=FLAG)
 _ARTICLE_WITH_DUMP = struct_of(*ARTICLE, dump_time=TIME)
 
 
-def recent_updates(
-    pub: DataFrame, as_of: datetime, columns: Sequence[str] = ARTICLE_COLUMNS, strict: bool = False
-) -> DataFrame:
+def recent_updates(pub: DataFrame, as_of: datetime, strict: bool = False) -> DataFrame:
     """The responses recomputed in the two days up to ``as_of``, typed; see :func:`type_responses`."""
     recent = F.col("updated").between(before(as_of, days=LOOK_BACK_DAYS), at(as_of))
     responses = pub.where(recent & was_computed()).select("response_jsonb").dropna()
-    return type_responses(spread(responses), "response_jsonb", columns, strict)
+    return type_responses(spread(responses), "response_jsonb", strict=strict)
+
 
+def daily_batch(store: Store, as_of: datetime, strict: bool = False) -> DataFrame:
+    """The articles of the load of ``as_of``, staged by whichever job asks first.
 
-def daily_batch(store: Store, as_of: datetime, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
-    """The articles that the load of ``as_of`` has frozen, or else would take now."""
-    if store.has(STAGING, as_of):
-        return documents_of(store.read_run(STAGING, as_of, _STAGED)).selectExpr(*columns)
-    return documents_of(recent_updates(store.read("pub"), as_of, columns))
+    Every table thus gets the same ones, even if the source changes before a restart.
+    """
+    if not store.has(STAGING, as_of):
+        with store.commit(as_of) as commit:
+            commit.replace(STAGING, recent_updates(store.read("pub"), as_of, strict))
+            commit.append(QUARANTINE, rejected_lines(commit.read(STAGING).withColumn("dump_time", at(as_of))))
+    return documents_of(store.read_run(STAGING, as_of, _STAGED))
 
 
 def warehouse_ingest(
@@ -67,7 +69,7 @@ def warehouse_ingest(
     unreadable response fails the run while it stages the batch. Returns a summary of each live row.
     """
     store = Store(spark, source, target)
-    batch = _staged_batch(store, as_of, strict)
+    batch = daily_batch(store, as_of, strict)
 
     def load_history() -> None:
         _merge_once(store, HISTORY, batch, as_of)
@@ -101,7 +103,7 @@ def warehouse_history_merge(
 ) -> DataFrame:
     """Load two days of responses into the history table alone. Returns a summary of each version."""
     store = Store(spark, source, target)
-    _merge_once(store, HISTORY, _staged_batch(store, as_of, strict), as_of)
+    _merge_once(store, HISTORY, daily_batch(store, as_of, strict), as_of)
     return store.read(HISTORY).selectExpr(
         "doi",
         "updated",
@@ -112,15 +114,6 @@ def warehouse_history_merge(
     )
 
 
-def _staged_batch(store: Store, as_of: datetime, strict: bool) -> DataFrame:
-    """The run's articles. They are frozen, so both tables get the same ones even across a restart."""
-    if not store.has(STAGING, as_of):
-        with store.commit(as_of) as commit:
-            commit.replace(STAGING, recent_updates(store.read("pub"), as_of, strict=strict))
-            commit.append(QUARANTINE, rejected_lines(commit.read(STAGING).withColumn("dump_time", at(as_of))))
-    return daily_batch(store, as_of)
-
-
 def _merge_once(store: Store, table: str, batch: DataFrame, as_of: datetime) -> None:
     if not store.has(table, as_of):
         with store.commit(as_of) as commit:

@@ -9,6 +9,7 @@ from greengold.operators.articles import history_records
 from greengold.operators.joins import without_keys
 from greengold.operators.merge import replace_keys
 from greengold.schemas import INT, TABLES, struct_of
+from greengold.sources.scratch import stage
 from greengold.sources.store import Commit, Store
 
 LIVE = "api_live"
@@ -47,4 +48,4 @@ def from_last_dump(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     sightings = documents.select(*keys, "dump_time").dropna().distinct()
     last_dump = F.max("dump_time").over(Window.partitionBy(*keys))
     replaced = sightings.withColumn("last_dump", last_dump).where("dump_time < last_dump")
-    return without_keys(documents, replaced, [*keys, "dump_time"])
+    return without_keys(documents, stage(replaced), [*keys, "dump_time"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from greengold.operators.balance import spread
 from greengold.operators.joins import lookup
 from greengold.sources.scratch import stage, stage_measured
 from greengold.sources.store import Store
@@ -52,7 +53,7 @@ def parse_csv_bodies(bodies: DataFrame, headings: Mapping[str, str]) -> DataFram
     text = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
     split = bodies.select(F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     placed = split.select("records", _places(_fields(F.get("records", 0)), headings))
-    records = placed.select("places", F.posexplode("records")).where("pos > 0")
+    records = spread(placed.select("places", F.posexplode_outer("records")).where("pos > 0"))
     return _pick(records.select("places", _fields(F.col("col")).alias("fields")), headings)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from greengold.functions.text import DAY_PATTERN
-from greengold.functions.times import at
+from greengold.functions.times import at, from_instant
 from greengold.sources.store import Store
 
 # Files are called logs/<day>-<hour>.tsv.gz before this day, and logs/dt=<day>/<day>-<hour>.tsv.gz since.
@@ -24,10 +24,10 @@ def read_log_archive(reader: DataFrameReader | DataStreamReader, archive: str) -
     discovery silently skips the flat files as soon as one ``dt=`` folder exists.
     """
     lines = reader.text(f"{archive}/logs", lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.tsv.gz")
-    return lines.selectExpr(
-        "'logs/' || substring_index(_metadata.file_path, '/logs/', -1) AS file_path",
-        "convert_timezone('UTC', _metadata.file_modification_time) AS delivered_at",
-        "value AS line",
+    return lines.select(
+        F.expr("'logs/' || substring_index(_metadata.file_path, '/logs/', -1) AS file_path"),
+        from_instant("_metadata.file_modification_time").alias("delivered_at"),
+        F.expr("value AS line"),
     )
 
 

@@ -61,13 +61,3 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
         folder.discard(name)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand for several writes. Blocks that get lost are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
