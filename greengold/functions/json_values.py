@@ -1,26 +1,20 @@
-"""Reading single JSON values, held as variants, without mistaking one JSON type for another."""
+"""SQL that reads single JSON values, held as variants, without mistaking one JSON type for another."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# The JSON type of each type that Spark gives a variant.
+_JSON_TYPES = """map(
+    'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object',
+    'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number'
+)"""
 
 
-def json_type(value: str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'; SQL null for a missing value."""
-    return F.expr(
-        f"""CASE substring_index(schema_of_variant({value}), '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'VOID' THEN 'null'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            ELSE IF({value} IS NULL, NULL, 'number')
-        END"""
-    )
+def json_type_sql(value: str) -> str:
+    """SQL for the name of the value's JSON type."""
+    return f"{_JSON_TYPES}[substring_index(substring_index(schema_of_variant({value}), '<', 1), '(', 1)]"
 
 
-def json_integer(value: str) -> Column:
-    """The value if it is a whole JSON number, else null."""
-    return F.expr(f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)")
+def json_integer_sql(value: str) -> str:
+    """SQL for the value if it is a whole JSON number, else null."""
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
 def json_string_sql(value: str) -> str:

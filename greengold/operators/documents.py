@@ -7,9 +7,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from greengold.functions.json_values import json_string_sql, numbers_quoted_sql
 from greengold.operators.balance import with_computed
 
-_STANDARD_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
-)
+# Standard JSON only, with strings of any length.
+_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647',
+    'columnNameOfCorruptRecord', 'error'
+)"""
 
 # What from_json puts into a string field for an array, an object, or a number that it may have respelled.
 _MAYBE_RENDERED = r'\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z)'
@@ -27,7 +29,7 @@ def _parse(text: str, layout: str) -> str:
     envelope's last key, rejects whatever follows that value.
     """
     envelope = f"""concat('{{"values": [', {text}, '], "closed": true}}')"""
-    parsed = f"from_json({envelope}, 'values array<{layout}>, closed boolean, error string', {_STANDARD_JSON})"
+    parsed = f"from_json({envelope}, 'values array<{layout}>, closed boolean, error string', {_OPTIONS})"
     return _let("it", parsed, "IF(it.closed AND it.error IS NULL AND size(it.values) = 1, it.values[0], NULL)")
 
 

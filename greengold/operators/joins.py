@@ -50,7 +50,7 @@ def _membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     """Keep or drop rows of a large table, without shuffling it whenever the keys can be broadcast.
 
     The keys are measured first, since adaptive execution would start that shuffle before it knew their
-    size. ``other`` is thus read twice, and should be stored or cached.
+    size. ``other`` is thus read twice, and should be a stored table.
     """
     wanted = other.select(*keys).dropna()
     if _fits_broadcast(wanted):

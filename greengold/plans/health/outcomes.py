@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.json_values import json_integer
+from greengold.functions.json_values import json_integer_sql
 from greengold.functions.times import DEFAULT_AS_OF, before, time_sql
 from greengold.operators.documents import with_document
 from greengold.plans.health.queues import QUEUES
@@ -96,7 +96,7 @@ def log_pdf_validity(
 
 def proxy_rates(statistics: DataFrame) -> DataFrame:
     """The whole number of clean requests per hour for each saved statistic that states them."""
-    clean = json_integer("try_variant_get(document.results, '$[0].clean')")
+    clean = F.expr(json_integer_sql("try_variant_get(document.results, '$[0].clean')"))
     readable = with_document(statistics, "body", "results").withColumn("clean", clean).where("clean IS NOT NULL")
     return readable.selectExpr(
         "download_id",

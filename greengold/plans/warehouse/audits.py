@@ -48,12 +48,13 @@ def location_cap_loss(
     responses = spread(Store(spark, source, target).read("pub").select("response_jsonb").dropna())
     listed = with_listed_strings(responses, "response_jsonb", "oa_locations", "endpoint_id")
     return (
-        listed.selectExpr("oa_locations", "explode(array_distinct(oa_locations)) AS endpoint_id")
+        listed.withColumn("kept", F.slice("oa_locations", 1, cap))
+        .selectExpr("kept", "explode(array_distinct(oa_locations)) AS endpoint_id")
         .where("endpoint_id IS NOT NULL")
         .groupBy("endpoint_id")
         .agg(
             F.expr("count(*) AS num_articles"),
-            F.expr(f"count_if(array_position(oa_locations, endpoint_id) <= {cap:d}) AS num_within_cap"),
+            F.expr("count_if(array_contains(kept, endpoint_id)) AS num_within_cap"),
         )
         .selectExpr("*", "num_articles - num_within_cap AS num_lost")
     )

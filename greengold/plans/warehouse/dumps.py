@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.json_values import json_type
+from greengold.functions.json_values import json_type_sql
 from greengold.functions.times import DEFAULT_AS_OF, stamp
 from greengold.operators.articles import RESPONSE, bad_casts, documents_of, repair_dump, type_responses
 from greengold.operators.documents import with_document
@@ -107,10 +107,12 @@ def response_schema_drift(
 ) -> DataFrame:
     """Count responses per top-level key and JSON type, to spot what the typed table drops or misreads."""
     documents = with_document(repair_dump(dump_lines(Store(spark, source, target), dumps)), "line")
-    # A key that a document repeats counts once.
-    keys = documents.selectExpr("dump_time", "document", "explode(array_distinct(map_keys(document))) AS json_key")
+    # Keys are joined to their types as text, which makes it cheap to count a repeated one once.
+    entries = f"array_distinct(transform(map_entries(document), it -> {json_type_sql('it.value')} || ' ' || it.key))"
     return (
-        keys.groupBy("json_key", json_type("document[json_key]").alias("json_type"))
+        documents.selectExpr("dump_time", f"explode({entries}) AS entry")
+        .selectExpr("dump_time", "split(entry, ' ', 2) AS entry")
+        .groupBy(F.expr("entry[1] AS json_key"), F.expr("entry[0] AS json_type"))
         .agg(
             F.expr("count(*) AS num_documents"),
             F.expr("min(dump_time) AS first_dump"),
