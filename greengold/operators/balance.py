@@ -9,13 +9,13 @@ _COPIES_PER_CHUNK = 10_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from too few files to keep the cluster busy with costly work per row.
+    """Deal out freshly read rows if their partitions are too few to keep the cluster busy parsing them.
 
-    A gzip file or a Parquet row group is read by one task however long its rows take to parse. Inputs of
-    many files, and streams, are returned as they are.
+    A gzip file or a well compressed table is read by few tasks however long its rows take to parse. Large
+    inputs, and streams, are returned as they are.
     """
     slots = task_slots(rows.sparkSession)
-    if rows.isStreaming or not 0 < 2 * len(rows.inputFiles()) <= slots:
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > slots:
         return rows
     return rows.repartition(slots)
 

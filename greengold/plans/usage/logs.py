@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from greengold.functions.times import DEFAULT_AS_OF
 from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of
 from greengold.schemas import REQUEST
-from greengold.sources.log_archive import hourly_file_path, log_lines, with_day_and_hour
+from greengold.sources.log_archive import hourly_file_path, log_lines, read_log_archive, with_day_and_hour
 from greengold.sources.scratch import stage
 from greengold.sources.sinks import guarded_replace
 from greengold.sources.store import Store
@@ -53,16 +53,18 @@ def parse_requests(
 
 
 def hourly_coverage(lines: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
-    """All 24 hours of each day that dated ``lines`` touch, with their number of lines and last delivery.
+    """All 24 hours of each day that has log ``lines``, with their number of lines and their last delivery.
 
     ``deliveries`` is a record of ``file_path, delivered_at`` to trust instead of the lines' own times, for
     an archive whose files have been copied since they arrived.
     """
-    seen = lines.selectExpr("day", "hour", "delivered_at", "1 AS lines")
+    seen = lines.selectExpr("file_path", "delivered_at", "1 AS lines")
     if deliveries is not None:
-        recorded = with_day_and_hour(deliveries).select("day", "hour", "delivered_at")
+        recorded = deliveries.select("file_path", "delivered_at")
         seen = seen.drop("delivered_at").unionByName(recorded, allowMissingColumns=True)
-    hours = seen.groupBy("day", "hour").agg(F.expr("struct(sum(lines) AS lines, max(delivered_at) AS at) AS file"))
+    files = seen.groupBy("file_path").agg(F.expr("struct(sum(lines) AS lines, max(delivered_at) AS at) AS file"))
+    # Staging keeps Spark from pushing the check of each path back down to every line.
+    hours = with_day_and_hour(stage(files))
     days = hours.groupBy("day").agg(F.expr("map_from_entries(collect_list(struct(hour, file))) AS files"))
     return days.withColumn("hour", F.expr("explode(sequence(0, 23))")).select(
         "day",
@@ -77,4 +79,6 @@ def hourly_log_coverage(
     spark: SparkSession, source: str, target: str | None = None, *, archive: str | None = None
 ) -> DataFrame:
     """Show which hours of the log archive are present, late or missing."""
-    return hourly_coverage(log_lines(Store(spark, source, target), archive))
+    if archive:
+        return hourly_coverage(read_log_archive(spark.read, archive))
+    return hourly_coverage(Store(spark, source, target).read("request_logs"))

@@ -13,7 +13,7 @@ from greengold.sources.store import Store
 # Files are called logs/<day>-<hour>.tsv.gz before this day, and logs/dt=<day>/<day>-<hour>.tsv.gz since.
 DAY_FOLDERS_SINCE = date(2019, 8, 17)
 
-_IN_DAY_FOLDER = f"(day >= DATE '{DAY_FOLDERS_SINCE}')"
+_BELONGS_IN_DAY_FOLDER = f"(day >= DATE '{DAY_FOLDERS_SINCE}')"
 _HOURLY_FILE = rf"\Alogs/(?:dt=({DAY_PATTERN})/\1|{DAY_PATTERN})-(?:[01]\d|2[0-3])\.tsv\.gz\z"
 
 
@@ -33,19 +33,16 @@ def read_log_archive(reader: DataFrameReader | DataStreamReader, archive: str) -
 
 def with_day_and_hour(rows: DataFrame) -> DataFrame:
     """Add the ``day`` and ``hour`` that ``file_path`` names, and drop the rows of any other files."""
-    dated = rows.selectExpr(
-        "try_cast(substr(file_path, -20, 10) AS date) AS day",
-        "try_cast(substr(file_path, -9, 2) AS int) AS hour",
-        "*",
-    )
-    return dated.where(
-        f"file_path RLIKE r'{_HOURLY_FILE}' AND startswith(file_path, 'logs/dt=') = {_IN_DAY_FOLDER}"
-    )
+    in_day_folder = "startswith(file_path, 'logs/dt=')"
+    day = F.expr(f"try_cast(substr(file_path, IF({in_day_folder}, 9, 6), 10) AS date)")
+    named = rows.where(F.col("file_path").rlike(_HOURLY_FILE))
+    dated = named.withColumns({"day": day, "hour": F.expr("try_cast(substr(file_path, -9, 2) AS int)")})
+    return dated.where(f"{in_day_folder} = {_BELONGS_IN_DAY_FOLDER}")
 
 
 def hourly_file_path() -> Column:
     """Where the file of columns ``day`` and ``hour`` belongs."""
-    folder = f"IF({_IN_DAY_FOLDER}, 'dt=' || string(day) || '/', '')"
+    folder = f"IF({_BELONGS_IN_DAY_FOLDER}, 'dt=' || string(day) || '/', '')"
     return F.expr(f"format_string('logs/%s%s-%02d.tsv.gz', {folder}, string(day), hour)")
 
 
