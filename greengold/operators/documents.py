@@ -1,4 +1,8 @@
-"""Parsing columns of JSON text. Text counts as a document only if it is exactly one JSON object."""
+"""Parsing columns of JSON text. Text counts as a document only if it is exactly one JSON object.
+
+Expressions are put together as SQL text. An article has over fifty leaves, and building those column by
+column takes thousands of calls into the JVM.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from greengold.functions.times import DEFAULT_AS_OF, at, before, days_between, on
 from greengold.operators.joins import lookup
 from greengold.operators.merge import upsert
-from greengold.operators.requests import client_lines, rejects_of, requests_of
+from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of
 from greengold.plans.usage.logs import BACKFILLED_REQUESTS, read_requests
 from greengold.schemas import REQUEST, TIME, struct_of
 from greengold.session import side_by_side
@@ -47,6 +47,7 @@ def load_request_days(
     as_of: datetime = DEFAULT_AS_OF,
     archive: str | None = None,
     day: date | None = None,
+    client_email: str = CLIENT_EMAIL,
 ) -> DataFrame:
     """Load the requests of one ``day``, or of every settled day. Returns the whole request table.
 
@@ -60,7 +61,7 @@ def load_request_days(
     busy = {str(row.day) for row in days_in_progress(claims, as_of).where(wanted).collect()}
     if skipped := store.partitions(BACKFILLED_REQUESTS) | busy:
         wanted &= F.expr(f"day NOT IN ({', '.join(f'DATE {each!r}' for each in sorted(skipped))})")
-    parsed = stage(client_lines(log_lines(store, archive, delivered_by=as_of).where(wanted)))
+    parsed = stage(client_lines(log_lines(store, archive, delivered_by=as_of).where(wanted), client_email))
     requests = requests_of(parsed).withColumn("loaded_at", at(as_of))
     finished = as_of + timedelta(seconds=time.monotonic() - began)
     loads = requests.groupBy("day").agg(

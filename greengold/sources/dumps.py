@@ -5,10 +5,12 @@ A dump is a plain or gzip file, or a folder of such files, with its time in its
 """
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from greengold.operators.balance import spread
 from greengold.sources.store import Store
+from greengold.sources.text_files import read_lines
 
 _STAMPED_PATH = r"\A.*(\d{4}-\d\d-\d\dT\d\d)(\d\d)(\d\d(?:\.\d{1,6}(?=/|\.[a-z]))?)[^/]*(?:/[^/]+)?\z"
 _DUMP_TIME = f"""coalesce(
@@ -19,13 +21,12 @@ _DUMP_TIME = f"""coalesce(
 
 def read_dumps(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all dumps in a folder as ``dump_time, data``, with a batch or a stream reader."""
-    lines = reader.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(f"{_DUMP_TIME} AS dump_time", "value AS data")
+    return read_lines(reader, folder, F.expr(f"{_DUMP_TIME} AS dump_time"), F.expr("value AS data"))
 
 
 def dump_lines(store: Store, folder: str | None) -> DataFrame:
     """Dump lines from the files in ``folder``, or without one, from the table ``api_changes``."""
-    return spread(read_dumps(store.spark.read, folder) if folder else store.read("api_changes"))
+    return read_dumps(store.spark.read, folder) if folder else spread(store.read("api_changes"))
 
 
 def write_dumps(lines: DataFrame, column: str, folder: str, compression: str = "gzip") -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from greengold.functions.text import DAY_PATTERN
 from greengold.functions.times import at, from_instant
 from greengold.sources.store import Store
+from greengold.sources.text_files import read_lines
 
 # Files are called logs/<day>-<hour>.tsv.gz before this day, and logs/dt=<day>/<day>-<hour>.tsv.gz since.
 DAY_FOLDERS_SINCE = date(2019, 8, 17)
@@ -23,8 +24,9 @@ def read_log_archive(reader: DataFrameReader | DataStreamReader, archive: str) -
     ``archive`` may be a glob, for one archive per web server. The lookup is recursive because partition
     discovery silently skips the flat files as soon as one ``dt=`` folder exists.
     """
-    lines = reader.text(f"{archive}/logs", lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.tsv.gz")
-    return lines.select(
+    return read_lines(
+        reader.option("pathGlobFilter", "*.tsv.gz"),
+        f"{archive}/logs",
         F.expr("'logs/' || substring_index(_metadata.file_path, '/logs/', -1) AS file_path"),
         from_instant("_metadata.file_modification_time").alias("delivered_at"),
         F.expr("value AS line"),

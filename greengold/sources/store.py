@@ -60,6 +60,14 @@ def _writes(root: Folder, table: str, run: Run | None = None) -> list[_Write]:
     return [_Write(table, *name.removeprefix("commit=").split(".")) for name in reversed(names)]
 
 
+def _committed(root: Folder, table: str, run: Run | None = None) -> Iterator[_Write]:
+    return (write for write in _writes(root, table, run) if root.holds(f"_commits/{write.token}"))
+
+
+class OverlappingWrite(RuntimeError):
+    """Another run committed to a table while this one was writing it."""
+
+
 class Commit:
     """Writes that take effect together. They may run in several threads, one per table."""
 
@@ -67,6 +75,7 @@ class Commit:
         self._spark, self._root, self._run = spark, root, _label(run)
         self._token = uuid4().hex
         self._folders: dict[str, str] = {}
+        self._predecessors: dict[str, _Write | None] = {}
         self.schemas: dict[str, StructType] = {}
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -89,16 +98,25 @@ class Commit:
         reader = self._spark.read.schema(self.schemas[table])
         return reader.parquet(f"{self._root.path}/{self._folders[table]}")
 
+    def refuse_if_overtaken(self) -> None:
+        """Fail rather than undo or double what another run has committed in the meantime."""
+        for table, predecessor in self._predecessors.items():
+            if next(_committed(self._root, table), None) != predecessor:
+                raise OverlappingWrite(f"{table} changed while run {self._run} was writing it")
+
     def finish(self) -> None:
+        """Make all writes visible."""
         self._root.touch(f"_commits/{self._token}")
 
     def abandon(self) -> None:
+        """Remove what this commit has written."""
         for folder in self._folders.values():
             self._root.discard(folder)
 
     def _write(self, table: str, mode: str, rows: DataFrame, partition_by: str | None = None) -> None:
         if table in self._folders:
             raise ValueError(f"{table} is written twice in one commit")
+        self._predecessors[table] = next(_committed(self._root, table), None)
         earlier = _writes(self._root, table)
         number = int(earlier[0].number) + 1 if earlier else 1
         folder = _Write(table, f"{number:09d}", mode, self._run, self._token).folder
@@ -122,11 +140,11 @@ class Store:
 
     def has(self, table: str, run: Run | None = None) -> bool:
         """Whether the target holds ``table``, or with ``run``, whether that run has written to it."""
-        return any(self._committed(table, run))
+        return any(_committed(self._root, table, run))
 
     def count_writes(self, table: str) -> int:
         """How many commits have written to ``table``."""
-        return sum(1 for _ in self._committed(table))
+        return sum(1 for _ in _committed(self._root, table))
 
     def last_run_time(self, table: str, *, before: Run | None = None) -> datetime | None:
         """The run time of the latest write to ``table``, or of the latest ``before`` a run, if it has one."""
@@ -145,21 +163,21 @@ class Store:
 
     def read_run(self, table: str, run: Run, schema: StructType | None = None) -> DataFrame:
         """The rows that one run wrote to a table."""
-        return self._load(table, self._current_folders(self._committed(table, run)), schema)
+        return self._load(table, self._current_folders(_committed(self._root, table, run)), schema)
 
     def partitions(self, table: str) -> set[str]:
         """The values for which a partitioned table has rows, found without opening a file."""
         return {
             name.partition("=")[2]
-            for write in self._committed(table)
+            for write in _committed(self._root, table)
             for name in self._root.names(write.folder, "*=*")
         }
 
     def superseded(self, table: str) -> list[str]:
         """The folders that hold only earlier states of ``table``, for a retention policy to remove."""
-        current = self._current_folders(self._committed(table))
+        current = self._current_folders(_committed(self._root, table))
         outdated = []
-        for write in self._committed(table):
+        for write in _committed(self._root, table):
             if write.folder not in current:
                 parts = [f"{write.folder}/{name}" for name in self._root.names(write.folder, "*=*")]
                 unused = [part for part in parts if part not in current]
@@ -172,18 +190,16 @@ class Store:
         commit = Commit(self.spark, self._root, run)
         try:
             yield commit
+            commit.refuse_if_overtaken()
         except BaseException:
             commit.abandon()
             raise
         commit.finish()
         self._schemas |= commit.schemas
 
-    def _committed(self, table: str, run: Run | None = None) -> Iterator[_Write]:
-        return (each for each in _writes(self._root, table, run) if self._root.holds(f"_commits/{each.token}"))
-
     def _committed_before(self, table: str, run: Run | None) -> Iterator[_Write]:
-        own = [] if run is None else [write.number for write in self._committed(table, run)]
-        return (write for write in self._committed(table) if not own or write.number < min(own))
+        own = [] if run is None else [write.number for write in _committed(self._root, table, run)]
+        return (write for write in _committed(self._root, table) if not own or write.number < min(own))
 
     def _current_folders(self, newest_first: Iterator[_Write]) -> list[str]:
         folders, replaced = [], set()

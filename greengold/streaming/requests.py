@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from greengold.operators.merge import add_counts
-from greengold.operators.requests import client_lines, rejects_of, requests_of, requests_per_journal
+from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of, requests_per_journal
 from greengold.plans.usage.logs import STREAMED_REQUESTS
 from greengold.plans.warehouse.tables import LIVE
 from greengold.schemas import DATE, LONG, REQUEST, TEXT, struct_of
@@ -21,7 +21,7 @@ def _arriving_lines(store: Store, archive: str | None, arrivals: str | None, fil
         lines = read_log_archive(arriving_files(store, files_per_batch), archive)
     else:
         lines = arriving_rows(store, "request_logs", arrivals, files_per_batch)
-    return client_lines(with_day_and_hour(lines))
+    return with_day_and_hour(lines)
 
 
 def stream_requests(
@@ -33,6 +33,7 @@ def stream_requests(
     arrivals: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    client_email: str = CLIENT_EMAIL,
 ) -> DataFrame:
     """Load each log file once as it arrives. Unlike the daily backfill, a late file still adds to its day."""
     store = Store(spark, source, target)
@@ -44,7 +45,8 @@ def stream_requests(
             lambda: commit.append(QUARANTINE, rejects_of(lines)),
         )
 
-    run_stream(store, _arriving_lines(store, archive, arrivals, files_per_batch), STREAMED_REQUESTS, apply, every)
+    parsed = client_lines(_arriving_lines(store, archive, arrivals, files_per_batch), client_email)
+    run_stream(store, parsed, STREAMED_REQUESTS, apply, every)
     return store.read(STREAMED_REQUESTS, REQUEST)
 
 
@@ -57,6 +59,7 @@ def stream_journal_requests(
     arrivals: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    client_email: str = CLIENT_EMAIL,
 ) -> DataFrame:
     """Keep the requests per day and journal current, and how many of them were for open articles.
 
@@ -64,7 +67,7 @@ def stream_journal_requests(
     """
     store = Store(spark, source, target)
     schema = struct_of(request_date=DATE, issn_l=TEXT, requests=LONG, open_requests=LONG)
-    requests = requests_of(_arriving_lines(store, archive, arrivals, files_per_batch))
+    requests = requests_of(client_lines(_arriving_lines(store, archive, arrivals, files_per_batch), client_email))
 
     def apply(arrived: DataFrame, commit: Commit) -> None:
         counts = requests_per_journal(arrived, store.read(LIVE), "request_date")

@@ -81,6 +81,7 @@ def version(doi: str | None, updated: datetime | None, **record) -> dict:
 
 
 def request_line(time: str, doi: str) -> str:
+    """A web log line made up for the tests."""
     return f'7\t{time}\tweb\tlogthis: {{"email": "extension@client.example", "doi": "{doi}"}}'
 
 

@@ -13,8 +13,11 @@ from greengold.plans.feeds.changefiles import changed_within
 from greengold.plans.reports.journals import COUNT_KEY, journal_counts
 from greengold.plans.reports.repositories import articles_by_journal_repo
 from greengold.plans.warehouse.loads import recent_updates
+from greengold.session import task_slots
+from greengold.sources import text_files
+from greengold.sources.dumps import read_dumps
 from greengold.sources.store import Store
-from tests.helpers import AS_OF, plan_of
+from tests.helpers import AS_OF, ago, plan_of, write_dump
 
 
 @pytest.fixture
@@ -76,6 +79,15 @@ def test_no_nested_loops_and_no_python(spark, store, name):
     assert not re.search("NestedLoop|Cartesian|Python|Pandas|Arrow", plan_of(jobs()[name](spark, store.source)))
 
 
+def test_only_the_lines_of_a_large_gzip_file_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 500)
+    write_dump(tmp_path, AS_OF, [str(number) for number in range(1000)])
+    write_dump(tmp_path, ago(days=1), ["small"] * 10)
+    lines = read_dumps(spark.read, tmp_path).withColumn("task", F.spark_partition_id())
+    small, large = sorted(lines.groupBy("dump_time").agg(F.count("*"), F.count_distinct("task")).collect())
+    assert (small[1:], large[1:]) == ((10, 1), (1000, task_slots(spark)))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_splits_a_hot_key(spark, settings, how):
     settings(

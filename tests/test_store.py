@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from greengold.sources.files import Folder
 from greengold.sources.scratch import scratch_path, shared_folder
 from greengold.sources.sinks import TooFewRows, append_metrics, replace_table, sync_table, upsert_table
-from greengold.sources.store import Commit, Store
+from greengold.sources.store import Commit, OverlappingWrite, Store
 from tests.helpers import AS_OF, ago, bag
 
 
@@ -49,6 +49,13 @@ def test_the_files_of_a_killed_run_are_ignored(spark, store, rows, target):
     assert bag(Store(spark, store.source, target).read("series")) == bag([(AS_OF, "kept", 2)])
 
 
+def test_of_two_overlapping_runs_the_slower_one_fails(store, rows):
+    with pytest.raises(OverlappingWrite), store.commit(ago(hours=1)) as slow:
+        slow.replace("one", rows("('slow', 1)"))
+        replace_table(store, "one", rows("('fast', 2)"), AS_OF)
+    assert bag(store.read("one"), "k") == bag(["fast"])
+
+
 def test_a_retry_appends_nothing(store, rows):
     append_metrics(store, "series", rows("('a', 1)"), ago(hours=1))
     append_metrics(store, "series", rows("('a', 2)"), AS_OF)
