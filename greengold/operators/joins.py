@@ -56,7 +56,8 @@ def _membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     if _fits_broadcast(wanted):
         kept = rows.join(F.broadcast(wanted), list(keys), how)
     else:
-        kept = lookup(rows, wanted.distinct(), keys, how)
+        # A partition's keys are tiny beside its rows, so hashing them beats sorting the rows.
+        kept = lookup(rows, wanted.distinct().hint("shuffle_hash"), keys, how)
     return kept.selectExpr(*rows.columns)
 
 

@@ -3,16 +3,16 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, utc
+from greengold.functions.times import DEFAULT_AS_OF, at
 from greengold.plans.feeds.changefiles import log_next_feed_size
 from greengold.plans.health import outcomes, queues, scrapes
 from greengold.plans.reports import status
-from greengold.schemas import LONG, TEXT, TIME, struct_of
-from greengold.session import literal_rows, side_by_side
+from greengold.session import side_by_side
 from greengold.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,16 +36,16 @@ HEALTH_JOBS = (
 )
 
 
-def run_jobs(store: Store, jobs: Sequence[Callable[..., DataFrame]], as_of: datetime) -> dict[str, int]:
-    """Run ``jobs`` at once and return how many rows each has stored.
+def run_jobs(store: Store, jobs: Sequence[Callable[..., DataFrame]], as_of: datetime) -> dict[str, DataFrame]:
+    """Run ``jobs`` at once and return the rows that each has stored.
 
     Each job commits by itself, so one that fails holds up no other. The failures are raised together at the
     end.
     """
 
-    def attempt(job: Callable[..., DataFrame]) -> int | Exception:
+    def attempt(job: Callable[..., DataFrame]) -> DataFrame | Exception:
         try:
-            return job(store.spark, store.source, store.target, as_of=as_of).count()
+            return job(store.spark, store.source, store.target, as_of=as_of)
         except Exception as failure:
             log.exception("%s failed", job.__name__)
             return failure
@@ -62,5 +62,6 @@ def health_metrics_run(
 ) -> DataFrame:
     """Store all health metrics under one run time. Running it again adds only what is missing."""
     stored = run_jobs(Store(spark, source, target), HEALTH_JOBS, as_of)
-    summary = [(job, utc(as_of), rows) for job, rows in stored.items()]
-    return literal_rows(spark, summary, struct_of(job=TEXT, time=TIME, num_rows=LONG))
+    no_rows = spark.tvf.explode(F.lit(list(stored))).selectExpr("col AS job", "0 AS rows")
+    counted = reduce(DataFrame.union, (rows.selectExpr(f"'{job}'", "1") for job, rows in stored.items()), no_rows)
+    return counted.groupBy("job").agg(at(as_of).alias("time"), F.expr("sum(rows) AS num_rows"))

@@ -1,6 +1,7 @@
 """The shared operators against brute force, on inputs in which one key holds a third of the rows."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations, groupby, pairwise
@@ -73,7 +74,7 @@ def test_key_membership_is_the_same_with_and_without_a_broadcast(spark, settings
     replaced = replace_keys(stored, batch, ["key"])
     assert bag(replaced, "value") == bag([2, 2, 3, 4, 5, 5, 6])
     assert bag(with_keys(stored, batch, ["key"])) == bag([(1, "a")] * 2)
-    assert ("BroadcastHashJoin" in plan_of(replaced)) == bool(limit)
+    assert set(re.findall(r"\w+Join", plan_of(replaced))) == {"BroadcastHashJoin" if limit else "ShuffledHashJoin"}
 
 
 def test_the_bloom_filter_misses_no_key_and_passes_few_others(spark):

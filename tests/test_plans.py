@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from greengold.cli import jobs
 from greengold.operators.articles import documents_of
-from greengold.operators.joins import lookup
+from greengold.operators.joins import BROADCAST_LIMIT, lookup, without_keys
 from greengold.operators.merge import with_sound_keys
 from greengold.plans.feeds.changefiles import changed_within
 from greengold.plans.reports.journals import COUNT_KEY, journal_counts
@@ -88,10 +88,12 @@ def test_only_the_lines_of_a_large_gzip_file_are_dealt_out(spark, tmp_path, monk
     assert (small[1:], large[1:]) == ((10, 1), (1000, task_slots(spark)))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_lookup_splits_a_hot_key(spark, settings, how):
+@pytest.fixture
+def skewed(spark, settings):
+    """Rows of which a third share one key, in a session that treats them as too large to broadcast."""
     settings(
         {
+            BROADCAST_LIMIT: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 64,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
@@ -99,8 +101,21 @@ def test_a_lookup_splits_a_hot_key(spark, settings, how):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id < 10000, 0, id) AS key", "sha1(string(id)) AS text")
-    joined = lookup(rows, rows.where("key < 20000").groupBy("key").count(), ["key"], how)
-    joined = joined.groupBy("key").agg(F.expr("max(hash(*))"))
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    return spark.range(30_000, numPartitions=8).selectExpr("IF(id < 10000, 0, id) AS key", "sha1(string(id)) AS text")
+
+
+def splits_hot_key(joined) -> bool:
+    regrouped = joined.groupBy("key").agg(F.expr("max(hash(*))"))
+    regrouped.collect()
+    return "skew=true" in plan_of(regrouped)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed, how):
+    table = skewed.where("key < 20000").groupBy("key").count()
+    assert splits_hot_key(lookup(skewed, table, ["key"], how))
+    assert not splits_hot_key(skewed.join(table, "key", how))
+
+
+def test_removing_too_many_keys_to_broadcast_splits_a_hot_one(skewed):
+    assert splits_hot_key(without_keys(skewed, skewed.where("key < 20000"), ["key"]))
