@@ -1,5 +1,6 @@
 """Run times and calendars. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -38,6 +39,12 @@ def on(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """Whether column ``day`` is among ``days``, of which there may be thousands or none."""
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(days))
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
+
+
 def stamp(moment: datetime) -> str:
     """A time as it appears in the names of files and folders."""
     return utc(moment).strftime(_STAMP_FORMAT)

@@ -3,10 +3,10 @@
 import time
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before, days_between, on
+from greengold.functions.times import DEFAULT_AS_OF, at, before, days_between, is_one_of, on
 from greengold.operators.joins import lookup
 from greengold.operators.merge import upsert
 from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of
@@ -56,11 +56,7 @@ def load_request_days(
     """
     store, began = Store(spark, source, target), time.monotonic()
     first, last = (day, day) if day else (FIRST_LOG_DAY, last_settled_day(as_of))
-    wanted = F.col("day").between(on(first), on(last))
-    claims = store.read("work_queues").where(F.col("started") <= at(as_of))
-    busy = {str(row.day) for row in days_in_progress(claims, as_of).where(wanted).collect()}
-    if skipped := store.partitions(BACKFILLED_REQUESTS) | busy:
-        wanted &= F.expr(f"day NOT IN ({', '.join(f'DATE {each!r}' for each in sorted(skipped))})")
+    wanted = _is_due(store, first, last, as_of)
     parsed = stage(client_lines(log_lines(store, archive, delivered_by=as_of).where(wanted), client_email))
     requests = requests_of(parsed).withColumn("loaded_at", at(as_of))
     finished = as_of + timedelta(seconds=time.monotonic() - began)
@@ -77,6 +73,15 @@ def load_request_days(
     return store.read(BACKFILLED_REQUESTS, struct_of(*REQUEST, loaded_at=TIME))
 
 
+def _is_due(store: Store, first: date, last: date, as_of: datetime) -> Column:
+    """Whether ``day`` is still to be loaded. The days are literals, so that Spark skips whole files."""
+    in_range = F.col("day").between(on(first), on(last))
+    claims = store.read("work_queues").where(F.col("started") <= at(as_of))
+    busy = {row.day for row in days_in_progress(claims, as_of).where(in_range).collect()}
+    loaded = set(map(date.fromisoformat, store.partitions(BACKFILLED_REQUESTS)))
+    return in_range & ~is_one_of("day", loaded | busy)
+
+
 def _not_yet_quarantined(store: Store, rejects: DataFrame) -> DataFrame:
     """A day without any request is read again by every run, and so are its bad lines."""
     known = store.read(QUARANTINE, rejects.schema).select("file_path", "line").distinct()
@@ -89,6 +94,7 @@ def missing_request_days(
     """Find the settled days that have no request, and mark the earliest."""
     last = last_settled_day(as_of)
     days = read_requests(Store(spark, source, target)).select("day").distinct()
+    # The list holds each day of the calendar at most once.
     present = days.where(F.col("day").between(on(FIRST_LOG_DAY), on(last))).agg(F.expr("collect_list(day) AS days"))
     gaps = present.select(F.posexplode(F.sort_array(F.array_except(days_between(FIRST_LOG_DAY, last), "days"))))
     return gaps.selectExpr("col AS day", "pos = 0 AS is_earliest")
