@@ -63,6 +63,16 @@ def days_between(first: date, last: date) -> Column:
     return F.sequence(on(first), on(last)) if first <= last else F.expr("CAST(array() AS array<date>)")
 
 
+def next_midnight(time: str) -> Column:
+    """The day of the first midnight at or after column ``time``."""
+    return F.expr(f"date({time} - INTERVAL 1 MICROSECOND) + 1")
+
+
+def next_whole_second(time: str) -> Column:
+    """The first whole second at or after column ``time``."""
+    return F.expr(f"{time} + pmod(-extract(SECOND FROM {time}), 1) * INTERVAL 1 SECOND")
+
+
 def time_slice(time: str, length: timedelta) -> Column:
     """The number of the slice of time that column ``time`` falls into. Later times never get lower ones."""
     return F.expr(f"CAST({time} - {_EPOCH} AS bigint) DIV {int(length.total_seconds())}")

@@ -1,12 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows. Null keys never match."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greengold.operators.balance import repeat_rows
-from greengold.session import task_slots
+from greengold.session import side_by_side, task_slots
+from greengold.sources.scratch import stage
 
 # The session setting for the most that a set of keys may take up in memory to be broadcast.
 BROADCAST_LIMIT = "spark.greengold.maxBroadcastKeyBytes"
@@ -74,18 +75,28 @@ def with_maybe_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     return probed.selectExpr(*rows.columns, f"(~_bits & ({bits})) <=> 0 AS {flag}")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 500) -> DataFrame:
     """An inner join for keys that repeat on both sides, where every matching pair is wanted.
 
-    Equal rows are matched once and multiplied afterwards. The distinct left rows of a key are cut into
-    tiles, and each tile meets the key's right rows separately, so that many tasks share a hot key's output.
+    A key's rows are cut into strips of about ``tile_rows`` on each side, and each tile where two strips
+    cross is joined by itself. So the pairs of a hot key are shared out evenly, and are never shuffled.
     """
-    lefts = left.groupBy(*left.columns).agg(F.expr("count(*) AS _left_copies"))
-    rights = right.groupBy(*right.columns).agg(F.expr("count(*) AS _right_copies"))
-    tiles = lefts.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles"))
-    lefts = lookup(lefts, tiles, keys).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
-    rights = lookup(rights, tiles, keys).withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
-    tile = [*keys, "_tiles", "_tile"]
-    pairs = lefts.repartition(task_slots(left.sparkSession), *tile).join(rights.hint("merge"), tile)
-    columns = left.columns + [name for name in right.columns if name not in keys]
-    return repeat_rows(pairs.selectExpr(*columns, "_left_copies * _right_copies AS _copies"), "_copies")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        # Once stored, a row's number and so its strip stay the same when a task is run again.
+        return stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+
+    def strips(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {side}_strips"))
+
+    def in_tiles(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        own = f"pmod(xxhash64(_row), {side}_strips) AS {side}"
+        crossing = f"explode(sequence(0, {other_side}_strips - 1)) AS {other_side}"
+        return lookup(rows, grids, keys).selectExpr(*rows.columns, own, crossing).drop("_row")
+
+    spark, tile = left.sparkSession, [*keys, "_left", "_right"]
+    left, right = side_by_side(spark, partial(numbered, left), partial(numbered, right))
+    grids = strips(left, "_left").join(strips(right, "_right"), list(keys))
+    lefts = in_tiles(left, "_left", "_right").repartition(task_slots(spark), *tile)
+    rights = in_tiles(right, "_right", "_left").repartition(task_slots(spark), *tile)
+    return lefts.join(rights, tile).drop("_left", "_right")

@@ -4,6 +4,7 @@ A window over the key alone would do just that. Here timelines are cut into slic
 within a slice, and only a summary of one or two rows per slice is passed along the whole timeline.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,26 +12,31 @@ from pyspark.sql import functions as F
 
 from greengold.functions.times import time_slice
 
-SLICE = timedelta(hours=1)
+MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 
 
-def periods(versions: DataFrame, key: str, time: str, value: str, length: timedelta = SLICE) -> DataFrame:
+def periods(
+    versions: DataFrame, key: str, time: str, value: str, lengths: Sequence[timedelta] = (MINUTE, DAY)
+) -> DataFrame:
     """The longest runs of equal ``value`` per key, from rows that are unique by key and time.
 
     Returns the key, ``valid_from``, ``valid_to`` (null for the last run), the value and ``num_versions``.
+    Runs are joined within slices of each of ``lengths``, every one a multiple of the last, and then across.
     """
-    pieces = versions.select(
+    runs = versions.selectExpr(
         key,
         value,
-        time_slice(time, length).alias("_part"),
-        F.expr(f"{time} AS valid_from"),
-        F.expr("CAST(NULL AS timestamp_ntz) AS valid_to"),
-        F.expr("1L AS num_versions"),
+        f"{time} AS valid_from",
+        "CAST(NULL AS timestamp_ntz) AS valid_to",
+        "1L AS num_versions",
+        "false AS _final",
     )
-    within_slices = _join_neighbours(pieces, key, value)
-    # A run between two others of its slice is final and gets a part to itself. The rest meet in one part.
-    regrouped = within_slices.withColumn("_part", F.expr("IF(_run > 1 AND valid_to IS NOT NULL, valid_from, NULL)"))
-    return _join_neighbours(regrouped, key, value).select(key, "valid_from", "valid_to", value, "num_versions")
+    for part in (*(time_slice("valid_from", length) for length in lengths), F.lit(0)):
+        # A run between two others of its slice is final. It gets a part to itself from then on.
+        parted = runs.withColumn("_part", F.struct(part, F.expr("IF(_final, valid_from, NULL) AS own")))
+        is_final = F.expr("_part.own IS NOT NULL OR (_run > 1 AND valid_to IS NOT NULL)")
+        runs = _join_neighbours(parted, key, value).withColumn("_final", is_final)
+    return runs.select(key, "valid_from", "valid_to", value, "num_versions")
 
 
 def _join_neighbours(pieces: DataFrame, key: str, value: str) -> DataFrame:
@@ -50,7 +56,7 @@ def _join_neighbours(pieces: DataFrame, key: str, value: str) -> DataFrame:
     return runs.withColumn("valid_to", F.expr(f"coalesce(valid_to, lead(valid_from) {in_order})"))
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, time: str, length: timedelta = SLICE) -> DataFrame:
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, time: str, length: timedelta = HOUR) -> DataFrame:
     """Give each event the other columns of its key's latest version at or before its time, or nulls.
 
     Keys and times must not be null, and versions must be unique by both. Each side is read twice. The cost

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before, days_between, is_one_of, on
+from greengold.functions.times import DEFAULT_AS_OF, at, before, days_between, is_one_of, next_midnight, on
 from greengold.operators.joins import lookup
 from greengold.operators.merge import upsert
 from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of
@@ -120,9 +120,9 @@ def late_request_loss(spark: SparkSession, source: str, target: str | None = Non
     returns to it.
     """
     lines = log_lines(Store(spark, source, target))
-    next_midnight = "date(delivered_at - INTERVAL 1 MICROSECOND) + 1"
+    first_chance = F.greatest(next_midnight("delivered_at"), F.col("day") + SETTLING_TIME.days)
     requests = client_lines(lines, keep=("day", "delivered_at")).where("rejected IS NULL")
-    offered = requests.groupBy("day", F.expr(f"greatest({next_midnight}, day + {SETTLING_TIME.days}) AS run")).count()
+    offered = requests.groupBy("day", first_chance.alias("run")).count()
     return offered.groupBy("day").agg(
         F.expr("min(run) AS loaded_on"),
         F.expr("max(run) AS complete_on"),

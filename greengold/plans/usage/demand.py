@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF
+from greengold.functions.times import DEFAULT_AS_OF, next_whole_second
 from greengold.operators.joins import lookup
 from greengold.operators.requests import requests_per_journal
 from greengold.operators.timeline import as_of_join
 from greengold.plans.usage.logs import read_requests
-from greengold.plans.warehouse.history import status_versions
+from greengold.plans.warehouse.history import latest, ranked_versions
 from greengold.plans.warehouse.tables import HISTORY, LIVE
 from greengold.session import side_by_side
 from greengold.sources.scratch import stage
@@ -59,16 +59,20 @@ def top_requested_closed_articles(
 
 
 def oa_status_at_request_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count each day's requests by the status that the article had at the moment it was asked for."""
+    """Count each day's requests by the status that the article had at the moment it was asked for.
+
+    Logs have whole seconds. Both sides are reduced to those first, which bounds the rows that even the
+    busiest DOI has in a slice of time.
+    """
     store = Store(spark, source, target)
 
     def requests() -> DataFrame:
-        # Logs have whole seconds, so even the most popular DOI has few rows in a slice of time.
         return stage(read_requests(store).groupBy(F.expr("lower(doi) AS doi"), "time", "day").count())
 
     def versions() -> DataFrame:
-        history = store.read(HISTORY).withColumn("doi", F.lower("doi"))
-        return stage(status_versions(history).withColumnRenamed("updated", "time"))
+        ranked = ranked_versions(store.read(HISTORY).withColumn("doi", F.lower("doi")), "record.oa_status")
+        by_second = ranked.groupBy("doi", next_whole_second("updated").alias("time"))
+        return stage(by_second.agg(latest("oa_status").alias("oa_status")))
 
     return (
         as_of_join(*side_by_side(spark, requests, versions), "doi", "time")

@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before, on
+from greengold.functions.times import DEFAULT_AS_OF, at, before, next_midnight, on
 from greengold.operators.joins import with_maybe_in
 from greengold.operators.timeline import periods
 from greengold.plans.warehouse.tables import HISTORY, VERSION_KEY
@@ -50,12 +50,6 @@ def latest(column: str, condition: str = "true") -> Column:
     return F.expr(f"max_by({column}, IF({condition}, rank, NULL))")
 
 
-def status_versions(history: DataFrame) -> DataFrame:
-    """One row of ``doi, updated, oa_status`` per version."""
-    versions = ranked_versions(history, "record.oa_status")
-    return versions.groupBy(*VERSION_KEY).agg(latest("oa_status").alias("oa_status"))
-
-
 def articles_at(history: DataFrame, instant: datetime, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
     """The given article columns of each DOI's latest version at or before ``instant``."""
     fields = ", ".join(name if name in VERSION_KEY else f"record.{name}" for name in columns)
@@ -124,7 +118,8 @@ def weekly_change_stats(
 
 def oa_status_periods(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the periods during which each article kept one open-access status."""
-    versions = status_versions(Store(spark, source, target).read(HISTORY))
+    ranked = ranked_versions(Store(spark, source, target).read(HISTORY), "record.oa_status")
+    versions = ranked.groupBy(*VERSION_KEY).agg(latest("oa_status").alias("oa_status"))
     return periods(versions, "doi", "updated", "oa_status")
 
 
@@ -136,8 +131,7 @@ def daily_status_counts(history: DataFrame, first_day: date, last_day: date) ->
     """
     known = history.where(F.col("updated") <= at(datetime.combine(last_day, time())))
     versions = ranked_versions(known, "coalesce(record.oa_status, 'null') AS status")
-    next_midnight = F.expr("date(updated - INTERVAL 1 MICROSECOND) + 1")
-    daily = versions.groupBy("doi", F.greatest(next_midnight, on(first_day)).alias("day"))
+    daily = versions.groupBy("doi", F.greatest(next_midnight("updated"), on(first_day)).alias("day"))
     moves = (
         daily.agg(latest("status").alias("status"))
         .selectExpr("day", "status", "lag(status) OVER (PARTITION BY doi ORDER BY day) AS previous")

@@ -38,15 +38,16 @@ def some_versions(draw):
     return [(key, time, values[key, time]) for key, time in sorted(values)]
 
 
-@pytest.mark.parametrize("length", [timedelta(seconds=1), timedelta(hours=1), timedelta(days=999)])
-def test_periods_do_not_depend_on_the_slices(spark, draw, length):
+@pytest.mark.parametrize("minutes", [[], [1], [60], [30, 120]])
+def test_periods_do_not_depend_on_the_slices(spark, draw, minutes):
+    lengths = [timedelta(minutes=each) for each in minutes]
     versions, expected = some_versions(draw), []
     for key, timeline in groupby(versions, lambda row: row[0]):
         runs = [list(run) for _, run in groupby(timeline, lambda row: row[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, run[0][1], end, run[0][2], len(run)) for run, end in zip(runs, ends)]
     table = literal_rows(spark, versions, struct_of(key=TEXT, time=TIME, value=TEXT))
-    assert bag(periods(table, "key", "time", "value", length)) == bag(expected)
+    assert bag(periods(table, "key", "time", "value", lengths)) == bag(expected)
 
 
 def test_as_of_join_takes_the_latest_version_not_after_the_event(spark, draw):
