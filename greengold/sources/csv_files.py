@@ -23,6 +23,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A field is an optional quoted part and whatever follows it up to the next comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -33,7 +34,7 @@ def _fields(record: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
 
@@ -45,7 +46,8 @@ def _places(header: Column, headings: Mapping[str, str]) -> Column:
 
 
 def _pick(records: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    return records.selectExpr(*(f"get(fields, places[{i}] - 1) AS {name}" for i, name in enumerate(headings)))
+    values = (f"nullif(get(fields, places[{i}] - 1), '') AS {name}" for i, name in enumerate(headings))
+    return records.selectExpr(*values)
 
 
 def parse_csv_bodies(bodies: DataFrame, headings: Mapping[str, str]) -> DataFrame:
@@ -77,12 +79,14 @@ def _records_by_position(spark: SparkSession, path: str, width: int = 16) -> Dat
     """
     columns = [f"_c{place}" for place in range(width)]
     reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
-    filled = reader.csv(path, ", ".join(f"{name} string" for name in columns)).where(r"_c0 IS DISTINCT FROM '\r'")
-    without_cr = r"IF(field = '\r', NULL, IF(endswith(field, '\r'), substr(field, 1, length(field) - 1), field))"
-    records = filled.selectExpr(
-        "_metadata.file_path AS file",
-        "monotonically_increasing_id() AS place",
-        f"transform(array({', '.join(columns)}), field -> {without_cr}) AS fields",
+    raw = reader.csv(path, ", ".join(f"{name} string" for name in columns)).selectExpr(
+        "_metadata.file_path AS file", "monotonically_increasing_id() AS place", f"array({', '.join(columns)}) AS raw"
+    )
+    without_cr = r"IF(i = last AND endswith(field, '\r'), left(field, length(field) - 1), field)"
+    records = (
+        raw.selectExpr("*", "array_max(transform(raw, (field, i) -> IF(field IS NULL, 0, i))) AS last")
+        .where(r"last > 0 OR raw[0] IS DISTINCT FROM '\r'")
+        .selectExpr("file", "place", f"transform(raw, (field, i) -> {without_cr}) AS fields")
     )
     records, cut_short = stage_measured(records, F.expr(f"count(fields[{width - 1}])"))
     return _records_by_position(spark, path, 4 * width) if cut_short else records

@@ -21,6 +21,7 @@ BODIES = [
     '\n"Two\nlines",Journal title\nx,no code\nx,no code\nx,""""\ny,"a\r\nb"\n',
     'Journal title,"Code, short"\r\n"c\r\nd",8\r\n"e\nf",9\n岚,10\r\n   \r\n',
     "Journal title\n",
+    'Journal title,"Code, short"\n"\r",11\n"ends in\r",12\n',
     "\r\n" + "other," * 20 + "Journal title\r\n" + "," * 20 + "far right\r\n",
     "",
 ]

@@ -43,7 +43,8 @@ def test_a_strict_load_fails_before_any_table_changes(spark, make_source, target
     source = make_source(pub=[pub_row("a", AS_OF, published_date="soon")])
     with pytest.raises(PySparkException, match="Bad cast to date: soon"):
         loads.warehouse_ingest(spark, source, target, strict=True)
-    assert not list(Path(target).glob("*/*"))
+    store = Store(spark, source, target)
+    assert not any(map(store.has, (loads.STAGING, QUARANTINE, LIVE, HISTORY)))
 
 
 def test_overlapping_loads_rewrite_only_the_months_they_touch(spark, make_source, target):
