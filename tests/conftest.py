@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import local_session, write_source
+from tests.hostile import hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,14 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["hostile tables", "large tables"])
+def any_source(request, data_dir, tmp_path_factory) -> str:
+    """Small tables full of odd rows, and tables large enough for an estimate to differ from the truth."""
+    if request.param == "large tables":
+        return str(data_dir / "sf0.1")
+    return write_source(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=2))
+
+
 @pytest.fixture
 def make_source(tmp_path):
     """Write, or write again, the test's source from lists of rows."""

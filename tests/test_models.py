@@ -7,6 +7,7 @@ import pytest
 from greengold.plans.models.forecast import forecast_daily_requests
 from greengold.plans.models.predictions import predict_pdf_validity, predict_refresh_change
 from greengold.plans.models.publisher_discovery import discover_publisher_groups
+from greengold.specs import load_sql
 from tests.helpers import AS_OF, ago, bag, log_row, run_sql
 
 
@@ -45,6 +46,27 @@ def test_the_refresh_model_beats_the_rate_per_status_on_held_out_refreshes(spark
     assert area_under_curve(scores, outcomes) > area_under_curve([rates[status] for status in statuses], outcomes)
 
 
+def test_odd_links_are_scored_once_and_examples_not_at_all(spark, make_source):
+    def link(url, is_pdf=None, last_checked=None):
+        return {"url": url, "is_pdf": is_pdf, "last_checked": last_checked}
+
+    hosts = {"good": True, "bad": False}
+    examples = [link(f"https://{host}.example/{n}", hosts[host], ago(days=31)) for host in hosts for n in range(9)]
+    odd = [
+        link("https://good.example/0", False, AS_OF),
+        link("https://good.example/new", None, ago(days=31)),
+        link("https://bad.example/new", False, ago(days=30)),
+        link("https://bad.example/new", True),
+        link("no link"),
+        link(""),
+    ]
+    scored = sorted(predict_pdf_validity(spark, make_source(pdf_url=examples + odd)).collect())
+    expected = [("", None), ("https://bad.example/new", True), ("https://good.example/new", None), ("no link", None)]
+    assert [row[:2] for row in scored] == expected
+    unknown, bad, good, _ = (row.probability for row in scored)
+    assert 0 < bad < unknown < good < 1
+
+
 def test_scores_ignore_held_out_outcomes_and_a_saved_model_repeats_them(spark, data_dir, make_source, target):
     def scores(links, *store, **options):
         return dict(predict_pdf_validity(spark, make_source(pdf_url=links), *store, **options).drop("is_pdf").collect())
@@ -104,3 +126,9 @@ def test_publisher_names_are_grouped_by_each_kind_of_evidence(spark, make_source
     ]
     proposals = discover_publisher_groups(spark, make_source(api_live=articles))
     assert bag(proposals, "publisher", "proposed_group") == bag((row[0], row[3]) for row in names if row[3] is not None)
+
+
+def test_every_name_that_the_rules_miss_gets_one_proposal(spark, any_source):
+    missed = f"SELECT publisher, num_articles FROM ({load_sql('publisher_groups')}) WHERE report_group IS NULL"
+    proposals = discover_publisher_groups(spark, any_source).where("proposed_group IS NOT NULL")
+    assert bag(proposals, "publisher", "num_articles") == bag(run_sql(missed, any_source)[1])

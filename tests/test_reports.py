@@ -93,8 +93,7 @@ def test_a_broken_input_does_not_stop_the_other_size_checks(spark, make_source,
     assert checks["replace_oa_journal_years"] == (1, True)
 
 
-def test_embargo_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    source = data_dir / "sf0.1"
+def test_embargo_quantiles_are_within_one_percent_of_their_rank(spark, any_source):
     statement = """
         SELECT publisher, list(delay) FROM (
             SELECT publisher, list_min([c.oa_date FOR c IN oa_locations IF c.host_type = 'repository'])
@@ -104,8 +103,8 @@ def test_embargo_quantiles_are_within_one_percent_of_their_rank(spark, data_dir)
         WHERE publisher IS NOT NULL AND delay IS NOT NULL
         GROUP BY publisher
     """
-    delays = dict(run_sql(statement, source)[1])
-    estimates = publishers.approx_embargo_quantiles(spark, source).collect()
+    delays = dict(run_sql(statement, any_source)[1])
+    estimates = publishers.approx_embargo_quantiles(spark, any_source).collect()
     assert {row.publisher: row.num_articles for row in estimates} == {name: len(own) for name, own in delays.items()}
     for row in estimates:
         for quantile, estimate in ((0.5, row.median_days), (0.9, row.p90_days)):

@@ -88,24 +88,24 @@ def test_the_calendar_ends_two_days_before_the_run(spark, make_source, as_of, ga
 
 
 @pytest.fixture(scope="module")
-def all_requests(data_dir):
-    return [(day, doi.lower()) for day, _, doi in run_sql(load_sql("parse_requests"), data_dir / "sf0.1")[1]]
+def all_requests(any_source):
+    return [(day, doi.lower()) for day, _, doi in run_sql(load_sql("parse_requests"), any_source)[1]]
 
 
-def test_distinct_articles_are_estimated_within_five_percent(spark, data_dir, all_requests):
+def test_distinct_articles_are_estimated_within_five_percent(spark, any_source, all_requests):
     periods = {}
     for day, doi in all_requests:
         for period in (("day", day), ("month", day.replace(day=1)), ("all", None)):
             periods.setdefault(period, []).append(doi)
-    estimates = demand.approx_requested_dois(spark, data_dir / "sf0.1").collect()
+    estimates = demand.approx_requested_dois(spark, any_source).collect()
     assert bag(row[:3] for row in estimates) == bag((*period, len(dois)) for period, dois in periods.items())
     for row in estimates:
         assert row.approx_dois == pytest.approx(len(set(periods[row[:2]])), rel=0.05)
 
 
-def test_frequent_articles_are_all_found_and_closely_counted(spark, data_dir, all_requests):
+def test_frequent_articles_are_all_found_and_closely_counted(spark, any_source, all_requests):
     counts, total = Counter(doi for _, doi in all_requests), len(all_requests)
-    found = demand.frequent_requested_dois(spark, data_dir / "sf0.1").collect()
+    found = demand.frequent_requested_dois(spark, any_source).collect()
     assert {doi for doi, count in counts.items() if count >= 0.002 * total} <= {row.doi for row in found}
     for doi, estimate, reported_total in found:
         assert reported_total == total
