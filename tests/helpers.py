@@ -32,7 +32,9 @@ def local_session() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
-            # The tests are too short to repay the optimizing compiler.
+            # On inputs this small most time goes into compiling code and loading classes.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -107,3 +108,10 @@ def test_only_a_folders_own_drafts_can_be_removed(spark, tmp_path):
 
 def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    spark = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    spark.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
