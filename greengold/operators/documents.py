@@ -65,7 +65,7 @@ def with_scalars(rows: DataFrame, text: str, layout: StructType) -> DataFrame:
     Strings are unescaped, numbers and booleans stay as written, and anything else in a leaf's place is null.
     A value in an object's place that is no object gives a struct of nulls.
 
-    Reading straight into strings is twice as fast as going through variants, but it cannot tell ``[1]``
+    Reading straight into strings is much faster than going through variants, but it cannot tell ``[1]``
     from ``"[1]"`` or keep ``1.50``. So the few documents that leave such a doubt are read a second time.
     """
     slowly = _parse(numbers_quoted_sql(text), _variants(layout.names))

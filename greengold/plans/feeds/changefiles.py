@@ -73,7 +73,7 @@ def export_daily_changefile(
     """
     store = Store(spark, source, target)
     _finish_staged_run(store, output)
-    if not store.has(MARKS, as_of):
+    if not store.has(DAILY_MANIFEST, as_of):
         stage_daily_changes(store, as_of)
         _finish_staged_run(store, output)
     return _daily_export(store, output, as_of).lines()

@@ -1,4 +1,5 @@
 import gzip
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -84,6 +85,17 @@ def test_the_daily_file_holds_each_change_once(spark, make_source, target):
     assert store.read(changefiles.STAGING).isEmpty()
 
 
+def test_repeating_an_old_run_moves_no_mark_even_after_a_clean_up(spark, make_source, target):
+    store = Store(spark, make_source(), target)
+    for as_of in (AS_OF, ago(days=-1)):
+        changefiles.export_daily_changefile(spark, store.source, target, as_of=as_of)
+    for folder in store.superseded(changefiles.MARKS):
+        shutil.rmtree(folder)
+    source = make_source(pub=[pub_row("came late", ago(hours=1))])
+    assert dois(changefiles.export_daily_changefile(spark, source, target)) == []
+    assert store.read(changefiles.MARKS).isEmpty()
+
+
 @pytest.mark.parametrize("step", ["publish", "_enter"])
 def test_a_failed_daily_export_loses_no_change(spark, make_source, target, monkeypatch, step):
     source = make_source(pub=[pub_row("a", ago(days=1))])
