@@ -23,16 +23,17 @@ from greengold.plans.warehouse import audits, dumps, history, loads
 from greengold.session import build_session
 from greengold.streaming import changes, health, requests
 
-_DOMAINS = {
-    "warehouse": (loads, dumps, history, audits),
-    "feeds": (snapshots, changefiles, verification),
-    "reports": (journals, status, publishers, repositories, guards),
-    "registries": (directory, archive, issns),
-    "usage": (logs, backfill, demand),
-    "health": (run, scrapes, outcomes, queues),
-    "models": (citations, predictions, forecast, publisher_discovery),
-    "streams": (changes, requests, health),
-}
+# The modules that hold jobs, one line per domain, in the order of the help text.
+_DOMAINS = (
+    (loads, dumps, history, audits),
+    (snapshots, changefiles, verification),
+    (journals, status, publishers, repositories, guards),
+    (directory, archive, issns),
+    (logs, backfill, demand),
+    (run, scrapes, outcomes, queues),
+    (citations, predictions, forecast, publisher_discovery),
+    (changes, requests, health),
+)
 
 _PARSERS = {datetime: lambda text: utc(datetime.fromisoformat(text)), date: date.fromisoformat}
 
@@ -41,7 +42,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the functions that begin with the parameters ``spark, source, target``."""
     return {
         name: function
-        for modules in _DOMAINS.values()
+        for modules in _DOMAINS
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__

@@ -52,6 +52,7 @@ def _local_clusters(edges: DataFrame, seed: int) -> DataFrame:
         if not batches:
             return
         table = pa.Table.from_batches(batches)
+        # Nodes are numbered in the order of their hashes, so that the lowest number leads.
         ends = pa.chunked_array(table["node"].chunks + table["neighbour"].chunks).cast(pa.large_string())
         ends = ends.combine_chunks().dictionary_encode()
         hashes = np.empty(len(ends.dictionary), np.int64)
@@ -59,6 +60,7 @@ def _local_clusters(edges: DataFrame, seed: int) -> DataFrame:
         by_hash = np.argsort(hashes)
         one, other = np.split(np.argsort(by_hash)[ends.indices], 2)
         leader = np.arange(len(by_hash))
+        # Union-find on whole arrays: hook each leader onto its lowest neighbour, then shorten the chains.
         while (apart := one != other).any():
             one, other = one[apart], other[apart]
             np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))

@@ -57,6 +57,12 @@ def test_sorted_files_return_every_value_in_its_place(spark, settings, tmp_path)
     assert bag(loaded) == bag((place, key, name or None, number) for place, (key, name, number) in enumerate(rows, 1))
 
 
+def test_a_file_without_a_header_is_loaded_by_position(spark, tmp_path):
+    write_text(tmp_path / "counts.csv", 'a,1\n"x ""y"", z",\n')
+    loaded = read_typed_csv(spark, tmp_path, struct_of(name=TEXT, count=LONG), header=False)
+    assert bag(loaded) == bag([("a", 1), ('x "y", z', None)])
+
+
 @pytest.mark.parametrize("record", ["a,many", "a", "a,1,surplus"])
 def test_a_malformed_record_fails_the_load(spark, tmp_path, record):
     write_text(tmp_path / "bad.csv", f"name,count\n{record}\n")
