@@ -37,6 +37,13 @@ def _fits_broadcast(keys: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def lookup_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` in a stored table of plain columns, which leaves ``rows`` in place if it measures small."""
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``other``."""
     return _membership(rows, other, keys, "left_semi")
