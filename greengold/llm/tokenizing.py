@@ -1,6 +1,8 @@
 """Token ids for whole columns of text, as the ``tokenizers`` library gives them."""
 
 import os
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +13,19 @@ from tokenizers.pre_tokenizers import ByteLevel
 from greengold.llm.arrays import binary_column, bounds_of, byte_view, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_MAX_KNOWN_BYTES = 4 * 2**20
+_MAX_KNOWN_IDS = 2**21
 
-_SPACE, _LETTER, _MARK = 1, 2, 3
-_KIND = np.zeros(256, np.uint8)
-_KIND[0x21:0x7F] = [_LETTER if chr(byte).isalnum() else _MARK for byte in range(0x21, 0x7F)]
-_KIND[0x20] = _SPACE
-# Neighbouring ASCII characters between which the byte-level split pattern always cuts, whatever surrounds them.
-_ALWAYS_CUT = np.zeros((4, 4), bool)
-_ALWAYS_CUT[_SPACE, [_LETTER, _MARK]] = _ALWAYS_CUT[[_LETTER, _MARK], _SPACE] = _ALWAYS_CUT[_LETTER, _MARK] = True
+# Kinds of bytes. Beyond ASCII, only characters that begin with these four bytes can be white space.
+_VISIBLE, _ALPHANUMERIC, _MARK = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x21:0x7F] = [_ALPHANUMERIC if chr(byte).isalnum() else _MARK for byte in range(0x21, 0x7F)]
+_KINDS[sorted(set(range(0xC0, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})] = _VISIBLE
+
+# Latin, Greek or Cyrillic letters after an optional space, which the byte-level split leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -35,48 +41,60 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        split = self._tokenizer.pre_tokenizer
-        plain = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
-        self._by_word = plain and self._tokenizer.normalizer is None and self._only_special_tokens_added()
-        self._end_id = end_id
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        split = tokenizer.pre_tokenizer
+        self._by_word = (
+            isinstance(split, ByteLevel)
+            and split.use_regex
+            and not split.add_prefix_space
+            and tokenizer.normalizer is None
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        )
+        self._model, self._end_id = tokenizer.model, end_id
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the bounds of each text's ids. Null is empty."""
+        if len(self._ids) > _MAX_KNOWN_IDS:
+            self._forget()
         data, text_bounds = byte_view(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            kinds = _KIND[data]
-            is_cut[1:-1] = _ALWAYS_CUT.ravel()[kinds[:-1] * 4 + kinds[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = self._look_up(binary_column(data, cuts))
-        lengths = np.diff(self._id_bounds)[words]
-        ids = self._ids[ranges(self._id_bounds[words], lengths)]
+        cuts = _certain_cuts(data, text_bounds) if self._by_word else np.unique(text_bounds)
+        words = self._numbers_of(binary_column(data, cuts))
+        id_bounds = np.array(self._id_bounds)
+        starts = id_bounds[words]
+        lengths = id_bounds[words + 1] - starts
+        ids = np.asarray(self._ids)[ranges(starts, lengths)]
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _only_special_tokens_added(self) -> bool:
-        return all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
-
     def _forget(self) -> None:
-        self._known = pa.array([], pa.binary())
-        self._ids, self._id_bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._known, self._ids, self._id_bounds = {}, array("I"), array("q", [0, 0])
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The places of ``words`` among the known ones, to which the new ones are added."""
-        if self._known.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, words]).dictionary_encode()
-        self._known = coded.dictionary
-        new = self._known[known:].cast(pa.string()).to_pylist()
-        encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-        self._id_bounds = np.concatenate([self._id_bounds[:-1], len(self._ids) + bounds_of(lengths)])
-        self._ids = np.concatenate([self._ids, np.array(encoding.ids, "<u4")])
-        return coded.indices.to_numpy()[known:]
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The numbers of ``words`` among the known ones, counted from 1."""
+        coded, known = words.dictionary_encode(), self._known
+        numbers = [known.get(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        return np.array(numbers, np.int64)[coded.indices.to_numpy()]
+
+    def _learn(self, word: bytes) -> int:
+        text = word.decode(errors="replace")
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            self._ids.extend([token.id for token in self._model.tokenize(word.decode("latin-1").translate(_SPELLING))])
+        else:
+            self._ids.extend(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        self._id_bounds.append(len(self._ids))
+        self._known[word] = number = len(self._known) + 1
+        return number
+
+
+def _certain_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The places where the byte-level split cuts whatever surrounds them, and cuts the parts as it does the whole."""
+    kinds, is_cut = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8), np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
+    before_visible, is_break = (kinds[1:] > 0) & ~is_cut[1:-1], data[:-1] == ord("\n")
+    is_cut[:-2] |= before_visible & (is_break | (data[:-1] == ord(" ")))
+    is_cut[1:-1] |= before_visible & is_break | (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _MARK)
+    return np.flatnonzero(is_cut)
