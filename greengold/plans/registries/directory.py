@@ -136,8 +136,9 @@ def log_directory_year_changes(
 def _sync_once(store: Store, files: str | None, as_of: datetime) -> None:
     if store.has(DIRECTORY, as_of):
         return
-    old = store.read(DIRECTORY)
+    old, feed = store.read(DIRECTORY), downloaded_journals(store, files)
     with store.commit(as_of) as commit:
-        commit.replace(DIRECTORY, merge_directory(old, stage(downloaded_journals(store, files))))
+        # The merge reads the download several times. The records of files have been stored already.
+        commit.replace(DIRECTORY, merge_directory(old, feed if files else stage(feed)))
         changes = directory_year_changes(old, commit.read(DIRECTORY))
         commit.append(YEAR_CHANGES, log_entries(changes, "issn", as_of).fillna({"copies": 1}))

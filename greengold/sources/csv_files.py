@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from greengold.operators.balance import spread
 from greengold.operators.joins import lookup
-from greengold.sources.scratch import stage, stage_measured
+from greengold.sources.scratch import stage
 from greengold.sources.store import Store
 
 _DIALECT = {
@@ -27,6 +27,9 @@ _DIALECT = {
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\ufeff"
+# All fields but the last of the record that a text begins with, and a last one whose quotes are still open.
+_LEADING_FIELDS = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+,)*+'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+\z'
 
 
 def _fields(record: Column) -> Column:
@@ -62,34 +65,49 @@ def parse_csv_bodies(bodies: DataFrame, headings: Mapping[str, str]) -> DataFram
 def read_csv_files(spark: SparkSession, path: str, headings: Mapping[str, str]) -> DataFrame:
     """The records of plain or gzip CSV files, each of which may order its columns differently.
 
-    Spark applies one file's header to all. So the files are streamed once by position, which never holds one
-    in memory, and each file's first record then says where its columns are.
+    Spark applies one file's header to all. So the files are parsed once by position, as wide as the widest
+    header, which never holds one in memory. Each file's first record then says where its columns are.
     """
-    records = _records_by_position(spark, str(path))
+    records = _records_by_position(spark, str(path), _header_width(spark, str(path)))
     headers = records.groupBy("file").agg(F.min("place").alias("first"), F.min_by("fields", "place").alias("header"))
     layouts = headers.select("file", "first", _places(F.col("header"), headings))
     return _pick(lookup(records, layouts, ["file"]).where("place > first"), headings)
 
 
-def _records_by_position(spark: SparkSession, path: str, width: int = 16) -> DataFrame:
-    """``file, place, fields`` for every record, read again with more columns for as long as the last is used.
+def _header_width(spark: SparkSession, path: str, lines: int = 1) -> int:
+    """The most fields in any file's header, from its first ``lines``, or from more if a heading runs on."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    placed = text.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS place", "value")
+    filled = placed.withColumn("value", F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).where(r"value NOT IN ('', '\r')")
+    first = filled.withColumn("number", F.row_number().over(Window.partitionBy("file").orderBy("place")))
+    listed = F.expr("sort_array(collect_list(struct(number, value))).value AS lines")
+    starts = first.where(F.col("number") <= lines).groupBy("file").agg(listed)
+    start = F.array_join("lines", "\n")
+    commas, runs_on = starts.agg(
+        F.max(F.regexp_count(F.regexp_extract(start, _LEADING_FIELDS, 0), F.lit(","))),
+        F.bool_or((F.size("lines") == lines) & start.rlike(_LEADING_FIELDS + _OPEN_FIELD)),
+    ).first()
+    return _header_width(spark, path, 16 * lines) if runs_on else (commas or 0) + 1
+
+
+def _records_by_position(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """``file, place, fields`` for every record, stored with its first ``width`` fields.
 
     Records are split at LF and lose the CR of a CRLF afterwards. Left to detect line ends itself, Spark would
     rewrite those inside quoted fields and run records together in a file that mixes both kinds.
     """
-    columns = [f"_c{place}" for place in range(width)]
+    # One more column tells whether the last wanted field also ends its record.
+    columns = [f"_c{place}" for place in range(width + 1)]
     reader = spark.read.options(**_DIALECT, recursiveFileLookup=True)
     raw = reader.csv(path, ", ".join(f"{name} string" for name in columns)).selectExpr(
         "_metadata.file_path AS file", "monotonically_increasing_id() AS place", f"array({', '.join(columns)}) AS raw"
     )
     without_cr = r"IF(i = last AND endswith(field, '\r'), left(field, length(field) - 1), field)"
-    records = (
+    return stage(
         raw.selectExpr("*", "array_max(transform(raw, (field, i) -> IF(field IS NULL, 0, i))) AS last")
         .where(r"last > 0 OR raw[0] IS DISTINCT FROM '\r'")
         .selectExpr("file", "place", f"transform(raw, (field, i) -> {without_cr}) AS fields")
     )
-    records, cut_short = stage_measured(records, F.expr(f"count(fields[{width - 1}])"))
-    return _records_by_position(spark, path, 4 * width) if cut_short else records
 
 
 def saved_bodies(store: Store, feed: str) -> DataFrame:

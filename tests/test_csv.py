@@ -1,10 +1,13 @@
 import csv
 import io
+from unittest.mock import Mock
 
 import pytest
 
+from greengold.plans.registries import directory
 from greengold.schemas import LONG, TEXT, struct_of
 from greengold.session import literal_rows
+from greengold.sources import csv_files
 from greengold.sources.csv_files import (
     parse_csv_bodies,
     read_csv_files,
@@ -46,6 +49,23 @@ def test_plain_and_gzip_files_are_each_read_by_their_own_header(spark, tmp_path)
     assert bag(read_csv_files(spark, tmp_path, HEADINGS)) == bag(2 * list(expected_records()))
 
 
+@pytest.mark.parametrize("name", ["download.csv", "download.csv.gz"])
+@pytest.mark.parametrize("fillers", [15, 63])
+def test_a_blank_column_hides_none_after_it(spark, make_source, tmp_path, monkeypatch, name, fillers):
+    header = "other," * fillers + "," + ",".join(directory.HEADINGS.values())
+    write_text(tmp_path / "in" / name, f"{header}\n{'x,' * fillers},Annals,,1234-5678,,2001,CC BY\n")
+    monkeypatch.setattr(csv_files, "_records_by_position", parse := Mock(wraps=csv_files._records_by_position))
+    source = make_source(doaj_journals=[{"title": "Old", "issn": "1234-5678"}])
+    synced = directory.sync_journal_directory(spark, source, files=tmp_path / "in")
+    assert bag(synced) == bag([("Annals", None, "1234-5678", None, 2001, "CC BY", "updated")])
+    assert parse.call_count == 1
+
+
+def test_a_header_may_be_widest_on_a_late_line(spark, tmp_path):
+    write_text(tmp_path / "tall.csv", '"' + "line\n" * 20 + '",' + "," * 70 + "Journal title\n" + "," * 71 + "found\n")
+    assert bag(read_csv_files(spark, tmp_path, HEADINGS)) == bag([("found", None)])
+
+
 def test_sorted_files_return_every_value_in_its_place(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     names = ['a "b", c', "back\\", '\\"', " padded ", "", None, "null", "two\nlines", "a\r\nb\r", "#", "岚😀", '"']
