@@ -4,6 +4,8 @@ Expressions are put together as SQL text. An article has over fifty leaves, and
 column takes thousands of calls into the JVM.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -20,21 +22,32 @@ _OPTIONS = """map(
 # What from_json puts into a string field for an array, an object, or a number that it may have respelled.
 _MAYBE_RENDERED = r'\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z)'
 
+# Drawn afresh in every application, so that no text can hold it.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def _let(name: str, value: str, body: str) -> str:
     """SQL for ``body`` with ``value`` computed once and called ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _parse(text: str, layout: str) -> str:
+def _parse(text: str, layout: str, key: str) -> str:
     """SQL that parses ``text`` into type ``layout``; null if it is no JSON or does not fit.
 
-    from_json stops at the end of the first value. Parsing the text inside an envelope, and requiring the
-    envelope's last key, rejects whatever follows that value.
+    from_json stops at the end of the first value. So the text is parsed as the first element of an array, whose
+    second and last must be an object with the seal under ``key``. The array's own key is the seal as well. Text
+    that adds to its value, closes the array or opens another cannot bring that about.
     """
-    envelope = f"""concat('{{"values": [', {text}, '], "closed": true}}')"""
-    parsed = f"from_json({envelope}, 'values array<{layout}>, closed boolean, error string', {_OPTIONS})"
-    return _let("it", parsed, "IF(it.closed AND it.error IS NULL AND size(it.values) = 1, it.values[0], NULL)")
+    envelope = f"""concat('{{"{_SEAL}": [', {text}, ', {{"{key}": "{_SEAL}"}}]}}')"""
+    parsed = f"from_json({envelope}, '{_SEAL} array<{layout}>, error string', {_OPTIONS})"
+    is_sealed = f"size(it.{_SEAL}) = 2 AND string(get(it.{_SEAL}, 1)['{key}']) = '{_SEAL}'"
+    return _let("it", parsed, f"IF(it.error IS NULL AND {is_sealed}, it.{_SEAL}[0], NULL)")
+
+
+def _with_parsed(rows: DataFrame, document: str) -> DataFrame:
+    # Where a nested object repeats a key the last value counts. By default Spark cannot read it at all.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return with_computed(rows, "document", F.expr(document))
 
 
 def with_document(rows: DataFrame, text: str, *keys: str) -> DataFrame:
@@ -43,7 +56,7 @@ def with_document(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     It is a struct with a variant for each of ``keys``, or without any keys, a map of all that there are.
     """
     layout = _variants(keys) if keys else "map<string, variant>"
-    return with_computed(rows, "document", F.expr(_parse(text, layout)))
+    return _with_parsed(rows, _parse(text, layout, keys[0] if keys else _SEAL))
 
 
 def with_strings(rows: DataFrame, text: str, *keys: str) -> DataFrame:
@@ -68,11 +81,12 @@ def with_scalars(rows: DataFrame, text: str, layout: StructType) -> DataFrame:
     Reading straight into strings is much faster than going through variants, but it cannot tell ``[1]``
     from ``"[1]"`` or keep ``1.50``. So the few documents that leave such a doubt are read a second time.
     """
-    slowly = _parse(numbers_quoted_sql(text), _variants(layout.names))
+    leaf = next(key.name for key in layout if not isinstance(key.dataType, StructType | ArrayType))
+    slowly = _parse(numbers_quoted_sql(text), _variants(layout.names), leaf)
     fields = ", ".join(f"{_exact(f'slow.`{key.name}`', key.dataType)} AS `{key.name}`" for key in layout)
     exact = _let("slow", slowly, f"IF(slow IS NULL, NULL, struct({fields}))")
     choice = f"coalesce(IF(fast IS NULL OR {_doubtful('fast', layout)}, {exact}, NULL), fast)"
-    return with_computed(rows, "document", F.expr(_let("fast", _parse(text, _strings(layout)), choice)))
+    return _with_parsed(rows, _let("fast", _parse(text, _strings(layout), leaf), choice))
 
 
 def _variants(keys) -> str:

@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where a nested JSON object repeats a key the last value counts. By default Spark cannot read it at all.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,8 @@ from pyspark.errors import PySparkException
 
 from greengold.operators.articles import repair_dump, type_responses
 from greengold.operators.documents import with_strings
+from greengold.plans.feeds.snapshots import export_full_snapshot
+from greengold.plans.warehouse.audits import location_cap_loss
 from greengold.schemas import ARTICLE, AUTHOR, LOCATION, TABLES, TEXT, struct_of
 from greengold.session import literal_rows
 from tests.helpers import AS_OF, bag
@@ -17,6 +19,10 @@ NO_OBJECTS = [
     '{"doi": "a"}{"doi": "b"}',
     '{"doi": "a"}, {"doi": "b"}',
     '{"doi": "a"}, "year": 1}',
+    '{"doi":"b","oa_status":"gold"}], "z_authors": [{"given":"x"}',
+    '{"doi":"a","oa_status":"gold"}], "closed": true} junk',
+    '{"doi":"a","oa_status":"gold"}, {"doi":"b","oa_status":"gold"}], "z_authors": [{}',
+    '{"doi":"a","oa_status":"gold"}, null]}',
     '{"doi": "a",}',
     '{"doi": "a", "unread": [1,,2]}',
     '{"year": 01}',
@@ -87,6 +93,20 @@ def test_only_whole_json_objects_are_documents(spark):
     assert [row.doi_url for row in parsed[-3:]] == [None, "https://doi.org/a", "https://doi.org/b"]
 
 
+def test_a_snapshot_publishes_whole_json_objects_only(spark, make_source):
+    whole = '{"oa_status": "gold"}'
+    source = make_source(pub=[{"id": text, "response_jsonb": text} for text in (*NO_OBJECTS, whole)])
+    assert bag(export_full_snapshot(spark, source), "line") == bag([whole])
+
+
+def test_a_repeated_key_is_read_in_a_session_with_default_settings(spark, make_source):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    document = '{"oa_locations": [{"endpoint_id": "first", "endpoint_id": "last"}]}'
+    losses = location_cap_loss(plain, make_source(pub=[{"id": "a", "response_jsonb": document}]))
+    assert bag(losses) == bag([("last", 1, 1, 0)])
+
+
 @pytest.mark.parametrize("neighbour", ['"plain"', '["sends the document down the slow path"]'])
 def test_scalars_are_read_as_written_and_cast_narrowly(spark, neighbour):
     parsed = parse(spark, [f'{{"{column}": {value}, "genre": {neighbour}}}' for column, value, _ in SCALARS])
