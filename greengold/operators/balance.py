@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greengold.session import task_slots
+from greengold.session import shuffle_width, task_slots
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -35,5 +35,5 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     Large numbers are cut into chunks and dealt out first, so no task produces them alone.
     """
     chunks = rows.withColumn(copies, F.expr(f"explode(sequence({copies}, 1, -{_COPIES_PER_CHUNK}))"))
-    chunks = chunks.repartition(task_slots(rows.sparkSession))
+    chunks = chunks.repartition(shuffle_width(rows.sparkSession))
     return chunks.withColumn(copies, F.expr(f"explode(sequence(1, least({copies}, {_COPIES_PER_CHUNK})))")).drop(copies)

@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from greengold.sources.scratch import stage_measured
 
 # Traits are hashed, so the model has a bounded size however many hosts or publishers there are.
-_MIN_HASH_BITS, _MAX_HASH_BITS = 10, 20
+NUM_FEATURES = 2**16
 _ITERATIONS = 25
 
 
-def fit_classifier(examples: DataFrame, traits: Mapping[str, str], outcome: str, prior_sd: float) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, traits: Mapping[str, str], outcome: str, prior_sd: float, num_features: int = NUM_FEATURES
+) -> PipelineModel:
     """Learn the boolean column ``outcome`` from ``traits``, each a name and its SQL.
 
     The model derives the traits itself, so once saved it scores plain rows. ``prior_sd`` is how far one
     trait is expected to move the log-odds, which keeps rare values from counting for much. The optimizer
-    iterates over the distinct combinations of traits, weighted, and not over the examples.
+    iterates over the distinct combinations of traits, weighted, and not over the examples. Traits are hashed
+    into ``num_features`` weights at every size of input; raise it once there are about as many distinct traits.
     """
     listed = ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in traits.items())
     describe = SQLTransformer(statement=f"SELECT *, array({listed}) AS traits FROM __THIS__")
@@ -30,9 +33,8 @@ def fit_classifier(examples: DataFrame, traits: Mapping[str, str], outcome: str,
     neutral = examples.sparkSession.sql("SELECT array(), explode(array(0, 1)), 1L")
     # A fixed order of summation makes the fit repeatable.
     patterns = patterns.union(neutral).hint("rebalance", "traits").sortWithinPartitions("traits", "label")
-    patterns, (size, weight) = stage_measured(patterns, F.expr("struct(count(*), sum(count))"))
-    bits = min(max(size.bit_length() + 3, _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits)
+    patterns, weight = stage_measured(patterns, F.sum("count"))
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=num_features)
     regression = LogisticRegression(
         weightCol="count", regParam=1 / (weight * prior_sd**2), standardization=False, maxIter=_ITERATIONS
     )

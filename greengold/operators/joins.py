@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greengold.session import side_by_side, task_slots
+from greengold.session import shuffle_width, side_by_side
 from greengold.sources.scratch import stage
 
 # The session setting for the most that a set of keys may take up in memory to be broadcast.
@@ -104,6 +104,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     spark, tile = left.sparkSession, [*keys, "_left", "_right"]
     left, right = side_by_side(spark, partial(numbered, left), partial(numbered, right))
     grids = strips(left, "_left").join(strips(right, "_right"), list(keys))
-    lefts = in_tiles(left, "_left", "_right").repartition(task_slots(spark), *tile)
-    rights = in_tiles(right, "_right", "_left").repartition(task_slots(spark), *tile)
+    lefts = in_tiles(left, "_left", "_right").repartition(shuffle_width(spark), *tile)
+    rights = in_tiles(right, "_right", "_left").repartition(shuffle_width(spark), *tile)
     return lefts.join(rights, tile).drop("_left", "_right")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greengold.operators.joins import lookup
-from greengold.session import task_slots
+from greengold.session import shuffle_width
 
 
 def shared_members(memberships: DataFrame, owner: str, member: str, block_size: int = 64) -> DataFrame:
@@ -26,7 +26,7 @@ def shared_members(memberships: DataFrame, owner: str, member: str, block_size:
     across = lookup(later, wide, [member, "block"]).selectExpr("owners AS these", "those")
     patterns = within.unionByName(across).groupBy("these", "those").count()
     return (
-        patterns.repartition(task_slots(memberships.sparkSession))
+        patterns.repartition(shuffle_width(memberships.sparkSession))
         .selectExpr("count", "these != those AS apart", "those", "explode(these) AS one")
         .selectExpr("count", "apart", "one", "explode(those) AS other")
         .where("apart OR one < other")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.times import DEFAULT_AS_OF, before, stamp
-from greengold.operators.classifier import fit_classifier, with_probability
+from greengold.operators.classifier import NUM_FEATURES, fit_classifier, with_probability
 from greengold.operators.joins import lookup
 from greengold.operators.merge import greatest_per_key
 from greengold.plans.warehouse.tables import LIVE
@@ -45,6 +45,7 @@ def predict_pdf_validity(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     held_out_days: int = 30,
+    num_features: int = NUM_FEATURES,
     model: str | None = None,
 ) -> DataFrame:
     """Estimate from its text alone whether a link leads to a PDF.
@@ -57,7 +58,8 @@ def predict_pdf_validity(
     links = store.read("pdf_url").withColumn("is_example", is_example)
 
     def fit() -> PipelineModel:
-        return fit_classifier(links.where("is_example"), _LINK_TRAITS, "is_pdf", prior_sd=1.0)
+        examples = links.where("is_example")
+        return fit_classifier(examples, _LINK_TRAITS, "is_pdf", prior_sd=1.0, num_features=num_features)
 
     unseen = links.groupBy("url").agg(F.expr("bool_or(is_pdf) AS is_pdf"), F.expr("count_if(is_example) AS examples"))
     unseen = unseen.where("examples = 0").drop("examples")
@@ -71,6 +73,7 @@ def predict_refresh_change(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     held_out_days: int = 7,
+    num_features: int = NUM_FEATURES,
     model: str | None = None,
 ) -> DataFrame:
     """Estimate whether a refresh changes an article's status, from its status, publisher, genre and age.
@@ -86,7 +89,8 @@ def predict_refresh_change(
     is_example = F.col("refresh_time") < before(as_of, days=held_out_days)
 
     def fit() -> PipelineModel:
-        return fit_classifier(described.where(is_example), _REFRESH_TRAITS, "changed", prior_sd=0.5)
+        examples = described.where(is_example)
+        return fit_classifier(examples, _REFRESH_TRAITS, "changed", prior_sd=0.5, num_features=num_features)
 
     fitted = _load_or_fit(store, model, f"refresh_change_{stamp(as_of)}", fit)
     return with_probability(described.where(~is_example), fitted).select(*refreshes.columns, "probability")

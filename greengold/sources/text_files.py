@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from greengold.session import task_slots
+from greengold.session import shuffle_width
 
 # Unpacked, a gzip file of this size is about as much as one task should have to parse.
 LARGE_GZIP_BYTES = 16 * 2**20
@@ -18,5 +18,5 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, *columns
     """
     lines = reader.text(str(folder), lineSep="\n", recursiveFileLookup=True)
     is_large = F.expr(f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {LARGE_GZIP_BYTES}")
-    dealt = lines.where(is_large).select(*columns).repartition(task_slots(lines.sparkSession))
+    dealt = lines.where(is_large).select(*columns).repartition(shuffle_width(lines.sparkSession))
     return lines.where(~is_large).select(*columns).union(dealt)

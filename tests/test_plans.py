@@ -13,7 +13,7 @@ from greengold.plans.feeds.changefiles import changed_within
 from greengold.plans.reports.journals import COUNT_KEY, journal_counts
 from greengold.plans.reports.repositories import articles_by_journal_repo
 from greengold.plans.warehouse.loads import recent_updates
-from greengold.session import task_slots
+from greengold.session import shuffle_width
 from greengold.sources import text_files
 from greengold.sources.dumps import read_dumps
 from greengold.sources.store import Store
@@ -85,7 +85,7 @@ def test_only_the_lines_of_a_large_gzip_file_are_dealt_out(spark, tmp_path, monk
     write_dump(tmp_path, ago(days=1), ["small"] * 10)
     lines = read_dumps(spark.read, tmp_path).withColumn("task", F.spark_partition_id())
     small, large = sorted(lines.groupBy("dump_time").agg(F.count("*"), F.count_distinct("task")).collect())
-    assert (small[1:], large[1:]) == ((10, 1), (1000, task_slots(spark)))
+    assert (small[1:], large[1:]) == ((10, 1), (1000, shuffle_width(spark)))
 
 
 @pytest.fixture
