@@ -10,7 +10,7 @@ class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self.path, self._jvm = str(path).rstrip("/"), spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._drafts: set[str] = set()
@@ -24,7 +24,12 @@ class Folder:
     def names(self, subfolder: str, pattern: str = "*") -> list[str]:
         """The sorted names in ``subfolder`` that match a glob ``pattern``."""
         found = self._system.globStatus(self._resolve(f"{subfolder}/{pattern}"))
-        return sorted(status.getPath().getName() for status in found or ())
+        if not found:
+            return []
+        # One string for all paths, since each call into the JVM takes longer than listing a file does.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0"))
 
     def touch(self, name: str) -> None:
         """Create an empty file, which appears at once on every kind of storage."""

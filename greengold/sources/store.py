@@ -7,12 +7,14 @@ write goes to a new folder, which counts from the moment that its empty marker f
     <target>/_commits/<token>
 
 Folders that share a token become visible together. Nothing is renamed, so this holds on object stores too.
-A table may have any number of readers, but one writer at a time.
+A table may have any number of readers, but one writer at a time. Once a table has gained ``MAX_APPENDS`` small
+folders, the next writer first copies their rows into a single one, which is read in their place.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,6 +27,9 @@ from greengold.sources.files import Folder
 from greengold.sources.scratch import scratch_path
 
 CATALOG_PREFIX = "catalog:"
+MAX_APPENDS = 100
+# Most readers need only the latest few writes, whose markers are quicker to ask for than to list.
+_MARKERS_ASKED_FOR = 4
 
 # What identifies a run, so that a retry can tell what it has done: a run time or a micro-batch's name.
 Run = datetime | str
@@ -61,7 +66,22 @@ def _writes(root: Folder, table: str, run: Run | None = None) -> list[_Write]:
 
 
 def _committed(root: Folder, table: str, run: Run | None = None) -> Iterator[_Write]:
-    return (write for write in _writes(root, table, run) if root.holds(f"_commits/{write.token}"))
+    writes = _writes(root, table, run)
+    yield from (write for write in writes[:_MARKERS_ASKED_FOR] if root.holds(f"_commits/{write.token}"))
+    if older := writes[_MARKERS_ASKED_FOR:]:
+        markers = set(root.names("_commits"))
+        yield from (write for write in older if write.token in markers)
+
+
+def _in_effect(newest_first: Iterator[_Write]) -> Iterator[_Write]:
+    """The writes back to the latest replacement, but for appends that have been compacted."""
+    compacted = False
+    for write in newest_first:
+        if write.mode != "append" or not compacted:
+            yield write
+        if write.mode == "replace":
+            return
+        compacted = write.mode == "compacted" or compacted and write.mode == "append"
 
 
 class OverlappingWrite(RuntimeError):
@@ -88,9 +108,7 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        if partition_by:
-            # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", partition_by)
+        self._compact_if_due(table, rows.schema, partition_by)
         self._write(table, "append", rows, partition_by)
 
     def read(self, table: str) -> DataFrame:
@@ -113,6 +131,15 @@ class Commit:
         for folder in self._folders.values():
             self._root.discard(folder)
 
+    def _compact_if_due(self, table: str, schema: StructType, partition_by: str | None) -> None:
+        """Copy the latest appends into one folder. That changes no row, so it is committed by itself."""
+        appends = list(takewhile(lambda write: write.mode == "append", _committed(self._root, table)))
+        if len(appends) >= MAX_APPENDS:
+            reader = self._spark.read.schema(schema).option("basePath", f"{self._root.path}/{table}")
+            rows = reader.parquet(*(f"{self._root.path}/{write.folder}" for write in appends)).drop("commit")
+            with _committing(Commit(self._spark, self._root, "compaction")) as compaction:
+                compaction._write(table, "compacted", rows if partition_by else rows.hint("rebalance"), partition_by)
+
     def _write(self, table: str, mode: str, rows: DataFrame, partition_by: str | None = None) -> None:
         if table in self._folders:
             raise ValueError(f"{table} is written twice in one commit")
@@ -122,9 +149,23 @@ class Commit:
         folder = _Write(table, f"{number:09d}", mode, self._run, self._token).folder
         path = self._root.draft(folder)
         self._folders[table], self.schemas[table] = folder, rows.schema
+        if partition_by:
+            # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
+            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(path, partitionBy=partition_by)
 
 
+@contextmanager
+def _committing(commit: Commit) -> Iterator[Commit]:
+    try:
+        yield commit
+        commit.refuse_if_overtaken()
+    except BaseException:
+        commit.abandon()
+        raise
+    commit.finish()
+
+
 class Store:
     """The tables of a job.
 
@@ -143,12 +184,12 @@ class Store:
         return any(_committed(self._root, table, run))
 
     def count_writes(self, table: str) -> int:
-        """How many commits have written to ``table``."""
-        return sum(1 for _ in _committed(self._root, table))
+        """How many commits have changed ``table``."""
+        return sum(write.mode != "compacted" for write in _committed(self._root, table))
 
     def last_run_time(self, table: str, *, before: Run | None = None) -> datetime | None:
         """The run time of the latest write to ``table``, or of the latest ``before`` a run, if it has one."""
-        latest = next(self._committed_before(table, before), None)
+        latest = next((write for write in self._committed_before(table, before) if write.mode != "compacted"), None)
         return parse_stamp(latest.run) if latest else None
 
     def read(self, table: str, schema: StructType | None = None, *, before: Run | None = None) -> DataFrame:
@@ -169,7 +210,7 @@ class Store:
         """The values for which a partitioned table has rows, found without opening a file."""
         return {
             name.partition("=")[2]
-            for write in _committed(self._root, table)
+            for write in _in_effect(_committed(self._root, table))
             for name in self._root.names(write.folder, "*=*")
         }
 
@@ -187,14 +228,8 @@ class Store:
     @contextmanager
     def commit(self, run: Run) -> Iterator[Commit]:
         """Collect writes that all take effect when the block ends, or not at all if it fails."""
-        commit = Commit(self.spark, self._root, run)
-        try:
+        with _committing(Commit(self.spark, self._root, run)) as commit:
             yield commit
-            commit.refuse_if_overtaken()
-        except BaseException:
-            commit.abandon()
-            raise
-        commit.finish()
         self._schemas |= commit.schemas
 
     def _committed_before(self, table: str, run: Run | None) -> Iterator[_Write]:
@@ -203,15 +238,13 @@ class Store:
 
     def _current_folders(self, newest_first: Iterator[_Write]) -> list[str]:
         folders, replaced = [], set()
-        for write in newest_first:
+        for write in _in_effect(newest_first):
             held = set(self._root.names(write.folder, "*=*")) if write.mode == "partitions" else set()
             if held & replaced:
                 folders += [f"{write.folder}/{name}" for name in sorted(held - replaced)]
             else:
                 folders.append(write.folder)
             replaced |= held
-            if write.mode == "replace":
-                break
         return folders
 
     def _load(self, table: str, folders: list[str], schema: StructType | None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from greengold.sources.files import Folder
 from greengold.sources.scratch import scratch_path, shared_folder
-from greengold.sources.sinks import TooFewRows, append_metrics, replace_table, sync_table, upsert_table
+from greengold.sources.sinks import TooFewRows, append_metrics, append_once, replace_table, sync_table, upsert_table
 from greengold.sources.store import Commit, OverlappingWrite, Store
 from tests.helpers import AS_OF, ago, bag
 
@@ -74,6 +74,20 @@ def test_replacing_partitions_keeps_the_others_in_place(store, rows):
     assert ".first." in outdated and outdated.endswith("/k=b")
 
 
+@pytest.mark.parametrize("partition_by", [None, "k"])
+def test_an_appended_table_reads_the_same_after_compaction(store, rows, monkeypatch, partition_by):
+    monkeypatch.setattr("greengold.sources.store.MAX_APPENDS", 3)
+    for number in range(7):
+        with store.commit(ago(hours=-number)) as commit:
+            commit.append("log", rows(f"('{'ab'[number % 2]}', {number})"), partition_by)
+    log = store.read("log")
+    assert bag(log, "k", "v") == bag(zip("abababa", range(7)))
+    assert len({path.partition("commit=")[2][:9] for path in log.inputFiles()}) == 3
+    assert (store.count_writes("log"), len(store.superseded("log"))) == (7, 6)
+    assert bag(store.read("log", before=ago(hours=-4)), "v") == bag(range(4))
+    assert bag(append_once(store, "log", rows("('a', 99)"), AS_OF), "v") == bag([0]), "a retry finds its rows"
+
+
 def test_too_few_rows_leave_the_table_as_it_was(store, rows):
     replace_table(store, "guarded", rows("('a', 1), ('b', 2)"), ago(days=1), min_rows=2)
     with pytest.raises(TooFewRows):
