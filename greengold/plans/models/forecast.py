@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.times import DEFAULT_AS_OF, days_between, on
+from greengold.operators.requests import CLIENT_EMAIL
 from greengold.plans.usage.logs import read_requests
 from greengold.sources.store import Store
 
@@ -42,11 +43,14 @@ def forecast_daily_requests(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     first_day: date | None = None,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
 ) -> DataFrame:
     """Forecast a week of daily requests and set the true counts beside it.
 
     The default is the week before the run, where a count far below its forecast points to lost logs. To plan
     capacity, pass today as ``first_day``.
     """
-    requests = read_requests(Store(spark, source, target))
+    requests = read_requests(Store(spark, source, target), archive, client_email, request_table)
     return weekly_forecast(requests, first_day or as_of.date() - timedelta(weeks=1))

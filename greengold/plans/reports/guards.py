@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from greengold.functions.times import DEFAULT_AS_OF
+from greengold.operators.requests import CLIENT_EMAIL
 from greengold.plans.registries.archive import pmc_lookup, published_ids, search_pages
 from greengold.plans.reports.journals import flagged_years, journal_counts
 from greengold.plans.reports.repositories import articles_by_journal_repo
@@ -33,17 +34,25 @@ PRODUCTION_MIN_ROWS = {
 
 
 def size_guard_check(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
 ) -> DataFrame:
     """Check each guarded load against its production minimum, without writing anything.
 
     A load whose rows cannot be counted is logged and does not pass; its ``num_rows`` is null.
     """
     store = Store(spark, source, target)
+    requests = partial(read_requests, store, archive, client_email, request_table)
     loads = {
         "sync_dois_by_journal_year_status": lambda: journal_counts(store.read(LIVE), as_of),
         "sync_articles_by_journal_repo": lambda: articles_by_journal_repo(store.read(LIVE)),
-        "sync_journal_requests_by_month": lambda: journal_requests_by_month(read_requests(store), store.read(LIVE)),
+        "sync_journal_requests_by_month": lambda: journal_requests_by_month(requests(), store.read(LIVE)),
         "replace_oa_journal_years": lambda: flagged_years(store.read(LIVE), "journal_is_oa"),
         "replace_doaj_journal_years": lambda: flagged_years(store.read(LIVE), "journal_is_in_doaj"),
         "load_pmc_lookup": lambda: pmc_lookup(store),

@@ -89,11 +89,18 @@ def _not_yet_quarantined(store: Store, rejects: DataFrame) -> DataFrame:
 
 
 def missing_request_days(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
 ) -> DataFrame:
-    """Find the settled days that have no request, and mark the earliest."""
+    """Find the settled days that have no request in the logs, or in ``request_table``, and mark the earliest."""
     last = last_settled_day(as_of)
-    days = read_requests(Store(spark, source, target)).select("day").distinct()
+    days = read_requests(Store(spark, source, target), archive, client_email, request_table).select("day").distinct()
     # The list holds each day of the calendar at most once.
     present = days.where(F.col("day").between(on(FIRST_LOG_DAY), on(last))).agg(F.expr("collect_list(day) AS days"))
     gaps = present.select(F.posexplode(F.sort_array(F.array_except(days_between(FIRST_LOG_DAY, last), "days"))))
@@ -101,27 +108,44 @@ def missing_request_days(
 
 
 def day_load_status(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
 ) -> DataFrame:
-    """Show for every settled day whether its requests are there, being retrieved, or missing."""
+    """Show for every settled day whether its requests are there, being retrieved, or missing.
+
+    This looks at the logs. To audit what has been loaded from them, name the ``request_table``.
+    """
     store = Store(spark, source, target)
     calendar = spark.tvf.explode(days_between(FIRST_LOG_DAY, last_settled_day(as_of))).toDF("day")
-    counts = read_requests(store, delivered_by=as_of).groupBy("day").count()
+    counts = read_requests(store, archive, client_email, request_table, delivered_by=as_of).groupBy("day").count()
     busy = days_in_progress(store.read("work_queues"), as_of).withColumn("is_busy", F.lit(True))
     status = "CASE WHEN is_busy THEN 'in_progress' WHEN count > 0 THEN 'loaded' ELSE 'missing' END AS status"
     audited = calendar.join(counts, "day", "left").join(busy, "day", "left")
     return audited.selectExpr("day", "coalesce(count, 0) AS records", status)
 
 
-def late_request_loss(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def late_request_loss(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+) -> DataFrame:
     """Count per day the requests that a backfill run every midnight misses, to help choose the settling time.
 
     That backfill loads a day at the first midnight at which the day is settled and has a request, and never
-    returns to it.
+    returns to it. The files of an ``archive`` count as delivered when they were last modified.
     """
-    lines = log_lines(Store(spark, source, target))
+    lines = log_lines(Store(spark, source, target), archive)
     first_chance = F.greatest(next_midnight("delivered_at"), F.col("day") + SETTLING_TIME.days)
-    requests = client_lines(lines, keep=("day", "delivered_at")).where("rejected IS NULL")
+    requests = client_lines(lines, client_email, keep=("day", "delivered_at")).where("rejected IS NULL")
     offered = requests.groupBy("day", first_chance.alias("run")).count()
     return offered.groupBy("day").agg(
         F.expr("min(run) AS loaded_on"),

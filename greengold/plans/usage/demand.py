@@ -1,4 +1,7 @@
-"""Which articles and journals readers ask for. DOIs are compared in lower case throughout."""
+"""Which articles and journals readers ask for. DOIs are compared in lower case throughout.
+
+``archive``, ``client_email`` and ``request_table`` choose the requests; see :func:`read_requests`.
+"""
 
 from datetime import datetime
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from greengold.functions.times import DEFAULT_AS_OF, next_whole_second
 from greengold.operators.joins import lookup
-from greengold.operators.requests import requests_per_journal
+from greengold.operators.requests import CLIENT_EMAIL, requests_per_journal
 from greengold.operators.timeline import as_of_join
 from greengold.plans.usage.logs import read_requests
 from greengold.plans.warehouse.history import latest, ranked_versions
@@ -35,15 +38,25 @@ def sync_journal_requests_by_month(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     min_rows: int = 1,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
 ) -> DataFrame:
     """Count the requests per journal and month, and bring the stored table in line."""
     store = Store(spark, source, target)
-    counts = journal_requests_by_month(read_requests(store), store.read(LIVE))
+    counts = journal_requests_by_month(read_requests(store, archive, client_email, request_table), store.read(LIVE))
     return sync_table(store, "journal_requests_by_month", counts, ["month", "issn_l"], as_of, min_rows)
 
 
 def top_requested_closed_articles(
-    spark: SparkSession, source: str, target: str | None = None, *, top: int = 100
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    top: int = 100,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
 ) -> DataFrame:
     """Rank each month's most requested articles that are still closed.
 
@@ -51,14 +64,23 @@ def top_requested_closed_articles(
     """
     store = Store(spark, source, target)
     doi = F.expr("lower(doi) AS doi")
-    demand = read_requests(store).groupBy(F.expr(_MONTH), doi).agg(F.expr("count(*) AS requests"))
+    requests = read_requests(store, archive, client_email, request_table)
+    demand = requests.groupBy(F.expr(_MONTH), doi).agg(F.expr("count(*) AS requests"))
     closed = store.read(LIVE).groupBy(doi).agg(F.expr("every(oa_status <=> 'closed') AS closed")).where("closed")
     rank = "row_number() OVER (PARTITION BY month ORDER BY requests DESC, doi) AS rank"
     ranked = lookup(demand, closed, ["doi"], "left_semi").selectExpr("month", rank, "doi", "requests")
     return ranked.where(F.col("rank") <= top)
 
 
-def oa_status_at_request_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def oa_status_at_request_time(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
+) -> DataFrame:
     """Count each day's requests by the status that the article had at the moment it was asked for.
 
     Logs have whole seconds. Both sides are reduced to those first, which bounds the rows that even the
@@ -67,7 +89,8 @@ def oa_status_at_request_time(spark: SparkSession, source: str, target: str | No
     store = Store(spark, source, target)
 
     def requests() -> DataFrame:
-        return stage(read_requests(store).groupBy(F.expr("lower(doi) AS doi"), "time", "day").count())
+        asked = read_requests(store, archive, client_email, request_table)
+        return stage(asked.groupBy(F.expr("lower(doi) AS doi"), "time", "day").count())
 
     def versions() -> DataFrame:
         ranked = ranked_versions(store.read(HISTORY).withColumn("doi", F.lower("doi")), "record.oa_status")
@@ -81,14 +104,23 @@ def oa_status_at_request_time(spark: SparkSession, source: str, target: str | No
     )
 
 
-def approx_requested_dois(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_requested_dois(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
+) -> DataFrame:
     """Estimate how many different articles were requested per day, per month and in all.
 
     The logs are read once into a sketch per day, and the longer periods merge those sketches.
     """
     # DOIs are hashed first because the sketch would ignore an empty string.
     sketch = F.expr(f"hll_sketch_agg(xxhash64(lower(doi)), {_SKETCH_BITS}) AS sketch")
-    daily = read_requests(Store(spark, source, target)).groupBy("day").agg(F.expr("count(*) AS n"), sketch)
+    requests = read_requests(Store(spark, source, target), archive, client_email, request_table)
+    daily = requests.groupBy("day").agg(F.expr("count(*) AS n"), sketch)
     return (
         daily.selectExpr("*", _MONTH)
         .rollup("month", "day")
@@ -103,7 +135,14 @@ def approx_requested_dois(spark: SparkSession, source: str, target: str | None =
 
 
 def frequent_requested_dois(
-    spark: SparkSession, source: str, target: str | None = None, *, share: float = 0.002
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    share: float = 0.002,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
 ) -> DataFrame:
     """Find every article that draws at least ``share`` of all requests, and none with under half of that.
 
@@ -111,7 +150,7 @@ def frequent_requested_dois(
     items is off by at most 3.5 / m of all requests, which is kept below a quarter of ``share``.
     """
     candidates, tracked = int(2 / share), int(20 / share)
-    requests = read_requests(Store(spark, source, target))
+    requests = read_requests(Store(spark, source, target), archive, client_email, request_table)
     summary = requests.selectExpr(f"approx_top_k(lower(doi), {candidates}, {tracked}) AS top", "count(*) AS total")
     estimates = summary.selectExpr("inline(top) AS (doi, approx_requests)", "total AS total_requests")
     return estimates.where(F.col("approx_requests") >= F.col("total_requests") * share * 0.75)

@@ -21,16 +21,25 @@ BACKFILLED_REQUESTS = "extension_requests"
 UNPARSED_LINES = "unparsed_request_lines"
 
 
-def read_requests(store: Store, delivered_by: datetime | None = None) -> DataFrame:
-    """All of the extension's requests, as ``day, time, doi``.
+def read_requests(
+    store: Store,
+    archive: str | None = None,
+    client_email: str = CLIENT_EMAIL,
+    request_table: str | None = None,
+    delivered_by: datetime | None = None,
+) -> DataFrame:
+    """A client's requests as ``day, time, doi``, parsed from the logs as far as they were ``delivered_by`` a time.
 
-    They come from the request table if the stream or the backfill keeps one in the target. Otherwise they are
-    parsed from ``request_logs``, as far as that was ``delivered_by`` a given time.
+    ``request_table`` names a stored table to read instead, which saves the parsing but holds only what has been
+    loaded: ``STREAMED_REQUESTS`` or ``BACKFILLED_REQUESTS``.
     """
-    for table in (STREAMED_REQUESTS, BACKFILLED_REQUESTS):
-        if store.has(table):
-            return store.read(table, REQUEST)
-    return requests_of(client_lines(log_lines(store, delivered_by=delivered_by)))
+    if not request_table:
+        return requests_of(client_lines(log_lines(store, archive, delivered_by), client_email))
+    if archive or client_email != CLIENT_EMAIL:
+        raise ValueError("A request table is read as it was loaded, so it takes no archive or client_email")
+    if not store.has(request_table):
+        raise LookupError(f"{store.target} holds no table called {request_table}")
+    return store.read(request_table, REQUEST)
 
 
 def parse_requests(

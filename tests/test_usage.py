@@ -1,13 +1,17 @@
 import os
 from collections import Counter
 from datetime import UTC, date, datetime
+from functools import partial
+from inspect import signature
 
 import pytest
 
+from greengold.cli import jobs
 from greengold.plans.usage import backfill, demand, logs
 from greengold.sources.store import Store
 from greengold.specs import load_sql
-from tests.helpers import AS_OF, ago, bag, log_row, request_line, run_sql, write_text
+from greengold.streaming.requests import stream_requests
+from tests.helpers import AS_OF, ago, bag, log_row, request_line, run_all, run_sql, write_text
 
 NOON = "2024-01-20 12:00:00"
 
@@ -74,10 +78,45 @@ def test_each_day_is_loaded_once_and_whole(spark, make_source, target, tmp_path,
     assert bag(store.read(backfill.QUARANTINE), "day") == bag([date(2024, 1, 22)])
     loads = store.read(backfill.REQUEST_LOADS).where("finished > started")
     assert bag(loads, "day(day)") == bag([20, 21, 29, 30])
-    audited = backfill.day_load_status(spark, source, target).where("status = 'loaded'")
+    audited = backfill.day_load_status(spark, source, target, request_table=logs.BACKFILLED_REQUESTS)
+    audited = audited.where("status = 'loaded'")
     assert bag(audited, "day(day)") == bag([20, 21, 29]), "the audit ends with the last settled day"
 
 
+def test_reports_read_the_logs_whatever_request_tables_are_stored(spark, make_source, target):
+    lines = [log_row(f"2024-01-{day} 12:00:00", "a") for day in (10, 20, 20, 30)]
+    source = make_source(request_logs=lines, api_live=[{"doi": "a", "journal_issn_l": "j", "oa_status": "closed"}])
+    reports = {name: job for name, job in jobs().items() if "request_table" in signature(job).parameters}
+
+    def report(job):
+        return bag(job(spark, source, target, **{"as_of": AS_OF} if "as_of" in signature(job).parameters else {}))
+
+    def all_reports():
+        runs = run_all({name: partial(report, job) for name, job in reports.items()})
+        return {name: run.result() for name, run in runs.items()}
+
+    expected = all_reports()
+    assert len(expected) >= 9 and expected["sync_journal_requests_by_month"] == bag([(date(2024, 1, 1), "j", 4)])
+    backfill.load_request_days(spark, source, target, day=date(2024, 1, 10))
+    assert all_reports() == expected
+    loaded = demand.frequent_requested_dois(spark, source, target, request_table=logs.BACKFILLED_REQUESTS)
+    assert bag(loaded) == bag([("a", 1, 1)])
+    backfill.load_request_days(spark, source, target)
+    assert all_reports() == expected
+    stream_requests(spark, source, target, client_email="nobody@client.example")
+    assert all_reports() == expected
+
+
+def test_a_report_can_be_pointed_at_an_archive_and_a_client(spark, make_source, tmp_path):
+    row, client = log_row(NOON, "a"), "other@client.example"
+    theirs = request_line(NOON, "b").replace(logs.CLIENT_EMAIL, client)
+    write_text(tmp_path / row["file_path"], f"{row['line']}\n{theirs}")
+    found = demand.frequent_requested_dois(spark, make_source(), archive=tmp_path, client_email=client)
+    assert bag(found) == bag([("b", 1, 1)])
+    with pytest.raises(LookupError, match="no table called"):
+        demand.frequent_requested_dois(spark, make_source(), request_table=logs.STREAMED_REQUESTS)
+
+
 @pytest.mark.parametrize(
     ("as_of", "gaps"), [(datetime(2019, 1, 5), [(2, True), (3, False)]), (datetime(2019, 1, 1), [])]
 )
