@@ -3,20 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.session import shuffle_width, side_by_side
-from greengold.sources.scratch import stage
+from greengold.sources.scratch import stage, stage_measured
 
 # The session setting for the most that a set of keys may take up in memory to be broadcast.
 BROADCAST_LIMIT = "spark.greengold.maxBroadcastKeyBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 _HASH_ENTRY_BYTES = 64
 
-# The size of a Bloom filter in 64-bit words. It stays selective up to some 20 million keys.
-_FILTER_WORDS = 2**21
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
@@ -30,16 +27,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_hash")
 
 
-def _fits_broadcast(keys: DataFrame) -> bool:
-    """Measure whether ``keys``, counted with any repeats, are small enough to send to every executor."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    size = keys.selectExpr(f"sum(octet_length(concat_ws('', *)) + {_HASH_ENTRY_BYTES})").collect()[0][0]
-    return (size or 0) <= limit
+def _size(table: DataFrame) -> Column:
+    """An aggregate for the bytes that a ``table`` of plain columns takes up in a hash table, with any repeats."""
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *table.columns)) + _HASH_ENTRY_BYTES), F.lit(0))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def lookup_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """:func:`lookup` in a stored table of plain columns, which leaves ``rows`` in place if it measures small."""
-    if _fits_broadcast(table):
+    """:func:`lookup` that first stores and measures ``table``, and leaves ``rows`` in place if it is small."""
+    table, size = stage_measured(table, _size(table))
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
 
@@ -61,7 +61,7 @@ def _membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     size. ``other`` is thus read twice, and should be a stored table.
     """
     wanted = other.select(*keys).dropna()
-    if _fits_broadcast(wanted):
+    if wanted.select(_size(wanted)).collect()[0][0] <= _broadcast_limit(rows.sparkSession):
         kept = rows.join(F.broadcast(wanted), list(keys), how)
     else:
         # A partition's keys are tiny beside its rows, so hashing them beats sorting the rows.
@@ -69,19 +69,6 @@ def _membership(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return kept.selectExpr(*rows.columns)
 
 
-def with_maybe_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a ``flag`` that is true for every row whose key occurs in ``other``, and for few others.
-
-    It lets a job shed rows or columns ahead of an exact shuffle. The keys are folded into a Bloom filter,
-    which has at most ``_FILTER_WORDS`` rows however many they are, and so can always be broadcast.
-    """
-    word = F.expr(f"pmod(xxhash64({', '.join(keys)}), {_FILTER_WORDS}) AS _word")
-    bits = " | ".join(f"shiftleft(1L, hash({seed}, {', '.join(keys)}))" for seed in range(3))
-    bloom = other.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
-    return probed.selectExpr(*rows.columns, f"(~_bits & ({bits})) <=> 0 AS {flag}")
-
-
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 500) -> DataFrame:
     """An inner join for keys that repeat on both sides, where every matching pair is wanted.
 

@@ -10,9 +10,9 @@ from greengold.functions.times import DEFAULT_AS_OF
 from greengold.operators.change_log import log_entries, year_changes
 from greengold.operators.joins import with_keys
 from greengold.operators.merge import sync, upsert
-from greengold.plans.warehouse.history import articles_at
+from greengold.plans.warehouse.history import articles_at, read_versions
 from greengold.plans.warehouse.loads import daily_batch
-from greengold.plans.warehouse.tables import ARTICLE_KEY, HISTORY, LIVE
+from greengold.plans.warehouse.tables import ARTICLE_KEY, LIVE
 from greengold.sources.scratch import stage
 from greengold.sources.sinks import guarded_replace, replace_table, stored_or_empty
 from greengold.sources.store import Store
@@ -163,7 +163,7 @@ def refresh_journal_oa_start_year(
             old = store.read(START_YEARS)
         else:
             columns = ["journal_issn_l", "journal_is_oa", "year"]
-            old = start_years(articles_at(store.read(HISTORY), datetime(as_of.year, 1, 1), columns))
+            old = start_years(articles_at(read_versions(store), datetime(as_of.year, 1, 1), columns))
         with store.commit(as_of) as commit:
             commit.replace(START_YEARS, start_years(store.read(LIVE)))
             old, new = (years.withColumnRenamed("oa_year", "year") for years in (old, commit.read(START_YEARS)))

@@ -13,8 +13,8 @@ from greengold.operators.joins import lookup
 from greengold.operators.requests import CLIENT_EMAIL, requests_per_journal
 from greengold.operators.timeline import as_of_join
 from greengold.plans.usage.logs import read_requests
-from greengold.plans.warehouse.history import latest, ranked_versions
-from greengold.plans.warehouse.tables import HISTORY, LIVE
+from greengold.plans.warehouse.history import latest, read_versions
+from greengold.plans.warehouse.tables import LIVE
 from greengold.session import side_by_side
 from greengold.sources.scratch import stage
 from greengold.sources.sinks import sync_table
@@ -72,6 +72,13 @@ def top_requested_closed_articles(
     return ranked.where(F.col("rank") <= top)
 
 
+def statuses_by_second(versions: DataFrame) -> DataFrame:
+    """``doi, time, oa_status`` for each whole second at which an article has a new latest version."""
+    ranked = versions.selectExpr("lower(doi) AS doi", "updated", "rank", "record.oa_status")
+    by_second = ranked.groupBy("doi", next_whole_second("updated").alias("time"))
+    return by_second.agg(latest("oa_status").alias("oa_status"))
+
+
 def oa_status_at_request_time(
     spark: SparkSession,
     source: str,
@@ -93,9 +100,7 @@ def oa_status_at_request_time(
         return stage(asked.groupBy(F.expr("lower(doi) AS doi"), "time", "day").count())
 
     def versions() -> DataFrame:
-        ranked = ranked_versions(store.read(HISTORY).withColumn("doi", F.lower("doi")), "record.oa_status")
-        by_second = ranked.groupBy("doi", next_whole_second("updated").alias("time"))
-        return stage(by_second.agg(latest("oa_status").alias("oa_status")))
+        return stage(statuses_by_second(read_versions(store)))
 
     return (
         as_of_join(*side_by_side(spark, requests, versions), "doi", "time")

@@ -1,15 +1,15 @@
 """What the version history tells about the past."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before, next_midnight, on
-from greengold.operators.joins import with_maybe_in
+from greengold.functions.times import DEFAULT_AS_OF, at, next_midnight, on, utc
+from greengold.operators.joins import with_keys
 from greengold.operators.timeline import periods
-from greengold.plans.warehouse.tables import HISTORY, VERSION_KEY
+from greengold.plans.warehouse.tables import VERSION_KEY, read_history
 from greengold.schemas import ARTICLE_COLUMNS
 from greengold.sources.sinks import append_metrics, replace_table, upsert_table
 from greengold.sources.store import Store
@@ -32,29 +32,34 @@ _WATCHED_FIELDS = {
 }
 
 
-def ranked_versions(history: DataFrame, value: str) -> DataFrame:
-    """``doi, updated, rank`` and the SQL expression ``value``, for history rows with a complete key.
+def read_versions(store: Store) -> DataFrame:
+    """``doi, updated, day, record, rank`` for the history rows with a complete key.
 
     A DOI's row of highest ``rank`` is its latest, and among rows of one time, that with the greatest source
-    document. Documents are most of the table's bytes and ties are rare, so the rows that cannot be tied shed
-    their documents before they reach a shuffle.
+    document. Filters on ``day`` skip whole partitions.
     """
-    versions = history.dropna(subset=VERSION_KEY)
-    tied = versions.groupBy(*VERSION_KEY).count().where("count > 1")
-    rank = "struct(updated, IF(may_be_tied, record.json_data, NULL) AS document) AS rank"
-    return with_maybe_in(versions, tied, VERSION_KEY, "may_be_tied").selectExpr(*VERSION_KEY, rank, value)
+    versions = read_history(store).where("doi IS NOT NULL AND day IS NOT NULL")
+    return versions.selectExpr(*VERSION_KEY, "day", "record", "struct(updated, tie_rank) AS rank")
+
+
+def _known_by(moment: datetime) -> Column:
+    return (F.col("day") <= on(utc(moment).date())) & (F.col("updated") <= at(moment))
+
+
+def _newer_than(moment: datetime) -> Column:
+    return (F.col("day") >= on(utc(moment).date())) & (F.col("updated") > at(moment))
 
 
 def latest(column: str, condition: str = "true") -> Column:
-    """Aggregate :func:`ranked_versions` to ``column`` of the latest one that meets ``condition``."""
+    """Aggregate :func:`read_versions` to ``column`` of the latest one that meets ``condition``."""
     return F.expr(f"max_by({column}, IF({condition}, rank, NULL))")
 
 
-def articles_at(history: DataFrame, instant: datetime, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
+def articles_at(versions: DataFrame, instant: datetime, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
     """The given article columns of each DOI's latest version at or before ``instant``."""
     fields = ", ".join(name if name in VERSION_KEY else f"record.{name}" for name in columns)
-    versions = ranked_versions(history.where(F.col("updated") <= at(instant)), f"struct({fields}) AS article")
-    return versions.groupBy("doi").agg(latest("article").alias("article")).select("article.*")
+    known = versions.where(_known_by(instant)).selectExpr("doi", "rank", f"struct({fields}) AS article")
+    return known.groupBy("doi").agg(latest("article").alias("article")).select("article.*")
 
 
 def live_table_at_time(
@@ -70,7 +75,7 @@ def live_table_at_time(
     All columns are stored as ``api_live_rebuilt``; the main ones are returned.
     """
     store = Store(spark, source, target)
-    articles = articles_at(store.read(HISTORY), instant or datetime(as_of.year, 1, 1))
+    articles = articles_at(read_versions(store), instant or datetime(as_of.year, 1, 1))
     return replace_table(store, "api_live_rebuilt", articles, as_of).selectExpr(
         "doi",
         "updated",
@@ -84,16 +89,13 @@ def live_table_at_time(
     )
 
 
-def change_stats(history: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+def change_stats(versions: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """One row that counts the DOIs with a version in the last ``days``, and how they differ from before."""
-    known = history.where(F.col("updated") <= at(as_of))
-    known = known.withColumn("is_recent", F.col("updated") > before(as_of, days=days))
+    known = versions.where(_known_by(as_of)).withColumn("is_recent", _newer_than(as_of - timedelta(days=days)))
     watched = ", ".join(f"record.{field} AS {name}" for name, field in _WATCHED_FIELDS.items())
-    versions = ranked_versions(
-        with_maybe_in(known, known.where("is_recent"), ["doi"], "may_have_changed").where("may_have_changed"),
-        f"struct(is_recent, record.is_oa <=> true AS is_oa, {watched}) AS state",
-    )
-    compared = versions.groupBy("doi").agg(
+    states = known.selectExpr("doi", "rank", f"struct(is_recent, record.is_oa <=> true AS is_oa, {watched}) AS state")
+    changed = with_keys(states, known.where("is_recent"), ["doi"])
+    compared = changed.groupBy("doi").agg(
         latest("state", "state.is_recent").alias("new"), latest("state", "NOT state.is_recent").alias("old")
     )
     return compared.where("new IS NOT NULL").selectExpr(
@@ -113,25 +115,25 @@ def weekly_change_stats(
 ) -> DataFrame:
     """Log how many articles were new or changed in the last seven days, field by field."""
     store = Store(spark, source, target)
-    return append_metrics(store, "weekly_change_stats", change_stats(store.read(HISTORY), as_of), as_of)
+    return append_metrics(store, "weekly_change_stats", change_stats(read_versions(store), as_of), as_of)
 
 
 def oa_status_periods(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the periods during which each article kept one open-access status."""
-    ranked = ranked_versions(Store(spark, source, target).read(HISTORY), "record.oa_status")
+    ranked = read_versions(Store(spark, source, target)).select(*VERSION_KEY, "rank", "record.oa_status")
     versions = ranked.groupBy(*VERSION_KEY).agg(latest("oa_status").alias("oa_status"))
     return periods(versions, "doi", "updated", "oa_status")
 
 
-def daily_status_counts(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_status_counts(versions: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """``status, time, num_articles`` at each midnight from ``first_day`` through ``last_day``.
 
     Articles are not multiplied by days. Each change of status adds one to a count and takes one from
     another, and only the daily totals of those are accumulated. Both windows hold one row per day at most.
     """
-    known = history.where(F.col("updated") <= at(datetime.combine(last_day, time())))
-    versions = ranked_versions(known, "coalesce(record.oa_status, 'null') AS status")
-    daily = versions.groupBy("doi", F.greatest(next_midnight("updated"), on(first_day)).alias("day"))
+    known = versions.where(_known_by(datetime.combine(last_day, time())))
+    statuses = known.selectExpr(*VERSION_KEY, "rank", "coalesce(record.oa_status, 'null') AS status")
+    daily = statuses.groupBy("doi", F.greatest(next_midnight("updated"), on(first_day)).alias("day"))
     moves = (
         daily.agg(latest("status").alias("status"))
         .selectExpr("day", "status", "lag(status) OVER (PARTITION BY doi ORDER BY day) AS previous")
@@ -159,6 +161,6 @@ def backfill_status_series(
 ) -> DataFrame:
     """Fill the series of articles per status from the history, for every midnight since ``first_day``."""
     store = Store(spark, source, target)
-    counts = daily_status_counts(store.read(HISTORY), first_day, as_of.date())
+    counts = daily_status_counts(read_versions(store), first_day, as_of.date())
     series = upsert_table(store, STATUS_SERIES, counts, ["status", "time"], as_of)
     return series.where("time = date(time)").where(F.col("time").between(on(first_day), at(as_of)))

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from greengold.functions.times import is_one_of
 from greengold.operators.articles import history_records
-from greengold.operators.joins import without_keys
+from greengold.operators.joins import lookup_measured, without_keys
 from greengold.operators.merge import replace_keys
-from greengold.schemas import INT, TABLES, struct_of
+from greengold.schemas import DATE, INT, TABLES, struct_of
 from greengold.sources.scratch import stage
 from greengold.sources.store import Commit, Store
 
@@ -19,8 +20,9 @@ QUARANTINE = "quarantined_responses"
 ARTICLE_KEY = ("doi",)
 VERSION_KEY = ("doi", "updated")
 
-# The stored history is partitioned by the month of a version, as yyyyMM; 0 holds those without a time.
-_MONTH = "coalesce(year(updated) * 100 + month(updated), 0) AS month"
+# The stored history is partitioned by the day of a version, and has its ties settled; see with_tie_rank.
+_STORED_HISTORY = struct_of(*TABLES[HISTORY], tie_rank=INT, day=DATE)
+_DAY = "date(updated) AS day"
 
 
 def merge_live(store: Store, commit: Commit, batch: DataFrame) -> None:
@@ -31,16 +33,42 @@ def merge_live(store: Store, commit: Commit, batch: DataFrame) -> None:
 def merge_history(store: Store, commit: Commit, batch: DataFrame) -> None:
     """Add the articles of ``batch`` as versions, in place of stored ones with the same DOI and time.
 
-    Only the months that the batch touches are read and written again. The first merge takes over the whole
+    Only the days that the batch touches are read and written again. The first merge takes over the whole
     history from the source.
     """
-    versions = history_records(batch).selectExpr("*", _MONTH)
+    versions = history_records(batch).selectExpr("*", _DAY)
     if store.has(HISTORY):
-        months = versions.agg(F.collect_set("month")).collect()[0][0]
-        stored = store.read(HISTORY, struct_of(*TABLES[HISTORY], month=INT)).where(F.col("month").isin(months))
+        days = {row.day for row in versions.select("day").distinct().collect()}
+        touched = is_one_of("day", days - {None}) | F.col("day").isNull() & F.lit(None in days)
+        stored = store.read(HISTORY, _STORED_HISTORY).where(touched).drop("tie_rank")
     else:
-        stored = store.read(HISTORY).selectExpr("*", _MONTH)
-    commit.replace_partitions(HISTORY, replace_keys(stored, versions, VERSION_KEY), "month")
+        stored = store.read(HISTORY).selectExpr("*", _DAY)
+    commit.replace_partitions(HISTORY, with_tie_rank(replace_keys(stored, versions, VERSION_KEY)), "day")
+
+
+def read_history(store: Store) -> DataFrame:
+    """The history with ``day`` and ``tie_rank``. Until a load has stored it, its ties are settled on the spot."""
+    if store.has(HISTORY):
+        return store.read(HISTORY, _STORED_HISTORY)
+    return with_tie_rank(store.read(HISTORY).selectExpr("*", _DAY))
+
+
+def with_tie_rank(history: DataFrame) -> DataFrame:
+    """Add ``tie_rank``, which is highest for the greatest source document among the rows of one DOI and time.
+
+    It is 2 if that holds whatever the case of the DOI, 1 if only for its exact spelling, and else 0. Documents
+    are most of the table's bytes and ties are rare, so only the documents of tied rows are shuffled.
+    """
+    keys = ["folded", "updated"]
+    complete = history.dropna(subset=VERSION_KEY).withColumn("folded", F.lower("doi"))
+    tied = lookup_measured(complete, complete.groupBy(*keys).count().where("count > 1"), keys, "left_semi")
+    greatest = tied.groupBy("doi", *keys).agg(F.expr("max(record.json_data) AS document"))
+    rank = "IF(document <=> max(document) OVER (PARTITION BY folded, updated), 2, 1) AS tie_rank"
+    ranked = lookup_measured(
+        history, greatest.selectExpr(*VERSION_KEY, "sha2(document, 256) AS digest", rank), VERSION_KEY, "left"
+    )
+    own = "CASE WHEN tie_rank IS NULL THEN 2 WHEN sha2(record.json_data, 256) <=> digest THEN tie_rank ELSE 0 END"
+    return ranked.selectExpr(*history.columns, f"{own} AS tie_rank")
 
 
 def from_last_dump(documents: DataFrame, keys: Sequence[str]) -> DataFrame:

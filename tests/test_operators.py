@@ -11,7 +11,7 @@ import pytest
 
 from greengold.operators.balance import repeat_rows
 from greengold.operators.graph import connected_components, page_rank
-from greengold.operators.joins import BROADCAST_LIMIT, tiled_join, with_keys, with_maybe_in
+from greengold.operators.joins import BROADCAST_LIMIT, lookup_measured, tiled_join, with_keys
 from greengold.operators.merge import replace_keys
 from greengold.operators.overlap import shared_members
 from greengold.operators.timeline import as_of_join, periods
@@ -78,10 +78,12 @@ def test_key_membership_is_the_same_with_and_without_a_broadcast(spark, settings
     assert set(re.findall(r"\w+Join", plan_of(replaced))) == {"BroadcastHashJoin" if limit else "ShuffledHashJoin"}
 
 
-def test_the_bloom_filter_misses_no_key_and_passes_few_others(spark):
-    flagged = with_maybe_in(spark.range(200_000), spark.range(100_000), ["id"], "maybe")
-    members, others = flagged.selectExpr("count_if(maybe AND id < 100000)", "count_if(maybe AND id >= 100000)").first()
-    assert members == 100_000 and others < 100
+@pytest.mark.parametrize("limit", [2**20, 0])
+def test_a_measured_lookup_broadcasts_only_within_the_limit(spark, settings, limit):
+    settings({BROADCAST_LIMIT: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+    found = lookup_measured(spark.range(3), spark.range(2).selectExpr("id", "id + 5 AS value"), ["id"], "left")
+    assert bag(found) == bag([(0, 5), (1, 6), (2, None)])
+    assert ("Broadcast" in plan_of(found)) == bool(limit)
 
 
 def test_tiled_join_equals_a_plain_join(spark, draw):

@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from greengold.operators.merge import with_sound_keys
 from greengold.plans.feeds.changefiles import changed_within
 from greengold.plans.reports.journals import COUNT_KEY, journal_counts
 from greengold.plans.reports.repositories import articles_by_journal_repo
-from greengold.plans.warehouse.loads import recent_updates
+from greengold.plans.usage.demand import statuses_by_second
+from greengold.plans.warehouse import history
+from greengold.plans.warehouse.loads import recent_updates, warehouse_history_merge
 from greengold.session import shuffle_width
 from greengold.sources import text_files
 from greengold.sources.dumps import read_dumps
 from greengold.sources.store import Store
-from tests.helpers import AS_OF, ago, plan_of, write_dump
+from tests.helpers import AS_OF, ago, plan_of, version, write_dump
 
 
 @pytest.fixture
@@ -50,6 +53,23 @@ def test_look_backs_reach_the_scan(store):
     assert "LessThanOrEqual(last_changed_date,2024-01-31T00:00)" in pushed
 
 
+def test_readers_of_a_stored_history_prune_days_and_read_no_documents(spark, make_source, target, settings):
+    settings({"spark.sql.maxMetadataStringLength": 10_000})
+    source = make_source(api_history=[version("a", ago(days=days), json_data="{}") for days in (1, 1, 30)])
+    warehouse_history_merge(spark, source, target)
+    versions = history.read_versions(Store(spark, source, target))
+    readers = {
+        ">= 2024-01-24": history.change_stats(versions, AS_OF),
+        "<= 2024-01-20": history.daily_status_counts(versions, date(2024, 1, 1), date(2024, 1, 20)),
+        "day#": history.oa_status_periods(spark, source, target),
+        "day": statuses_by_second(versions),
+    }
+    for bound, rows in readers.items():
+        assert bound in " ".join(re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(rows)))
+        assert "json_data" not in fields_read(rows)
+        assert plan_of(rows).count("FileScan") <= 2
+
+
 def test_filtering_articles_does_not_parse_them_again(store):
     typed = recent_updates(store.read("pub"), AS_OF)
     filtered = documents_of(typed).where("doi IS NOT NULL AND is_oa")

@@ -6,12 +6,24 @@ from pyspark.errors import PySparkException
 
 from greengold.operators import joins
 from greengold.plans.reports.status import log_articles_by_status
+from greengold.plans.usage.demand import oa_status_at_request_time
 from greengold.plans.warehouse import dumps, history, loads
 from greengold.plans.warehouse.tables import HISTORY, LIVE, QUARANTINE
 from greengold.schemas import ARTICLE, HISTORY_RECORD
 from greengold.sources.store import Store
 from greengold.specs import load_sql
-from tests.helpers import AS_OF, ago, assert_matches_sql, bag, pub_row, response, version, write_dump, write_text
+from tests.helpers import (
+    AS_OF,
+    ago,
+    assert_matches_sql,
+    bag,
+    log_row,
+    pub_row,
+    response,
+    version,
+    write_dump,
+    write_text,
+)
 
 
 def test_a_stopped_load_is_finished_from_its_frozen_batch(spark, make_source, target, monkeypatch):
@@ -47,13 +59,17 @@ def test_a_strict_load_fails_before_any_table_changes(spark, make_source, target
     assert not any(map(store.has, (loads.STAGING, QUARANTINE, LIVE, HISTORY)))
 
 
-def test_overlapping_loads_rewrite_only_the_months_they_touch(spark, make_source, target):
-    source = make_source(pub=[pub_row("a", ago(days=1))], api_history=[version("a", ago(days=90)), version("b", None)])
+def test_overlapping_loads_rewrite_only_the_days_they_touch(spark, make_source, target):
+    source = make_source(pub=[pub_row("a", ago(days=1))], api_history=[version("a", ago(days=3)), version("b", None)])
     loads.warehouse_history_merge(spark, source, target, as_of=ago(days=1))
     merged = loads.warehouse_history_merge(spark, source, target)
-    assert bag(merged, "doi", "updated") == bag([("a", ago(days=1)), ("a", ago(days=90)), ("b", None)])
-    months = [path.name for path in Path(target, HISTORY).glob("*/month=*")]
-    assert sorted(months) == ["month=0", "month=202311", "month=202401", "month=202401"]
+    assert bag(merged, "doi", "updated") == bag([("a", ago(days=1)), ("a", ago(days=3)), ("b", None)])
+    days = [path.name for path in Path(target, HISTORY).glob("*/day=2*")]
+    assert sorted(days) == ["day=2024-01-28", "day=2024-01-30", "day=2024-01-30"]
+
+    make_source(pub=[pub_row("c", AS_OF) | {"response_jsonb": response("c", None)}])
+    merged = loads.warehouse_history_merge(spark, source, target, as_of=ago(days=-1))
+    assert bag(merged.where("updated IS NULL"), "doi") == bag("bc")
 
 
 def test_catching_up_in_steps_equals_catching_up_at_once(spark, make_source, target, tmp_path):
@@ -93,15 +109,21 @@ def test_a_file_without_a_dump_time_is_refused(spark, make_source, tmp_path):
         dumps.repair_text_dump(spark, make_source(), dumps=tmp_path / "dumps")
 
 
-def test_the_greatest_document_wins_a_tie(spark, make_source):
-    documents = {"green": "b", "gold": "a", "closed": None}
-    tied = [version("a", AS_OF, oa_status=status, json_data=text) for status, text in documents.items()]
-    source = make_source(api_history=[*tied, version("a", ago(days=1), oa_status="bronze", json_data="z")])
-    assert bag(history.live_table_at_time(spark, source, instant=AS_OF), "oa_status") == bag(["green"])
+@pytest.mark.parametrize("stored", [False, True])
+def test_the_greatest_document_wins_a_tie_in_either_case(spark, make_source, target, stored):
+    documents = [("a", "green", "b"), ("a", "gold", "a"), ("a", "closed", None), ("A", "hybrid", "c")]
+    tied = [version(doi, AS_OF, oa_status=status, json_data=text) for doi, status, text in documents]
+    older = version("a", ago(days=1), oa_status="bronze", json_data="z")
+    source = make_source(api_history=[*tied, older], request_logs=[log_row("2024-01-31 01:00:00", "a")])
+    if stored:
+        loads.warehouse_history_merge(spark, source, target)
+    rebuilt = history.live_table_at_time(spark, source, target, instant=AS_OF)
+    assert bag(rebuilt, "doi", "oa_status") == bag([("a", "green"), ("A", "hybrid")])
+    assert bag(oa_status_at_request_time(spark, source, target), "oa_status") == bag(["hybrid"])
 
 
-def test_the_weekly_statistics_stay_exact_when_the_bloom_filter_is_full(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+def test_the_weekly_statistics_stay_exact_when_no_keys_can_be_broadcast(spark, data_dir, settings):
+    settings({joins.BROADCAST_LIMIT: 0})
     source = data_dir / "sf0.01"
     assert_matches_sql(history.weekly_change_stats(spark, source), load_sql("weekly_change_stats"), source)
 
