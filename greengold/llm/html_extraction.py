@@ -16,7 +16,6 @@ from greengold.llm.dom import parse
 from greengold.llm.tasks import Batches, batches_of, map_batches, rows_of, text_or_empty
 from greengold.llm.wrappers import extract_articles
 from greengold.operators.joins import lookup_measured
-from greengold.sources.scratch import stage
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
@@ -46,7 +45,7 @@ def extract_main_text(
         F.make_valid_utf8(text_or_empty(html_column)).alias("html"),
     ).withColumn("host", F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)))
     sizes = rows.groupBy("host").agg(F.expr(f"ceil(count(*) / {cohort_pages}) AS cohorts"))
-    dealt = lookup_measured(rows, stage(sizes.where("cohorts > 1")), ["host"], "left").selectExpr(
+    dealt = lookup_measured(rows, sizes.where("cohorts > 1"), ["host"], "left").selectExpr(
         "host", "pmod(xxhash64(page_id, url, html), coalesce(cohorts, 1)) AS cohort", "page_id", "url", "html"
     )
 
