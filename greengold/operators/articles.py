@@ -12,7 +12,7 @@ from greengold.schemas import ARTICLE, ARTICLE_COLUMNS, HISTORY_RECORD, TEXT, st
 
 DOI_RESOLVER = "https://doi.org/"
 
-# The typed table has room for this many locations and authors. ``json_data`` keeps them all.
+# By default the typed table keeps this many locations and authors. ``json_data`` always has them all.
 LIST_CAP = 10
 
 # The article columns that come from the response's key of the same name.
@@ -33,15 +33,16 @@ def repair_dump(lines: DataFrame) -> DataFrame:
 
 
 def type_responses(
-    rows: DataFrame, text: str, columns: Sequence[str] = ARTICLE_COLUMNS, strict: bool = False
+    rows: DataFrame, text: str, columns: Sequence[str] = ARTICLE_COLUMNS, strict: bool = False, list_cap: int = LIST_CAP
 ) -> DataFrame:
     """Replace column ``text`` with the given article ``columns`` and ``is_document``.
 
     Text that is no JSON object keeps its row, with only ``json_data`` filled, so that one pass yields both
-    the articles and the rejects. If ``strict``, such text and any bad cast fail the job instead.
+    the articles and the rejects. If ``strict``, such text and any bad cast fail the job instead. Lists are cut
+    after ``list_cap`` elements, or kept whole if that is 0.
     """
     wanted = struct_of(*(field for field in RESPONSE if field.name in ("doi", *columns)))
-    values = {field.name: _typed(f"document.{field.name}", field.dataType, strict) for field in wanted}
+    values = {field.name: _typed(f"document.{field.name}", field.dataType, strict, list_cap) for field in wanted}
     values |= {"doi_url": f"'{DOI_RESOLVER}' || document.doi", "json_data": text}
     rejected = f"raise_error('Not a JSON object: ' || {text})" if strict else "false"
     return with_scalars(rows, text, _json_layout(wanted)).selectExpr(
@@ -56,9 +57,9 @@ def documents_of(typed: DataFrame) -> DataFrame:
     return typed.where("is_document").drop("is_document")
 
 
-def bad_casts(rows: DataFrame, text: str) -> DataFrame:
+def bad_casts(rows: DataFrame, text: str, list_cap: int = LIST_CAP) -> DataFrame:
     """Replace column ``text`` with a row of ``field, value`` for each value that its column cannot take."""
-    failures = f"inline({_failures('document', RESPONSE, '')})"
+    failures = f"inline({_failures('document', RESPONSE, '', list_cap)})"
     return with_scalars(rows, text, _json_layout(RESPONSE)).selectExpr("*", failures).drop(text, "document")
 
 
@@ -74,25 +75,29 @@ def _json_layout(shape: DataType) -> DataType:
     return ArrayType(_json_layout(shape.elementType)) if isinstance(shape, ArrayType) else shape
 
 
-def _typed(node: str, shape: DataType, strict: bool) -> str:
+def _cut(node: str, cap: int) -> str:
+    return f"slice({node}, 1, {cap})" if cap else node
+
+
+def _typed(node: str, shape: DataType, strict: bool, cap: int) -> str:
     """SQL that casts the text under ``node`` to ``shape``. Lists are cut first and lose their nulls after."""
     if isinstance(shape, ArrayType):
-        kept = f"filter(slice({node}, 1, {LIST_CAP}), item -> item IS NOT NULL)"
-        return f"coalesce(transform({kept}, item -> {_typed('item', shape.elementType, strict)}), array())"
+        kept = f"filter({_cut(node, cap)}, item -> item IS NOT NULL)"
+        return f"coalesce(transform({kept}, item -> {_typed('item', shape.elementType, strict, cap)}), array())"
     if isinstance(shape, StructType):
-        fields = (f"{_typed(_child(node, field), field.dataType, strict)} AS {field.name}" for field in shape)
+        fields = (f"{_typed(_child(node, field), field.dataType, strict, cap)} AS {field.name}" for field in shape)
         return f"IF({node} IS NULL, NULL, struct({', '.join(fields)}))"
     return cast_sql(node, shape.simpleString(), strict)
 
 
-def _failures(node: str, shape: DataType, path: str) -> str:
+def _failures(node: str, shape: DataType, path: str, cap: int) -> str:
     """SQL for the array of the bad casts under ``node``, which the typed table reaches by ``path``."""
     if isinstance(shape, ArrayType):
-        listed = f"transform(slice({node}, 1, {LIST_CAP}), item -> {_failures('item', shape.elementType, path)})"
+        listed = f"transform({_cut(node, cap)}, item -> {_failures('item', shape.elementType, path, cap)})"
         return f"coalesce(flatten({listed}), array())"
     if isinstance(shape, StructType):
         parts = [
-            _failures(_child(node, field), field.dataType, f"{path}.{field.name}".lstrip("."))
+            _failures(_child(node, field), field.dataType, f"{path}.{field.name}".lstrip("."), cap)
             for field in shape
             if field.dataType != TEXT
         ]

@@ -49,12 +49,13 @@ def export_weekly_changefile(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     output: str | None = None,
+    look_back_days: int = WEEKLY_LOOK_BACK_DAYS,
 ) -> DataFrame:
-    """Publish the responses that changed in the last nine days, which overlaps the previous week's file."""
+    """Publish the responses that changed in the look-back, which overlaps the previous week's file."""
     store = Store(spark, source, target)
-    since = as_of - timedelta(days=WEEKLY_LOOK_BACK_DAYS)
+    since = as_of - timedelta(days=look_back_days)
     export = Export(store, output, WEEKLY_MANIFEST, f"{_PREFIX}_{stamp(since)}_to", as_of)
-    export.publish(store.read("pub").where(changed_within(as_of, WEEKLY_LOOK_BACK_DAYS)), "response_jsonb")
+    export.publish(store.read("pub").where(changed_within(as_of, look_back_days)), "response_jsonb")
     return export.lines()
 
 
@@ -65,8 +66,9 @@ def export_daily_changefile(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     output: str | None = None,
+    look_back_days: int = DAILY_LOOK_BACK_DAYS,
 ) -> DataFrame:
-    """Publish the changes of the last two days that have not been exported, then advance their marks.
+    """Publish the changes in the look-back that have not been exported, then advance their marks.
 
     An earlier run that stopped halfway is finished first, under its own name, so that its changes go out
     even if they have left the look-back since.
@@ -74,7 +76,7 @@ def export_daily_changefile(
     store = Store(spark, source, target)
     _finish_staged_run(store, output)
     if not store.has(DAILY_MANIFEST, as_of):
-        stage_daily_changes(store, as_of)
+        stage_daily_changes(store, as_of, look_back_days)
         _finish_staged_run(store, output)
     return _daily_export(store, output, as_of).lines()
 
@@ -90,9 +92,9 @@ def daily_changefile_restart(
     return both.selectExpr("*", "mark_after_stop IS DISTINCT FROM last_exported_update AS advanced")
 
 
-def stage_daily_changes(store: Store, as_of: datetime) -> None:
+def stage_daily_changes(store: Store, as_of: datetime, days: int = DAILY_LOOK_BACK_DAYS) -> None:
     """Freeze the changes to export, so that the file and the marks cover the very same rows."""
-    recent = store.read("pub").where(changed_within(as_of, DAILY_LOOK_BACK_DAYS))
+    recent = store.read("pub").where(changed_within(as_of, days))
     with store.commit(as_of) as commit:
         commit.replace(STAGING, not_yet_exported(recent, store.read(MARKS)).select(*_STAGED.names))
 
@@ -115,13 +117,19 @@ def _finish_staged_run(store: Store, output: str | None) -> None:
 
 
 def feed_missed_changes(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    look_back_days: int = DAILY_LOOK_BACK_DAYS,
+    weekly_look_back_days: int = WEEKLY_LOOK_BACK_DAYS,
 ) -> DataFrame:
     """Find changes that left the daily look-back unexported, and whether the weekly file still has them."""
     store = Store(spark, source, target)
-    too_old = F.col("last_changed_date") < before(as_of, days=DAILY_LOOK_BACK_DAYS)
+    too_old = F.col("last_changed_date") < before(as_of, days=look_back_days)
     changes = store.read("pub").where(too_old & was_computed()).where("response_jsonb IS NOT NULL")
-    in_weekly_feed = F.col("last_changed_date") >= before(as_of, days=WEEKLY_LOOK_BACK_DAYS)
+    in_weekly_feed = F.col("last_changed_date") >= before(as_of, days=weekly_look_back_days)
     return not_yet_exported(changes, store.read(MARKS)).select(
         "id", "last_changed_date", "last_exported_update", in_weekly_feed.alias("in_weekly_feed")
     )
@@ -136,11 +144,16 @@ def next_weekly_export(as_of: datetime) -> datetime:
 
 
 def log_next_feed_size(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    look_back_days: int = WEEKLY_LOOK_BACK_DAYS,
 ) -> DataFrame:
     """Log how many articles are due for the next weekly change file so far."""
     store = Store(spark, source, target)
     export = next_weekly_export(as_of)
-    due = store.read("pub").where(changed_within(export, WEEKLY_LOOK_BACK_DAYS))
+    due = store.read("pub").where(changed_within(export, look_back_days))
     size = due.select(at(export).alias("next_export"), F.expr("count(*) AS num_dois"))
     return append_metrics(store, "next_feed_size", size, as_of)

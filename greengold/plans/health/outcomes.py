@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from greengold.functions.json_values import json_integer_sql
 from greengold.functions.times import DEFAULT_AS_OF, before, time_sql
 from greengold.operators.documents import with_document
-from greengold.plans.health.queues import QUEUES
+from greengold.plans.health.queues import QUEUES, queues_after_releases
 from greengold.sources.csv_files import saved_bodies
 from greengold.sources.sinks import append_metrics
 from greengold.sources.store import Store
@@ -70,11 +70,21 @@ def changed_after_refresh(
 
 
 def log_volatility(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    after_releases: bool = False,
 ) -> DataFrame:
-    """Log how many articles were recomputed, and how many changed, in the last two hours and two days."""
+    """Log how many articles were recomputed, and how many changed, in the last two hours and two days.
+
+    With ``after_releases``, claims that have been released in the target count as free even if the workers'
+    queues still show them.
+    """
     store = Store(spark, source, target)
-    return append_metrics(store, "volatility", volatility(store.read("pub"), store.read(QUEUES), as_of), as_of)
+    queues = queues_after_releases(store) if after_releases else store.read(QUEUES)
+    return append_metrics(store, "volatility", volatility(store.read("pub"), queues, as_of), as_of)
 
 
 def log_pdf_validity(

@@ -10,7 +10,7 @@ from greengold.functions.times import DEFAULT_AS_OF, before
 from greengold.operators.joins import lookup
 from greengold.schemas import TEXT, TIME, struct_of
 from greengold.sources.sinks import append_metrics, replace_table
-from greengold.sources.store import Store
+from greengold.sources.store import Run, Store
 
 QUEUES = "work_queues"
 # The workers go on changing the source's queues, so the updated ones are stored under a name of their own.
@@ -62,24 +62,39 @@ def release_claims(queues: DataFrame, earlier: DataFrame, condition: Column) ->
     )
 
 
-def _update_queues(store: Store, condition: Column, as_of: datetime) -> DataFrame:
+def queues_after_releases(store: Store, before_run: Run | None = None) -> DataFrame:
+    """The workers' queues without the claims that have been released here, whether or not the workers know yet."""
+    return release_claims(store.read(QUEUES), store.read(UPDATED_QUEUES, _CLEARED, before=before_run), F.lit(False))
+
+
+def update_queues(store: Store, condition: Column, run: Run) -> DataFrame:
+    """Store the queues with the claims that meet ``condition`` released, and return them."""
     updated = release_claims(store.read(QUEUES), store.read(UPDATED_QUEUES, _CLEARED), condition)
-    return replace_table(store, UPDATED_QUEUES, updated, as_of).drop("cleared_claim")
+    return replace_table(store, UPDATED_QUEUES, updated, run).drop("cleared_claim")
+
+
+def is_stuck(as_of: datetime) -> Column:
+    """Whether a claim in any of the workers' queues is stale."""
+    return is_stale(RECORD_QUEUES + PAUSED_QUEUES, as_of)
+
+
+def is_void_in_maintenance(as_of: datetime) -> Column:
+    """Whether a claim is that of a paused worker or harvester, or is stale."""
+    return F.col("queue_name").isin(*PAUSED_QUEUES, HARVEST_QUEUE) | is_stale(RECORD_QUEUES, as_of)
 
 
 def unstick_queues(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Release the claims that are older than eight hours."""
-    return _update_queues(Store(spark, source, target), is_stale(RECORD_QUEUES + PAUSED_QUEUES, as_of), as_of)
+    return update_queues(Store(spark, source, target), is_stuck(as_of), as_of)
 
 
 def queue_maintenance(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Release every claim of the paused workers and harvesters, and the stale claims of all others."""
-    void = F.col("queue_name").isin(*PAUSED_QUEUES, HARVEST_QUEUE) | is_stale(RECORD_QUEUES, as_of)
-    return _update_queues(Store(spark, source, target), void, as_of)
+    return update_queues(Store(spark, source, target), is_void_in_maintenance(as_of), as_of)
 
 
 def queue_backlog(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from greengold.functions.text import year_number
 from greengold.functions.times import DEFAULT_AS_OF
+from greengold.operators.articles import LIST_CAP
 from greengold.operators.change_log import log_entries, year_changes
 from greengold.operators.joins import with_keys
 from greengold.operators.merge import sync, upsert
 from greengold.plans.warehouse.history import articles_at, read_versions
-from greengold.plans.warehouse.loads import daily_batch
+from greengold.plans.warehouse.loads import LOOK_BACK_DAYS, daily_batch
 from greengold.plans.warehouse.tables import ARTICLE_KEY, LIVE
 from greengold.sources.scratch import stage
 from greengold.sources.sinks import guarded_replace, replace_table, stored_or_empty
@@ -92,7 +93,13 @@ def count_changes(counts: DataFrame, live: DataFrame, batch: DataFrame, as_of: d
 
 
 def incremental_journal_counts(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    look_back_days: int = LOOK_BACK_DAYS,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
     """Apply the warehouse load of the same run time to the stored counts. Returns the keys it changed.
 
@@ -103,7 +110,7 @@ def incremental_journal_counts(
     if not store.has(COUNT_CHANGES, as_of):
         live = store.read(LIVE, before=as_of)
         counts = store.read(COUNTS) if _counts_precede_load(store, as_of) else stage(journal_counts(live, as_of))
-        batch = daily_batch(store, as_of)
+        batch = daily_batch(store, as_of, days=look_back_days, list_cap=list_cap)
         with store.commit(as_of) as commit:
             commit.append(COUNT_CHANGES, count_changes(counts, live, batch, as_of))
             changed = commit.read(COUNT_CHANGES).selectExpr(*COUNT_KEY, "new_dois AS num_dois")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from greengold.functions.json_values import json_type_sql
 from greengold.functions.times import DEFAULT_AS_OF, stamp
-from greengold.operators.articles import RESPONSE, bad_casts, documents_of, repair_dump, type_responses
+from greengold.operators.articles import LIST_CAP, RESPONSE, bad_casts, documents_of, repair_dump, type_responses
 from greengold.operators.documents import with_document
 from greengold.schemas import ARTICLE_COLUMNS
 from greengold.session import side_by_side
@@ -33,9 +33,11 @@ def repair_text_dump(
     return read_dumps(spark.read, f"{folder.path}/{name}").withColumnRenamed("data", "line")
 
 
-def typed_dumps(lines: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS, strict: bool = False) -> DataFrame:
+def typed_dumps(
+    lines: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS, strict: bool = False, list_cap: int = LIST_CAP
+) -> DataFrame:
     """Raw dump lines, repaired and typed; see :func:`type_responses`."""
-    return type_responses(repair_dump(lines), "line", columns, strict)
+    return type_responses(repair_dump(lines), "line", columns, strict, list_cap)
 
 
 def rejected_lines(typed: DataFrame, rejected: str = "NOT is_document") -> DataFrame:
@@ -52,6 +54,7 @@ def parse_articles(
     as_of: datetime = DEFAULT_AS_OF,
     dumps: str | None = None,
     strict: bool = False,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
     """Turn dump lines into the typed, nested table ``parsed_articles``.
 
@@ -60,7 +63,7 @@ def parse_articles(
     """
     store = Store(spark, source, target)
     lines = dump_lines(store, dumps)
-    articles = documents_of(typed_dumps(lines, strict=strict)).drop("dump_time")
+    articles = documents_of(typed_dumps(lines, strict=strict, list_cap=list_cap)).drop("dump_time")
     # A second pass that types nothing finds the rejects for less than it costs to keep all articles twice.
     rejects = rejected_lines(typed_dumps(lines, ["json_data"]))
     with store.commit(as_of) as commit:
@@ -79,11 +82,16 @@ def parse_articles(
 
 
 def parse_article_locations(
-    spark: SparkSession, source: str, target: str | None = None, *, dumps: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    dumps: str | None = None,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
     """List the free copies of every dumped article: the best, the first, and each listed one."""
     columns = ("doi", "updated", "best_oa_location", "first_oa_location", "oa_locations")
-    articles = typed_dumps(dump_lines(Store(spark, source, target), dumps), columns)
+    articles = typed_dumps(dump_lines(Store(spark, source, target), dumps), columns, list_cap=list_cap)
     roles = "stack(3, 'best', array(best_oa_location), 'first', array(first_oa_location), 'listed', oa_locations)"
     return (
         articles.selectExpr("doi", "updated AS article_updated", f"{roles} AS (role, copies)")
@@ -94,10 +102,16 @@ def parse_article_locations(
 
 
 def parse_article_authors(
-    spark: SparkSession, source: str, target: str | None = None, *, dumps: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    dumps: str | None = None,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
-    """List the first ten authors of every dumped article, in order."""
-    articles = typed_dumps(dump_lines(Store(spark, source, target), dumps), ("doi", "updated", "z_authors"))
+    """List the first ``list_cap`` authors of every dumped article, in order."""
+    columns = ("doi", "updated", "z_authors")
+    articles = typed_dumps(dump_lines(Store(spark, source, target), dumps), columns, list_cap=list_cap)
     listed = articles.selectExpr("doi", "updated", "posexplode_outer(z_authors) AS (pos, author)")
     return listed.where("pos IS NOT NULL").selectExpr("doi", "updated AS article_updated", "pos", "author.*")
 
@@ -123,10 +137,15 @@ def response_schema_drift(
 
 
 def response_cast_failures(
-    spark: SparkSession, source: str, target: str | None = None, *, dumps: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    dumps: str | None = None,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
     """Count per field the values that a load turns into nulls, and that would fail a strict one."""
-    failures = bad_casts(repair_dump(dump_lines(Store(spark, source, target), dumps)), "line")
+    failures = bad_casts(repair_dump(dump_lines(Store(spark, source, target), dumps)), "line", list_cap)
     return failures.groupBy("field").agg(
         F.expr("count(*) AS num_values"),
         F.expr("min(value) AS example"),

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before
-from greengold.operators.articles import documents_of, type_responses, was_computed
+from greengold.functions.times import DEFAULT_AS_OF, at, before, stamp
+from greengold.operators.articles import LIST_CAP, documents_of, type_responses, was_computed
 from greengold.operators.balance import spread
+from greengold.operators.joins import without_keys
 from greengold.operators.merge import replace_keys
 from greengold.plans.warehouse.dumps import rejected_lines, typed_dumps
 from greengold.plans.warehouse.history import weekly_change_stats
@@ -23,9 +24,9 @@ from greengold.plans.warehouse.tables import (
 )
 from greengold.schemas import ARTICLE, FLAG, TIME, struct_of
 from greengold.session import side_by_side
-from greengold.sources.dumps import dump_lines
+from greengold.sources.dumps import dump_lines, refuse_late_dumps
 from greengold.sources.scratch import stage_measured
-from greengold.sources.store import Commit, Store
+from greengold.sources.store import Commit, Run, Store
 
 STAGING = "api_staging"
 APPLIED_DUMPS = "applied_dumps"
@@ -36,23 +37,34 @@ _STAGED = struct_of(*ARTICLE, is_document=FLAG)
 _ARTICLE_WITH_DUMP = struct_of(*ARTICLE, dump_time=TIME)
 
 
-def recent_updates(pub: DataFrame, as_of: datetime, strict: bool = False) -> DataFrame:
-    """The responses recomputed in the two days up to ``as_of``, typed; see :func:`type_responses`."""
-    recent = F.col("updated").between(before(as_of, days=LOOK_BACK_DAYS), at(as_of))
+def recent_updates(
+    pub: DataFrame, as_of: datetime, strict: bool = False, days: int = LOOK_BACK_DAYS, list_cap: int = LIST_CAP
+) -> DataFrame:
+    """The responses recomputed in the ``days`` up to ``as_of``, typed; see :func:`type_responses`."""
+    recent = F.col("updated").between(before(as_of, days=days), at(as_of))
     responses = pub.where(recent & was_computed()).select("response_jsonb").dropna()
-    return type_responses(spread(responses), "response_jsonb", strict=strict)
+    return type_responses(spread(responses), "response_jsonb", strict=strict, list_cap=list_cap)
 
 
-def daily_batch(store: Store, as_of: datetime, strict: bool = False) -> DataFrame:
+def daily_batch(
+    store: Store, as_of: datetime, strict: bool = False, days: int = LOOK_BACK_DAYS, list_cap: int = LIST_CAP
+) -> DataFrame:
     """The articles of the load of ``as_of``, staged by whichever job asks first.
 
-    Every table thus gets the same ones, even if the source changes before a restart.
+    Every table thus gets the same ones, even if the source changes before a restart. A later job has to ask
+    for the same ``days`` and ``list_cap``, and if it is ``strict`` it checks what has been staged.
     """
-    if not store.has(STAGING, as_of):
-        with store.commit(as_of) as commit:
-            commit.replace(STAGING, recent_updates(store.read("pub"), as_of, strict))
+    options = f"{stamp(as_of)}-{days}-{list_cap}"
+    if not store.has(STAGING, options):
+        if store.has(STAGING, f"{stamp(as_of)}-*"):
+            raise ValueError(f"The load of {as_of} was staged with another look-back or list limit; use a new as_of")
+        with store.commit(options) as commit:
+            commit.replace(STAGING, recent_updates(store.read("pub"), as_of, strict, days, list_cap))
             commit.append(QUARANTINE, rejected_lines(commit.read(STAGING).withColumn("dump_time", at(as_of))))
-    return documents_of(store.read_run(STAGING, as_of, _STAGED))
+    elif strict:
+        texts = store.read_run(STAGING, options, _STAGED).selectExpr("json_data AS text")
+        type_responses(texts, "text", strict=True, list_cap=list_cap).write.format("noop").mode("append").save()
+    return documents_of(store.read_run(STAGING, options, _STAGED))
 
 
 def warehouse_ingest(
@@ -62,20 +74,22 @@ def warehouse_ingest(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     strict: bool = False,
+    look_back_days: int = LOOK_BACK_DAYS,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
-    """Load two days of responses into the live and history tables, then log the week's changes.
+    """Load the look-back's responses into the live and history tables, then log the week's changes.
 
     Each step commits by itself and a restart skips those that are done. If ``strict``, a bad cast or an
     unreadable response fails the run while it stages the batch. Returns a summary of each live row.
     """
     store = Store(spark, source, target)
-    batch = daily_batch(store, as_of, strict)
+    batch = daily_batch(store, as_of, strict, look_back_days, list_cap)
 
     def load_history() -> None:
-        _merge_once(store, HISTORY, batch, as_of)
+        merge_once(store, HISTORY, batch, as_of)
         weekly_change_stats(spark, source, store.target, as_of=as_of)
 
-    side_by_side(spark, lambda: _merge_once(store, LIVE, batch, as_of), load_history)
+    side_by_side(spark, lambda: merge_once(store, LIVE, batch, as_of), load_history)
     return store.read(LIVE).selectExpr(
         "doi",
         "doi_url",
@@ -100,10 +114,12 @@ def warehouse_history_merge(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     strict: bool = False,
+    look_back_days: int = LOOK_BACK_DAYS,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
-    """Load two days of responses into the history table alone. Returns a summary of each version."""
+    """Load the look-back's responses into the history table alone. Returns a summary of each version."""
     store = Store(spark, source, target)
-    _merge_once(store, HISTORY, daily_batch(store, as_of, strict), as_of)
+    merge_once(store, HISTORY, daily_batch(store, as_of, strict, look_back_days, list_cap), as_of)
     return store.read(HISTORY).selectExpr(
         "doi",
         "updated",
@@ -114,9 +130,10 @@ def warehouse_history_merge(
     )
 
 
-def _merge_once(store: Store, table: str, batch: DataFrame, as_of: datetime) -> None:
-    if not store.has(table, as_of):
-        with store.commit(as_of) as commit:
+def merge_once(store: Store, table: str, batch: DataFrame, run: Run) -> None:
+    """Merge ``batch`` into the live or the history table, unless this run has done so before."""
+    if not store.has(table, run):
+        with store.commit(run) as commit:
             {LIVE: merge_live, HISTORY: merge_history}[table](store, commit, batch)
 
 
@@ -128,21 +145,27 @@ def warehouse_catch_up(
     dumps: str | None = None,
     until: datetime | None = None,
     strict: bool = False,
+    list_cap: int = LIST_CAP,
+    accept_late: bool = False,
 ) -> DataFrame:
-    """Apply the dumps that are newer than the last one applied, up to ``until``.
+    """Apply the dumps that have not been applied, up to ``until``.
 
     The outcome is that of applying them one by one, oldest first, but the whole backlog is folded into one
     rewrite of each table. Live rows get a further column, ``dump_time``, for the dump they came from.
+
+    A dump that is older than one applied before fails the run by its name. With ``accept_late`` it is applied
+    all the same, and so replaces the documents of those newer dumps.
     """
     store = Store(spark, source, target)
     lines = dump_lines(store, dumps)
-    if store.has(APPLIED_DUMPS):
-        applied = store.read(APPLIED_DUMPS).agg(F.max("dump_time")).collect()[0][0]
-        lines = lines.where(F.col("dump_time") > at(applied))
+    applied = store.read(APPLIED_DUMPS, struct_of(dump_time=TIME))
+    lines = without_keys(lines, applied, ["dump_time"])
     if until:
         lines = lines.where(F.col("dump_time") <= at(until))
-    backlog, size = stage_measured(typed_dumps(lines, strict=strict), F.count("*"))
-    if size:
+    backlog, due = stage_measured(typed_dumps(lines, strict=strict, list_cap=list_cap), F.count("*"))
+    if due:
+        if not accept_late:
+            refuse_late_dumps((row[0] for row in backlog.select("dump_time").distinct().collect()), applied)
         with store.commit("catch-up") as commit:
             _apply_backlog(store, commit, backlog)
     return store.read(LIVE, _ARTICLE_WITH_DUMP).select("doi", "updated", "oa_status", "json_data", "dump_time")

@@ -4,6 +4,9 @@ A dump is a plain or gzip file, or a folder of such files, with its time in its
 ``changes_2024-01-31T000000.jsonl.gz``. It is moved into the dump folder whole.
 """
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -19,6 +22,17 @@ _DUMP_TIME = f"""coalesce(
 )"""
 
 
+class LateDump(RuntimeError):
+    """A dump came after a newer one had been applied, so applying it would bring back older documents."""
+
+
+def refuse_late_dumps(due: Iterable[datetime], applied: DataFrame) -> None:
+    """Fail, naming them, if any of the dumps that are ``due`` is not newer than all ``applied`` ones."""
+    newest = applied.agg(F.max("dump_time")).collect()[0][0]
+    if late := [str(time) for time in sorted(due) if newest and time <= newest]:
+        raise LateDump(f"Dumps of {', '.join(late)} came after that of {newest}; accept_late applies them regardless")
+
+
 def read_dumps(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all dumps in a folder as ``dump_time, data``, with a batch or a stream reader."""
     return read_lines(reader, folder, F.expr(f"{_DUMP_TIME} AS dump_time"), F.expr("value AS data"))

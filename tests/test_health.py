@@ -29,6 +29,14 @@ def test_a_claimed_article_counts_as_changed_but_not_as_updated(spark, make_sour
     assert bag(outcomes.log_volatility(spark, source).drop("time")) == bag([(2, 0, 0), (48, 0, 2)])
 
 
+def test_volatility_sees_released_claims_on_request(spark, make_source, target):
+    work = {"queue_name": "pub_queue", "id": "a", "started": ago(hours=9), "finished": ago(hours=10)}
+    source = make_source(work_queues=[work])
+    queues.unstick_queues(spark, source, target)
+    assert bag(outcomes.log_volatility(spark, source, target, as_of=ago(hours=1)), "updated") == bag([0, 0])
+    assert bag(outcomes.log_volatility(spark, source, target, after_releases=True), "updated") == bag([0, 1])
+
+
 def test_a_stale_claim_is_released_once(spark, make_source, target):
     claims = [("pub_queue", ago(hours=8)), ("pub_queue", ago(hours=8, microseconds=1)), ("endpoint", ago(days=9))]
     source = make_source(work_queues=[{"queue_name": name, "id": "a", "started": started} for name, started in claims])

@@ -5,11 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from greengold.operators import joins
+from greengold.plans.feeds import changefiles
+from greengold.plans.reports.journals import incremental_journal_counts
 from greengold.plans.reports.status import log_articles_by_status
 from greengold.plans.usage.demand import oa_status_at_request_time
 from greengold.plans.warehouse import dumps, history, loads
 from greengold.plans.warehouse.tables import HISTORY, LIVE, QUARANTINE
 from greengold.schemas import ARTICLE, HISTORY_RECORD
+from greengold.sources.dumps import LateDump
 from greengold.sources.store import Store
 from greengold.specs import load_sql
 from tests.helpers import (
@@ -59,6 +62,24 @@ def test_a_strict_load_fails_before_any_table_changes(spark, make_source, target
     assert not any(map(store.has, (loads.STAGING, QUARANTINE, LIVE, HISTORY)))
 
 
+def test_a_strict_load_fails_whoever_staged_its_batch(spark, make_source, target):
+    source = make_source(pub=[pub_row("a", AS_OF, is_oa="maybe")])
+    incremental_journal_counts(spark, source, target)
+    with pytest.raises(PySparkException, match="Bad cast to boolean: maybe"):
+        loads.warehouse_ingest(spark, source, target, strict=True)
+    with pytest.raises(ValueError, match="staged with another look-back"):
+        loads.warehouse_ingest(spark, source, target, look_back_days=5)
+    assert not any(map(Store(spark, source, target).has, (LIVE, HISTORY)))
+
+
+def test_the_look_back_can_be_widened_and_the_list_limit_lifted(spark, make_source):
+    source = make_source(pub=[pub_row("a", ago(days=10), z_authors=[{}] * 12), pub_row("b", ago(days=11))])
+    live = loads.warehouse_ingest(spark, source, look_back_days=10, list_cap=0)
+    assert bag(live, "doi", "num_authors") == bag([("a", 12)])
+    for export in (changefiles.export_daily_changefile, changefiles.export_weekly_changefile):
+        assert export(spark, source, look_back_days=10).count() == 1
+
+
 def test_overlapping_loads_rewrite_only_the_days_they_touch(spark, make_source, target):
     source = make_source(pub=[pub_row("a", ago(days=1))], api_history=[version("a", ago(days=3)), version("b", None)])
     loads.warehouse_history_merge(spark, source, target, as_of=ago(days=1))
@@ -91,6 +112,17 @@ def test_catching_up_in_steps_equals_catching_up_at_once(spark, make_source, tar
         assert bag(store.read(loads.APPLIED_DUMPS), "dump_time") == bag([first, second])
 
 
+def test_a_late_dump_fails_the_catch_up_by_name_unless_it_is_accepted(spark, make_source, target, tmp_path):
+    source, folder = make_source(), tmp_path / "dumps"
+    write_dump(folder, datetime(2024, 2, 2), [response("in time")])
+    loads.warehouse_catch_up(spark, source, target, dumps=folder)
+    write_dump(folder, datetime(2024, 2, 1), [response("late")])
+    with pytest.raises(LateDump, match="Dumps of 2024-02-01 00:00:00 came after"):
+        loads.warehouse_catch_up(spark, source, target, dumps=folder)
+    live = loads.warehouse_catch_up(spark, source, target, dumps=folder, accept_late=True)
+    assert bag(live, "doi") == bag(["in time", "late"])
+
+
 def test_dump_files_are_repaired_once_and_keep_their_times(spark, make_source, target, tmp_path):
     line, folder = response("a", title='$\\alpha$ "q"'), tmp_path / "dumps"
     write_dump(folder, AS_OF, [line, " ", "no\rJSON"])
