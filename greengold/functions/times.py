@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Jobs never read the clock, so that a retry repeats its run exactly. This is the run time of a call that
@@ -45,6 +45,12 @@ def is_one_of(day: str, days: Iterable[date]) -> Column:
     return F.expr(f"{day} IN ({listed})" if listed else "false")
 
 
+def on_days_of(rows: DataFrame, day: str) -> Column:
+    """Whether column ``day`` has a value, or a null, that it has in ``rows``. Literals let a scan skip partitions."""
+    days = {row[0] for row in rows.select(day).distinct().collect()}
+    return is_one_of(day, days - {None}) | F.col(day).isNull() & F.lit(None in days)
+
+
 def stamp(moment: datetime) -> str:
     """A time as it appears in the names of files and folders."""
     return utc(moment).strftime(_STAMP_FORMAT)
@@ -78,11 +84,6 @@ def time_slice(time: str, length: timedelta) -> Column:
     return F.expr(f"CAST({time} - {_EPOCH} AS bigint) DIV {int(length.total_seconds())}")
 
 
-def to_instant(time: str) -> Column:
-    """Column ``time`` as a zoned timestamp, the only type that a watermark accepts."""
-    return F.expr(f"timestamp_seconds(CAST({time} - {_EPOCH} AS decimal(18, 6)))")
-
-
 def from_instant(instant: str) -> Column:
-    """The inverse of :func:`to_instant`."""
+    """The zoned timestamp in column ``instant`` as UTC without a zone."""
     return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND")

@@ -54,17 +54,22 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where("rejected IS NOT NULL").selectExpr("day", "rejected.*", reason)
 
 
-def requests_per_journal(requests: DataFrame, articles: DataFrame, period: str) -> DataFrame:
-    """Count ``requests`` and ``open_requests`` per value of column ``period`` and journal.
+def journals_by_doi(articles: DataFrame) -> DataFrame:
+    """``doi, issn_l, is_oa``: one row for each lower-cased DOI that has a journal."""
+    by_doi = articles.groupBy(F.expr("lower(doi) AS doi"))
+    journals = by_doi.agg(F.expr("min(journal_issn_l) AS issn_l"), F.expr("bool_or(is_oa) AS is_oa"))
+    return journals.where("issn_l IS NOT NULL")
+
+
+def requests_per_journal(requests: DataFrame, journals: DataFrame, period: str) -> DataFrame:
+    """Count ``requests`` and ``open_requests`` per value of column ``period`` and journal of :func:`journals_by_doi`.
 
     DOIs match whatever their case. Both sides are reduced to one row per DOI before they meet, so a popular
     article is no hot key and a repeated one multiplies nothing.
     """
-    doi = F.expr("lower(doi) AS doi")
-    demand = requests.groupBy(period, doi).count()
-    journals = articles.groupBy(doi).agg(F.expr("min(journal_issn_l) AS issn_l"), F.expr("bool_or(is_oa) AS is_oa"))
+    demand = requests.groupBy(period, F.expr("lower(doi) AS doi")).count()
     return (
-        lookup(demand, journals.where("issn_l IS NOT NULL"), ["doi"])
+        lookup(demand, journals, ["doi"])
         .groupBy(period, "issn_l")
         .agg(F.expr("sum(count) AS requests"), F.expr("sum(IF(is_oa, count, 0)) AS open_requests"))
     )

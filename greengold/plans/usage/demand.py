@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from greengold.functions.times import DEFAULT_AS_OF, next_whole_second
 from greengold.operators.joins import lookup
-from greengold.operators.requests import CLIENT_EMAIL, requests_per_journal
+from greengold.operators.requests import CLIENT_EMAIL, journals_by_doi, requests_per_journal
 from greengold.operators.timeline import as_of_join
 from greengold.plans.usage.logs import read_requests
 from greengold.plans.warehouse.history import latest, read_versions
@@ -28,7 +28,8 @@ _SKETCH_BITS = 15
 
 def journal_requests_by_month(requests: DataFrame, articles: DataFrame) -> DataFrame:
     """The number of requests per month and journal."""
-    return requests_per_journal(requests.selectExpr(_MONTH, "doi"), articles, "month").drop("open_requests")
+    counts = requests_per_journal(requests.selectExpr(_MONTH, "doi"), journals_by_doi(articles), "month")
+    return counts.drop("open_requests")
 
 
 def sync_journal_requests_by_month(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from greengold.functions.times import is_one_of
+from greengold.functions.times import on_days_of
 from greengold.operators.articles import history_records
 from greengold.operators.joins import lookup_measured, without_keys
 from greengold.operators.merge import replace_keys
@@ -38,9 +38,7 @@ def merge_history(store: Store, commit: Commit, batch: DataFrame) -> None:
     """
     versions = history_records(batch).selectExpr("*", _DAY)
     if store.has(HISTORY):
-        days = {row.day for row in versions.select("day").distinct().collect()}
-        touched = is_one_of("day", days - {None}) | F.col("day").isNull() & F.lit(None in days)
-        stored = store.read(HISTORY, _STORED_HISTORY).where(touched).drop("tie_rank")
+        stored = store.read(HISTORY, _STORED_HISTORY).where(on_days_of(versions, "day")).drop("tie_rank")
     else:
         stored = store.read(HISTORY).selectExpr("*", _DAY)
     commit.replace_partitions(HISTORY, with_tie_rank(replace_keys(stored, versions, VERSION_KEY)), "day")

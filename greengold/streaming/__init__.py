@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 They are called like the batch jobs. Each takes whatever has arrived since it last ran on the same target and
-returns its stored result. With ``every``, such as '10 minutes', it keeps running instead.
-``files_per_batch`` bounds the size of a micro-batch and has no effect on the result.
+returns its stored result. With ``every``, such as '10 minutes', it keeps running instead. ``files_per_batch``,
+or ``dumps_per_batch`` for streams of dumps, bounds what one commit covers and has no effect on the result.
 """

@@ -1,15 +1,20 @@
-"""Streams of response dumps, which arrive in the folder ``dumps`` whole and in order of their times.
+"""Streams of response dumps, each of which arrives whole in the folder ``dumps``.
 
-A micro-batch must hold whole dumps, so set ``files_per_batch`` only if each dump is a single file.
+Dumps are applied whole and in the order of the times in their names, whatever the times of their files. One that
+comes after a newer one has been applied stops the stream by its name. With ``accept_late`` it is applied as it
+comes instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.operators.joins import lookup
-from greengold.operators.merge import greatest_per_key, upsert
+from greengold.functions.times import at
+from greengold.operators.articles import LIST_CAP
+from greengold.operators.joins import lookup, with_keys
+from greengold.operators.merge import greatest_per_key
 from greengold.plans.feeds.changefiles import MARKS
 from greengold.plans.warehouse.dumps import rejected_lines, typed_dumps
 from greengold.plans.warehouse.loads import LOOK_BACK_DAYS
@@ -22,24 +27,67 @@ from greengold.plans.warehouse.tables import (
     merge_history,
     merge_live,
 )
-from greengold.schemas import ARTICLE_COLUMNS, TABLES, TEXT, TIME, struct_of
-from greengold.session import side_by_side
-from greengold.sources.dumps import read_dumps
+from greengold.schemas import ARTICLE, ARTICLE_COLUMNS, INT, TABLES, TEXT, TIME, struct_of
+from greengold.session import literal_rows, side_by_side
+from greengold.sources.dumps import read_dumps, refuse_late_dumps
 from greengold.sources.store import Commit, Store
-from greengold.streaming.runner import arriving_files, run_stream
+from greengold.streaming.runner import arriving_files, for_each_batch
 
+PENDING_ARTICLES = "api_live_pending"
 VERSIONS = "article_versions"
 RECENT_VERSIONS = "recent_article_versions"
 CHANGE_FEED = "change_feed"
 CHANGE_FEED_MARKS = "change_feed_marks"
 
+# How many batches are appended before a large table is rewritten: a day's worth at one every ten minutes.
+FOLD_EVERY = 144
+
 _HAS_KEY = "doi IS NOT NULL AND updated IS NOT NULL"
+_APPLIED = struct_of(dump_time=TIME, batch=TEXT)
+_PENDING = struct_of(*ARTICLE, step=INT)
 _VERSION = struct_of(doi=TEXT, updated=TIME, first_dump=TIME)
 _CHANGE = struct_of(doi=TEXT, updated=TIME, dump_time=TIME, json_data=TEXT)
 
 
-def _arriving_dumps(store: Store, dumps: str, files_per_batch: int | None, columns: Sequence[str]) -> DataFrame:
-    return typed_dumps(read_dumps(arriving_files(store, files_per_batch), dumps), columns)
+def _arriving_dumps(store: Store, dumps: str, columns: Sequence[str], list_cap: int = LIST_CAP) -> DataFrame:
+    # A limit on the files of a micro-batch could cut a dump apart, or take a newer one first.
+    return typed_dumps(read_dumps(arriving_files(store, None), dumps), columns, list_cap=list_cap)
+
+
+def _in_dump_order(
+    store: Store,
+    table: str,
+    apply: Callable[[DataFrame, Commit], None],
+    dumps_per_batch: int | None,
+    accept_late: bool,
+) -> Callable[[DataFrame, str], None]:
+    """A handler that has ``apply`` commit a micro-batch's dumps, oldest first and ``dumps_per_batch`` at a time.
+
+    Each commit enters its dumps in the table ``<table>_dumps``, from which a replay learns what is left to do.
+    """
+    ledger = f"{table}_dumps"
+
+    def handle(arrived: DataFrame, batch: str) -> None:
+        applied = store.read(ledger, _APPLIED)
+        replayed = applied.where(F.col("batch") == batch).select("dump_time")
+        due = sorted(row.dump_time for row in arrived.select("dump_time").subtract(replayed).collect())
+        if not accept_late:
+            refuse_late_dumps(due, applied)
+        for times in batched(due, dumps_per_batch or len(due) or 1):
+            with store.commit(batch) as commit:
+                apply(arrived.where(F.col("dump_time").between(at(times[0]), at(times[-1]))), commit)
+                commit.append(ledger, literal_rows(store.spark, [(time, batch) for time in times], _APPLIED))
+
+    return handle
+
+
+def fold_pending(store: Store) -> None:
+    """Move the streamed articles that are waiting into the live table, in one rewrite of it."""
+    pending = store.read(PENDING_ARTICLES, _PENDING)
+    if not pending.isEmpty():
+        with store.commit("fold") as commit:
+            merge_live(store, commit, greatest_per_key(pending, ARTICLE_KEY, ["step"]).drop("step"))
+            commit.replace(PENDING_ARTICLES, pending.limit(0))
 
 
 def stream_warehouse(
@@ -48,11 +96,17 @@ def stream_warehouse(
     target: str | None = None,
     *,
     dumps: str,
-    files_per_batch: int | None = None,
+    dumps_per_batch: int | None = None,
+    accept_late: bool = False,
     every: str | None = None,
+    fold_every: int = FOLD_EVERY,
+    list_cap: int = LIST_CAP,
 ) -> DataFrame:
     """Apply arriving dumps to the live and history tables, leaving one row per streamed DOI and version.
 
+    A batch rewrites only the days of the history that it touches. Its articles wait in ``api_live_pending``, and
+    reach the live table when the run ends, or after ``fold_every`` batches if it keeps running.
+
     Returns the main columns of each live row, with the number of history rows of its DOI.
     """
     store = Store(spark, source, target)
@@ -62,14 +116,21 @@ def stream_warehouse(
             order = ["dump_time", "updated", "json_data"]
             return greatest_per_key(lines.where(_HAS_KEY), keys, order).selectExpr(*ARTICLE_COLUMNS)
 
+        step = F.lit(store.count_writes(PENDING_ARTICLES))
         side_by_side(
             spark,
-            lambda: merge_live(store, commit, winners(ARTICLE_KEY)),
+            lambda: commit.append(PENDING_ARTICLES, winners(ARTICLE_KEY).withColumn("step", step)),
             lambda: merge_history(store, commit, winners(VERSION_KEY)),
             lambda: commit.append(QUARANTINE, rejected_lines(lines, f"NOT ({_HAS_KEY})")),
         )
 
-    run_stream(store, _arriving_dumps(store, dumps, files_per_batch, ARTICLE_COLUMNS), LIVE, apply, every)
+    def handle(arrived: DataFrame, batch: str) -> None:
+        _in_dump_order(store, LIVE, apply, dumps_per_batch, accept_late)(arrived, batch)
+        if every and store.read(PENDING_ARTICLES, _PENDING).select("step").distinct().count() >= fold_every:
+            fold_pending(store)
+
+    for_each_batch(store, _arriving_dumps(store, dumps, ARTICLE_COLUMNS, list_cap), LIVE, handle, every)
+    fold_pending(store)
     counted = lookup(store.read(LIVE), store.read(HISTORY).groupBy("doi").count(), ["doi"], "left")
     return counted.selectExpr("doi", "updated", "oa_status", "json_data", "coalesce(count, 0) AS history_rows")
 
@@ -80,28 +141,30 @@ def stream_versions(
     target: str | None = None,
     *,
     dumps: str,
-    files_per_batch: int | None = None,
+    dumps_per_batch: int | None = None,
+    accept_late: bool = False,
     every: str | None = None,
+    look_back_days: int = LOOK_BACK_DAYS,
 ) -> DataFrame:
-    """Emit each article version once, with the first dump that brought it at most two days late.
+    """Emit each article version once, with the first dump that brought it at most ``look_back_days`` late.
 
     Only the versions that a later dump could still bring in time are remembered. That horizon follows the
     dumps' times and not a watermark on ``updated``, which one document dated in the future would push past
-    versions that are still to come.
+    versions that are still to come. So a late dump, if accepted, may repeat versions that have been forgotten.
     """
     store = Store(spark, source, target)
-    in_time_until = f"updated + INTERVAL {LOOK_BACK_DAYS} DAYS"
-    documents = _arriving_dumps(store, dumps, files_per_batch, VERSION_KEY)
-    timely = documents.where(f"{_HAS_KEY} AND dump_time <= {in_time_until}").drop("is_document")
+    in_time_until = f"updated + INTERVAL {look_back_days} DAYS"
 
-    def apply(sightings: DataFrame, commit: Commit) -> None:
+    def apply(documents: DataFrame, commit: Commit) -> None:
+        sightings = documents.where(f"{_HAS_KEY} AND dump_time <= {in_time_until}")
         remembered = store.read(RECENT_VERSIONS, _VERSION)
         versions = sightings.groupBy(*VERSION_KEY).agg(F.expr("min(dump_time) AS first_dump"))
         commit.append(VERSIONS, versions.join(remembered, list(VERSION_KEY), "left_anti"))
         expired = F.expr(in_time_until) < sightings.agg(F.max("dump_time")).scalar()
         commit.replace(RECENT_VERSIONS, remembered.union(commit.read(VERSIONS)).where(~expired.eqNullSafe(True)))
 
-    run_stream(store, timely, VERSIONS, apply, every)
+    handle = _in_dump_order(store, VERSIONS, apply, dumps_per_batch, accept_late)
+    for_each_batch(store, _arriving_dumps(store, dumps, VERSION_KEY), VERSIONS, handle, every)
     return store.read(VERSIONS, _VERSION)
 
 
@@ -123,22 +186,32 @@ def stream_change_feed(
     target: str | None = None,
     *,
     dumps: str,
-    files_per_batch: int | None = None,
+    dumps_per_batch: int | None = None,
+    accept_late: bool = False,
     every: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
     """Emit an article whenever it is newer than what was last exported for it.
 
-    The feed starts from the marks of the daily change file and keeps marks of its own from then on.
+    The feed starts from the marks of the daily change file and keeps marks of its own from then on. A batch
+    appends those that it moves, and an article's latest counts. Every ``fold_every`` batches the others are dropped.
     """
     store = Store(spark, source, target)
-    documents = _arriving_dumps(store, dumps, files_per_batch, ("doi", "updated", "json_data")).where(_HAS_KEY)
 
-    def apply(arrived: DataFrame, commit: Commit) -> None:
-        marks = store.read(CHANGE_FEED_MARKS if store.has(CHANGE_FEED_MARKS) else MARKS, TABLES[MARKS])
-        commit.append(CHANGE_FEED, past_their_marks(arrived, marks))
-        emitted = commit.read(CHANGE_FEED).groupBy(F.expr("doi AS id"))
-        moved = emitted.agg(F.expr("max(updated) AS last_exported_update"))
-        commit.replace(CHANGE_FEED_MARKS, upsert(marks, moved, ["id"]))
+    def latest(marks: DataFrame) -> DataFrame:
+        return marks.groupBy("id").agg(F.expr("max(last_exported_update) AS last_exported_update"))
 
-    run_stream(store, documents.drop("is_document"), CHANGE_FEED, apply, every)
+    def apply(arrived: DataFrame, commit: Commit) -> None:
+        documents, batches = arrived.where(_HAS_KEY).drop("is_document"), store.count_writes(CHANGE_FEED_MARKS)
+        marks = store.read(CHANGE_FEED_MARKS if batches else MARKS, TABLES[MARKS])
+        own_marks = latest(with_keys(marks, documents.selectExpr("doi AS id"), ["id"]))
+        commit.append(CHANGE_FEED, past_their_marks(documents, own_marks))
+        moved = commit.read(CHANGE_FEED).selectExpr("doi AS id", "updated AS last_exported_update")
+        if batches % fold_every:
+            commit.append(CHANGE_FEED_MARKS, moved)
+        else:
+            commit.replace(CHANGE_FEED_MARKS, latest(marks.union(moved)))
+
+    handle = _in_dump_order(store, CHANGE_FEED, apply, dumps_per_batch, accept_late)
+    for_each_batch(store, _arriving_dumps(store, dumps, ("doi", "updated", "json_data")), CHANGE_FEED, handle, every)
     return store.read(CHANGE_FEED, _CHANGE)

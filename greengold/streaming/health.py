@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import from_instant, to_instant
+from greengold.functions.times import on_days_of
 from greengold.operators.merge import add_counts
 from greengold.plans.health.outcomes import TRANSITION_HOURS
 from greengold.plans.health.scrapes import SCRAPER_ERROR, hourly_rates
@@ -13,6 +13,7 @@ from greengold.streaming.runner import arriving_rows, run_stream
 
 SCRAPE_RATES = "scrape_rates_by_window"
 STATUS_TRANSITIONS = "status_transitions_by_window"
+COUNTED_ARTICLES = "status_transition_articles"
 
 # Windows of each length start every two hours.
 _SLIDE_HOURS = 2
@@ -81,32 +82,25 @@ def stream_status_transitions(
     arrivals: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    lateness: str | None = None,
 ) -> DataFrame:
     """Count exactly how many articles go from each status to each other in every eight-hour window.
 
-    The state holds the articles counted so far. With ``lateness``, such as '3 days', a watermark drops
-    the state of older windows and with it any results that come later still; without it all results count.
+    The articles counted so far are kept in a table by day, of which a batch reads only the days that it touches.
+    So the stream has no state, and results of any age count.
     """
     store = Store(spark, source, target)
-    statuses = ["oa_status_before", "oa_status_after"]
-    refreshes = arriving_rows(store, "pub_refresh_result", arrivals, files_per_batch).dropna()
-    refreshes = refreshes.withColumns({"instant": to_instant("refresh_time"), "batch": F.current_timestamp()})
-    if lateness:
-        refreshes = refreshes.withWatermark("instant", lateness)
-    # Unlike dropDuplicates, an aggregation merges an article's repeats before the shuffle. The article is
-    # new to its window if the first micro-batch that held it is also the latest.
-    newly_seen = (
-        refreshes.groupBy(F.window("instant", f"{TRANSITION_HOURS} hours"), *statuses, "id")
-        .agg(F.expr("min(batch) = max(batch) AS is_new"))
-        .where("is_new")
-        .select(from_instant("window.start").alias("window_start"), *statuses)
+    transition = ["window_start", "oa_status_before", "oa_status_after"]
+    hours_into_day = f"hour(refresh_time) DIV {TRANSITION_HOURS} * INTERVAL {TRANSITION_HOURS} HOURS"
+    complete = arriving_rows(store, "pub_refresh_result", arrivals, files_per_batch).dropna()
+    refreshes = complete.withColumn("day", F.expr("date(refresh_time)")).selectExpr(
+        f"CAST(day AS timestamp_ntz) + {hours_into_day} AS window_start", *transition[1:], "id", "day"
     )
 
-    def apply(articles: DataFrame, commit: Commit) -> None:
-        stored = store.read(STATUS_TRANSITIONS, _TRANSITIONS)
-        counts = articles.selectExpr("*", "1 AS num_dois")
-        commit.replace(STATUS_TRANSITIONS, add_counts(stored, counts, articles.columns))
+    def apply(arrived: DataFrame, commit: Commit) -> None:
+        counted = store.read(COUNTED_ARTICLES, arrived.schema).where(on_days_of(arrived, "day"))
+        commit.append(COUNTED_ARTICLES, arrived.distinct().join(counted, arrived.columns, "left_anti"), "day")
+        counts = commit.read(COUNTED_ARTICLES).selectExpr(*transition, "1 AS num_dois")
+        commit.replace(STATUS_TRANSITIONS, add_counts(store.read(STATUS_TRANSITIONS, _TRANSITIONS), counts, transition))
 
-    run_stream(store, newly_seen, STATUS_TRANSITIONS, apply, every, output_mode="update")
+    run_stream(store, refreshes, STATUS_TRANSITIONS, apply, every)
     return store.read(STATUS_TRANSITIONS, _TRANSITIONS)

@@ -1,14 +1,26 @@
 """Streams of web logs: the hourly files of ``archive``, or else rows of ``request_logs`` as they arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
+from greengold.functions.times import on_days_of
+from greengold.operators.joins import with_keys
 from greengold.operators.merge import add_counts
-from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of, requests_per_journal
+from greengold.operators.requests import (
+    CLIENT_EMAIL,
+    client_lines,
+    journals_by_doi,
+    rejects_of,
+    requests_of,
+    requests_per_journal,
+)
 from greengold.plans.usage.logs import STREAMED_REQUESTS
 from greengold.plans.warehouse.tables import LIVE
 from greengold.schemas import DATE, LONG, REQUEST, TEXT, struct_of
 from greengold.session import side_by_side
 from greengold.sources.log_archive import read_log_archive, with_day_and_hour
+from greengold.sources.scratch import stage
 from greengold.sources.store import Commit, Store
 from greengold.streaming.runner import arriving_files, arriving_rows, run_stream
 
@@ -64,15 +76,22 @@ def stream_journal_requests(
     """Keep the requests per day and journal current, and how many of them were for open articles.
 
     The counts are kept in the table and not in the stream's state, so a file of any age corrects its day.
+    A batch rewrites only the days that it touches. Articles are taken as they are at the run's first batch.
     """
     store = Store(spark, source, target)
     schema = struct_of(request_date=DATE, issn_l=TEXT, requests=LONG, open_requests=LONG)
     requests = requests_of(client_lines(_arriving_lines(store, archive, arrivals, files_per_batch), client_email))
 
+    @cache
+    def journals() -> DataFrame:
+        return stage(journals_by_doi(store.read(LIVE)))
+
     def apply(arrived: DataFrame, commit: Commit) -> None:
-        counts = requests_per_journal(arrived, store.read(LIVE), "request_date")
-        stored = store.read(JOURNAL_REQUESTS, schema)
-        commit.replace(JOURNAL_REQUESTS, add_counts(stored, counts, ["request_date", "issn_l"]))
+        asked_for = with_keys(journals(), arrived.selectExpr("lower(doi) AS doi"), ["doi"])
+        counts = requests_per_journal(arrived, asked_for, "request_date")
+        stored = store.read(JOURNAL_REQUESTS, schema).where(on_days_of(arrived, "request_date"))
+        totals = add_counts(stored, counts, ["request_date", "issn_l"])
+        commit.replace_partitions(JOURNAL_REQUESTS, totals, "request_date")
 
     run_stream(store, requests.selectExpr("date(time) AS request_date", "doi"), JOURNAL_REQUESTS, apply, every)
     return store.read(JOURNAL_REQUESTS, schema)

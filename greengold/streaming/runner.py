@@ -37,18 +37,36 @@ def run_stream(
     """Have ``apply`` write each micro-batch of ``rows`` to ``table``, and to any others, in one commit.
 
     Spark replays the last micro-batch after a stop. The commit is named after the batch, so a replay of one
-    that was committed changes nothing. A batch is first written out: that computes it and its state exactly
-    once, and lets ``apply`` run as an ordinary batch job with adaptive execution.
+    that was committed changes nothing.
     """
 
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"batch-{batch_id}"
+    def commit_once(arrived: DataFrame, batch: str) -> None:
+        if not store.has(table, batch):
+            with store.commit(batch) as commit:
+                apply(arrived, commit)
+
+    for_each_batch(store, rows, table, commit_once, every, output_mode)
+
+
+def for_each_batch(
+    store: Store,
+    rows: DataFrame,
+    table: str,
+    handle: Callable[[DataFrame, str], None],
+    every: str | None,
+    output_mode: str = "append",
+) -> None:
+    """Have ``handle`` take the rows and the name of each micro-batch of the stream into ``table``, at least once.
+
+    A batch is first written out: that computes it and its state exactly once, and lets ``handle`` run as an
+    ordinary batch job with adaptive execution.
+    """
+
+    def take(batch: DataFrame, batch_id: int) -> None:
         with staged(batch, store.spark) as arrived:
-            if not store.has(table, run):
-                with store.commit(run) as commit:
-                    apply(arrived, commit)
+            handle(arrived, f"batch-{batch_id}")
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{store.target}/_streams/{table}")
     try:

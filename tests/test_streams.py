@@ -2,10 +2,15 @@
 
 import os
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from greengold.functions.times import stamp
+from greengold.session import side_by_side
 from greengold.sources.store import Store
 from greengold.streaming import changes, health, requests
 from tests.helpers import AS_OF, ago, bag, log_row, request_line, response, write_dump, write_table, write_text
@@ -23,9 +28,10 @@ def forget_last_commit(target: str) -> None:
 @pytest.fixture(params=["at once", "with crashes"])
 def stream(request, spark, target):
     def run(job, source, deliver, deliveries, **options):
+        smallest = {"dumps_per_batch" if "dumps" in options else "files_per_batch": 1}
         for number, delivery in enumerate(deliveries):
             if number and request.param == "with crashes":
-                job(spark, source, target, files_per_batch=1, **options)
+                job(spark, source, target, **options, **smallest)
                 forget_last_commit(target)
             deliver(number, delivery)
         return job(spark, source, target, **options)
@@ -89,6 +95,59 @@ def test_the_change_feed_only_moves_forward(stream_dumps, make_source):
     assert bag(feed) == bag([("a", ago(hours=2), DAYS[0]), ("a", ago(hours=1), DAYS[2]), ("b", DAYS[1], DAYS[1])])
 
 
+@pytest.mark.parametrize("dumps_per_batch", [None, 1])
+def test_dumps_apply_whole_and_in_order_whatever_their_file_times(spark, make_source, tmp_path, dumps_per_batch):
+    parts = [(DAYS[0], ago(hours=3)), (DAYS[0], ago(hours=2)), (DAYS[1], ago(hours=3)), (DAYS[1], ago(hours=1))]
+    for number, (dump_time, updated) in enumerate(parts):
+        path = tmp_path / "dumps" / stamp(dump_time) / f"part-{number}.txt"
+        write_text(path, response("a", updated))
+        os.utime(path, (0, 10**9 - number * 3600))
+    source, options = make_source(), {"dumps": tmp_path / "dumps", "dumps_per_batch": dumps_per_batch}
+    live = changes.stream_warehouse(spark, source, **options)
+    assert bag(live, "updated", "history_rows") == bag([(ago(hours=1), 3)])
+    versions = changes.stream_versions(spark, source, **options)
+    assert bag(versions, "first_dump", "updated") == bag([*parts[:2], parts[3]])
+    assert bag(changes.stream_change_feed(spark, source, **options), "dump_time", "updated") == bag(parts[1::2])
+
+
+def test_a_late_dump_stops_a_stream_by_name_until_it_is_accepted(spark, make_source, target, tmp_path):
+    run = partial(changes.stream_change_feed, spark, make_source(), target, dumps=tmp_path / "dumps")
+    write_dump(tmp_path / "dumps", DAYS[2], [response("in time")])
+    run()
+    write_dump(tmp_path / "dumps", DAYS[1], [response("late")])
+    with pytest.raises(StreamingQueryException, match="Dumps of 2024-02-01 00:00:00 came after"):
+        run()
+    assert bag(run(accept_late=True), "doi") == bag(["in time", "late"])
+
+
+def test_ten_small_batches_write_the_live_table_and_the_marks_once(spark, make_source, target, tmp_path):
+    times = [AS_OF + timedelta(minutes=number) for number in range(10)]
+    for time in times:
+        write_dump(tmp_path / "dumps", time, [response("a", min(time, times[7]))])
+    source = make_source(api_live=[{"doi": "a"}, {"doi": "z"}], daily_export_dates=[{"id": "z"}])
+    live, feed = side_by_side(
+        spark,
+        *(
+            partial(job, spark, source, target, dumps=tmp_path / "dumps", dumps_per_batch=1)
+            for job in (changes.stream_warehouse, changes.stream_change_feed)
+        ),
+    )
+    assert bag(live, "doi", "updated", "history_rows") == bag([("a", times[7], 8), ("z", None, 0)])
+    assert bag(feed, "updated") == bag(times[:8])
+    assert Store(spark, source, target).count_writes(changes.HISTORY) == 10
+    for table in (changes.LIVE, changes.CHANGE_FEED_MARKS):
+        assert len(list(Path(target, table).glob("commit=*.replace.*"))) == 1
+
+
+def test_the_journal_lookup_is_built_once_per_run(spark, make_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(requests, "journals_by_doi", build := Mock(wraps=requests.journals_by_doi))
+    for number in range(3):
+        write_table(tmp_path / "in" / f"{number}.parquet", "request_logs", [log_row("2024-01-01 10:00:00", "a")])
+    source = make_source(api_live=[{"doi": "A", "journal_issn_l": "j"}])
+    counts = requests.stream_journal_requests(spark, source, arrivals=tmp_path / "in", files_per_batch=1)
+    assert (bag(counts), build.call_count) == (bag([(date(2024, 1, 1), "j", 3, 0)]), 1)
+
+
 def test_each_log_file_is_loaded_once_however_late(spark, stream, make_source, target, tmp_path):
     line = request_line("2019-08-16 23:59:59", "a")
     files = {"dt=2019-08-17/2019-08-17-00.tsv.gz": [line, line, line[2:]], "2019-08-16-23.tsv.gz": [line]}
@@ -146,13 +205,17 @@ def test_an_article_counts_once_per_window_and_transition(stream_rows, make_sour
     assert bag(counts.drop("oa_status_before")) == bag(expected)
 
 
-def test_a_watermark_drops_transitions_that_come_too_late(spark, make_source, target, tmp_path):
-    for number, times in enumerate([[AS_OF], [ago(days=1), ago(days=50)]]):
+def test_transitions_of_any_age_count_without_stream_state_or_reading_other_days(spark, make_source, target, tmp_path):
+    def run(number, *times):
         write_table(tmp_path / "in" / f"{number}.parquet", "pub_refresh_result", [refresh("a", time) for time in times])
-        counts = health.stream_status_transitions(
-            spark, make_source(), target, arrivals=tmp_path / "in", lateness="3 days"
-        )
-    assert bag(counts, "window_start") == bag([AS_OF, ago(days=1)])
+        return health.stream_status_transitions(spark, make_source(), target, arrivals=tmp_path / "in")
+
+    run(0, AS_OF, ago(days=5000))
+    (untouched,) = Path(target, health.COUNTED_ARTICLES).glob("*/day=2024-01-31/*.parquet")
+    untouched.write_text("made up for the test: not Parquet")
+    counts = run(1, ago(days=1), ago(days=5000))
+    assert bag(counts, "window_start", "num_dois") == bag([(AS_OF, 1), (ago(days=1), 1), (ago(days=5000), 1)])
+    assert not list(Path(target).glob("_streams/*/state"))
 
 
 def test_a_stream_reads_the_sources_own_table_by_default(spark, make_source):
