@@ -1,19 +1,32 @@
 """Run times and calendars. Nothing here depends on the session's time zone."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Jobs never read the clock, so that a retry repeats its run exactly. This is the run time of a call that
+# Jobs never read the clock, so that a retry repeats its run exactly. This is the run time of a trial that
 # names none; the command line passes the current time.
-DEFAULT_AS_OF = datetime(2024, 1, 31)
+TRIAL_AS_OF = datetime(2024, 1, 31)
 
 _STAMP_FORMAT = "%Y-%m-%dT%H%M%S"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def needs_run_time(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have ``job`` refuse a target without ``as_of``. Every such run would be taken for a retry of the first."""
+
+    @wraps(job)
+    def checked(spark: SparkSession, source: str, target: str | None = None, **options) -> DataFrame:
+        if target is not None and "as_of" not in options:
+            raise TypeError(f"{job.__name__} needs as_of, the time of this run, when it is given a target")
+        return job(spark, source, target, **options)
+
+    return checked
+
+
 def utc(moment: datetime) -> datetime:
     """``moment`` as UTC without a zone. A time that has no zone is taken to be UTC already."""
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

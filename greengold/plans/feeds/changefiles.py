@@ -9,7 +9,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before, stamp, utc
+from greengold.functions.times import TRIAL_AS_OF, at, before, needs_run_time, stamp, utc
 from greengold.operators.articles import was_computed
 from greengold.operators.merge import upsert
 from greengold.schemas import TEXT, TIME, struct_of
@@ -42,12 +42,13 @@ def not_yet_exported(pub: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where("last_exported_update IS NULL OR last_exported_update < last_changed_date")
 
 
+@needs_run_time
 def export_weekly_changefile(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     output: str | None = None,
     look_back_days: int = WEEKLY_LOOK_BACK_DAYS,
 ) -> DataFrame:
@@ -59,12 +60,13 @@ def export_weekly_changefile(
     return export.lines()
 
 
+@needs_run_time
 def export_daily_changefile(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     output: str | None = None,
     look_back_days: int = DAILY_LOOK_BACK_DAYS,
 ) -> DataFrame:
@@ -116,12 +118,13 @@ def _finish_staged_run(store: Store, output: str | None) -> None:
         commit.replace(STAGING, staged.limit(0))
 
 
+@needs_run_time
 def feed_missed_changes(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     look_back_days: int = DAILY_LOOK_BACK_DAYS,
     weekly_look_back_days: int = WEEKLY_LOOK_BACK_DAYS,
 ) -> DataFrame:
@@ -143,12 +146,13 @@ def next_weekly_export(as_of: datetime) -> datetime:
     return export if export > now else export + timedelta(weeks=1)
 
 
+@needs_run_time
 def log_next_feed_size(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     look_back_days: int = WEEKLY_LOOK_BACK_DAYS,
 ) -> DataFrame:
     """Log how many articles are due for the next weekly change file so far."""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time
 from greengold.operators.balance import spread
 from greengold.operators.documents import with_document
 from greengold.sources.exports import MANIFEST, Export, output_folder
@@ -28,12 +28,13 @@ def responses_with_status(pub: DataFrame) -> DataFrame:
     return responses.where("schema_of_variant(document.oa_status) != 'VOID'").drop("document")
 
 
+@needs_run_time
 def export_full_snapshot(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     output: str | None = None,
 ) -> DataFrame:
     """Publish every article response that has an open-access status."""
@@ -43,12 +44,13 @@ def export_full_snapshot(
     return export.lines()
 
 
+@needs_run_time
 def export_metadata_snapshot(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     output: str | None = None,
 ) -> DataFrame:
     """Publish every article's raw registry metadata, unchecked."""
@@ -58,12 +60,13 @@ def export_metadata_snapshot(
     return export.lines()
 
 
+@needs_run_time
 def export_daily_snapshot(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     output: str | None = None,
     keep: int = 2,
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.json_values import json_integer_sql
-from greengold.functions.times import DEFAULT_AS_OF, before, time_sql
+from greengold.functions.times import TRIAL_AS_OF, before, needs_run_time, time_sql
 from greengold.operators.documents import with_document
 from greengold.plans.health.queues import QUEUES, queues_after_releases
 from greengold.sources.csv_files import saved_bodies
@@ -19,8 +19,9 @@ VOLATILITY_HOURS = (2, 48)
 PROXY_HOURS = 12
 
 
+@needs_run_time
 def log_status_transitions(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log how many articles the refreshes of the last eight hours took from each status to each other."""
     store = Store(spark, source, target)
@@ -58,7 +59,7 @@ def changed_after_refresh(
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     hours: int = max(VOLATILITY_HOURS),
 ) -> DataFrame:
     """List the articles behind the volatility figure: those both recomputed and changed in the last ``hours``."""
@@ -69,12 +70,13 @@ def changed_after_refresh(
     return work.join(changes, "id")
 
 
+@needs_run_time
 def log_volatility(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     after_releases: bool = False,
 ) -> DataFrame:
     """Log how many articles were recomputed, and how many changed, in the last two hours and two days.
@@ -87,8 +89,9 @@ def log_volatility(
     return append_metrics(store, "volatility", volatility(store.read("pub"), queues, as_of), as_of)
 
 
+@needs_run_time
 def log_pdf_validity(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log how many full-text links work. One that has not been checked is assumed to."""
     store = Store(spark, source, target)
@@ -116,8 +119,9 @@ def proxy_rates(statistics: DataFrame) -> DataFrame:
     )
 
 
+@needs_run_time
 def log_proxy_request_rate(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the scraping proxy's request rate for each statistic not logged yet. Returns the whole series."""
     store, series = Store(spark, source, target), "proxy_request_rate"

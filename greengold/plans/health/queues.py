@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, before
+from greengold.functions.times import TRIAL_AS_OF, before, needs_run_time
 from greengold.operators.joins import lookup
 from greengold.schemas import TEXT, TIME, struct_of
 from greengold.sources.sinks import append_metrics, replace_table
@@ -83,22 +83,25 @@ def is_void_in_maintenance(as_of: datetime) -> Column:
     return F.col("queue_name").isin(*PAUSED_QUEUES, HARVEST_QUEUE) | is_stale(RECORD_QUEUES, as_of)
 
 
+@needs_run_time
 def unstick_queues(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Release the claims that are older than eight hours."""
     return update_queues(Store(spark, source, target), is_stuck(as_of), as_of)
 
 
+@needs_run_time
 def queue_maintenance(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Release every claim of the paused workers and harvesters, and the stale claims of all others."""
     return update_queues(Store(spark, source, target), is_void_in_maintenance(as_of), as_of)
 
 
+@needs_run_time
 def queue_backlog(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Show per queue how much work is claimed, stuck or never done, before any claim is released."""
     queues = Store(spark, source, target).read(QUEUES)
@@ -116,16 +119,18 @@ def priority_histogram(queues: DataFrame) -> DataFrame:
     return queues.where("queue_name = 'pub_refresh_queue'").groupBy("priority").count()
 
 
+@needs_run_time
 def refresh_priority_histogram(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Refresh the histogram of priorities in the refresh queue."""
     store = Store(spark, source, target)
     return replace_table(store, "refresh_priority_histogram", priority_histogram(store.read(QUEUES)), as_of)
 
 
+@needs_run_time
 def log_overdue_fraction(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the share of the refresh queue that is overdue; null if nothing is."""
     store = Store(spark, source, target)
@@ -133,8 +138,9 @@ def log_overdue_fraction(
     return append_metrics(store, "overdue_fraction", priority_histogram(store.read(QUEUES)).selectExpr(fraction), as_of)
 
 
+@needs_run_time
 def queue_throughput(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Refresh the hourly rates at which the four main queues finished work in the last eight hours."""
     store = Store(spark, source, target)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at
+from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time
 from greengold.plans.feeds.changefiles import log_next_feed_size
 from greengold.plans.health import outcomes, queues, scrapes
 from greengold.plans.reports import status
@@ -57,8 +57,9 @@ def run_jobs(store: Store, jobs: Sequence[Callable[..., DataFrame]], as_of: date
     return by_name
 
 
+@needs_run_time
 def health_metrics_run(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Store all health metrics under one run time. Running it again adds only what is missing."""
     stored = run_jobs(Store(spark, source, target), HEALTH_JOBS, as_of)

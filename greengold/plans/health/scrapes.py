@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.publishers import scrape_group
-from greengold.functions.times import DEFAULT_AS_OF, before, time_sql
+from greengold.functions.times import TRIAL_AS_OF, before, needs_run_time, time_sql
 from greengold.operators.balance import with_computed
 from greengold.operators.documents import with_strings
 from greengold.sources.sinks import append_metrics
@@ -63,8 +63,9 @@ def breakdown(scrapes: DataFrame, dimensions: Mapping[str, str], as_of: datetime
     return counts.where("count > 0").selectExpr("interval_hours", "dimension", "value", "count")
 
 
+@needs_run_time
 def log_green_scrape_rate(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the repository pages scraped and the errors per hour over the last eight hours."""
     store = Store(spark, source, target)
@@ -73,8 +74,9 @@ def log_green_scrape_rate(
     return append_metrics(store, "green_scrape_rate", hourly_rates(counts, RATE_HOURS), as_of)
 
 
+@needs_run_time
 def log_green_scrape_by_endpoint(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the hourly rates of each repository that had errors, refusals included, in the last eight hours."""
     store = Store(spark, source, target)
@@ -84,8 +86,9 @@ def log_green_scrape_by_endpoint(
     return append_metrics(store, "green_scrape_by_endpoint", rates, as_of)
 
 
+@needs_run_time
 def log_green_scrape_breakdown(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the versions, licences and links that repository scrapes found in the last two and eight hours."""
     store = Store(spark, source, target)
@@ -94,8 +97,9 @@ def log_green_scrape_breakdown(
     return append_metrics(store, "green_scrape_breakdown", breakdown(pages, dimensions, as_of), as_of)
 
 
+@needs_run_time
 def log_hybrid_scrape_breakdown(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the evidence, licences, links and statuses of publisher scrapes in the last two and eight hours."""
     store = Store(spark, source, target)
@@ -105,8 +109,9 @@ def log_hybrid_scrape_breakdown(
     return append_metrics(store, "hybrid_scrape_breakdown", breakdown(articles, dimensions, as_of), as_of)
 
 
+@needs_run_time
 def log_hybrid_status_by_publisher(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the statuses of six large publishers' articles scraped in the last 1, 3, 7 and 14 days."""
     store = Store(spark, source, target)
@@ -118,12 +123,13 @@ def log_hybrid_status_by_publisher(
     return append_metrics(store, "hybrid_status_by_publisher", counts, as_of)
 
 
+@needs_run_time
 def endpoint_error_spikes(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     baseline_days: int = 14,
     z_limit: float = 3.09,
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, days_between, on
+from greengold.functions.times import TRIAL_AS_OF, days_between, needs_run_time, on
 from greengold.operators.requests import CLIENT_EMAIL
 from greengold.plans.usage.logs import read_requests
 from greengold.sources.store import Store
@@ -36,12 +36,13 @@ def weekly_forecast(requests: DataFrame, first_day: date) -> DataFrame:
     return scaled.selectExpr("day", "requests", "coalesce(usual * drift, 0) AS forecast")
 
 
+@needs_run_time
 def forecast_daily_requests(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     first_day: date | None = None,
     archive: str | None = None,
     client_email: str = CLIENT_EMAIL,

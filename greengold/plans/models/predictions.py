@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, before, stamp
+from greengold.functions.times import TRIAL_AS_OF, before, needs_run_time, stamp
 from greengold.operators.classifier import NUM_FEATURES, fit_classifier, with_probability
 from greengold.operators.joins import lookup
 from greengold.operators.merge import greatest_per_key
@@ -38,12 +38,13 @@ _REFRESH_TRAITS = {
 }
 
 
+@needs_run_time
 def predict_pdf_validity(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     held_out_days: int = 30,
     num_features: int = NUM_FEATURES,
     model: str | None = None,
@@ -66,12 +67,13 @@ def predict_pdf_validity(
     return with_probability(unseen, _load_or_fit(store, model, f"pdf_validity_{stamp(as_of)}", fit))
 
 
+@needs_run_time
 def predict_refresh_change(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     held_out_days: int = 7,
     num_features: int = NUM_FEATURES,
     model: str | None = None,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.json_values import json_string_sql, numbers_quoted_sql
-from greengold.functions.times import DEFAULT_AS_OF
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time
 from greengold.operators.balance import repeat_rows, spread
 from greengold.operators.documents import with_document, with_strings
 from greengold.operators.joins import lookup
@@ -52,12 +52,13 @@ def published_ids(pages: DataFrame) -> DataFrame:
     return listed.selectExpr(f"'pmc' || {json_string_sql('id')} AS pmcid").where("pmcid IS NOT NULL")
 
 
+@needs_run_time
 def load_pmc_lookup(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     files: str | None = None,
     min_rows: int = 1,
 ) -> DataFrame:
@@ -66,12 +67,13 @@ def load_pmc_lookup(
     return replace_table(store, "pmcid_lookup", pmc_lookup(store, files), as_of, min_rows)
 
 
+@needs_run_time
 def load_pmc_published_versions(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     min_rows: int = 1,
 ) -> DataFrame:
     """Replace the list of archive ids that are published versions, and list the pages that were unreadable."""
@@ -109,12 +111,13 @@ def append_published_dates(store: Store, dates: DataFrame, as_of: datetime) -> D
     return store.read(PUBLISHED_DATES, _DATED)
 
 
+@needs_run_time
 def load_pmc_published_dates(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     files: str | None = None,
     endpoint: str = ARCHIVE_ENDPOINT,
     record_prefix: str = ARCHIVE_RECORD_PREFIX,

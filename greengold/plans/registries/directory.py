@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.text import year_number
-from greengold.functions.times import DEFAULT_AS_OF
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time
 from greengold.operators.balance import repeat_rows
 from greengold.operators.change_log import log_entries, year_changes
 from greengold.operators.joins import lookup, tiled_join
@@ -105,12 +105,13 @@ def match_journals(
     return journal_matches(store.read(DIRECTORY), downloaded_journals(store, files))
 
 
+@needs_run_time
 def sync_journal_directory(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     files: str | None = None,
 ) -> DataFrame:
     """Merge the download into the stored directory and log the years that change. Returns the directory."""
@@ -119,12 +120,13 @@ def sync_journal_directory(
     return store.read_run(DIRECTORY, as_of, struct_of(*TABLES[DIRECTORY], action=TEXT))
 
 
+@needs_run_time
 def log_directory_year_changes(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     files: str | None = None,
 ) -> DataFrame:
     """Return the first open years that the sync of ``as_of`` changed, running that sync if it has not run."""

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greengold.functions.times import DEFAULT_AS_OF
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time
 from greengold.operators.requests import CLIENT_EMAIL
 from greengold.plans.registries.archive import pmc_lookup, published_ids, search_pages
 from greengold.plans.reports.journals import flagged_years, journal_counts
@@ -33,12 +33,13 @@ PRODUCTION_MIN_ROWS = {
 }
 
 
+@needs_run_time
 def size_guard_check(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     archive: str | None = None,
     client_email: str = CLIENT_EMAIL,
     request_table: str | None = None,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.text import year_number
-from greengold.functions.times import DEFAULT_AS_OF
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time
 from greengold.operators.articles import LIST_CAP
 from greengold.operators.change_log import log_entries, year_changes
 from greengold.operators.joins import with_keys
@@ -54,12 +54,13 @@ def start_years(articles: DataFrame) -> DataFrame:
     return years.dropna().groupBy("issn_l").agg(F.expr("min(year) AS oa_year"))
 
 
+@needs_run_time
 def sync_dois_by_journal_year_status(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     min_rows: int = 1,
 ) -> DataFrame:
     """Count articles per journal, year and status, and store the counts together with their open shares."""
@@ -72,8 +73,9 @@ def sync_dois_by_journal_year_status(
     return stored
 
 
+@needs_run_time
 def oa_rates_by_journal_year(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Refresh the table of each journal's open share per year."""
     store = Store(spark, source, target)
@@ -92,12 +94,13 @@ def count_changes(counts: DataFrame, live: DataFrame, batch: DataFrame, as_of: d
     )
 
 
+@needs_run_time
 def incremental_journal_counts(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     look_back_days: int = LOOK_BACK_DAYS,
     list_cap: int = LIST_CAP,
 ) -> DataFrame:
@@ -129,12 +132,13 @@ def _counts_precede_load(store: Store, as_of: datetime) -> bool:
     )
 
 
+@needs_run_time
 def replace_oa_journal_years(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     min_rows: int = 1,
 ) -> DataFrame:
     """Replace the list of the years in which each journal was open."""
@@ -143,12 +147,13 @@ def replace_oa_journal_years(
     return replace_table(store, "oa_journal_years", years, as_of, min_rows)
 
 
+@needs_run_time
 def replace_doaj_journal_years(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     min_rows: int = 1,
 ) -> DataFrame:
     """Replace the list of the years in which each journal was in the directory of open journals."""
@@ -157,8 +162,9 @@ def replace_doaj_journal_years(
     return replace_table(store, "doaj_journal_years", years, as_of, min_rows)
 
 
+@needs_run_time
 def refresh_journal_oa_start_year(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Refresh each journal's first open year and log the years that changed. Returns the run's log.
 
@@ -180,12 +186,13 @@ def refresh_journal_oa_start_year(
     return store.read_run(START_YEAR_CHANGES, as_of)
 
 
+@needs_run_time
 def journal_oa_trend(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     min_years: int = 3,
 ) -> DataFrame:
     """Fit a least-squares line to each journal's open share by year. The slope is in share per year."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from greengold.functions.publishers import OTHER, SCRAPE_RULES, report_group, scrape_group
 from greengold.functions.text import null_as_text
-from greengold.functions.times import DEFAULT_AS_OF, at
+from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time
 from greengold.operators.balance import with_computed
 from greengold.plans.warehouse.tables import LIVE
 from greengold.sources.sinks import upsert_table
@@ -20,8 +20,9 @@ from greengold.sources.store import Store
 _QUANTILE_ACCURACY = 2_000
 
 
+@needs_run_time
 def log_articles_by_publisher_status(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the articles per status for twenty large publisher groups. A rerun overwrites its own counts."""
     store = Store(spark, source, target)

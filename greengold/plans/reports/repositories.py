@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from greengold.functions.times import DEFAULT_AS_OF, stamp
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time, stamp
 from greengold.operators.joins import lookup
 from greengold.operators.overlap import shared_members
 from greengold.plans.warehouse.tables import LIVE
@@ -35,12 +35,13 @@ def articles_by_journal_repo(articles: DataFrame) -> DataFrame:
     return holdings.groupBy(*_REPORT_KEY).agg(F.expr("count(DISTINCT doi) AS num_articles"))
 
 
+@needs_run_time
 def sync_articles_by_journal_repo(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     min_rows: int = 1,
 ) -> DataFrame:
     """Count each journal's articles per repository, and bring the stored table in line."""
@@ -49,12 +50,13 @@ def sync_articles_by_journal_repo(
     return sync_table(store, "articles_by_journal_repo", counts, _REPORT_KEY, as_of, min_rows)
 
 
+@needs_run_time
 def report_csv_exchange(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     output: str | None = None,
 ) -> DataFrame:
     """Publish the journal-by-repository report as sorted CSV. Returns its records as a receiver loads them."""

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.text import null_as_text
-from greengold.functions.times import DEFAULT_AS_OF, at
+from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time
 from greengold.plans.warehouse.history import STATUS_SERIES
 from greengold.plans.warehouse.tables import LIVE
 from greengold.sources.sinks import append_metrics, upsert_table
 from greengold.sources.store import Store
 
 
+@needs_run_time
 def log_articles_by_status(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the number of articles per open-access status. A rerun overwrites its own counts."""
     store = Store(spark, source, target)
@@ -23,8 +24,9 @@ def log_articles_by_status(
     return upsert_table(store, STATUS_SERIES, rows, ["status", "time"], as_of).where(F.col("time") == at(as_of))
 
 
+@needs_run_time
 def log_articles_by_status_version(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the number of articles per status and version of their best free copy."""
     store = Store(spark, source, target)
@@ -33,8 +35,9 @@ def log_articles_by_status_version(
     return append_metrics(store, "articles_by_status_version", counts, as_of)
 
 
+@needs_run_time
 def log_license_proportion(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log the share of all articles, closed ones included, whose best free copy has a licence."""
     store = Store(spark, source, target)

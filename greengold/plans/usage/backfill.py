@@ -6,7 +6,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before, days_between, is_one_of, next_midnight, on
+from greengold.functions.times import (
+    TRIAL_AS_OF,
+    at,
+    before,
+    days_between,
+    is_one_of,
+    needs_run_time,
+    next_midnight,
+    on,
+)
 from greengold.operators.joins import lookup
 from greengold.operators.merge import upsert
 from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of
@@ -39,12 +48,13 @@ def days_in_progress(queues: DataFrame, as_of: datetime) -> DataFrame:
     return recent.withColumn("day", F.expr("try_cast(id AS date)")).where("string(day) = id").select("day").distinct()
 
 
+@needs_run_time
 def load_request_days(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     archive: str | None = None,
     day: date | None = None,
     client_email: str = CLIENT_EMAIL,
@@ -88,12 +98,13 @@ def _not_yet_quarantined(store: Store, rejects: DataFrame) -> DataFrame:
     return lookup(rejects, known, known.columns, "left_anti").select(*rejects.columns)
 
 
+@needs_run_time
 def missing_request_days(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     archive: str | None = None,
     client_email: str = CLIENT_EMAIL,
     request_table: str | None = None,
@@ -107,12 +118,13 @@ def missing_request_days(
     return gaps.selectExpr("col AS day", "pos = 0 AS is_earliest")
 
 
+@needs_run_time
 def day_load_status(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     archive: str | None = None,
     client_email: str = CLIENT_EMAIL,
     request_table: str | None = None,

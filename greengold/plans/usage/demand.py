@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, next_whole_second
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time, next_whole_second
 from greengold.operators.joins import lookup
 from greengold.operators.requests import CLIENT_EMAIL, journals_by_doi, requests_per_journal
 from greengold.operators.timeline import as_of_join
@@ -32,12 +32,13 @@ def journal_requests_by_month(requests: DataFrame, articles: DataFrame) -> DataF
     return counts.drop("open_requests")
 
 
+@needs_run_time
 def sync_journal_requests_by_month(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     min_rows: int = 1,
     archive: str | None = None,
     client_email: str = CLIENT_EMAIL,

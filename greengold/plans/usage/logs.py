@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time
 from greengold.operators.requests import CLIENT_EMAIL, client_lines, rejects_of, requests_of
 from greengold.schemas import REQUEST
 from greengold.sources.log_archive import hourly_file_path, log_lines, read_log_archive, with_day_and_hour
@@ -42,12 +42,13 @@ def read_requests(
     return store.read(request_table, REQUEST)
 
 
+@needs_run_time
 def parse_requests(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     archive: str | None = None,
     client_email: str = CLIENT_EMAIL,
 ) -> DataFrame:

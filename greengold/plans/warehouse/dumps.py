@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.functions.json_values import json_type_sql
-from greengold.functions.times import DEFAULT_AS_OF, stamp
+from greengold.functions.times import TRIAL_AS_OF, needs_run_time, stamp
 from greengold.operators.articles import LIST_CAP, RESPONSE, bad_casts, documents_of, repair_dump, type_responses
 from greengold.operators.documents import with_document
 from greengold.schemas import ARTICLE_COLUMNS
@@ -17,12 +17,13 @@ from greengold.sources.exports import output_folder
 from greengold.sources.store import Store
 
 
+@needs_run_time
 def repair_text_dump(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     dumps: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -46,12 +47,13 @@ def rejected_lines(typed: DataFrame, rejected: str = "NOT is_document") -> DataF
     return typed.where(rejected).selectExpr("dump_time", "json_data AS line", reason)
 
 
+@needs_run_time
 def parse_articles(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     dumps: str | None = None,
     strict: bool = False,
     list_cap: int = LIST_CAP,

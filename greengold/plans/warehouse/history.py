@@ -6,7 +6,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, next_midnight, on, utc
+from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time, next_midnight, on, utc
 from greengold.operators.joins import with_keys
 from greengold.operators.timeline import periods
 from greengold.plans.warehouse.tables import VERSION_KEY, read_history
@@ -62,12 +62,13 @@ def articles_at(versions: DataFrame, instant: datetime, columns: Sequence[str] =
     return known.groupBy("doi").agg(latest("article").alias("article")).select("article.*")
 
 
+@needs_run_time
 def live_table_at_time(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     instant: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the article table as it stood at ``instant``, by default the start of the run's year.
@@ -110,8 +111,9 @@ def change_stats(versions: DataFrame, as_of: datetime, days: int = 7) -> DataFra
     )
 
 
+@needs_run_time
 def weekly_change_stats(
-    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
 ) -> DataFrame:
     """Log how many articles were new or changed in the last seven days, field by field."""
     store = Store(spark, source, target)
@@ -151,12 +153,13 @@ def daily_status_counts(versions: DataFrame, first_day: date, last_day: date) ->
     return totals.withColumn("day", days).selectExpr("status", "CAST(day AS timestamp_ntz) AS time", "num_articles")
 
 
+@needs_run_time
 def backfill_status_series(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     first_day: date = date(2022, 1, 1),
 ) -> DataFrame:
     """Fill the series of articles per status from the history, for every midnight since ``first_day``."""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import DEFAULT_AS_OF, at, before, stamp
+from greengold.functions.times import TRIAL_AS_OF, at, before, needs_run_time, stamp
 from greengold.operators.articles import LIST_CAP, documents_of, type_responses, was_computed
 from greengold.operators.balance import spread
 from greengold.operators.joins import without_keys
@@ -67,12 +67,13 @@ def daily_batch(
     return documents_of(store.read_run(STAGING, options, _STAGED))
 
 
+@needs_run_time
 def warehouse_ingest(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     strict: bool = False,
     look_back_days: int = LOOK_BACK_DAYS,
     list_cap: int = LIST_CAP,
@@ -107,12 +108,13 @@ def warehouse_ingest(
     )
 
 
+@needs_run_time
 def warehouse_history_merge(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime = TRIAL_AS_OF,
     strict: bool = False,
     look_back_days: int = LOOK_BACK_DAYS,
     list_cap: int = LIST_CAP,

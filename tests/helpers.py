@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from greengold.functions.times import DEFAULT_AS_OF as AS_OF
+from greengold.functions.times import TRIAL_AS_OF as AS_OF
 from greengold.functions.times import stamp
 from greengold.schemas import TABLES
 from greengold.session import build_session

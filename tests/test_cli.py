@@ -1,4 +1,5 @@
 from datetime import datetime
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -35,6 +36,14 @@ def test_options_follow_the_jobs_signature():
         parser.parse_args(["stream_versions", "--source", "s"])
 
 
+def test_no_job_takes_a_target_without_its_run_time(target):
+    timed = [job for job in cli.jobs().values() if "as_of" in signature(job).parameters]
+    assert timed
+    for job in timed:
+        with pytest.raises(TypeError, match="needs as_of"):
+            job(None, "source", target)
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

@@ -24,7 +24,7 @@ def fail(*_):
 def test_the_parts_of_a_snapshot_form_one_gzip_file(spark, make_source, target, tmp_path):
     documents = ['{"oa_status":\r\n"gold", "t": "é\\\\n"}', '{"oa_status": []}', '{"oa_status": null}', "{}", "{", None]
     source = make_source(pub=[{"id": str(key), "response_jsonb": text} for key, text in enumerate(documents)])
-    snapshots.export_full_snapshot(spark, source, target, output=tmp_path / "out")
+    snapshots.export_full_snapshot(spark, source, target, as_of=AS_OF, output=tmp_path / "out")
     (folder,) = (tmp_path / "out").iterdir()
     text = gzip.decompress(b"".join(part.read_bytes() for part in folder.glob("part-*")))
     assert sorted(text.decode().splitlines()) == ['{"oa_status":  "gold", "t": "é\\\\n"}', '{"oa_status": []}']
@@ -34,8 +34,8 @@ def test_the_parts_of_a_snapshot_form_one_gzip_file(spark, make_source, target,
 
 def test_verification_notices_a_lost_part(spark, make_source, target):
     source = make_source(pub=[pub_row("a", AS_OF, oa_status="gold")])
-    snapshots.export_full_snapshot(spark, source, target)
-    snapshots.export_daily_snapshot(spark, source, target)
+    snapshots.export_full_snapshot(spark, source, target, as_of=AS_OF)
+    snapshots.export_daily_snapshot(spark, source, target, as_of=AS_OF)
     for part in Path(target).glob("exports/daily/*/part-*"):
         part.unlink()
     checks = verify_exports(spark, source, target)
@@ -58,9 +58,9 @@ def test_snapshots_expire_only_after_a_newer_one_is_complete(spark, make_source,
         snapshots.export_daily_snapshot(spark, source, target, as_of=ago(days=days))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Export, "_enter", fail)
-        snapshots.export_daily_snapshot(spark, source, target)
+        snapshots.export_daily_snapshot(spark, source, target, as_of=AS_OF)
     assert bag(Store(spark, source, target).read("daily_snapshots"), "expired") == bag([False, False])
-    offered = snapshots.export_daily_snapshot(spark, source, target)
+    offered = snapshots.export_daily_snapshot(spark, source, target, as_of=AS_OF)
     assert bag(offered, "updated", "lines", "expired") == bag((ago(days=days), 1, days == 2) for days in range(3))
 
 
@@ -78,7 +78,7 @@ def test_the_daily_file_holds_each_change_once(spark, make_source, target):
     marks = {"behind": changed - timedelta(microseconds=1), "level": changed, "gone": None}
     source = make_source(pub=pub, daily_export_dates=[{"id": k, "last_exported_update": v} for k, v in marks.items()])
     for _ in range(2):
-        assert dois(changefiles.export_daily_changefile(spark, source, target)) == ["behind", "unmarked"]
+        assert dois(changefiles.export_daily_changefile(spark, source, target, as_of=AS_OF)) == ["behind", "unmarked"]
     assert dois(changefiles.export_daily_changefile(spark, source, target, as_of=ago(days=-1))) == []
     store = Store(spark, source, target)
     assert bag(store.read(changefiles.MARKS)) == bag([*((row["id"], changed) for row in pub), ("gone", None)])
@@ -92,7 +92,7 @@ def test_repeating_an_old_run_moves_no_mark_even_after_a_clean_up(spark, make_so
     for folder in store.superseded(changefiles.MARKS):
         shutil.rmtree(folder)
     source = make_source(pub=[pub_row("came late", ago(hours=1))])
-    assert dois(changefiles.export_daily_changefile(spark, source, target)) == []
+    assert dois(changefiles.export_daily_changefile(spark, source, target, as_of=AS_OF)) == []
     assert store.read(changefiles.MARKS).isEmpty()
 
 
@@ -102,7 +102,7 @@ def test_a_failed_daily_export_loses_no_change(spark, make_source, target, monke
     store = Store(spark, source, target)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Export, step, fail)
-        changefiles.export_daily_changefile(spark, source, target)
+        changefiles.export_daily_changefile(spark, source, target, as_of=AS_OF)
     assert store.read(changefiles.MARKS).isEmpty()
     # By the next run the change has left the look-back, and still it goes out.
     assert dois(changefiles.export_daily_changefile(spark, source, target, as_of=ago(days=-5))) == []
@@ -116,7 +116,7 @@ def test_a_restart_reports_the_marks_that_it_moves(spark, make_source, target):
     assert not Path(target, "exports").exists()
     marks = changefiles.daily_changefile_restart(spark, source, target)
     assert bag(marks) == bag([("a", None, AS_OF, True), ("b", None, None, False)])
-    assert dois(changefiles.export_daily_changefile(spark, source, target)) == ["a"]
+    assert dois(changefiles.export_daily_changefile(spark, source, target, as_of=AS_OF)) == ["a"]
     assert bag(changefiles.daily_changefile_restart(spark, source, target), "advanced") == bag([False, False])
 
 

@@ -32,18 +32,18 @@ def test_a_claimed_article_counts_as_changed_but_not_as_updated(spark, make_sour
 def test_volatility_sees_released_claims_on_request(spark, make_source, target):
     work = {"queue_name": "pub_queue", "id": "a", "started": ago(hours=9), "finished": ago(hours=10)}
     source = make_source(work_queues=[work])
-    queues.unstick_queues(spark, source, target)
+    queues.unstick_queues(spark, source, target, as_of=AS_OF)
     assert bag(outcomes.log_volatility(spark, source, target, as_of=ago(hours=1)), "updated") == bag([0, 0])
-    assert bag(outcomes.log_volatility(spark, source, target, after_releases=True), "updated") == bag([0, 1])
+    assert bag(outcomes.log_volatility(spark, source, target, as_of=AS_OF, after_releases=True), "updated") == bag([0, 1])
 
 
 def test_a_stale_claim_is_released_once(spark, make_source, target):
     claims = [("pub_queue", ago(hours=8)), ("pub_queue", ago(hours=8, microseconds=1)), ("endpoint", ago(days=9))]
     source = make_source(work_queues=[{"queue_name": name, "id": "a", "started": started} for name, started in claims])
-    first = queues.unstick_queues(spark, source, target)
+    first = queues.unstick_queues(spark, source, target, as_of=AS_OF)
     assert bag(first, "started", "released") == bag([(ago(hours=8), False), (None, True), (ago(days=9), False)])
     for _ in range(2):
-        again = queues.unstick_queues(spark, source, target)
+        again = queues.unstick_queues(spark, source, target, as_of=AS_OF)
     assert bag(again, "started", "released") == bag([(ago(hours=8), False), (None, False), (ago(days=9), False)])
     make_source(work_queues=[{"queue_name": "pub_queue", "id": "a", "started": AS_OF}])
     assert bag(queues.unstick_queues(spark, source, target, as_of=ago(days=-1)), "released") == bag([True])
@@ -54,12 +54,12 @@ def test_a_failing_job_blocks_no_other_and_a_restart_doubles_nothing(spark, make
     source = make_source(saved_downloads=[statistic])
     Path(source, "pdf_url.parquet").write_text("made up for the test: not Parquet")
     with pytest.raises(ExceptionGroup, match="failed: log_pdf_validity"):
-        run.health_metrics_run(spark, source, target)
+        run.health_metrics_run(spark, source, target, as_of=AS_OF)
     store = Store(spark, source, target)
     assert store.has("volatility") and not store.has("pdf_validity")
 
     make_source(saved_downloads=[statistic], pdf_url=[{"url": "u"}])
-    assert run.health_metrics_run(spark, source, target).count() == len(run.HEALTH_JOBS)
+    assert run.health_metrics_run(spark, source, target, as_of=AS_OF).count() == len(run.HEALTH_JOBS)
     assert bag(store.read("pdf_validity")) == bag([(AS_OF, 1, 1, 1, 1, 1, 0)])
     assert bag(store.read("proxy_request_rate"), "requests_per_hr") == bag([2])
     assert (store.read("volatility").count(), store.read("queue_throughput").count()) == (2, 4)

@@ -56,7 +56,7 @@ def test_look_backs_reach_the_scan(store):
 def test_readers_of_a_stored_history_prune_days_and_read_no_documents(spark, make_source, target, settings):
     settings({"spark.sql.maxMetadataStringLength": 10_000})
     source = make_source(api_history=[version("a", ago(days=days), json_data="{}") for days in (1, 1, 30)])
-    warehouse_history_merge(spark, source, target)
+    warehouse_history_merge(spark, source, target, as_of=AS_OF)
     versions = history.read_versions(Store(spark, source, target))
     readers = {
         ">= 2024-01-24": history.change_stats(versions, AS_OF),

@@ -52,11 +52,11 @@ def test_the_directory_and_its_log_change_together(spark, make_source, target, t
     write_text(files, ",".join(directory.HEADINGS.values()) + "\nNew,,9,2,2012,CC BY\n")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(directory, "log_entries", lambda *_: 1 / 0)
-        directory.sync_journal_directory(spark, source, target, files=files)
+        directory.sync_journal_directory(spark, source, target, as_of=AS_OF, files=files)
     assert not Store(spark, source, target).has(directory.DIRECTORY)
-    synced = directory.sync_journal_directory(spark, source, target, files=files)
+    synced = directory.sync_journal_directory(spark, source, target, as_of=AS_OF, files=files)
     assert bag(synced) == bag([("New", None, "1", "2", 2012, "CC BY", "updated")] * 2)
-    logged = directory.log_directory_year_changes(spark, source, target).drop("update_time")
+    logged = directory.log_directory_year_changes(spark, source, target, as_of=AS_OF).drop("update_time")
     assert bag(logged) == bag([("1", 2010, 2012), ("2", 2010, 2012)] * 4 + [("XXXX-XXXX", None, None)])
 
 
@@ -67,7 +67,7 @@ def test_a_truncated_download_does_not_replace_the_lookup(spark, make_source, ta
     assert bag(archive.load_pmc_lookup(spark, source, target, as_of=ago(days=1))) == bag(loaded)
     write_text(tmp_path / "ids.csv", "PMCID,DOI,Release Date\r\n")
     with pytest.raises(TooFewRows):
-        archive.load_pmc_lookup(spark, source, target, files=tmp_path / "ids.csv")
+        archive.load_pmc_lookup(spark, source, target, as_of=AS_OF, files=tmp_path / "ids.csv")
     assert bag(Store(spark, source, target).read("pmcid_lookup")) == bag(loaded)
 
 
@@ -78,7 +78,7 @@ def test_unreadable_search_pages_are_reported(spark, make_source, target, caplog
     ]
     broken = ['{"error": "busy"}', '{"esearchresult": {"idlist": "7"}}', "<html>", None]
     source = make_source(saved_downloads=downloads("pmc_search", *pages, *broken))
-    assert bag(archive.load_pmc_published_versions(spark, source, target)) == bag(["pmc7", "pmc7", "pmc 9", "pmc1.50"])
+    assert bag(archive.load_pmc_published_versions(spark, source, target, as_of=AS_OF)) == bag(["pmc7", "pmc7", "pmc 9", "pmc1.50"])
     assert bag(Store(spark, source, target).read(archive.UNREADABLE_PAGES), "body") == bag(broken)
     assert "4 search pages" in caplog.text
 
@@ -89,8 +89,8 @@ def test_known_ids_keep_their_publication_dates(spark, make_source, target):
         return {"endpoint_id": endpoint, "pmh_id": pmh_id, "record_timestamp": datetime(year, 1, 1)}
 
     ids = downloads("pmc_ids", "PMCID,Release Date\nPMC1,live\nPMC2,live\nPMC2,live\nPMC3,2025-01-01\n")
-    archive.load_pmc_published_dates(spark, make_source(saved_downloads=ids, page_new=[record(1, 2020)]), target)
+    archive.load_pmc_published_dates(spark, make_source(saved_downloads=ids, page_new=[record(1, 2020)]), target, as_of=AS_OF)
     later = [record(1, 2023), record(2, 2023), record(2, 2021, "elsewhere"), record(3, 2023)]
     for _ in range(2):
-        dates = archive.load_pmc_published_dates(spark, make_source(saved_downloads=ids, page_new=later), target)
+        dates = archive.load_pmc_published_dates(spark, make_source(saved_downloads=ids, page_new=later), target, as_of=AS_OF)
     assert bag(dates, "pmcid", "year(published_date)", "run_no") == bag([("pmc1", 2020, 1)] + [("pmc2", 2023, 2)] * 2)

@@ -20,10 +20,10 @@ def test_counts_and_rates_change_together_or_not_at_all(spark, make_source, targ
     make_source(api_live=[article("b", journal="k")])
     store = Store(spark, source, target)
     with pytest.raises(TooFewRows):
-        journals.sync_dois_by_journal_year_status(spark, source, target, min_rows=2)
+        journals.sync_dois_by_journal_year_status(spark, source, target, as_of=AS_OF, min_rows=2)
     assert bag(store.read(journals.COUNTS)) == bag([("j", "2020", "gold", 2), ("j", "2020", "closed", 1)])
     assert bag(store.read(journals.RATES)) == bag([("j", "2020", 3, 2, 2 / 3)])
-    assert bag(journals.sync_dois_by_journal_year_status(spark, source, target)) == bag([("k", "2020", "gold", 1)])
+    assert bag(journals.sync_dois_by_journal_year_status(spark, source, target, as_of=AS_OF)) == bag([("k", "2020", "gold", 1)])
     assert bag(store.read(journals.RATES)) == bag([("k", "2020", 1, 1, 1.0)])
 
 

@@ -30,7 +30,7 @@ def test_which_lines_are_requests(spark, make_source, target):
     rejects = [good[2:], " " + good, good[:-2], good.replace("12:00", "24:00"), good.replace("01-20", "02-30")]
     others = [good.replace("logthis", "debug"), good.replace("client.example", "clientXexample"), ""]
     source = make_source(request_logs=[log_row(NOON, "") | {"line": line} for line in (*requests, *rejects, *others)])
-    assert bag(logs.parse_requests(spark, source, target), "doi") == bag(requests.values())
+    assert bag(logs.parse_requests(spark, source, target, as_of=AS_OF), "doi") == bag(requests.values())
     assert bag(Store(spark, source, target).read(logs.UNPARSED_LINES), "line") == bag(rejects)
 
 
@@ -65,20 +65,20 @@ def test_each_day_is_loaded_once_and_whole(spark, make_source, target, tmp_path,
     deliver("2024-01-22 01:00:00", "never loaded", damage="?")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(backfill, "upsert", lambda *_: 1 / 0)
-        backfill.load_request_days(spark, source, target, archive=tmp_path)
+        backfill.load_request_days(spark, source, target, as_of=AS_OF, archive=tmp_path)
     assert not store.has(logs.BACKFILLED_REQUESTS)
 
     backfill.load_request_days(spark, source, target, archive=tmp_path, as_of=ago(days=1))
     # A loaded day's files are not opened again, or this made-up one would fail the run.
     (tmp_path / "logs/dt=2024-01-20/2024-01-20-02.tsv.gz").write_text("not gzip")
-    backfill.load_request_days(spark, source, target, archive=tmp_path)
-    loaded = backfill.load_request_days(spark, source, target, archive=tmp_path, day=date(2024, 1, 30))
+    backfill.load_request_days(spark, source, target, as_of=AS_OF, archive=tmp_path)
+    loaded = backfill.load_request_days(spark, source, target, as_of=AS_OF, archive=tmp_path, day=date(2024, 1, 30))
     expected = [("day 20", ago(days=1)), ("day 21", AS_OF), ("day 29", AS_OF), ("day 30", AS_OF)]
     assert bag(loaded, "doi", "loaded_at") == bag(expected)
     assert bag(store.read(backfill.QUARANTINE), "day") == bag([date(2024, 1, 22)])
     loads = store.read(backfill.REQUEST_LOADS).where("finished > started")
     assert bag(loads, "day(day)") == bag([20, 21, 29, 30])
-    audited = backfill.day_load_status(spark, source, target, request_table=logs.BACKFILLED_REQUESTS)
+    audited = backfill.day_load_status(spark, source, target, as_of=AS_OF, request_table=logs.BACKFILLED_REQUESTS)
     audited = audited.where("status = 'loaded'")
     assert bag(audited, "day(day)") == bag([20, 21, 29]), "the audit ends with the last settled day"
 
@@ -97,11 +97,11 @@ def test_reports_read_the_logs_whatever_request_tables_are_stored(spark, make_so
 
     expected = all_reports()
     assert len(expected) >= 9 and expected["sync_journal_requests_by_month"] == bag([(date(2024, 1, 1), "j", 4)])
-    backfill.load_request_days(spark, source, target, day=date(2024, 1, 10))
+    backfill.load_request_days(spark, source, target, as_of=AS_OF, day=date(2024, 1, 10))
     assert all_reports() == expected
     loaded = demand.frequent_requested_dois(spark, source, target, request_table=logs.BACKFILLED_REQUESTS)
     assert bag(loaded) == bag([("a", 1, 1)])
-    backfill.load_request_days(spark, source, target)
+    backfill.load_request_days(spark, source, target, as_of=AS_OF)
     assert all_reports() == expected
     stream_requests(spark, source, target, client_email="nobody@client.example")
     assert all_reports() == expected

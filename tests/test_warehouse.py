@@ -40,12 +40,12 @@ def test_a_stopped_load_is_finished_from_its_frozen_batch(spark, make_source, ta
     store = Store(spark, source, target)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(loads, "merge_history", lambda *_: 1 / 0)
-        loads.warehouse_ingest(spark, source, target)
+        loads.warehouse_ingest(spark, source, target, as_of=AS_OF)
     assert store.has(LIVE) and not store.has(HISTORY)
 
     make_source(pub=[pub_row("a", ago(days=1), title="changed meanwhile")], **stored)
     for _ in range(2):
-        live = loads.warehouse_ingest(spark, source, target)
+        live = loads.warehouse_ingest(spark, source, target, as_of=AS_OF)
     assert bag(live, "doi", "title") == bag([("a", "loaded"), ("b", None), (None, None)])
     assert bag(store.read(HISTORY), "record.title") == bag(["loaded", "old"])
     assert bag(store.read(QUARANTINE), "line") == bag(["[]"])
@@ -57,18 +57,18 @@ def test_a_stopped_load_is_finished_from_its_frozen_batch(spark, make_source, ta
 def test_a_strict_load_fails_before_any_table_changes(spark, make_source, target):
     source = make_source(pub=[pub_row("a", AS_OF, published_date="soon")])
     with pytest.raises(PySparkException, match="Bad cast to date: soon"):
-        loads.warehouse_ingest(spark, source, target, strict=True)
+        loads.warehouse_ingest(spark, source, target, as_of=AS_OF, strict=True)
     store = Store(spark, source, target)
     assert not any(map(store.has, (loads.STAGING, QUARANTINE, LIVE, HISTORY)))
 
 
 def test_a_strict_load_fails_whoever_staged_its_batch(spark, make_source, target):
     source = make_source(pub=[pub_row("a", AS_OF, is_oa="maybe")])
-    incremental_journal_counts(spark, source, target)
+    incremental_journal_counts(spark, source, target, as_of=AS_OF)
     with pytest.raises(PySparkException, match="Bad cast to boolean: maybe"):
-        loads.warehouse_ingest(spark, source, target, strict=True)
+        loads.warehouse_ingest(spark, source, target, as_of=AS_OF, strict=True)
     with pytest.raises(ValueError, match="staged with another look-back"):
-        loads.warehouse_ingest(spark, source, target, look_back_days=5)
+        loads.warehouse_ingest(spark, source, target, as_of=AS_OF, look_back_days=5)
     assert not any(map(Store(spark, source, target).has, (LIVE, HISTORY)))
 
 
@@ -83,7 +83,7 @@ def test_the_look_back_can_be_widened_and_the_list_limit_lifted(spark, make_sour
 def test_overlapping_loads_rewrite_only_the_days_they_touch(spark, make_source, target):
     source = make_source(pub=[pub_row("a", ago(days=1))], api_history=[version("a", ago(days=3)), version("b", None)])
     loads.warehouse_history_merge(spark, source, target, as_of=ago(days=1))
-    merged = loads.warehouse_history_merge(spark, source, target)
+    merged = loads.warehouse_history_merge(spark, source, target, as_of=AS_OF)
     assert bag(merged, "doi", "updated") == bag([("a", ago(days=1)), ("a", ago(days=3)), ("b", None)])
     days = [path.name for path in Path(target, HISTORY).glob("*/day=2*")]
     assert sorted(days) == ["day=2024-01-28", "day=2024-01-30", "day=2024-01-30"]
@@ -127,10 +127,10 @@ def test_dump_files_are_repaired_once_and_keep_their_times(spark, make_source, t
     line, folder = response("a", title='$\\alpha$ "q"'), tmp_path / "dumps"
     write_dump(folder, AS_OF, [line, " ", "no\rJSON"])
     write_text(folder / "2024-02-01T120000.25" / "part-0.txt", "{}\n")
-    repaired = dumps.repair_text_dump(spark, make_source(), target, dumps=folder)
+    repaired = dumps.repair_text_dump(spark, make_source(), target, as_of=AS_OF, dumps=folder)
     assert bag(repaired) == bag([(AS_OF, line), (AS_OF, "no\rJSON"), (datetime(2024, 2, 1, 12, 0, 0, 250000), "{}")])
     assert all(path.endswith(".gz") for path in repaired.inputFiles())
-    parsed = dumps.parse_articles(spark, make_source(), target, dumps=folder)
+    parsed = dumps.parse_articles(spark, make_source(), target, as_of=AS_OF, dumps=folder)
     assert bag(parsed, "title") == bag(['$\\alpha$ "q"', None])
     assert bag(Store(spark, make_source(), target).read("unparsed_lines"), "line") == bag(["no\rJSON"])
 
@@ -148,8 +148,8 @@ def test_the_greatest_document_wins_a_tie_in_either_case(spark, make_source, tar
     older = version("a", ago(days=1), oa_status="bronze", json_data="z")
     source = make_source(api_history=[*tied, older], request_logs=[log_row("2024-01-31 01:00:00", "a")])
     if stored:
-        loads.warehouse_history_merge(spark, source, target)
-    rebuilt = history.live_table_at_time(spark, source, target, instant=AS_OF)
+        loads.warehouse_history_merge(spark, source, target, as_of=AS_OF)
+    rebuilt = history.live_table_at_time(spark, source, target, as_of=AS_OF, instant=AS_OF)
     assert bag(rebuilt, "doi", "oa_status") == bag([("a", "green"), ("A", "hybrid")])
     assert bag(oa_status_at_request_time(spark, source, target), "oa_status") == bag(["hybrid"])
 
@@ -168,7 +168,7 @@ def test_the_backfill_counts_at_midnight_and_keeps_logged_times(spark, make_sour
     ]
     source = make_source(api_history=versions, api_live=[{"oa_status": "gold"}])
     log_articles_by_status(spark, source, target, as_of=ago(hours=5))
-    series = history.backfill_status_series(spark, source, target, first_day=date(2024, 1, 29))
+    series = history.backfill_status_series(spark, source, target, as_of=AS_OF, first_day=date(2024, 1, 29))
     rebuilt = [("closed", ago(days=2), 1), ("green", ago(days=1), 1), ("green", AS_OF, 1), ("null", AS_OF, 1)]
     assert bag(series) == bag(rebuilt)
     assert bag(Store(spark, source, target).read(history.STATUS_SERIES)) == bag([*rebuilt, ("gold", ago(hours=5), 1)])
