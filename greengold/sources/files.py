@@ -28,8 +28,8 @@ class Folder:
             return []
         # One string for all paths, since each call into the JVM takes longer than listing a file does.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        listed = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-        return sorted(path.rpartition("/")[2] for path in listed.split("\0"))
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def touch(self, name: str) -> None:
         """Create an empty file, which appears at once on every kind of storage."""
