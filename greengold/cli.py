@@ -13,23 +13,24 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from greengold.functions.times import utc
-from greengold.plans.feeds import changefiles, snapshots, verification
+from greengold.plans.feeds import changefiles, replay, snapshots, verification
 from greengold.plans.health import outcomes, queues, run, scrapes
 from greengold.plans.models import citations, forecast, predictions, publisher_discovery
 from greengold.plans.registries import archive, directory, issns
 from greengold.plans.reports import guards, journals, publishers, repositories, status
-from greengold.plans.usage import backfill, demand, logs
-from greengold.plans.warehouse import audits, dumps, history, loads
+from greengold.plans.reports import run as reports_run
+from greengold.plans.usage import backfill, clients, demand, logs
+from greengold.plans.warehouse import audits, dumps, history, loads, recovery
 from greengold.session import build_session
 from greengold.streaming import changes, health, requests
 
 # The modules that hold jobs, one line per domain, in the order of the help text.
 _DOMAINS = (
-    (loads, dumps, history, audits),
-    (snapshots, changefiles, verification),
-    (journals, status, publishers, repositories, guards),
+    (loads, recovery, dumps, history, audits),
+    (snapshots, changefiles, verification, replay),
+    (reports_run, journals, status, publishers, repositories, guards),
     (directory, archive, issns),
-    (logs, backfill, demand),
+    (logs, backfill, demand, clients),
     (run, scrapes, outcomes, queues),
     (citations, predictions, forecast, publisher_discovery),
     (changes, requests, health),

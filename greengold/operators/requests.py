@@ -32,7 +32,19 @@ def client_lines(lines: DataFrame, client_email: str = CLIENT_EMAIL, keep: Seque
     A line that is no request also keeps its file and text, in the struct ``rejected``.
     """
     line = F.col("line")
-    mine = lines.where(line.contains(_LOG_TAG) & line.contains(f'"email": "{client_email}"'))
+    return _parsed(lines.where(line.contains(_LOG_TAG) & line.contains(f'"email": "{client_email}"')), keep)
+
+
+def lines_by_client(lines: DataFrame, only: str | None = None) -> DataFrame:
+    """:func:`client_lines` for any client, or ``only`` one, with the distinct addresses of a line as ``clients``."""
+    clients = F.array_distinct(F.regexp_extract_all("line", F.lit('"email": (?="([^"]*+)")')))
+    if only is not None:
+        clients = F.array_intersect(clients, F.array(F.lit(only)))
+    signed = with_computed(lines.where(F.col("line").contains(_LOG_TAG)), "clients", clients)
+    return _parsed(signed.where("size(clients) > 0"), ("day", "clients"))
+
+
+def _parsed(mine: DataFrame, keep: Sequence[str]) -> DataFrame:
     time = f"try_cast(regexp_extract(line, r'{_TIME_AFTER_ID}') AS timestamp_ntz)"
     found = F.expr(f"struct({time} AS time, {_LAST_DOI} AS doi)")
     return with_computed(mine, "found", found).selectExpr(

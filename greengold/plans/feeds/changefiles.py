@@ -15,7 +15,7 @@ from greengold.operators.merge import upsert
 from greengold.schemas import TEXT, TIME, struct_of
 from greengold.sources.exports import Export
 from greengold.sources.sinks import append_metrics
-from greengold.sources.store import Store
+from greengold.sources.store import Commit, Store
 
 MARKS = "daily_export_dates"
 STAGING = "daily_export_staging"
@@ -31,9 +31,10 @@ _PREFIX = "changed_dois_with_versions"
 _STAGED = struct_of(id=TEXT, updated=TIME, last_changed_date=TIME, response_jsonb=TEXT)
 
 
-def changed_within(end: datetime, days: int) -> Column:
-    """Whether a row of ``pub`` last changed in the ``days`` up to ``end``, both ends included."""
-    return F.col("last_changed_date").between(before(end, days=days), at(end)) & was_computed()
+def changed_within(end: datetime, days: int | None) -> Column:
+    """Whether a row of ``pub`` last changed in the ``days`` up to ``end``, both ends included, or ever up to it."""
+    recent = F.lit(True) if days is None else F.col("last_changed_date") >= before(end, days=days)
+    return recent & (F.col("last_changed_date") <= at(end)) & was_computed()
 
 
 def not_yet_exported(pub: DataFrame, marks: DataFrame) -> DataFrame:
@@ -96,9 +97,20 @@ def daily_changefile_restart(
 
 def stage_daily_changes(store: Store, as_of: datetime, days: int = DAILY_LOOK_BACK_DAYS) -> None:
     """Freeze the changes to export, so that the file and the marks cover the very same rows."""
-    recent = store.read("pub").where(changed_within(as_of, days))
     with store.commit(as_of) as commit:
-        commit.replace(STAGING, not_yet_exported(recent, store.read(MARKS)).select(*_STAGED.names))
+        commit.replace(STAGING, changes_to_export(store, as_of, days))
+
+
+def changes_to_export(store: Store, as_of: datetime, days: int | None) -> DataFrame:
+    """The rows of ``pub`` that changed in the look-back and after their mark."""
+    recent = store.read("pub").where(changed_within(as_of, days))
+    return not_yet_exported(recent, store.read(MARKS)).select(*_STAGED.names)
+
+
+def advance_marks(store: Store, commit: Commit, exported: DataFrame) -> None:
+    """Move the marks of the :func:`changes_to_export` that have been published."""
+    moved = exported.selectExpr("id", "last_changed_date AS last_exported_update")
+    commit.replace(MARKS, upsert(store.read(MARKS), moved, ["id"]))
 
 
 def _daily_export(store: Store, output: str | None, as_of: datetime) -> Export:
@@ -112,9 +124,8 @@ def _finish_staged_run(store: Store, output: str | None) -> None:
         return
     staged = store.read(STAGING, _STAGED)
     _daily_export(store, output, run).publish(staged, "response_jsonb")
-    exported = staged.selectExpr("id", "last_changed_date AS last_exported_update")
     with store.commit(run) as commit:
-        commit.replace(MARKS, upsert(store.read(MARKS), exported, ["id"]))
+        advance_marks(store, commit, staged)
         commit.replace(STAGING, staged.limit(0))
 
 

@@ -1,4 +1,4 @@
-"""All health metrics in one run."""
+"""Runs of several health jobs: all metrics, and the upkeep of the queues."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time
+from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time, stamp
 from greengold.plans.feeds.changefiles import log_next_feed_size
 from greengold.plans.health import outcomes, queues, scrapes
 from greengold.plans.reports import status
@@ -66,3 +66,29 @@ def health_metrics_run(
     no_rows = spark.tvf.explode(F.lit(list(stored))).selectExpr("col AS job", "0 AS rows")
     counted = reduce(DataFrame.union, (rows.selectExpr(f"'{job}'", "1") for job, rows in stored.items()), no_rows)
     return counted.groupBy("job").agg(at(as_of).alias("time"), F.expr("sum(rows) AS num_rows"))
+
+
+@needs_run_time
+def queue_upkeep_run(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = TRIAL_AS_OF
+) -> DataFrame:
+    """Release stale claims and then those of paused workers, and show what each stage does to the volatility.
+
+    Each stage stores the queues that the next one starts from. A restart skips the stages that are done.
+    """
+    store = Store(spark, source, target)
+    steps = {"unstuck": queues.is_stuck(as_of), "maintained": queues.is_void_in_maintenance(as_of)}
+    stages = {"before": queues.queues_after_releases(store, before_run=f"unstuck-{stamp(as_of)}")}
+    for name, condition in steps.items():
+        run = f"{name}-{stamp(as_of)}"
+        if not store.has(queues.UPDATED_QUEUES, run):
+            queues.update_queues(store, condition, run)
+        stages[name] = store.read_run(queues.UPDATED_QUEUES, run)
+
+    def figures(name: str, stored: DataFrame) -> DataFrame:
+        spans = F.explode(F.lit(list(outcomes.VOLATILITY_HOURS)).cast("array<bigint>")).alias("interval_hours")
+        claims = stored.selectExpr("count(started) AS claimed", "count_if(released) AS released").select(spans, "*")
+        both = claims.join(outcomes.volatility(store.read("pub"), stored, as_of), "interval_hours")
+        return both.select(F.lit(name).alias("stage"), "*")
+
+    return reduce(DataFrame.union, (figures(name, stored) for name, stored in stages.items()))

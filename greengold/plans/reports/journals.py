@@ -16,7 +16,7 @@ from greengold.plans.warehouse.loads import LOOK_BACK_DAYS, daily_batch
 from greengold.plans.warehouse.tables import ARTICLE_KEY, LIVE
 from greengold.sources.scratch import stage
 from greengold.sources.sinks import guarded_replace, replace_table, stored_or_empty
-from greengold.sources.store import Store
+from greengold.sources.store import Run, Store
 
 COUNTS = "dois_by_journal_year_status"
 COUNT_CHANGES = "dois_by_journal_year_status_changes"
@@ -65,8 +65,12 @@ def sync_dois_by_journal_year_status(
 ) -> DataFrame:
     """Count articles per journal, year and status, and store the counts together with their open shares."""
     store = Store(spark, source, target)
-    counts = journal_counts(store.read(LIVE), as_of)
-    with store.commit(as_of) as commit:
+    return store_counts(store, journal_counts(store.read(LIVE), as_of), as_of, min_rows)
+
+
+def store_counts(store: Store, counts: DataFrame, run: Run, min_rows: int) -> DataFrame:
+    """Bring the stored counts and their open shares in line with ``counts``, both or neither."""
+    with store.commit(run) as commit:
         guarded_replace(commit, COUNTS, sync(stored_or_empty(store, COUNTS, counts), counts, COUNT_KEY), min_rows)
         stored = commit.read(COUNTS)
         commit.replace(RATES, oa_rates(stored))

@@ -14,6 +14,7 @@ from greengold.schemas import ARTICLE_COLUMNS
 from greengold.sources.sinks import append_metrics, replace_table, upsert_table
 from greengold.sources.store import Store
 
+REBUILT = "api_live_rebuilt"
 STATUS_SERIES = "articles_by_status"
 
 # The fields whose changes the weekly statistics count, by the name of their counter.
@@ -77,7 +78,7 @@ def live_table_at_time(
     """
     store = Store(spark, source, target)
     articles = articles_at(read_versions(store), instant or datetime(as_of.year, 1, 1))
-    return replace_table(store, "api_live_rebuilt", articles, as_of).selectExpr(
+    return replace_table(store, REBUILT, articles, as_of).selectExpr(
         "doi",
         "updated",
         "is_oa",
