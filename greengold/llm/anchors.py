@@ -15,10 +15,11 @@ from greengold.llm.tasks import Batches
 
 # Rows between a group of documents and a bucket of anchors. ``entries`` packs an array of ``_ENTRY``.
 ANCHOR_LISTS = pa.schema([("group", pa.int64()), ("bucket", pa.int64()), ("entries", pa.binary())])
-_ENTRY = np.dtype([("hash", "<u4"), ("votes", "<u2")])
+_ENTRY = np.dtype([("hash", "<u4"), ("votes", "u1")])
 # A shard votes once for each of its anchors, and once more for every so many times that it has it.
 _REPEATS_PER_VOTE = 64
-_MAX_VOTES = 2**16 - 1
+# The most votes that an entry can carry. In an answer it marks a hot anchor.
+HOT = 255
 _MAX_PENDING = 2**20
 
 
@@ -35,7 +36,7 @@ def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 def window_anchors(data: np.ndarray, length: int) -> np.ndarray:
     """The anchor of each window of ``length`` bytes. It covers over half of them, to be rare in unrelated text."""
-    covered = length * 5 // 8 + 1
+    covered = length // 2 + 1
     least, reach = substring_hashes(data, covered), 1
     while step := min(reach, length - covered + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -65,7 +66,7 @@ def votes(group: int, codes_by_shard: Iterable[np.ndarray]) -> pa.RecordBatch:
 
 
 def shared_anchors(batches: Batches, hot_votes: int) -> Iterator[pa.RecordBatch]:
-    """Tell each group which of its anchors in one bucket got several votes, and how many, up to ``hot_votes``.
+    """Tell each group which of its anchors in one bucket got several votes, and which got ``hot_votes``.
 
     Nothing more is to be learnt about an anchor that has reached ``hot_votes``. So its groups are answered early,
     and an anchor that is in all of them takes up no more memory than others.
@@ -75,33 +76,33 @@ def shared_anchors(batches: Batches, hot_votes: int) -> Iterator[pa.RecordBatch]
         pending.append(unpack(batch))
         added += pending[-1].shape[1]
         if added > _MAX_PENDING:
-            entries, totals = _tally(pending, hot_votes)
-            hot = totals == hot_votes
-            yield _answers(entries[:, hot], totals[hot])
+            entries, totals = _tally(pending)
+            hot = totals >= hot_votes
+            yield _answers(entries[:, hot], hot[hot])
             codes = np.unique(entries[1, hot])
             reminders = np.stack([np.full_like(codes, -1), codes, np.full_like(codes, hot_votes)])
             pending, added = [entries[:, ~hot], reminders], 0
-    entries, totals = _tally(pending, hot_votes)
-    yield _answers(entries[:, totals > 1], totals[totals > 1])
+    entries, totals = _tally(pending)
+    yield _answers(entries[:, totals > 1], totals[totals > 1] >= hot_votes)
 
 
-def _tally(pending: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
+def _tally(pending: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     entries = np.concatenate(pending, axis=1)
     by_hash = np.sort(entries[1] << 32 | np.arange(entries.shape[1]))
     order, starts = by_hash & 0xFFFFFFFF, run_starts(by_hash >> 32)
     totals = np.empty(len(order), np.int64)
     totals[order] = np.repeat(np.add.reduceat(entries[2, order], starts), np.diff(starts, append=len(order)))
-    return entries, np.minimum(totals, most)
+    return entries, totals
 
 
-def _answers(entries: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
-    return _pack(np.stack([*entries[:2], totals])[:, entries[0] >= 0])
+def _answers(entries: np.ndarray, is_hot: np.ndarray) -> pa.RecordBatch:
+    return _pack(np.stack([*entries[:2], is_hot * HOT])[:, entries[0] >= 0])
 
 
 def _pack(entries: np.ndarray) -> pa.RecordBatch:
     groups, codes, counts = entries
     packed = np.empty(len(codes), _ENTRY)
-    packed["hash"], packed["votes"] = codes, np.minimum(counts, _MAX_VOTES)
+    packed["hash"], packed["votes"] = codes, np.minimum(counts, HOT)
     starts = run_starts(groups << 32 | codes >> 32)
     lists = binary_column(packed, np.append(starts, len(codes)))
     return pa.record_batch([groups[starts], codes[starts] >> 32, lists], ANCHOR_LISTS)

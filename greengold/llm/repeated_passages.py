@@ -7,7 +7,7 @@ smaller id. Documents are dealt into groups of a few megabytes, and a group's te
 2. Each shard builds its suffix array, where equal windows are neighbours with a long common prefix. That settles
    repeats within the shard. One copy of each window with a shared anchor goes, as part of a passage, to the
    anchor's bucket. Comparing every shard with every other would take quadratic time instead.
-3. A bucket puts its passages' windows into suffix order, shard by shard, and merges these sorted runs by binary
+3. A bucket puts the windows that arrive back into suffix order, a run at a time, and merges the runs by binary
    search. Wherever equal windows meet, that of the later document is a repeat.
 4. The repeats return to their groups, which cut them out.
 
@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from greengold.llm.anchors import (
     ANCHOR_LISTS,
+    HOT,
     codes_of,
     shared_anchors,
     substring_hashes,
@@ -51,7 +52,7 @@ from greengold.llm.tasks import BATCH_BYTES, Batches, map_groups, text_or_empty
 _PASSAGE = np.dtype([("start", "<u4"), ("count", "<u4"), ("doc_id", "<i8")])
 _VERDICT = np.dtype([("start", "<u4"), ("count", "<u4"), ("back", "<u4")])
 
-# ``spans`` packs passages, or verdicts on their way through if ``text`` is null.
+# ``spans`` packs passages and ``text`` their compressed bytes. Without text, it packs verdicts on their way through.
 _EXPORTS = pa.schema([("group", pa.int64()), ("bucket", pa.int64()), ("spans", pa.binary()), ("text", pa.binary())])
 _VERDICTS = pa.schema([("group", pa.int64()), ("spans", pa.binary())])
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -64,9 +65,9 @@ def remove_repeated_passages(
     documents: DataFrame,
     *,
     length: int = 50,
-    shard_bytes: int = 2**18,
+    shard_bytes: int = 2**16,
     group_bytes: int = 4 * 2**20,
-    hot_votes: int = 2**13,
+    hot_votes: int = 2**14,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -82,13 +83,13 @@ def remove_repeated_passages(
     The other options only shape the work. An anchor with ``hot_votes`` might overfill its bucket, so its windows
     are dealt over all buckets one by one.
     """
-    if not 2 < 2 * length <= shard_bytes <= MAX_BYTES or not 2 <= hot_votes < 2**16:
-        raise ValueError(f"Need 2 < 2 * length <= shard_bytes <= {MAX_BYTES}, and 2 <= hot_votes < 65536")
+    if not 2 < 2 * length <= shard_bytes <= MAX_BYTES or hot_votes < 2:
+        raise ValueError(f"Need 2 < 2 * length <= shard_bytes <= {MAX_BYTES}, and hot_votes >= 2")
     text = text_or_empty(text_column).cast("binary").alias("text")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text)
     size = texts.agg(F.expr("sum(length(text) + 32)")).first()[0] or 1
     count = math.ceil(size / group_bytes)
-    steps = _Steps(length, shard_bytes, 2 * count, hot_votes)
+    steps = _Steps(length, shard_bytes, 2 * count)
     groups = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
 
     def with_documents(rows: DataFrame, step, schema: pa.Schema) -> DataFrame:
@@ -131,7 +132,6 @@ class _Steps:
     length: int
     shard_bytes: int
     buckets: int
-    hot_votes: int
 
     def _group(self, rows: pa.Table) -> tuple[int, pa.ChunkedArray, _Texts]:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -154,7 +154,7 @@ class _Steps:
     def index(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         group, _, texts = self._group(rows)
         _, codes, counts = unpack(shared)
-        shared_codes, hot_codes = np.sort(codes), np.sort(codes[counts >= self.hot_votes])
+        shared_codes, hot_codes = np.sort(codes), np.sort(codes[counts == HOT])
         verdicts, passages = [np.empty(0, _VERDICT)], [np.empty((3, 0), np.int64)]
         for start, data, opens in self._shards(texts):
             copies, backs = self._copies(texts, start, data, opens)
@@ -164,7 +164,7 @@ class _Steps:
             passages.append(np.stack(_runs(start + positions, buckets)))
         settled = [[group], [group], [np.concatenate(verdicts).tobytes()], [None]]
         exports = self._exports(group, texts, *np.concatenate(passages, axis=1))
-        return pa.Table.from_batches([pa.record_batch(settled, _EXPORTS), *exports])
+        return pa.Table.from_batches([pa.record_batch(settled, _EXPORTS), exports])
 
     def _copies(self, texts: _Texts, start: int, data: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows of a shard that equal an earlier one, and how far back that is if it has the same id."""
@@ -195,27 +195,28 @@ class _Steps:
 
     def _exports(
         self, group: int, texts: _Texts, starts: np.ndarray, counts: np.ndarray, buckets: np.ndarray
-    ) -> Batches:
+    ) -> pa.RecordBatch:
         order = np.argsort(buckets, kind="stable")
         starts, counts, buckets = starts[order], counts[order], buckets[order]
         passages = np.rec.fromarrays([starts, counts, texts.doc_ids[texts.rows_at(starts)]], _PASSAGE)
         sizes = counts + self.length - 1
-        for part in slices_of(sizes, self.shard_bytes):
-            heads = run_starts(buckets[part])
-            cuts = np.append(heads, len(sizes[part]))
-            text = binary_column(texts.data[ranges(starts[part], sizes[part])], bounds_of(sizes[part])[cuts])
-            columns = [np.full(len(heads), group), buckets[part][heads], binary_column(passages[part], cuts), text]
-            yield pa.record_batch(columns, _EXPORTS)
+        heads = run_starts(buckets)
+        cuts, codec = np.append(heads, len(buckets)), pa.Codec("zstd", 1)
+        own_bytes = (texts.data.take(ranges(starts[own], sizes[own])) for own in map(slice, cuts, cuts[1:]))
+        text = [codec.compress(own, asbytes=True) for own in own_bytes]
+        columns = [np.full(len(heads), group), buckets[heads], binary_column(passages, cuts), text]
+        return pa.record_batch(columns, _EXPORTS)
 
     def merge(self, batches: Batches) -> Batches:
         """The verdicts for one bucket. Only windows that are no repeat so far are kept, so copies cost no memory."""
-        merged = _Run(np.empty(0, f"S{self.length}"), np.empty(0, np.int64), np.empty(0, np.int64))
+        merged = _Run(*(np.empty(0, kind) for kind in (f"S{self.length}", bool, np.int64, np.int64)))
         for batch in batches:
             yield batch.filter(batch["text"].is_null()).select(_VERDICTS.names)
             texts, addresses, repeats = self._distinct_passages(batch.drop_null())
-            found = [repeats]
-            for start, data, opens in self._shards(texts):
-                merged, repeats = merged.merge(self._sorted_run(texts, addresses, start, data, opens))
+            found, positions = [repeats], np.flatnonzero(texts.opens_window)
+            for start in range(0, len(positions), self.shard_bytes):
+                run = self._sorted_run(texts, addresses, positions[start : start + self.shard_bytes])
+                merged, repeats = merged.merge(run)
                 found.append(repeats)
             yield _verdicts_by_group(np.concatenate(found))
 
@@ -229,7 +230,9 @@ class _Steps:
         counts, doc_ids = passages["count"].astype(np.int64), passages["doc_id"]
         groups = np.repeat(batch["group"].to_numpy(), np.diff(bounds) // _PASSAGE.itemsize)
         addresses = groups << 32 | passages["start"]
-        texts = binary_column(byte_view(batch["text"])[0], bounds_of(counts + self.length - 1))
+        cuts = bounds_of(counts + self.length - 1)
+        data = pa.Codec("zstd").decompress(byte_view(batch["text"])[0], cuts[-1])
+        texts = binary_column(np.frombuffer(data, np.uint8), cuts)
         numbers = texts.dictionary_encode().indices.to_numpy()
         least = np.full(len(numbers), np.iinfo(np.int64).max)
         np.minimum.at(least, numbers, doc_ids)
@@ -237,14 +240,12 @@ class _Steps:
         distinct = _Texts.of(texts.filter(first), pa.array(doc_ids[first]), self.length)
         return distinct, addresses[first], ranges(addresses[~first], counts[~first])
 
-    def _sorted_run(
-        self, texts: _Texts, addresses: np.ndarray, start: int, data: np.ndarray, opens: np.ndarray
-    ) -> "_Run":
-        order = suffix_array(data)
-        order = order[opens[order]]
-        windows = np.ndarray(len(data) - self.length + 1, f"S{self.length}", data, strides=(1,))[order]
-        rows = texts.rows_at(start + order)
-        return _Run(windows, texts.doc_ids[rows], addresses[rows] + start + order - texts.bounds[rows])
+    def _sorted_run(self, texts: _Texts, addresses: np.ndarray, positions: np.ndarray) -> "_Run":
+        rows = texts.rows_at(positions)
+        windows = np.ndarray(len(texts.data) - self.length + 1, f"S{self.length}", texts.data, strides=(1,))[positions]
+        order = np.argsort(windows)
+        windows, own = windows.take(order), addresses[rows] + positions - texts.bounds[rows]
+        return _Run(windows, np.append(windows[:-1] == windows[1:], False), texts.doc_ids[rows[order]], own[order])
 
     def cut(self, rows: pa.Table, found: pa.Table) -> pa.Table:
         _, doc_ids, texts = self._group(rows)
@@ -271,21 +272,26 @@ class _Steps:
 
 @dataclass
 class _Run:
-    """Windows in sorted order, each with its document's id and its address."""
+    """Windows in sorted order, each with whether the next one equals it, its document's id and its address."""
 
     windows: np.ndarray
+    equals_next: np.ndarray
     doc_ids: np.ndarray
     addresses: np.ndarray
 
     def merge(self, other: "_Run") -> tuple["_Run", np.ndarray]:
         """Place ``other``'s windows among these by binary search. Returns those that stay, and the repeats."""
-        places = np.searchsorted(self.windows, other.windows)
-        windows = np.insert(self.windows, places, other.windows)
-        doc_ids = np.insert(self.doc_ids, places, other.doc_ids)
-        addresses = np.insert(self.addresses, places, other.addresses)
-        heads = run_starts(windows)
-        first = doc_ids == np.repeat(np.minimum.reduceat(doc_ids, heads), np.diff(heads, append=len(windows)))
-        return _Run(windows[first], doc_ids[first], addresses[first]), addresses[~first]
+        size, places = len(self.windows), np.searchsorted(self.windows, other.windows)
+        is_known = size > 0 and self.windows.take(places, mode="clip") == other.windows
+        order = np.insert(np.arange(size), places, size + np.arange(len(places)))
+        equals_next = np.concatenate([self.equals_next, other.equals_next | is_known])[order]
+        doc_ids = np.concatenate([self.doc_ids, other.doc_ids])[order]
+        addresses = np.concatenate([self.addresses, other.addresses])[order]
+        numbers = bounds_of(~equals_next)[:-1]
+        first = doc_ids == np.minimum.reduceat(doc_ids, run_starts(numbers))[numbers]
+        windows = np.concatenate([self.windows, other.windows]).take(order[first])
+        equals_next = np.diff(numbers[first], append=-1) == 0
+        return _Run(windows, equals_next, doc_ids[first], addresses[first]), addresses[~first]
 
 
 def _among(codes: np.ndarray, ordered: np.ndarray) -> np.ndarray:

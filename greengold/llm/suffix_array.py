@@ -6,7 +6,7 @@ from greengold.llm.arrays import words_at
 
 # A suffix's group, its sort key and its position have to fit into one 64-bit number together.
 MAX_BYTES = 2**21 - 1
-_LANE_BYTES = 32
+_LANE_BYTES = 8
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -58,7 +58,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     Going through the text, a suffix shares at most one byte less than the previous one did, so comparing resumes
     there. The text is walked in many short lanes at once, and compared eight bytes at a time.
     """
-    size, words = len(data), words_at(data, limit + 8)
+    size, words = len(data), words_at(data, limit + 8).copy()
     before = np.full(size, size)
     before[order[1:]] = order[:-1]
     shared_at, shared = np.empty(size, np.int32), np.zeros(-(-size // _LANE_BYTES), np.int64)
@@ -66,7 +66,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         here, there = np.arange(step, size, _LANE_BYTES), before[step::_LANE_BYTES].copy()
         shared = np.maximum(shared[: len(here)] - 1, 0)
         most = np.minimum(size - np.maximum(here, there), limit)
-        equal = _equal_bytes(words[here + shared], words[there + shared])
+        equal = _equal_bytes(words.take(here + shared), words.take(there + shared))
         shared += equal
         lanes = np.flatnonzero((equal == 8) & (shared < most))
         while len(lanes):
