@@ -34,7 +34,8 @@ def test_volatility_sees_released_claims_on_request(spark, make_source, target):
     source = make_source(work_queues=[work])
     queues.unstick_queues(spark, source, target, as_of=AS_OF)
     assert bag(outcomes.log_volatility(spark, source, target, as_of=ago(hours=1)), "updated") == bag([0, 0])
-    assert bag(outcomes.log_volatility(spark, source, target, as_of=AS_OF, after_releases=True), "updated") == bag([0, 1])
+    released = outcomes.log_volatility(spark, source, target, as_of=AS_OF, after_releases=True)
+    assert bag(released, "updated") == bag([0, 1])
 
 
 def test_a_stale_claim_is_released_once(spark, make_source, target):

@@ -69,7 +69,8 @@ def test_odd_links_are_scored_once_and_examples_not_at_all(spark, make_source):
 
 def test_scores_ignore_held_out_outcomes_and_a_saved_model_repeats_them(spark, data_dir, make_source, target):
     def scores(links, *store, **options):
-        return dict(predict_pdf_validity(spark, make_source(pdf_url=links), *store, as_of=AS_OF, **options).drop("is_pdf").collect())
+        scored = predict_pdf_validity(spark, make_source(pdf_url=links), *store, as_of=AS_OF, **options)
+        return dict(scored.drop("is_pdf").collect())
 
     links = pq.read_table(data_dir / "sf0.01" / "pdf_url.parquet").to_pylist()
     first = scores(links, target)

@@ -78,7 +78,8 @@ def test_unreadable_search_pages_are_reported(spark, make_source, target, caplog
     ]
     broken = ['{"error": "busy"}', '{"esearchresult": {"idlist": "7"}}', "<html>", None]
     source = make_source(saved_downloads=downloads("pmc_search", *pages, *broken))
-    assert bag(archive.load_pmc_published_versions(spark, source, target, as_of=AS_OF)) == bag(["pmc7", "pmc7", "pmc 9", "pmc1.50"])
+    loaded = archive.load_pmc_published_versions(spark, source, target, as_of=AS_OF)
+    assert bag(loaded) == bag(["pmc7", "pmc7", "pmc 9", "pmc1.50"])
     assert bag(Store(spark, source, target).read(archive.UNREADABLE_PAGES), "body") == bag(broken)
     assert "4 search pages" in caplog.text
 
@@ -89,8 +90,10 @@ def test_known_ids_keep_their_publication_dates(spark, make_source, target):
         return {"endpoint_id": endpoint, "pmh_id": pmh_id, "record_timestamp": datetime(year, 1, 1)}
 
     ids = downloads("pmc_ids", "PMCID,Release Date\nPMC1,live\nPMC2,live\nPMC2,live\nPMC3,2025-01-01\n")
-    archive.load_pmc_published_dates(spark, make_source(saved_downloads=ids, page_new=[record(1, 2020)]), target, as_of=AS_OF)
+    source = make_source(saved_downloads=ids, page_new=[record(1, 2020)])
+    archive.load_pmc_published_dates(spark, source, target, as_of=AS_OF)
     later = [record(1, 2023), record(2, 2023), record(2, 2021, "elsewhere"), record(3, 2023)]
     for _ in range(2):
-        dates = archive.load_pmc_published_dates(spark, make_source(saved_downloads=ids, page_new=later), target, as_of=AS_OF)
+        source = make_source(saved_downloads=ids, page_new=later)
+        dates = archive.load_pmc_published_dates(spark, source, target, as_of=AS_OF)
     assert bag(dates, "pmcid", "year(published_date)", "run_no") == bag([("pmc1", 2020, 1)] + [("pmc2", 2023, 2)] * 2)

@@ -23,7 +23,8 @@ def test_counts_and_rates_change_together_or_not_at_all(spark, make_source, targ
         journals.sync_dois_by_journal_year_status(spark, source, target, as_of=AS_OF, min_rows=2)
     assert bag(store.read(journals.COUNTS)) == bag([("j", "2020", "gold", 2), ("j", "2020", "closed", 1)])
     assert bag(store.read(journals.RATES)) == bag([("j", "2020", 3, 2, 2 / 3)])
-    assert bag(journals.sync_dois_by_journal_year_status(spark, source, target, as_of=AS_OF)) == bag([("k", "2020", "gold", 1)])
+    synced = journals.sync_dois_by_journal_year_status(spark, source, target, as_of=AS_OF)
+    assert bag(synced) == bag([("k", "2020", "gold", 1)])
     assert bag(store.read(journals.RATES)) == bag([("k", "2020", 1, 1, 1.0)])
 
 

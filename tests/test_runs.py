@@ -60,7 +60,8 @@ def test_a_stopped_recovery_moves_no_mark_and_is_finished_from_its_frozen_rows(s
 
 
 def test_repeating_the_queue_upkeep_reports_the_same_stages(spark, make_source, target):
-    work = [{"queue_name": "pub_queue", "id": "a", "started": ago(hours=age), "finished": ago(days=1)} for age in (1, 9)]
+    done = {"queue_name": "pub_queue", "id": "a", "finished": ago(days=1)}
+    work = [done | {"started": ago(hours=age)} for age in (1, 9)]
     for _ in range(2):
         stages = queue_upkeep_run(spark, make_source(work_queues=work), target, as_of=AS_OF)
         figures = bag(stages.where("interval_hours = 48"), "stage", "claimed", "released", "updated")
