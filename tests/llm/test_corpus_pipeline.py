@@ -33,7 +33,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
         dropped.append(before - bag(docs, "doc_id"))
         assert docs.dtypes == columns
     assert dropped == [bag([100, 101]), bag([102, 1]), bag([103]), bag([])]
-    assert bag(docs, "score", "row", "contaminated", "pii_spans", "n_chars = length(text)") == {(*["mine"] * 4, True): 41}
+    assert bag(docs, "score", "row", "contaminated", "pii_spans") == {("mine",) * 4: 41}
+    assert docs.where("n_chars != length(text)").isEmpty()
     texts = dict(docs.select("doc_id", "text").collect())
     assert [texts[doc_id] for doc_id in clean] == [text for _, text, _ in rows[:40]] and CARD not in texts[None]
 

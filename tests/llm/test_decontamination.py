@@ -64,9 +64,8 @@ def test_a_twentieth_is_enough_and_no_window_spans_two_documents(spark, draw):
     texts = [item + ["x"] * 247, item + ["x"] * 248, item[:6], item[6:]]
     documents = table(spark, [(number, " ".join(text)) for number, text in enumerate(texts)]).coalesce(1).sort("doc_id")
     found = find_contamination(documents, table(spark, [(1, " ".join(item))], ITEMS)).collect()
-    assert [(row.hit_spans, row.contaminated) for row in found] == [([(0, 13)], True), ([(0, 13)], False)] + 2 * [
-        ([], False)
-    ]
+    assert [row.hit_spans for row in found] == [[(0, 13)], [(0, 13)], [], []]
+    assert [row.contaminated for row in found] == [True, False, False, False]
 
 
 def test_empty_sides_and_clashing_columns(spark):

@@ -24,7 +24,7 @@ def model(spark, sample):
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    network, lanes, labels = ByteGru(3, 4, draw, np.float64), draw.integers(3, size=(6, 5)), draw.integers(3, size=(6, 5))
+    network, (lanes, labels) = ByteGru(3, 4, draw, np.float64), draw.integers(3, size=(2, 6, 5))
     lanes[4:, 0] = PAD
     _, gradients = network.gradients(lanes, labels)
     for name, weights in network.weights.items():
