@@ -6,10 +6,10 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time, next_midnight, on, utc
+from greengold.functions.times import TRIAL_AS_OF, at, needs_run_time, next_midnight, on
 from greengold.operators.joins import with_keys
 from greengold.operators.timeline import periods
-from greengold.plans.warehouse.tables import VERSION_KEY, read_history
+from greengold.plans.warehouse.tables import VERSION_KEY, known_by, newer_than, read_history
 from greengold.schemas import ARTICLE_COLUMNS
 from greengold.sources.sinks import append_metrics, replace_table, upsert_table
 from greengold.sources.store import Store
@@ -34,21 +34,13 @@ _WATCHED_FIELDS = {
 
 
 def read_versions(store: Store) -> DataFrame:
-    """``doi, updated, day, record, rank`` for the history rows with a complete key.
+    """``doi, updated, period, record, rank`` for the history rows with a complete key.
 
     A DOI's row of highest ``rank`` is its latest, and among rows of one time, that with the greatest source
-    document. Filters on ``day`` skip whole partitions.
+    document.
     """
-    versions = read_history(store).where("doi IS NOT NULL AND day IS NOT NULL")
-    return versions.selectExpr(*VERSION_KEY, "day", "record", "struct(updated, tie_rank) AS rank")
-
-
-def _known_by(moment: datetime) -> Column:
-    return (F.col("day") <= on(utc(moment).date())) & (F.col("updated") <= at(moment))
-
-
-def _newer_than(moment: datetime) -> Column:
-    return (F.col("day") >= on(utc(moment).date())) & (F.col("updated") > at(moment))
+    versions = read_history(store).where("doi IS NOT NULL AND period != 0")
+    return versions.selectExpr(*VERSION_KEY, "period", "record", "struct(updated, tie_rank) AS rank")
 
 
 def latest(column: str, condition: str = "true") -> Column:
@@ -59,7 +51,7 @@ def latest(column: str, condition: str = "true") -> Column:
 def articles_at(versions: DataFrame, instant: datetime, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
     """The given article columns of each DOI's latest version at or before ``instant``."""
     fields = ", ".join(name if name in VERSION_KEY else f"record.{name}" for name in columns)
-    known = versions.where(_known_by(instant)).selectExpr("doi", "rank", f"struct({fields}) AS article")
+    known = versions.where(known_by(instant)).selectExpr("doi", "rank", f"struct({fields}) AS article")
     return known.groupBy("doi").agg(latest("article").alias("article")).select("article.*")
 
 
@@ -93,7 +85,7 @@ def live_table_at_time(
 
 def change_stats(versions: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """One row that counts the DOIs with a version in the last ``days``, and how they differ from before."""
-    known = versions.where(_known_by(as_of)).withColumn("is_recent", _newer_than(as_of - timedelta(days=days)))
+    known = versions.where(known_by(as_of)).withColumn("is_recent", newer_than(as_of - timedelta(days=days)))
     watched = ", ".join(f"record.{field} AS {name}" for name, field in _WATCHED_FIELDS.items())
     states = known.selectExpr("doi", "rank", f"struct(is_recent, record.is_oa <=> true AS is_oa, {watched}) AS state")
     changed = with_keys(states, known.where("is_recent"), ["doi"])
@@ -134,7 +126,7 @@ def daily_status_counts(versions: DataFrame, first_day: date, last_day: date) ->
     Articles are not multiplied by days. Each change of status adds one to a count and takes one from
     another, and only the daily totals of those are accumulated. Both windows hold one row per day at most.
     """
-    known = versions.where(_known_by(datetime.combine(last_day, time())))
+    known = versions.where(known_by(datetime.combine(last_day, time())))
     statuses = known.selectExpr(*VERSION_KEY, "rank", "coalesce(record.oa_status, 'null') AS status")
     daily = statuses.groupBy("doi", F.greatest(next_midnight("updated"), on(first_day)).alias("day"))
     moves = (

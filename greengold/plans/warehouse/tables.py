@@ -1,11 +1,12 @@
 """How a batch of articles changes the live table and the history table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greengold.functions.times import on_days_of
+from greengold.functions.times import at, utc
 from greengold.operators.articles import history_records
 from greengold.operators.joins import lookup_measured, without_keys
 from greengold.operators.merge import replace_keys
@@ -20,9 +21,11 @@ QUARANTINE = "quarantined_responses"
 ARTICLE_KEY = ("doi",)
 VERSION_KEY = ("doi", "updated")
 
-# The stored history is partitioned by the day of a version, and has its ties settled; see with_tie_rank.
-_STORED_HISTORY = struct_of(*TABLES[HISTORY], tie_rank=INT, day=DATE)
-_DAY = "date(updated) AS day"
+# The stored history has its ties settled, and is partitioned by the ``period`` of a version: its day as yyyyMMdd.
+_STORED_HISTORY = struct_of(*TABLES[HISTORY], tie_rank=INT, period=INT)
+# A past month with fewer versions than this is not worth thirty files, and is one period, yyyyMM00.
+SMALL_MONTH_ROWS = 10_000
+_MONTH = "year(updated) * 10000 + month(updated) * 100"
 
 
 def merge_live(store: Store, commit: Commit, batch: DataFrame) -> None:
@@ -33,22 +36,54 @@ def merge_live(store: Store, commit: Commit, batch: DataFrame) -> None:
 def merge_history(store: Store, commit: Commit, batch: DataFrame) -> None:
     """Add the articles of ``batch`` as versions, in place of stored ones with the same DOI and time.
 
-    Only the days that the batch touches are read and written again. The first merge takes over the whole
+    Only the periods that the batch touches are read and written again. The first merge takes over the whole
     history from the source.
     """
-    versions = history_records(batch).selectExpr("*", _DAY)
+    versions = history_records(batch)
     if store.has(HISTORY):
-        stored = store.read(HISTORY, _STORED_HISTORY).where(on_days_of(versions, "day")).drop("tie_rank")
+        period = _period(int(name) for name in store.partitions(HISTORY) if name.endswith("00"))
+        touched = versions.agg(F.collect_set(period)).collect()[0][0]
+        stored = store.read(HISTORY, _STORED_HISTORY).where(F.col("period").isin(touched)).select(*versions.columns)
     else:
-        stored = store.read(HISTORY).selectExpr("*", _DAY)
-    commit.replace_partitions(HISTORY, with_tie_rank(replace_keys(stored, versions, VERSION_KEY)), "day")
+        stored = store.read(HISTORY)
+        period = _period(_small_past_months(stored, versions))
+    merged = with_tie_rank(replace_keys(stored, versions, VERSION_KEY))
+    commit.replace_partitions(HISTORY, merged.withColumn("period", period), "period")
+
+
+def _period(whole_months: Iterable[int] = ()) -> Column:
+    """A version's period. That of versions without a time is 0."""
+    month = F.expr(_MONTH)
+    return F.coalesce(F.when(month.isin(*whole_months), month), month + F.day("updated"), F.lit(0))
+
+
+def _small_past_months(stored: DataFrame, versions: DataFrame) -> list[int]:
+    """The small months of ``stored`` that precede the month in which most new ``versions`` fall."""
+    current = versions.selectExpr(f"mode({_MONTH}, true)").scalar()
+    sizes = stored.groupBy(F.expr(f"{_MONTH} AS month")).count().where(F.col("count") < SMALL_MONTH_ROWS)
+    return [row.month for row in sizes.where(~(F.col("month") >= current).eqNullSafe(True)).dropna().collect()]
 
 
 def read_history(store: Store) -> DataFrame:
-    """The history with ``day`` and ``tie_rank``. Until a load has stored it, its ties are settled on the spot."""
+    """The history with ``period`` and ``tie_rank``. Until a load has stored it, its ties are settled on the spot."""
     if store.has(HISTORY):
         return store.read(HISTORY, _STORED_HISTORY)
-    return with_tie_rank(store.read(HISTORY).selectExpr("*", _DAY))
+    return with_tie_rank(store.read(HISTORY)).withColumn("period", _period())
+
+
+def known_by(moment: datetime) -> Column:
+    """Whether a row of :func:`read_history` is from ``moment`` or before, put so that a scan skips later periods."""
+    return (F.col("period") <= _day_number(moment)) & (F.col("updated") <= at(moment))
+
+
+def newer_than(moment: datetime) -> Column:
+    """Whether a row of :func:`read_history` is from after ``moment``, put so that a scan skips earlier periods."""
+    day = _day_number(moment)
+    return ((F.col("period") >= day) | (F.col("period") == day // 100 * 100)) & (F.col("updated") > at(moment))
+
+
+def _day_number(moment: datetime) -> int:
+    return int(utc(moment).strftime("%Y%m%d"))
 
 
 def with_tie_rank(history: DataFrame) -> DataFrame:

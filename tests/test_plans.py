@@ -58,13 +58,13 @@ def test_readers_of_a_stored_history_prune_days_and_read_no_documents(spark, mak
     source = make_source(api_history=[version("a", ago(days=days), json_data="{}") for days in (1, 1, 30)])
     warehouse_history_merge(spark, source, target, as_of=AS_OF)
     versions = history.read_versions(Store(spark, source, target))
-    readers = {
-        ">= 2024-01-24": history.change_stats(versions, AS_OF),
-        "<= 2024-01-20": history.daily_status_counts(versions, date(2024, 1, 1), date(2024, 1, 20)),
-        "day#": history.oa_status_periods(spark, source, target),
-        "day": statuses_by_second(versions),
-    }
-    for bound, rows in readers.items():
+    readers = [
+        (">= 20240124", history.change_stats(versions, AS_OF)),
+        ("<= 20240120", history.daily_status_counts(versions, date(2024, 1, 1), date(2024, 1, 20))),
+        ("= 0", history.oa_status_periods(spark, source, target)),
+        ("= 0", statuses_by_second(versions)),
+    ]
+    for bound, rows in readers:
         assert bound in " ".join(re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(rows)))
         assert "json_data" not in fields_read(rows)
         assert plan_of(rows).count("FileScan") <= 2

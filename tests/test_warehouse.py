@@ -85,14 +85,28 @@ def test_overlapping_loads_rewrite_only_the_days_they_touch(spark, make_source,
     loads.warehouse_history_merge(spark, source, target, as_of=ago(days=1))
     merged = loads.warehouse_history_merge(spark, source, target, as_of=AS_OF)
     assert bag(merged, "doi", "updated") == bag([("a", ago(days=1)), ("a", ago(days=3)), ("b", None)])
-    days = [path.name for path in Path(target, HISTORY).glob("*/day=2*")]
-    assert sorted(days) == ["day=2024-01-28", "day=2024-01-30", "day=2024-01-30"]
+    days = [path.name for path in Path(target, HISTORY).glob("*/period=2*")]
+    assert sorted(days) == ["period=20240128", "period=20240130", "period=20240130"]
 
     make_source(pub=[pub_row("c", AS_OF) | {"response_jsonb": response("c", None)}])
     merged = loads.warehouse_history_merge(spark, source, target, as_of=ago(days=-1))
     assert bag(merged.where("updated IS NULL"), "doi") == bag("bc")
 
 
+def test_only_a_small_past_month_is_kept_as_one_period(spark, make_source, target, monkeypatch):
+    monkeypatch.setattr("greengold.plans.warehouse.tables.SMALL_MONTH_ROWS", 3)
+    stored = [version("a", datetime(2023, *day)) for day in ((10, 1), (10, 1), (10, 2), (11, 1), (11, 20))]
+    source = make_source(pub=[pub_row("b", AS_OF)], api_history=stored)
+    loads.warehouse_history_merge(spark, source, target, as_of=AS_OF)
+    make_source(pub=[pub_row("a", AS_OF) | {"response_jsonb": response("a", datetime(2023, 11, 20), title="new")}])
+    loads.warehouse_history_merge(spark, source, target, as_of=ago(days=-1))
+    store = Store(spark, source, target)
+    assert store.partitions(HISTORY) == {"20231001", "20231002", "20231100", "20240131"}
+    assert bag(store.read(HISTORY), "record.title") == bag(["new"] + [None] * 5)
+    week = history.weekly_change_stats(spark, source, target, as_of=datetime(2023, 11, 25))
+    assert bag(week, "num_changed", "num_changed_title") == bag([(1, 1)])
+
+
 def test_catching_up_in_steps_equals_catching_up_at_once(spark, make_source, target, tmp_path):
     source, folder = make_source(api_live=[{"doi": "a"}, {"doi": "z"}]), tmp_path / "dumps"
     first, second = AS_OF, AS_OF + timedelta(days=1)
