@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greengold.llm.tasks import Batches, batches_of, map_batches, text_or_empty
-from greengold.llm.tokenizing import Encoder, read_tokenizer
+from greengold.llm.tasks import Batches, batches_of, decodable, map_batches
+from greengold.llm.tokenizing import shared_encoder
 
 _PLACE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema(
@@ -64,13 +64,11 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1 or slack < 0:
         raise ValueError("capacity and classes must be positive, and slack must not be negative")
-    definition = read_tokenizer(tokenizer_file)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_file, end_id)
 
     def pieces_of(batches: Batches) -> Iterator[Piece]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition, end_id)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
                 start = 0
                 for length in piece_lengths(len(own), capacity, classes, slack):
@@ -83,7 +81,7 @@ def pack_documents(
         rows = ((number, size_class, *_lay_out(pieces, capacity, pad_id)) for number, (size_class, pieces) in bins)
         return batches_of(rows, _SEQUENCES, lambda row: len(row[-1]))
 
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), decodable(text_column).alias("text"))
     return map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
 
 

@@ -69,6 +69,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable(column: str) -> Column:
+    """:func:`text_or_empty` with a replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def rows_of(batches: Batches) -> Iterator[tuple]:
     """The rows of ``batches`` as tuples of Python values."""
     for batch in batches:

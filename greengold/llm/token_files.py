@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from greengold.llm.tasks import Batches, map_batches, text_or_empty
-from greengold.llm.tokenizing import Encoder, read_tokenizer
+from greengold.llm.tasks import Batches, decodable, map_batches
+from greengold.llm.tokenizing import shared_encoder
 
 _TOKENS = pa.schema(
     [
@@ -54,23 +54,26 @@ def write_token_files(
     """
     if encoding not in _ENCODINGS:
         raise ValueError(f"encoding must be one of {sorted(_ENCODINGS)}")
-    definition = read_tokenizer(tokenizer_file)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_file, end_id)
 
     def tokenize(batches: Batches) -> Batches:
-        encoder, written = None, 0
+        written = 0
         for batch in batches:
-            encoder = encoder or Encoder(definition, end_id)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             part = np.full(len(batch), TaskContext.get().partitionId(), np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.view(np.int32))
             yield pa.record_batch([batch["doc_id"], part, written + bounds[:-1], np.diff(bounds), lists], _TOKENS)
             written += len(ids)
 
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), decodable(text_column).alias("text"))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     layout = {
         "compression": "zstd",
+        "parquet.compression.codec.zstd.level": 1,
         "parquet.enable.dictionary": "false",
+        # No reader selects pages by the ids in them, and keeping such statistics costs time for every id.
+        "parquet.column.statistics.enabled#token_ids.list.element": "false",
+        "parquet.size.statistics.enabled": "false",
         "parquet.block.size": row_group_bytes,
         "parquet.page.size": page_bytes,
         "parquet.page.row.count.limit": page_rows,

@@ -1,19 +1,23 @@
 """Token ids for whole columns of text, as the ``tokenizers`` library gives them."""
 
 import os
-import re
-from array import array
+from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from greengold.llm.arrays import binary_column, bounds_of, byte_view, ranges
+from greengold.llm.arrays import STIR, binary_column, bounds_of, byte_view, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_MAX_KNOWN_IDS = 2**21
+# The cache has 2^21 slots of 32 bytes, for words of up to 24, and is emptied when their ids take 32 MiB.
+_SLOT_BITS, _KEY_BYTES, _MAX_KNOWN_IDS = 21, 24, 2**23
 
 # Kinds of bytes. Beyond ASCII, only characters that begin with these four bytes can be white space.
 _VISIBLE, _ALPHANUMERIC, _MARK = 1, 2, 3
@@ -22,10 +26,15 @@ _KINDS[0x21:0x7F] = [_ALPHANUMERIC if chr(byte).isalnum() else _MARK for byte in
 _KINDS[sorted(set(range(0xC0, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})] = _VISIBLE
 
 # Latin, Greek or Cyrillic letters after an optional space, which the byte-level split leaves in one piece.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# A byte that UTF-8 never uses. No merge reaches across it, so it can part words that are encoded in one call.
+_WORD_END = b"\xff"
+_WORDS_PER_CALL = 64
 # A byte-level vocabulary spells printable Latin-1 bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+# By length, what turns a word and the bytes after it into its key in the cache.
+_FILLERS = np.array([bytes(size).ljust(_KEY_BYTES, _WORD_END) for size in range(_KEY_BYTES + 1)], f"V{_KEY_BYTES}")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -33,6 +42,18 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
+def shared_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: int) -> Callable[[], "Encoder"]:
+    """A function by which tasks get their worker's encoder, so that each starts with the words of the last."""
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_file)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Encodes texts, each followed by ``end_id``. Special tokens' strings inside a text are ordinary text.
 
@@ -45,15 +66,7 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        split = tokenizer.pre_tokenizer
-        self._by_word = (
-            isinstance(split, ByteLevel)
-            and split.use_regex
-            and not split.add_prefix_space
-            and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        )
-        self._model, self._end_id = tokenizer.model, end_id
+        self._by_word, self._end_id = _encodes_by_word(tokenizer), end_id
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,32 +75,72 @@ class Encoder:
             self._forget()
         data, text_bounds = byte_view(texts)
         cuts = _certain_cuts(data, text_bounds) if self._by_word else np.unique(text_bounds)
-        words = self._numbers_of(binary_column(data, cuts))
-        id_bounds = np.array(self._id_bounds)
-        starts = id_bounds[words]
-        lengths = id_bounds[words + 1] - starts
-        ids = np.asarray(self._ids)[ranges(starts, lengths)]
+        starts, lengths = self._look_up(data, cuts)
+        ids = self._ids[ranges(starts, lengths)]
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
-        self._known, self._ids, self._id_bounds = {}, array("I"), array("q", [0, 0])
-
-    def _numbers_of(self, words: pa.Array) -> np.ndarray:
-        """The numbers of ``words`` among the known ones, counted from 1."""
-        coded, known = words.dictionary_encode(), self._known
-        numbers = [known.get(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
-        return np.array(numbers, np.int64)[coded.indices.to_numpy()]
-
-    def _learn(self, word: bytes) -> int:
-        text = word.decode(errors="replace")
-        if self._by_word and _PLAIN_WORD.fullmatch(text):
-            self._ids.extend([token.id for token in self._model.tokenize(word.decode("latin-1").translate(_SPELLING))])
-        else:
-            self._ids.extend(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        self._id_bounds.append(len(self._ids))
-        self._known[word] = number = len(self._known) + 1
-        return number
+        self._slots = np.full((1 << _SLOT_BITS, 4), np.iinfo(np.uint64).max, np.uint64)
+        self._ids = np.empty(0, "<u4")
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word between ``cuts`` start among the known ids, and how many they are.
+
+        A slot holds a word's key in three numbers, and those two in the fourth. A new word takes its slot over.
+        """
+        sizes, padded = np.diff(cuts), np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+        heads = np.ndarray(len(data), _FILLERS.dtype, padded, strides=(1,))[cuts[:-1]]
+        keys = (heads.view(np.uint64) | _FILLERS.take(sizes, mode="clip").view(np.uint64)).reshape(-1, 3).T
+        slots = (((keys[0] * STIR + keys[1]) * STIR + keys[2]) * STIR >> 64 - _SLOT_BITS).view(np.int64)
+        held = self._slots.take(slots, axis=0).T
+        new = np.flatnonzero((held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2]) | (sizes > _KEY_BYTES))
+        held[:3, new], held[3, new] = keys[:, new], self._learn(binary_column(data, cuts).take(new))
+        new = new[sizes[new] <= _KEY_BYTES]
+        self._slots[slots[new]] = held.T[new]
+        return (held[3] >> 32).view(np.int64), (held[3] & 0xFFFFFFFF).view(np.int64)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add the ids of ``words`` to the known ones. Returns their starts and counts as halves of a number."""
+        coded = words.dictionary_encode()
+        distinct, places = coded.dictionary.to_numpy(zero_copy_only=False), np.empty(len(coded.dictionary), np.int64)
+        is_plain = np.asarray(pc.match_substring_regex(coded.dictionary.view(pa.string()), _PLAIN_WORD)) & self._by_word
+        known = [self._ids]
+        for own, encode in ((is_plain, self._merge_words), (~is_plain, self._encode_texts)):
+            ids, counts = encode(distinct[own])
+            places[own] = sum(map(len, known)) + bounds_of(counts)[:-1] << 32 | counts
+            known.append(ids)
+        self._ids = np.concatenate(known)
+        return places[coded.indices.to_numpy()]
+
+    def _merge_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that need no splitting, straight from the tokenizer's model, and how many each has."""
+        calls = (_spelt(_WORD_END.join([*some, b""])) for some in batched(words, _WORDS_PER_CALL))
+        ids = np.array([token.id for tokens in map(self._tokenizer.model.tokenize, calls) for token in tokens], "<u4")
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_spelt(_WORD_END)))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_texts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = [self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts]
+        return np.array([each for ids in lists for each in ids], "<u4"), np.array([*map(len, lists)], np.int64)
+
+
+def _spelt(word: bytes) -> str:
+    return word.decode("latin-1").translate(_SPELLING)
+
+
+def _encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether all that a tokenizer does is the byte-level split, and plain merges within each piece."""
+    split, model, word_end = tokenizer.pre_tokenizer, tokenizer.model, _spelt(_WORD_END)
+    return (
+        isinstance(split, ByteLevel)
+        and isinstance(model, BPE)
+        and split.use_regex
+        and not (split.add_prefix_space or tokenizer.normalizer)
+        and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and [token for token in tokenizer.get_vocab() if word_end in token] == [word_end]
+    )
 
 
 def _certain_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

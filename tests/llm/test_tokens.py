@@ -18,7 +18,7 @@ from greengold.llm.token_files import read_token_files, read_token_range, write_
 from tests.helpers import bag, plan_of
 from tests.llm.corpora import ODD_ROWS, library_ids, prose, table
 
-AWKWARD = [*"ab Z9  \n\n\t\r.,!'é߸яώ岚😀²", "'s", "'ll", "\xa0", "\x85", " ", "\x00", "\x1c", "<|endoftext|>"]
+AWKWARD = [*"ab Z9  \n\n\t\r.,!'éßяώ岚😀²\xa0\x85\u2003\u3000\u0301\x00\x1c", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +33,13 @@ def checksum(ids: list[int]) -> int:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(draw, monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "_MAX_KNOWN_IDS", 20_000)
+    monkeypatch.setattr(tokenizing, "_MAX_KNOWN_IDS", 40_000)
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 10)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder = tokenizing.Encoder(tokenizing.read_tokenizer(path), 7)
     for size in (0, 1, 1500, 1500, 1500):
         texts = [None, *("".join(draw.choices(AWKWARD, k=draw.randrange(25))) for _ in range(size))]
+        texts += [draw.choice("xy") * draw.randrange(22, 27) + draw.choice(["", "z", " z"]) for _ in range(size // 50)]
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == library_ids(texts, 7, path)
 
@@ -86,7 +88,8 @@ def test_the_sample_is_packed_with_little_padding_and_no_shuffle(spark, sample,
 def test_stored_tokens_read_back_in_order(spark, sample, sample_ids, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     starts = accumulate((len(ids) + 1 for ids in sample_ids.values()), initial=0)
-    expected = [(key, start, len(ids) + 1, checksum([*ids, 0])) for (key, ids), start in zip(sample_ids.items(), starts)]
+    placed = zip(sample_ids, starts, sample_ids.values())
+    expected = [(doc_id, start, len(ids) + 1, checksum([*ids, 0])) for doc_id, start, ids in placed]
     assert bag(stored_tokens(spark, sample)) == bag(expected)
 
 
