@@ -20,6 +20,7 @@ _MAX_LABELS = 64
 _MIN_NEW_SHARE = 0.05
 _CONSTANT_SHARE = 0.8
 _MENU_LINK_SHARE = 0.6
+_MAIN_SHARE = 0.6
 _CELLS = frozenset({"td", "th"})
 
 
@@ -134,21 +135,27 @@ class Wrapper:
     def _content_under(self, nodes: Sequence[Node]) -> list[Run]:
         return [run for node in nodes for own in node.walk() for run in self._content[own]]
 
+    def _main_child(self, region: Node) -> Node | None:
+        """The part of the layout that holds most of a region's prose, unless the article reaches beyond it."""
+        weights = {child: self._usual_prose(child) for child in region.children}
+        main = max(weights, key=weights.get, default=None)
+        if region.tag == "article" or not main or main.tag in PROSE:
+            return None
+        holders = {node.tag for node in main.walk() for leaf in node.children if self._content[leaf]}
+        beside = {child.tag for child in region.children if self._prose[child]}
+        # A paragraph straight in the body is more likely a footnote than the article, unless a title is there too.
+        runs_on = "p" in beside and (region.tag != "body" or not HEADINGS.isdisjoint(beside))
+        is_title = bool(holders) and holders <= HEADINGS
+        return None if runs_on or is_title or weights[main] <= _MAIN_SHARE * sum(weights.values()) else main
+
     def article(self, tree: Node) -> set[Run]:
         """Follow the prose down the layout for as long as one child holds most of it."""
         region, opening = tree, []
-        while region.tag != "article" and region.children:
-            weights = [self._usual_prose(child) for child in region.children]
-            place = weights.index(max(weights))
-            if region.children[place].tag in PROSE or weights[place] <= 0.6 * sum(weights):
-                break
-            others = [child for child in region.children if child is not region.children[place] and self._prose[child]]
-            if region is not tree and any(child.tag == "p" for child in others):
-                break
+        while main := self._main_child(region):
             # A title often stands outside the element that holds the paragraphs.
-            for earlier in region.children[:place]:
+            for earlier in region.children[: region.children.index(main)]:
                 opening += [earlier] if earlier.tag in HEADINGS else [own for own in earlier.walk() if own.tag == "h1"]
-            region = region.children[place]
+            region = main
         runs = self._content_under([*opening, region])
         # If all pages tell the same story, nothing in it varies.
         story = next((node for node in tree.walk() if node.tag == "article"), None)

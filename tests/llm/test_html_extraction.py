@@ -78,11 +78,13 @@ def test_tree_matching_keeps_ancestry_and_order():
         ("<p><b>un<i>closed<br><p>next</b> one</p></p></div>tail", "unclosed\nnext one\ntail"),
         ('<p>a<span hidden>b<span>c</span>d</span>e<p style="display: none">f<p>g', "ae\ng"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></article>", "a\nb\nc\nd\ne"),
+        ("<div><div><h1>A long title</h1></div><div><p>End</div></div>", "A long title\nEnd"),
+        ("<h1>T</h1><p>a<table><tr><td>a long cell of a table</table>", "T\na\na long cell of a table"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<![odd]]><p>a &#" + "9" * 5000 + "; b", "a � b"),
         ("<div>" * 5000 + "deep<script>no</script><p>down", "deep\ndown"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_broken_and_awkward_markup(source, text):
     assert extract_articles([parse(source)]) == [text]
