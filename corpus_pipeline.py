@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 stage before it kept. All but the last return the columns that they were given. No documents in give no rows out.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from greengold.llm.pseudonyms import pseudonymize
 from greengold.llm.queries import is_held_out, pseudonym_key, read_table
 from greengold.llm.simhash import drop_near_duplicates
 from greengold.operators.balance import spread
+from greengold.session import build_session
 from greengold.sources.scratch import stage
 
 # A document's language must be likelier than all others together.
@@ -76,8 +78,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written to the shared folder and read back."""
+    """Apply all stages to the table ``documents``. Each reads the last one's result from the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    for place, (_, function) in enumerate(STAGES):
+        docs = function(spark, stage(docs) if place else docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--source", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.output)
