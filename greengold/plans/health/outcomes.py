@@ -54,6 +54,7 @@ def volatility(pub: DataFrame, queues: DataFrame, as_of: datetime) -> DataFrame:
     return work.join(changes, "id", "left").selectExpr(f"inline(array({totals}))")
 
 
+@needs_run_time
 def changed_after_refresh(
     spark: SparkSession,
     source: str,
