@@ -180,7 +180,7 @@ class Store:
         self._schemas: dict[str, StructType] = {}
 
     def has(self, table: str, run: Run | None = None) -> bool:
-        """Whether the target holds ``table``, or with ``run``, whether that run has written to it."""
+        """Whether the target holds ``table``, or with ``run``, whether a run of that name or glob wrote to it."""
         return any(_committed(self._root, table, run))
 
     def count_writes(self, table: str) -> int:

@@ -111,12 +111,15 @@ def stream_warehouse(
     """
     store = Store(spark, source, target)
 
+    def waiting_batches() -> int:
+        return store.read(PENDING_ARTICLES, _PENDING).agg(F.max("step")).collect()[0][0] or 0
+
     def apply(lines: DataFrame, commit: Commit) -> None:
         def winners(keys: Sequence[str]) -> DataFrame:
             order = ["dump_time", "updated", "json_data"]
             return greatest_per_key(lines.where(_HAS_KEY), keys, order).selectExpr(*ARTICLE_COLUMNS)
 
-        step = F.lit(store.count_writes(PENDING_ARTICLES))
+        step = F.lit(waiting_batches() + 1)
         side_by_side(
             spark,
             lambda: commit.append(PENDING_ARTICLES, winners(ARTICLE_KEY).withColumn("step", step)),
@@ -126,7 +129,7 @@ def stream_warehouse(
 
     def handle(arrived: DataFrame, batch: str) -> None:
         _in_dump_order(store, LIVE, apply, dumps_per_batch, accept_late)(arrived, batch)
-        if every and store.read(PENDING_ARTICLES, _PENDING).select("step").distinct().count() >= fold_every:
+        if every and waiting_batches() >= fold_every:
             fold_pending(store)
 
     for_each_batch(store, _arriving_dumps(store, dumps, ARTICLE_COLUMNS, list_cap), LIVE, handle, every)

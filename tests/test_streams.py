@@ -1,6 +1,7 @@
 """Streams give the same result in one micro-batch as with a stop and a replay after every file."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -139,6 +140,21 @@ def test_ten_small_batches_write_the_live_table_and_the_marks_once(spark, make_s
         assert len(list(Path(target, table).glob("commit=*.replace.*"))) == 1
 
 
+def test_a_stream_that_keeps_running_folds_its_articles_in_at_intervals(spark, make_source, target, tmp_path):
+    for number, day in enumerate(DAYS[:2]):
+        write_dump(tmp_path / "dumps", day, [response("a", title=str(number))])
+    store = Store(spark, make_source(), target)
+    options = {"dumps": tmp_path / "dumps", "dumps_per_batch": 1, "every": "1 second", "fold_every": 2}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(changes.stream_warehouse, spark, store.source, target, **options)
+        while not running.done() and not Path(target, "_streams", changes.LIVE, "commits", "0").exists():
+            wait([running], timeout=0.2)
+        folded = bag(store.read(changes.LIVE), "title")
+        for query in spark.streams.active:
+            query.stop()
+    assert folded == bag(["1"]) and running.result().count() == 1
+
+
 def test_the_journal_lookup_is_built_once_per_run(spark, make_source, tmp_path, monkeypatch):
     monkeypatch.setattr(requests, "journals_by_doi", build := Mock(wraps=requests.journals_by_doi))
     for number in range(3):
