@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from greengold.llm.tasks import add_columns, text_or_empty
 from greengold.operators.graph import connected_components
 from greengold.operators.joins import lookup
+from greengold.session import shuffle_width
 from greengold.sources.scratch import stage
 
 _SEED = 42
@@ -94,7 +95,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     sizes = range((max_distance + 1) // 2 + 1)
     masks = [sum(1 << bit for bit in bits) for size in sizes for bits in combinations(range(64), size)]
     flips = F.expr(f"explode(array({', '.join(f'{mask}L' for mask in np.array(masks, np.uint64).view(np.int64))}))")
-    ball = distinct.repartition("fingerprint").select("fingerprint", flips.alias("flips"))
+    # Left to itself Spark would size the tasks by the fingerprints, and not by the balls that they grow into.
+    dealt = distinct.repartition(shuffle_width(distinct.sparkSession), "fingerprint")
+    ball = dealt.select("fingerprint", flips.alias("flips"))
     variants = ball.selectExpr("fingerprint ^ flips AS variant", "flips")
     nearest = Window.partitionBy("variant").orderBy(F.bit_count("flips"), "flips")
     met = variants.withColumn("hub_flips", F.first("flips").over(nearest.rowsBetween(Window.unboundedPreceding, 0)))
