@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.functions.times import TRIAL_AS_OF, at, before, needs_run_time, stamp
+from greengold.functions.times import TRIAL_AS_OF, at, before, needs_run_time, stamp, time_sql
 from greengold.operators.articles import LIST_CAP, documents_of, type_responses, was_computed
 from greengold.operators.balance import spread
-from greengold.operators.joins import without_keys
 from greengold.operators.merge import replace_keys
 from greengold.plans.warehouse.dumps import rejected_lines, typed_dumps
 from greengold.plans.warehouse.history import weekly_change_stats
@@ -161,7 +160,9 @@ def warehouse_catch_up(
     store = Store(spark, source, target)
     lines = dump_lines(store, dumps)
     applied = store.read(APPLIED_DUMPS, struct_of(dump_time=TIME))
-    lines = without_keys(lines, applied, ["dump_time"])
+    # As literals, the times let Spark skip the files of those dumps without opening them.
+    if times := [time_sql(row.dump_time) for row in applied.collect()]:
+        lines = lines.where(f"dump_time NOT IN ({', '.join(times)})")
     if until:
         lines = lines.where(F.col("dump_time") <= at(until))
     backlog, due = stage_measured(typed_dumps(lines, strict=strict, list_cap=list_cap), F.count("*"))

@@ -130,6 +130,8 @@ def test_a_late_dump_fails_the_catch_up_by_name_unless_it_is_accepted(spark, mak
     source, folder = make_source(), tmp_path / "dumps"
     write_dump(folder, datetime(2024, 2, 2), [response("in time")])
     loads.warehouse_catch_up(spark, source, target, dumps=folder)
+    # An applied dump is not opened again, or this made-up content would fail the run.
+    next(folder.iterdir()).write_text("not gzip")
     write_dump(folder, datetime(2024, 2, 1), [response("late")])
     with pytest.raises(LateDump, match="Dumps of 2024-02-01 00:00:00 came after"):
         loads.warehouse_catch_up(spark, source, target, dumps=folder)
