@@ -18,6 +18,7 @@ from greengold.llm.byte_gru import PAD, ByteGru, as_lanes
 from greengold.llm.tasks import add_columns, text_or_empty
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 MAX_LANGUAGES = 1000
 
 _EXCERPT_CHARS = 256
@@ -80,7 +81,7 @@ def train_language_model(
 def _excerpts(labelled: DataFrame, size: int, seed: int, text_column: str, language_column: str) -> pa.Table:
     language = F.col(language_column).cast("string").alias("lang")
     rows = labelled.select(language, text_or_empty(text_column).alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
@@ -114,7 +115,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, text_colum
     """
 
     def predict(texts: pa.Array) -> pa.RecordBatch:
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         # The rounding hides differences in the last bits, which depend on a text's neighbours in its batch.
         scores = model.probabilities(texts).round(5) * has_letter[:, None]
         choices = np.column_stack([np.zeros(len(texts)), scores])

@@ -44,6 +44,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert {doc_id: tokenizer.decode(np.frombuffer(own, "<u4")[:-1]) for doc_id, own in ids.items()} == texts
 
 
+def test_without_any_label_only_texts_without_a_letter_go(spark):
+    docs = table(spark, [(number, text, None, None, None) for number, text in enumerate(["abc", "1", None])], COLUMNS)
+    assert bag(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == bag([0])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
