@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greengold.llm.decontamination import find_contamination
-from greengold.llm.language_id import identify_languages, train_language_model
+from greengold.llm.language_id import LETTER, identify_languages, train_language_model
 from greengold.llm.packing import pack_documents, sequence_pieces
 from greengold.llm.pseudonyms import pseudonymize
 from greengold.llm.queries import is_held_out, pseudonym_key, read_table
@@ -36,9 +36,11 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no one language of the labelled ones, and those that are null or have no letter.
 
-    If no document that may be learnt from has a label, no language is known and all go.
+    If no document that may be learnt from has a label, there is nothing to judge by, and only the latter go.
     """
     model = train_language_model(docs.where(~is_held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     predicted = identify_languages(_text_and_row(spread(docs)), model)
     return _restored(predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
