@@ -147,24 +147,30 @@ class _Steps:
             yield start, data, opens
 
     def vote(self, rows: pa.Table) -> pa.Table:
+        """The anchors of a group's shards."""
         group, _, texts = self._group(rows)
         anchors = (window_anchors(data, self.length) for _, data, _ in self._shards(texts))
         return pa.table(votes(group, (codes_of(own[run_starts(own)], self.buckets) for own in anchors)))
 
     def index(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
+        """The repeats that a group can find by itself, and the passages that it has to send away."""
         group, _, texts = self._group(rows)
-        _, codes, counts = unpack(shared)
-        shared_codes, hot_codes = np.sort(codes), np.sort(codes[counts == HOT])
-        verdicts, passages = [np.empty(0, _VERDICT)], [np.empty((3, 0), np.int64)]
+        _, codes, answers = unpack(shared)
+        shared_codes, hot_codes = np.sort(codes), np.sort(codes[answers == HOT])
+        verdicts, passages = [], [np.empty((3, 0), np.int64)]
         for start, data, opens in self._shards(texts):
             copies, backs = self._copies(texts, start, data, opens)
             verdicts.append(np.rec.fromarrays(_runs(start + copies, backs), _VERDICT))
             opens[copies] = False
-            positions, buckets = self._routes(data, opens, shared_codes, hot_codes)
-            passages.append(np.stack(_runs(start + positions, buckets)))
-        settled = [[group], [group], [np.concatenate(verdicts).tobytes()], [None]]
-        exports = self._exports(group, texts, *np.concatenate(passages, axis=1))
-        return pa.Table.from_batches([pa.record_batch(settled, _EXPORTS), exports])
+            positions, codes = self._shared_windows(data, opens, shared_codes)
+            passages.append(np.stack(_runs(start + positions, codes)))
+        starts, counts, codes = np.concatenate(passages, axis=1)
+        pieces = pa.chunked_array((piece for _, piece in self._passages(texts, starts, counts)), pa.binary())
+        first = _in_earliest_document(pieces.combine_chunks(), texts.doc_ids[texts.rows_at(starts)])
+        verdicts.append(_repeats(starts[~first], counts[~first]))
+        settled = pa.record_batch([[group], [group], [np.concatenate(verdicts).tobytes()], [None]], _EXPORTS)
+        routed = self._routed(texts, starts[first], counts[first], codes[first], hot_codes)
+        return pa.Table.from_batches([settled, *self._exports(group, texts, *routed)])
 
     def _copies(self, texts: _Texts, start: int, data: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows of a shard that equal an earlier one, and how far back that is if it has the same id."""
@@ -179,33 +185,45 @@ class _Steps:
         same_id = texts.doc_ids[texts.rows_at(start + copies)] == texts.doc_ids[texts.rows_at(start + firsts)]
         return copies, (copies - firsts) * same_id
 
-    def _routes(
-        self, data: np.ndarray, opens: np.ndarray, shared: np.ndarray, hot: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The windows of a shard that have a shared anchor, and the buckets that they go to."""
+    def _shared_windows(self, data: np.ndarray, opens: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows of a shard that have a shared anchor, and its code."""
         anchors = window_anchors(data, self.length)
         starts = run_starts(anchors)
-        codes, counts = codes_of(anchors[starts], self.buckets), np.diff(starts, append=len(anchors))
-        counts *= _among(codes, shared)
-        positions, buckets = ranges(starts, counts), np.repeat(codes >> 32, counts)
-        is_hot = np.repeat(_among(codes, hot), counts)
-        if is_hot.any():
-            buckets[is_hot] = codes_of(substring_hashes(data, self.length)[positions[is_hot]], self.buckets) >> 32
-        return positions[opens[positions]], buckets[opens[positions]]
+        codes = codes_of(anchors[starts], self.buckets)
+        counts = np.diff(starts, append=len(anchors)) * _among(codes, shared)
+        positions = ranges(starts, counts)
+        return positions[opens[positions]], np.repeat(codes, counts)[opens[positions]]
+
+    def _passages(self, texts: _Texts, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[slice, pa.Array]]:
+        """The bytes of passages, a slice of them at a time."""
+        sizes = counts + self.length - 1
+        for part in slices_of(sizes, self.shard_bytes):
+            yield part, binary_column(texts.data.take(ranges(starts[part], sizes[part])), bounds_of(sizes[part]))
+
+    def _routed(
+        self, texts: _Texts, starts: np.ndarray, counts: np.ndarray, codes: np.ndarray, hot_codes: np.ndarray
+    ) -> np.ndarray:
+        """The starts, counts and buckets of passages, by bucket. Each window of a hot anchor goes by its own hash."""
+        hot = _among(codes, hot_codes)
+        routed, starts, counts = [np.stack([starts, counts, codes >> 32])[:, ~hot]], starts[hot], counts[hot]
+        for part, passages in self._passages(texts, starts, counts):
+            data, bounds = byte_view(passages)
+            hashes = substring_hashes(data, self.length)[ranges(bounds[:-1], counts[part])]
+            windows = ranges(starts[part], counts[part])
+            routed.append(np.stack([windows, np.ones_like(windows), codes_of(hashes, self.buckets) >> 32]))
+        routed = np.concatenate(routed, axis=1)
+        return routed[:, np.argsort(routed[2], kind="stable")]
 
     def _exports(
         self, group: int, texts: _Texts, starts: np.ndarray, counts: np.ndarray, buckets: np.ndarray
-    ) -> pa.RecordBatch:
-        order = np.argsort(buckets, kind="stable")
-        starts, counts, buckets = starts[order], counts[order], buckets[order]
-        passages = np.rec.fromarrays([starts, counts, texts.doc_ids[texts.rows_at(starts)]], _PASSAGE)
-        sizes = counts + self.length - 1
-        heads = run_starts(buckets)
-        cuts, codec = np.append(heads, len(buckets)), pa.Codec("zstd", 1)
-        own_bytes = (texts.data.take(ranges(starts[own], sizes[own])) for own in map(slice, cuts, cuts[1:]))
-        text = [codec.compress(own, asbytes=True) for own in own_bytes]
-        columns = [np.full(len(heads), group), buckets[heads], binary_column(passages, cuts), text]
-        return pa.record_batch(columns, _EXPORTS)
+    ) -> Batches:
+        spans = np.rec.fromarrays([starts, counts, texts.doc_ids[texts.rows_at(starts)]], _PASSAGE)
+        codec = pa.Codec("zstd", 1)
+        for part, passages in self._passages(texts, starts, counts):
+            (data, bounds), heads = byte_view(passages), run_starts(buckets[part])
+            text = [codec.compress(own, asbytes=True) for own in np.split(data, bounds[heads[1:]])]
+            packed = binary_column(spans[part], np.append(heads, len(passages)))
+            yield pa.record_batch([np.full(len(heads), group), buckets[part][heads], packed, text], _EXPORTS)
 
     def merge(self, batches: Batches) -> Batches:
         """The verdicts for one bucket. Only windows that are no repeat so far are kept, so copies cost no memory."""
@@ -233,10 +251,7 @@ class _Steps:
         cuts = bounds_of(counts + self.length - 1)
         data = pa.Codec("zstd").decompress(byte_view(batch["text"])[0], cuts[-1])
         texts = binary_column(np.frombuffer(data, np.uint8), cuts)
-        numbers = texts.dictionary_encode().indices.to_numpy()
-        least = np.full(len(numbers), np.iinfo(np.int64).max)
-        np.minimum.at(least, numbers, doc_ids)
-        first = doc_ids == least[numbers]
+        first = _in_earliest_document(texts, doc_ids)
         distinct = _Texts.of(texts.filter(first), pa.array(doc_ids[first]), self.length)
         return distinct, addresses[first], ranges(addresses[~first], counts[~first])
 
@@ -248,6 +263,7 @@ class _Steps:
         return _Run(windows, np.append(windows[:-1] == windows[1:], False), texts.doc_ids[rows[order]], own[order])
 
     def cut(self, rows: pa.Table, found: pa.Table) -> pa.Table:
+        """A group's documents without the repeats that were ``found``."""
         _, doc_ids, texts = self._group(rows)
         verdicts = byte_view(found["spans"])[0].view(_VERDICT)
         is_repeat = np.zeros(len(texts.data), bool)
@@ -295,7 +311,21 @@ class _Run:
 
 
 def _among(codes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return np.append(ordered, -1)[np.searchsorted(ordered, codes)] == codes
+    if not len(ordered):
+        return np.zeros(len(codes), bool)
+    return ordered.take(np.searchsorted(ordered, codes), mode="clip") == codes
+
+
+def _in_earliest_document(passages: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether no equal passage has a smaller id. All windows of any other passage are repeats."""
+    numbers = passages.dictionary_encode().indices.to_numpy()
+    least = np.full(len(numbers), np.iinfo(np.int64).max)
+    np.minimum.at(least, numbers, doc_ids)
+    return doc_ids == least[numbers]
+
+
+def _repeats(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([starts, counts, np.zeros_like(starts)], _VERDICT)
 
 
 def _runs(positions: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -309,5 +339,5 @@ def _runs(positions: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
 def _verdicts_by_group(addresses: np.ndarray) -> pa.RecordBatch:
     addresses = np.sort(addresses)
     starts, counts, groups = _runs(addresses & 0xFFFFFFFF, addresses >> 32)
-    verdicts, heads = np.rec.fromarrays([starts, counts, np.zeros_like(starts)], _VERDICT), run_starts(groups)
+    verdicts, heads = _repeats(starts, counts), run_starts(groups)
     return pa.record_batch([groups[heads], binary_column(verdicts, np.append(heads, len(groups)))], _VERDICTS)
