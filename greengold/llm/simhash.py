@@ -6,6 +6,7 @@ fingerprints are shuffled. Copies count once, so a variant's group is no larger
 """
 
 from itertools import combinations, repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -120,9 +121,10 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(
         documents, shingle=shingle, max_distance=max_distance, id_column=id_column, text_column=text_column
     )
-    key = "_".join(["key", *(name for name in documents.columns if name.isidentifier())])
-    own = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_or_empty(text_column)).alias("text_hash"))
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
-    # Repeats are dropped before the shuffle as well as after it, and the join shares that shuffle.
+    key = f"_{uuid4().hex}"
+    own = F.concat_ws(" ", F.xxhash64(text_or_empty(text_column)), id_column)
+    firsts = groups.where("is_first").select(F.concat_ws(" ", "text_hash", "doc_id").alias(key)).distinct()
+    # Repeats are dropped before the shuffle as well as after it, and the join shares that shuffle. A semi join
+    # would be moved ahead of it, and take a second one.
     unique = documents.withColumn(key, own).dropDuplicates([key])
-    return unique.join(firsts, key, "left_semi").drop(key)
+    return unique.join(firsts, key).drop(key)

@@ -6,7 +6,7 @@ import xxhash
 
 from greengold.llm.queries import simhash_groups
 from greengold.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import ODD_ROWS, prose, table
 
 
@@ -73,5 +73,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(kept) == bag([(2, "a  B c", 2, 0), (2, "other", 2, 0), (None, "x", None, 0), (8, None, 8, 0)])
 
 
+def test_dropping_rows_shuffles_their_text_once(spark, sample, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(drop_near_duplicates(spark.read.parquet(f"{sample}/documents.parquet")))
+    above_first_scan, _, rest = plan.partition("FileScan")
+    assert "text#" in rest.splitlines()[0] and above_first_scan.count("Exchange") == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
