@@ -1,21 +1,25 @@
 """Approximate nearest neighbours from forests of random-projection trees.
 
-Vectors are dealt into shards of a bounded size. A task builds the forest of its shard once, and the queries then
-stream past it in blocks. The members of the leaves that a query visits are reranked by their exact distance, and
-the best of all shards are merged. No side is broadcast, and each vector is shuffled once.
+Vectors are dealt into shards of a bounded size by the region of space that they lie in (see ``vector_regions``).
+A task builds the forest of its shard once, and the queries that visit the region then stream past it in blocks.
+The members of the leaves that a query visits are reranked by their exact distance, and the best of its shards are
+merged. No side is broadcast, and each vector is shuffled once.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from greengold.llm.arrays import bounds_of
 from greengold.llm.projection_forest import Forest, distances
 from greengold.llm.tasks import Batches, batches_of, map_groups
+from greengold.llm.vector_regions import Regions, as_matrix, fit_regions
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -33,6 +37,7 @@ def nearest_neighbours(
     leaf_size: int = 64,
     probes: int = 48,
     shard_size: int = 2**14,
+    sample_size: int = 2**14,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -41,13 +46,15 @@ def nearest_neighbours(
 
     ``score`` is the exact Euclidean distance in double precision, and ties go to the smaller id. A query never
     finds its own id. Every vector is indexed. Each shard measures against brute force, for ``probes`` of its own
-    vectors, how many leaves it must visit to reach ``recall``, so the effort follows how hard the data are.
+    vectors, how many leaves it must visit to reach ``recall``, so the effort follows how hard the data are. The
+    number of regions to visit is measured likewise. There is up to one region per shard, fitted on at most
+    ``sample_size`` vectors, and no more than one per 16 of those.
 
     Rows with a null id take no part, nor do vectors that are null, empty, zero, or hold a null or non-finite
     component. Only vectors of equal length are compared. Repeated rows count once, and an id with several
     vectors is as near as the nearest. Other columns are ignored, and an empty side gives no rows.
     """
-    if min(k, trees, probes, shard_size) < 1 or leaf_size < 2 or not 0 < recall <= 1:
+    if min(k, trees, probes, shard_size, sample_size) < 1 or leaf_size < 2 or not 0 < recall <= 1:
         raise ValueError("Need positive counts, a leaf_size of two or more, and 0 < recall <= 1")
 
     def index(members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -57,7 +64,13 @@ def nearest_neighbours(
         leaves = max(forest.leaves_needed(recall, k, probes, random), trees)
         return lambda query: forest.candidates(query, leaves)
 
-    return _search(*(_usable(side, id_column, vector_column) for side in (vectors, queries)), index, k, shard_size)
+    vectors, queries = (_usable(side, id_column, vector_column) for side in (vectors, queries))
+    shards = _shard_count(vectors, shard_size)
+    if shards == 1:
+        return _search(*_to_all_shards(vectors, queries, shards), index, k)
+    # Neighbours missed between regions add to those missed within them, so regions get a small share of the misses.
+    regions = fit_regions(vectors, shards, k=k, recall=1 - (1 - recall) / 4, sample_size=sample_size, seed=seed)
+    return _search(*_to_nearby_shards(vectors, queries, regions, shard_size, k), index, k)
 
 
 def measure_recall(
@@ -71,8 +84,9 @@ def measure_recall(
     vector_column: str = "embedding",
 ) -> float:
     """The share of the true ``k`` nearest neighbours of ``queries`` that are in ``found``; 1 if there are none."""
-    sides = (_usable(side, id_column, vector_column) for side in (vectors, queries))
-    exact = _search(*sides, lambda members: lambda _: np.arange(len(members)), k, shard_size)
+    vectors, queries = (_usable(side, id_column, vector_column) for side in (vectors, queries))
+    sides = _to_all_shards(vectors, queries, _shard_count(vectors, shard_size))
+    exact = _search(*sides, lambda members: lambda _: np.arange(len(members)), k)
     hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
     return hits.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
 
@@ -83,11 +97,43 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _search(vectors: DataFrame, queries: DataFrame, indexer: Indexer, k: int, shard_size: int) -> DataFrame:
-    shards = max(math.ceil(vectors.count() / shard_size), 1)
-    stored = vectors.selectExpr("*", "false AS is_query", f"pmod(xxhash64(id, vector), {shards}) AS shard")
-    asked = queries.selectExpr("*", "true AS is_query", f"explode(sequence(0L, {shards - 1})) AS shard")
-    rows = stored.union(asked).withColumn("shard", F.expr(f"size(vector) * {shards}L + shard"))
+def _shard_count(vectors: DataFrame, shard_size: int) -> int:
+    return max(math.ceil(vectors.count() / shard_size), 1)
+
+
+def _to_all_shards(vectors: DataFrame, queries: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """Each vector with one ``shard``, and each query with every one."""
+    return (
+        vectors.selectExpr("*", f"pmod(xxhash64(id, vector), {shards}) AS shard"),
+        queries.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard"),
+    )
+
+
+def _to_nearby_shards(
+    vectors: DataFrame, queries: DataFrame, regions: Regions, shard_size: int, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each vector with one ``shard`` of its region, and each query with those of the regions that it visits."""
+    placed = regions.place(vectors)
+    # An id with vectors in several regions counts for the first of them.
+    is_first = F.expr("region = min(region) OVER (PARTITION BY id)")
+    held = placed.groupBy("id", "region").count().withColumn("is_first", is_first)
+    sizes, ids = np.zeros((2, regions.count), np.int64)
+    for region, *counts in held.groupBy("region").agg(F.sum("count"), F.count_if("is_first")).collect():
+        sizes[region], ids[region] = counts
+    # Even the emptiest regions that a query could visit must hold k ids besides its own.
+    enough = int(np.searchsorted(np.cumsum(np.sort(ids[:-1])), k + 1)) + 1
+    regions = replace(regions, visits=min(max(regions.visits, enough), regions.count - 1))
+    bounds = F.lit(bounds_of(np.maximum(-(-sizes // shard_size), 1)).astype(np.int64))
+    first, end = bounds[F.col("region")], bounds[F.col("region") + 1]
+    return (
+        placed.select("id", "vector", (first + F.pmod(F.xxhash64("id", "vector"), end - first)).alias("shard")),
+        regions.route(queries).select("id", "vector", F.explode(F.sequence(first, end - 1)).alias("shard")),
+    )
+
+
+def _search(vectors: DataFrame, queries: DataFrame, indexer: Indexer, k: int) -> DataFrame:
+    rows = vectors.withColumn("is_query", F.lit(False)).union(queries.withColumn("is_query", F.lit(True)))
+    rows = rows.withColumn("shard", F.expr("(bigint(size(vector)) << 32) + shard"))
 
     def search_shard(batches: Batches) -> Batches:
         return batches_of(_nearest_in_shard(batches, indexer, k), _FOUND, len)
@@ -102,7 +148,7 @@ def _nearest_in_shard(batches: Batches, indexer: Indexer, k: int) -> Iterator[tu
     """The shard's vectors come first, then the queries. Equal vectors are indexed once, with all their ids."""
     ids_by_vector, pick = defaultdict(set), None
     for batch in batches:
-        block = batch["vector"].flatten().to_numpy().astype(np.float64).reshape(len(batch), -1)
+        block = as_matrix(batch["vector"], len(batch["vector"][0]))
         for own_id, vector, is_query in zip(batch["id"].to_pylist(), block, batch["is_query"].to_pylist()):
             if not is_query:
                 ids_by_vector[vector.tobytes()].add(own_id)
@@ -112,7 +158,11 @@ def _nearest_in_shard(batches: Batches, indexer: Indexer, k: int) -> Iterator[tu
                     members = np.frombuffer(b"".join(distinct)).reshape(len(distinct), -1)
                     ids, pick = [sorted(ids_by_vector[member])[: k + 1] for member in distinct], indexer(members)
                 candidates = pick(vector)
-                yield from _best(own_id, candidates, distances(members[candidates], vector), ids, k)
+                best = _best(own_id, candidates, distances(members[candidates], vector), ids, k)
+                # A few ids with many vectors can fill all the leaves that were visited.
+                if len(best) < k:
+                    best = _best(own_id, np.arange(len(members)), distances(members, vector), ids, k)
+                yield from best
 
 
 def _best(

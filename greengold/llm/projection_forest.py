@@ -1,30 +1,69 @@
 """A forest of random-projection trees over one shard of vectors."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
+_MIN_SPREAD = 1e-5
 
-class Forest:
-    """Balanced trees that halve each node at the median along a direction drawn for its level.
 
-    Nodes are numbered as in a heap: the root is 1, and the children of ``n`` are ``2n`` and ``2n + 1``.
+class Splits(NamedTuple):
+    """Trees without their members: ``directions[tree, level]`` and ``medians[tree][node]``.
+
+    Nodes are numbered as in a heap: the root is 1, and the children of ``n`` are ``2n`` and ``2n + 1``. Leaves
+    are numbered from zero, tree after tree.
     """
 
+    directions: np.ndarray
+    medians: Sequence[list[float]]
+
+    @property
+    def leaves_per_tree(self) -> int:
+        return 1 << self.directions.shape[1]
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree that each of the ``vectors`` falls into."""
+        nodes, medians = np.ones(len(vectors), np.int32), np.array(self.medians[0])
+        for direction in self.directions[0]:
+            # Unlike a matrix product, this rounds a vector's projection the same way in any batch.
+            nodes = 2 * nodes + ((vectors * direction).sum(1) > medians[nodes])
+        return nodes - self.leaves_per_tree
+
+    def nearest_leaves(self, query: np.ndarray) -> Iterator[int]:
+        """The leaves of all trees from one priority queue, by the squared margins of the splits crossed."""
+        projections, first_leaf = (self.directions @ query).tolist(), self.leaves_per_tree
+        queue = [(0.0, tree, 1) for tree in range(len(projections))]
+        while queue:
+            cost, tree, node = heappop(queue)
+            along, medians = projections[tree], self.medians[tree]
+            while node < first_leaf:
+                margin = along[node.bit_length() - 1] - medians[node]
+                node = 2 * node + (margin > 0)
+                heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            yield (tree - 1) * first_leaf + node
+
+
+class Forest:
+    """Balanced trees that halve each node at the median along a direction drawn for its level."""
+
     def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator):
         self.vectors = vectors
         self._depth = max(math.ceil(math.log2(len(vectors) / leaf_size)), 0)
-        self._directions = np.stack([self._draw_directions(random) for _ in range(trees)])
-        self._medians, leaves = zip(*(self._grow(own @ vectors.T) for own in self._directions))
-        self._leaves = np.concatenate(leaves)
+        directions = np.stack([self._draw_directions(random) for _ in range(trees)])
+        medians, leaves = zip(*(self._grow(own @ vectors.T) for own in directions))
+        self.splits, self._leaves = Splits(directions, medians), np.concatenate(leaves)
 
     def _draw_directions(self, random: np.random.Generator) -> np.ndarray:
         """Differences of random vectors, which follow the spread of the data, set at right angles."""
         one, other = self.vectors[random.integers(len(self.vectors), size=(2, max(self._depth, 1)))]
-        directions = np.linalg.qr((one - other).T).Q.T
+        axes, factors = np.linalg.qr((one - other).T)
+        # Once the axes span the data, a further one would split nothing but rounding errors.
+        spreads = np.abs(factors.diagonal())
+        directions = axes.T[~(spreads < _MIN_SPREAD * spreads.max())]
         return np.resize(directions, (self._depth, self.vectors.shape[1]))
 
     def _grow(self, projections: np.ndarray) -> tuple[list[float], np.ndarray]:
@@ -38,23 +77,10 @@ class Forest:
         bounds = size * np.arange((1 << self._depth) + 1) >> self._depth
         return medians, order[np.minimum(bounds[:-1, None] + np.arange(np.diff(bounds).max()), bounds[1:, None] - 1)]
 
-    def _nearest_leaves(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves of all trees from one priority queue, by the squared margins of the splits crossed."""
-        projections, first_leaf = (self._directions @ query).tolist(), 1 << self._depth
-        queue = [(0.0, tree, 1) for tree in range(len(projections))]
-        while queue:
-            cost, tree, node = heappop(queue)
-            along, medians = projections[tree], self._medians[tree]
-            while node < first_leaf:
-                margin = along[node.bit_length() - 1] - medians[node]
-                node = 2 * node + (margin > 0)
-                heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield (tree - 1) * first_leaf + node
-
     def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
         """The distinct members of the ``leaves`` most promising leaves."""
         found = np.zeros(len(self.vectors), bool)
-        found[self._leaves[list(islice(self._nearest_leaves(query), leaves))]] = True
+        found[self._leaves[list(islice(self.splits.nearest_leaves(query), leaves))]] = True
         return np.flatnonzero(found)
 
     def leaves_needed(self, recall: float, neighbours: int, probes: int, random: np.random.Generator) -> int:
@@ -63,7 +89,7 @@ class Forest:
         for probe in random.permutation(len(self.vectors))[:probes]:
             query = self.vectors[probe]
             missing = set(np.argsort(distances(self.vectors, query))[: neighbours + 1].tolist()) - {probe}
-            for visited, leaf in enumerate(self._nearest_leaves(query), 1):
+            for visited, leaf in enumerate(self.splits.nearest_leaves(query), 1):
                 found = missing.intersection(self._leaves[leaf].tolist())
                 visits += [visited] * len(found)
                 missing -= found

@@ -5,6 +5,7 @@ import pytest
 from greengold.llm.neighbours import measure_recall, nearest_neighbours
 from greengold.llm.projection_forest import Forest
 from greengold.llm.queries import nearest_embeddings
+from greengold.llm.vector_regions import fit_regions
 from tests.helpers import plan_of
 from tests.llm.corpora import table
 
@@ -49,6 +50,22 @@ def test_a_forest_holds_every_vector_yet_visits_few_where_data_have_structure():
     assert len(forest.candidates(vectors[0], forest.leaves_needed(0.97, 10, 48, draw))) < len(vectors) / 10
 
 
+def test_queries_skip_most_regions_where_data_have_structure_and_keep_their_recall(spark):
+    draw = np.random.default_rng(3)
+    vectors = (draw.normal(size=(20_000, 3)) @ draw.normal(size=(3, 32))).astype(np.float32).astype(float)
+    rows = table(spark, list(enumerate(vectors.tolist())), COLUMNS)
+    regions = fit_regions(rows.toDF("id", "vector"), 64, k=10, recall=0.99, sample_size=4096, seed=0)
+    assert regions.count == 65 and regions.visits <= 8
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), shard_size=300, sample_size=4096)
+    assert recall_of(found.collect(), vectors, range(0, 20_000, 100)) >= 0.9
+
+
+def test_a_query_gets_all_its_neighbours_although_one_id_fills_the_regions_around_it(spark):
+    rows = [(0, [1.0, float(place)]) for place in range(2000)] + [(key, [1.0, 3000.0 + key]) for key in range(1, 13)]
+    found = nearest_neighbours(table(spark, rows, COLUMNS), table(spark, rows[:1], COLUMNS), shard_size=100)
+    assert [row.vec_id for row in sorted(found.collect())] == list(range(1, 11))
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 0.0]), (7, [1.0, 0.0, 0.0]), (8, [1.0, 0.0, 2.0])]
