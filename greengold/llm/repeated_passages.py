@@ -46,6 +46,9 @@ from greengold.llm.arrays import (
 )
 from greengold.llm.suffix_array import MAX_BYTES, common_prefixes, suffix_array
 from greengold.llm.tasks import BATCH_BYTES, Batches, map_groups, text_or_empty
+from greengold.operators.balance import repeat_rows
+from greengold.operators.joins import with_keys, without_keys
+from greengold.sources.scratch import stage
 
 # ``count`` consecutive windows from position ``start`` of a group's text. A passage comes with its bytes. A verdict
 # says that the windows are repeats, or, if ``back`` is not zero, that they are if those so far before them are.
@@ -57,7 +60,13 @@ _EXPORTS = pa.schema([("group", pa.int64()), ("bucket", pa.int64()), ("spans", p
 _VERDICTS = pa.schema([("group", pa.int64()), ("spans", pa.binary())])
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.schema(
-    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed_spans", pa.list_(_SPAN)), ("kept", pa.binary())]
+    [
+        ("doc_id", pa.int64()),
+        ("n_bytes", pa.int64()),
+        ("removed_spans", pa.list_(_SPAN)),
+        ("kept", pa.binary()),
+        ("copies", pa.int64()),
+    ]
 )
 
 
@@ -81,16 +90,21 @@ def remove_repeated_passages(
     loses bytes nor costs another any. Other columns are ignored, and no documents give no rows.
 
     The other options only shape the work. An anchor with ``hot_votes`` might overfill its bucket, so its windows
-    are dealt over all buckets one by one.
+    are dealt over all buckets one by one. A row repeated so often that it would overfill a group is judged once.
     """
     if not 2 < 2 * length <= shard_bytes <= MAX_BYTES or hot_votes < 2:
         raise ValueError(f"Need 2 < 2 * length <= shard_bytes <= {MAX_BYTES}, and hot_votes >= 2")
     text = text_or_empty(text_column).cast("binary").alias("text")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text)
-    size = texts.agg(F.expr("sum(length(text) + 32)")).first()[0] or 1
-    count = math.ceil(size / group_bytes)
+    texts = texts.withColumns({"key": F.xxhash64("doc_id", "text"), "copies": F.lit(1).cast("long")})
+    weights = texts.groupBy("key").agg(F.count("*").alias("copies"), F.expr("max(length(text) + 32) AS bytes"))
+    overfills = f"copies > 1 AND copies * bytes > {group_bytes}"
+    size, frequent = weights.selectExpr(f"sum(IF({overfills}, 1, copies) * bytes)", f"any({overfills})").first()
+    if frequent:
+        texts = _folded(texts, stage(weights.where(overfills)))
+    count = math.ceil((size or 1) / group_bytes)
     steps = _Steps(length, shard_bytes, 2 * count)
-    groups = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+    groups = texts.withColumn("group", F.pmod("key", F.lit(count))).drop("key")
 
     def with_documents(rows: DataFrame, step, schema: pa.Schema) -> DataFrame:
         # Fresh names keep the two sides apart, although one derives from the other.
@@ -101,7 +115,14 @@ def remove_repeated_passages(
     shared = map_groups(voted, "bucket", lambda batches: shared_anchors(batches, hot_votes), ANCHOR_LISTS)
     exports = with_documents(shared, lambda rows, anchors: steps.index(rows, anchors), _EXPORTS)
     verdicts = map_groups(exports, "bucket", steps.merge, _VERDICTS)
-    return with_documents(verdicts, lambda rows, found: steps.cut(rows, found), _RESULT)
+    result = with_documents(verdicts, lambda rows, found: steps.cut(rows, found), _RESULT)
+    return repeat_rows(result, "copies") if frequent else result.drop("copies")
+
+
+def _folded(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``texts`` in which equal rows with a ``frequent`` key are one, counted in ``copies`` before any shuffle."""
+    counted = with_keys(texts, frequent, ["key"]).groupBy("doc_id", "text", "key").agg(F.count("*").alias("copies"))
+    return without_keys(texts, frequent, ["key"]).unionByName(stage(counted))
 
 
 @dataclass
@@ -133,9 +154,9 @@ class _Steps:
     shard_bytes: int
     buckets: int
 
-    def _group(self, rows: pa.Table) -> tuple[int, pa.ChunkedArray, _Texts]:
+    def _group(self, rows: pa.Table) -> tuple[int, pa.Table, _Texts]:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return rows["group"][0].as_py(), rows["doc_id"], _Texts.of(rows["text"], rows["doc_id"], self.length)
+        return rows["group"][0].as_py(), rows, _Texts.of(rows["text"], rows["doc_id"], self.length)
 
     def _shards(self, texts: _Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each shard's start, bytes and window starts. Shards overlap so that each window is whole in just one."""
@@ -264,7 +285,7 @@ class _Steps:
 
     def cut(self, rows: pa.Table, found: pa.Table) -> pa.Table:
         """A group's documents without the repeats that were ``found``."""
-        _, doc_ids, texts = self._group(rows)
+        _, rows, texts = self._group(rows)
         verdicts = byte_view(found["spans"])[0].view(_VERDICT)
         is_repeat = np.zeros(len(texts.data), bool)
         for own in (verdicts[verdicts["back"] == 0], verdicts[verdicts["back"] > 0]):
@@ -277,7 +298,8 @@ class _Steps:
             spans.append(self._covered(is_repeat[first:end]))
             edges = [first, *(first + edge for span in spans[-1] for edge in span), end]
             kept.append(b"".join(texts.data[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
-        return pa.table([doc_ids, np.diff(texts.bounds), pa.array(spans, pa.list_(_SPAN)), kept], _RESULT)
+        removed = pa.array(spans, pa.list_(_SPAN))
+        return pa.table([rows["doc_id"], np.diff(texts.bounds), removed, kept, rows["copies"]], _RESULT)
 
     def _covered(self, is_repeat: np.ndarray) -> list[tuple[int, int]]:
         if not is_repeat.any():

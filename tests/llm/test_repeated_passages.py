@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from greengold.llm import anchors
+from greengold.llm import anchors, repeated_passages
 from greengold.llm.queries import deduplicated_passages
 from greengold.llm.repeated_passages import remove_repeated_passages
 from greengold.llm.suffix_array import common_prefixes, suffix_array
@@ -68,6 +68,20 @@ def test_removal_equals_brute_force_however_the_work_is_cut(spark, draw, options
     assert outcome(remove_repeated_passages(documents, **options)) == bag(brute_force(rows, options["length"]))
 
 
+def test_rows_repeated_in_both_id_and_text_overfill_no_group(spark, draw, monkeypatch):
+    common, group_bytes, vote = prose(draw, 40), 20_000, repeated_passages._Steps.vote
+    rows = [*ODD_ROWS, *((number, prose(draw, 30) + common[number:]) for number in range(100))]
+    rows += [(50, common)] * 700 + [(None, common)] * 500 + [(None, None)] * 11_000
+
+    def vote_if_small(steps, group):
+        if group.nbytes > 3 * group_bytes:
+            raise MemoryError
+        return vote(steps, group)
+
+    monkeypatch.setattr(repeated_passages._Steps, "vote", vote_if_small)
+    assert outcome(remove_repeated_passages(table(spark, rows), group_bytes=group_bytes)) == bag(brute_force(rows, 50))
+
+
 def test_a_match_never_crosses_documents(spark):
     rows = [(1, "a" * 30), (2, "b" * 30), (3, "a" * 30 + "b" * 30)]
     assert bag(remove_repeated_passages(table(spark, rows)), "size(removed_spans)") == bag([0, 0, 0])
