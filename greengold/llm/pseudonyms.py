@@ -5,6 +5,7 @@ neighbour in a keyed Feistel permutation of them. Equal values thus stay linked
 without a lookup table or a shuffle, different values stay different, and a pseudonym passes the same checks.
 """
 
+import ipaddress
 import math
 import re
 import string
@@ -111,6 +112,28 @@ def _ip_address(value: str, move: Move) -> str | None:
     return ".".join(map(str, _move_choices(move, "ip", [*map(int, octets)], choices)))
 
 
+def _ipv6_address(value: str, move: Move) -> str | None:
+    """The first group, which tells the type of address, stays, as do zeros. Other groups keep their widths."""
+    try:
+        groups = [int(group, 16) for group in ipaddress.IPv6Address(value).exploded.split(":")[1:]]
+    except ValueError:
+        return None
+    if not (filled := [group for group in groups if group]):
+        return None
+    choices = [range(16 ** (width - 1), 16**width) for width in (len(f"{group:x}") for group in filled)]
+    supply, case = iter(_move_choices(move, "ipv6", filled, choices)), "X" if value.isupper() else "x"
+    return value[:4] + re.sub("[^0:][^:]*", lambda _: format(next(supply), case), value[4:])
+
+
+def _move_date(move: Move, given: date) -> date:
+    """A day above 12 stays above 12, and no other gets there, since that tells ``25/12`` from ``12/25``."""
+    moved = given
+    while True:
+        moved = date.fromordinal(_FIRST_DAY + move("date", _LAST_DAY - _FIRST_DAY + 1, moved.toordinal() - _FIRST_DAY))
+        if (moved.day > 12) == (given.day > 12):
+            return moved
+
+
 def _date(value: str, move: Move) -> str | None:
     """Slashes mean month first, unless that cannot be. The pseudonym is written the way that the date was."""
     fields = re.findall(r"\w+", value)
@@ -121,10 +144,10 @@ def _date(value: str, move: Move) -> str | None:
     year, month, day = (fields[order.index(part)] for part in "ymd")
     number = [name[:3] for name in _MONTHS].index(month[:3]) + 1 if month.isalpha() else int(month)
     try:
-        ordinal = date(int(year), number, int(day)).toordinal()
+        given = date(int(year), number, int(day))
     except ValueError:
         return None
-    moved = date.fromordinal(_FIRST_DAY + move("date", _LAST_DAY - _FIRST_DAY + 1, ordinal - _FIRST_DAY))
+    moved = _move_date(move, given)
     padded = day[0] == "0" if month.isalpha() else len(day) == len(month) == 2
     written = {"y": str(moved.year), "m": f"{moved.month:0{1 + padded}d}", "d": f"{moved.day:0{1 + padded}d}"}
     if month.isalpha():
@@ -164,6 +187,7 @@ _KINDS = {
     "email": (r"(?u:(?<![\w%+-])[\w%+-][\w.%+-]{0,63})@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "access_key": (r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b", _access_key),
     "secret": (r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?[\w+/-]{8,512}""", _secret),
+    "ipv6_address": (_apart(r"(?i:(?:[23][0-9a-f]{3}|fe80)(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)"), _ipv6_address),
     "iban": (_apart(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"), _iban),
     "card": (_apart(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
     "ssn": (_apart(r"\d{3}-\d\d-\d{4}"), _social_security_number),
@@ -217,12 +241,12 @@ def pseudonymize(documents: DataFrame, key: bytes, *, restore: bool = False, tex
 
     ``pii_spans`` lists each pseudonym's ``kind, start, end`` in code points of the new text. The kinds are card
     numbers (Luhn check), IBANs (modulo 97), US social security numbers (issued ranges), phone numbers, IPv4
-    addresses, calendar dates from 1900 to 2099, e-mail addresses, access keys and assigned secrets. What fails
-    its check stays as it is. Separators do not matter for linking: a number or date has one pseudonym however
-    it is written.
+    addresses, global and link-local IPv6 addresses, calendar dates from 1900 to 2099, e-mail addresses, access keys
+    and assigned secrets. What fails its check stays as it is. Separators do not matter for linking: a number or
+    date has one pseudonym however it is written.
 
     ``restore`` undoes a run with the same ``key``. Dates written as ISO or with dots come back exactly; others
-    may come back spelt differently, or misread if written day first with slashes.
+    come back as the same day, but may differ in leading zeros or in the month's abbreviation.
 
     A null text stays null, and has no spans, like an empty one. Each row gives one row.
     """
