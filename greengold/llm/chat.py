@@ -19,12 +19,15 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greengold.llm.tasks import Batches, batches_of, map_batches, rows_of, text_or_empty
+from greengold.operators.joins import with_keys, without_keys
+from greengold.sources.scratch import stage_measured
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+SECTION_TURNS = 4096
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _PARTS = pa.schema(
@@ -72,7 +75,7 @@ def format_conversations(
     events: DataFrame,
     *,
     trained_role: str = "assistant",
-    section_turns: int = 4096,
+    section_turns: int = SECTION_TURNS,
     part_chars: int = 2**22,
 ) -> DataFrame:
     """``conv_id, section, part, text, loss_spans``: the final messages of each conversation, rendered in turn order.
@@ -93,7 +96,7 @@ def format_conversations(
         F.expr("coalesce(bigint(attempt), 0) AS attempt"),
         *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text")),
     )
-    section = F.expr(f"coalesce(turn div {section_turns}, {2**63 - 1}) AS section")
+    section = _section(section_turns).alias("section")
     dealt = typed.select("conv_id", section, *Event._fields).repartition("conv_id", "section")
     ordered = dealt.sortWithinPartitions(*dealt.columns[:4], F.expr("kind != 'message'"), *dealt.columns[4:])
 
@@ -107,6 +110,32 @@ def format_conversations(
     return map_batches(ordered, lambda batches: batches_of(parts(batches), _PARTS, lambda row: len(row[3])), _PARTS)
 
 
+def _section(section_turns: int) -> Column:
+    return F.expr(f"coalesce(bigint(turn) div {section_turns}, {2**63 - 1})")
+
+
+def format_in_order(
+    events: DataFrame, *, trained_role: str = "assistant", section_turns: int = SECTION_TURNS
+) -> DataFrame:
+    """The rows of :func:`format_conversations`, with those of a conversation in order in one partition.
+
+    This suits a reader that streams through whole conversations. Those of a single section are in order already,
+    so only the few others are shuffled a second time.
+    """
+
+    def formatted(rows: DataFrame) -> DataFrame:
+        return format_conversations(rows, trained_role=trained_role, section_turns=section_turns)
+
+    # Unlike the id itself, its hash is never null.
+    keyed = events.select("conv_id", *Event._fields, F.expr("xxhash64(bigint(conv_id)) AS key"))
+    divided, count = stage_measured(keyed.where(_section(section_turns) != 0).select("key").distinct(), F.count("*"))
+    if not count:
+        return formatted(events)
+    gathered = formatted(with_keys(keyed, divided, ["key"])).repartition("conv_id")
+    undivided = formatted(without_keys(keyed, divided, ["key"]))
+    return undivided.union(gathered.sortWithinPartitions("conv_id", "section", "part"))
+
+
 def fold(events: Iterable[Event]) -> Iterator[tuple[str, str]]:
     """The role and final text of the messages that one turn's events, in order, leave behind."""
     role, pieces, attempt, deleted, previous = "", [], 0, False, None

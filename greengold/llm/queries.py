@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greengold.llm.chat import format_conversations, parse_turns, unescape
+from greengold.llm.chat import format_in_order, parse_turns, unescape
 from greengold.llm.decontamination import find_contamination
 from greengold.llm.html_extraction import extract_main_text
 from greengold.llm.language_id import identify_languages, train_language_model
@@ -140,7 +140,7 @@ def chat_digests(events: DataFrame) -> DataFrame:
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
     # A digest has to see a conversation from start to end, but only ever holds one part of it.
-    parts = format_conversations(events).repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    parts = format_in_order(events)
     return map_batches(parts, lambda batches: batches_of(digests(batches), _CHAT_DIGESTS, len), _CHAT_DIGESTS)
 
 

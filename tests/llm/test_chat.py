@@ -1,14 +1,15 @@
 """All conversations in this file are made up for the tests."""
 
 import hashlib
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from greengold.llm.chat import as_events, escape, format_conversations, parse_turns, unescape
+from greengold.llm.chat import as_events, escape, format_conversations, format_in_order, parse_turns, unescape
 from greengold.llm.queries import chat_digests
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import prose, table
 
 EVENTS = "conv_id long, turn long, seq long, kind string, attempt long, role string, text string"
@@ -59,6 +60,17 @@ def test_an_endless_conversation_is_shared_out_and_joins_up_again(spark, draw):
     assert len({part.section for part in parts}) == 10 and max(len(part.text) for part in parts) < 2200
 
 
+def test_conversations_come_in_order_and_only_divided_ones_are_shuffled_twice(spark, draw):
+    sizes = {None: 250, 1: 700, **dict.fromkeys(range(2, 40), 5)}
+    said = {conv_id: [("user", prose(draw, 3)) for _ in range(size)] for conv_id, size in sizes.items()}
+    rows = [(conv_id, turn, *message) for conv_id, own in said.items() for turn, message in enumerate(own)]
+    events = as_events(table(spark, draw.sample(rows, len(rows)), MESSAGES))
+    parts = groupby(format_in_order(events, section_turns=100).collect(), lambda part: part.conv_id)
+    read = [(conv_id, parse_turns("".join(part.text for part in own))) for conv_id, own in parts]
+    assert len(read) == len(said) and dict(read) == said
+    assert plan_of(format_in_order(events)).partition("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def digest(conv_id, messages):
     said = "".join(text for role, text in messages if role == "assistant")
     turns = "".join(f"{role}\n{text}\n" for role, text in messages)
