@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from greengold.llm.projection_forest import Forest, Splits
 from greengold.llm.tasks import Batches, add_columns, map_batches
 
-# The fewest sampled vectors that a region is fitted on.
-_SAMPLED_PER_REGION = 16
+# The fewest sampled vectors that a region is fitted on, and the most that are of use for finding its medians.
+_MIN_SAMPLED, _MAX_SAMPLED = 16, 256
 _PROBES = 256
 
 _REGION = pa.schema([("region", pa.int32())])
@@ -76,6 +76,7 @@ def fit_regions(vectors: DataFrame, wanted: int, *, k: int, recall: float, sampl
     A query will visit so many of them that ``recall`` of the ``k`` nearest neighbours of some sampled vectors lie
     there. The sample follows from hashes of the rows, so the regions do not depend on their order.
     """
+    sample_size = min(sample_size, _MAX_SAMPLED * wanted)
     # Thinning the rows first keeps the last step small however many tasks read them.
     lots = vectors.selectExpr("vector", f"pmod(xxhash64({seed}, id, vector), 1L << 52) AS lot")
     least, distinct = lots.selectExpr("min(lot)", "approx_count_distinct(lot)").first()
@@ -85,7 +86,7 @@ def fit_regions(vectors: DataFrame, wanted: int, *, k: int, recall: float, sampl
     length = int(np.bincount(lengths).argmax())
     members = np.unique(as_matrix(sample.filter(lengths == length), length), axis=0)
     random = np.random.default_rng(seed)
-    leaves = 1 << max(min(wanted, len(members) // _SAMPLED_PER_REGION), 1).bit_length() - 1
+    leaves = 1 << max(min(wanted, len(members) // _MIN_SAMPLED), 1).bit_length() - 1
     regions = Regions(Forest(members, 1, math.ceil(len(members) / leaves), random).splits, length, 1)
     probes = members[random.permutation(len(members))[:_PROBES]]
     orders = [list(regions.splits.nearest_leaves(probe)) for probe in probes]
