@@ -11,6 +11,7 @@ from greengold.operators.articles import history_records
 from greengold.operators.joins import lookup_measured, without_keys
 from greengold.operators.merge import replace_keys
 from greengold.schemas import INT, TABLES, struct_of
+from greengold.session import side_by_side
 from greengold.sources.scratch import stage
 from greengold.sources.store import Commit, Store
 
@@ -44,13 +45,20 @@ def merge_history(store: Store, commit: Commit, batch: DataFrame) -> None:
         period = _period(int(name) for name in store.partitions(HISTORY) if name.endswith("00"))
         touched = versions.agg(F.collect_set(period)).collect()[0][0]
         stored = store.read(HISTORY, _STORED_HISTORY).where(F.col("period").isin(touched)).select(*versions.columns)
+        merged = _merged(stored, versions)
     else:
         stored = store.read(HISTORY)
-        period = _period(_small_past_months(stored, versions))
-    merged = with_tie_rank(replace_keys(stored, versions, VERSION_KEY))
+        months, merged = side_by_side(
+            store.spark, lambda: _small_past_months(stored, versions), lambda: _merged(stored, versions)
+        )
+        period = _period(months)
     commit.replace_partitions(HISTORY, merged.withColumn("period", period), "period")
 
 
+def _merged(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    return with_tie_rank(replace_keys(stored, versions, VERSION_KEY))
+
+
 def _period(whole_months: Iterable[int] = ()) -> Column:
     """A version's period. That of versions without a time is 0."""
     month = F.expr(_MONTH)
